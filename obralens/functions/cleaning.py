@@ -13,6 +13,8 @@ _WHITE_SPACE_POINTS = (
     0x2028, 0x2029, 0x202F, 0x205F, 0x3000,
 )
 WHITE_SPACE = "".join(map(chr, _WHITE_SPACE_POINTS))
+_PADDING = f'"{WHITE_SPACE}'
+_ASCII_PADDING = "".join(filter(str.isascii, _PADDING))
 
 # Spark's casts accept more than the sources mean ('1d', 'NaN', '2020-1-1T'), so shapes come first.
 _NUMBER = "^[+-]?(?:[0-9]++[.]?[0-9]*+|[.][0-9]++)(?:[eE][+-]?[0-9]++)?$"
@@ -27,7 +29,10 @@ def quoted(name: str) -> str:
 
 def cleaned(name: str) -> Column:
     """The text without double quotes and outer white space, or null if nothing is left."""
-    return F.expr(f"""nullif(btrim(replace({quoted(name)}, '"'), '{WHITE_SPACE}'), '')""")
+    text = quoted(name)
+    # Trimming searches its set of characters at both ends of each value, so ASCII gets a short one.
+    outer = f"if(length({text}) = octet_length({text}), '{_ASCII_PADDING}', '{_PADDING}')"
+    return F.expr(f"""nullif(replace(btrim({text}, {outer}), '"'), '')""")
 
 
 def as_number(name: str) -> Column:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from obralens.functions.text import words
 from obralens.operators.joins import lookup, salted_join
 from obralens.operators.vectors import EMBEDDING, to_matrix, to_vectors
+from obralens.session import shuffle_partitions
 from obralens.sources.storage import checkpointed
 
 # The largest word model, in vector elements, of which every task gets a copy (32 MB).
@@ -107,7 +108,7 @@ class SentenceModel:
 
     def _encode_distinct(self, texts: DataFrame, text: str) -> DataFrame:
         # Inference costs far more than its input's size suggests, so the tasks are not coalesced.
-        tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tasks = shuffle_partitions(texts.sparkSession)
         return texts.repartition(tasks, text).withColumn(EMBEDDING, self._vector_of(text))
 
     def _vector_of(self, text: str) -> Column:

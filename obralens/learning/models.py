@@ -79,12 +79,14 @@ def gap_coverage(projects: DataFrame) -> DataFrame:
     if train.isEmpty():
         return rows.select(*kept, F.lit(0.5).alias("probability"))
 
+    # Projects alike in every trait become one weighted example, so the fit does not grow with them.
     traits = [*PROJECT_TRAITS, *classes]
+    examples = train.groupBy(*traits, "label").count()
     stages = [
         FeatureHasher(inputCols=traits, outputCol="features", numFeatures=HASHED_FEATURES),
-        LogisticRegression(family="binomial", regParam=0.02, maxIter=15, tol=1e-4),
+        LogisticRegression(family="binomial", weightCol="count", regParam=0.02, maxIter=15),
     ]
-    scored = Pipeline(stages=stages).fit(train).transform(rows)
+    scored = Pipeline(stages=stages).fit(examples).transform(rows)
     return scored.select(*kept, vector_to_array(F.col("probability"))[1].alias("probability"))
 
 

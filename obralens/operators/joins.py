@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
 from obralens.operators.shaping import union_labelled
+from obralens.session import shuffle_partitions
 
 MAX_BROADCAST_BYTES = 64 * 2**20
 
@@ -80,7 +81,7 @@ def _hot_splits(sides: Mapping[str, DataFrame], keys: Sequence[str]) -> dict[str
     hashes = {side: rows.select(F.xxhash64(*keys).alias("key")) for side, rows in sides.items()}
     sample = union_labelled(hashes, "side").sample(SAMPLE_FRACTION, seed=0)
     most_common = F.expr(f"approx_top_k(key, {MAX_HOT_KEYS}, {20 * MAX_HOT_KEYS})")
-    partitions = int(sample.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(sample.sparkSession)
     splits = {}
     for side, n_sampled, common in sample.groupBy("side").agg(F.count("*"), most_common).collect():
         even_share = n_sampled / (partitions * SPLITS_PER_PARTITION)

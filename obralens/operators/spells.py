@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from obralens.operators.ordering import SLICE, in_slices
+from obralens.session import shuffle_partitions
 from obralens.sources.storage import checkpointed
 
 
@@ -52,8 +53,10 @@ def _runs_within_slices(rows: DataFrame) -> DataFrame:
     local = Window.partitionBy(SLICE, "key")
     in_order = local.orderBy("time", "tie_break")
     begins_run = ~F.col("state").eqNullSafe(F.lag("state").over(in_order))
+    # Hashing could put several slices of a hot key into one task, so each keeps its partition.
     return (
         in_slices(rows, ["key", "time", "tie_break"])
+        .repartitionById(shuffle_partitions(rows.sparkSession), SLICE)
         .withColumn("begins_run", begins_run.cast("int"))
         .withColumn("run_no", F.sum("begins_run").over(in_order))
         .groupBy(SLICE, "key", "run_no", "state")

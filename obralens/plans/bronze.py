@@ -12,8 +12,13 @@ from obralens.operators.ordering import numbered
 from obralens.schema import DATASETS
 from obralens.session import run_together
 from obralens.sources import storage
-from obralens.sources.csv_files import read_records
-from obralens.sources.landing import FILE
+from obralens.sources.csv_files import (
+    FILE,
+    CsvFiles,
+    header_spellings,
+    read_csv_files,
+    record_fields,
+)
 from obralens.sources.tables import table_path
 
 # Where a record came from: its file, and its position after the header, from 1.
@@ -31,7 +36,7 @@ def ingest(spark: SparkSession, landing: str, bronze: str) -> dict[str, DataFram
     """Store one Parquet table per dataset from its landed files, in place of the old one."""
     if not storage.exists(spark, landing):
         raise storage.MissingTableError(f"No files have been landed in {landing}")
-    tables = parse_records(read_records(spark, [landing]))
+    tables = parse_files(read_csv_files(spark, [landing]))
     writes = (partial(storage.stored, rows, table_path(bronze, name)) for name, rows in tables.items())
     return dict(zip(tables, run_together(spark, writes)))
 
@@ -43,50 +48,44 @@ def read_bronze(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path, mergeSchema=True, recursiveFileLookup=True)
 
 
-def parse_records(records: DataFrame, datasets: Sequence[str] = DATASETS) -> dict[str, DataFrame]:
-    """Split CSV records into a table per dataset, reading each file by its own header.
+def parse_files(files: CsvFiles, datasets: Sequence[str] = DATASETS) -> dict[str, DataFrame]:
+    """Turn CSV files into a table per dataset, reading each file by its own header.
 
     Files are united by column name. Short records are padded with nulls, surplus fields dropped.
     However many files and header layouts there are, a dataset takes one scan: each record looks up
     where its file keeps each column.
     """
-    fields = storage.checkpointed(header_fields(records.where(F.col("dataset").isin(*datasets))))
-    _require_distinct_names(fields)
+    headers = files.headers.where(F.col("dataset").isin(*datasets))
+    fields = storage.checkpointed(header_fields(headers))
     names, widths = _dataset_columns(fields, datasets)
-    place_by_name = F.map_from_entries(F.collect_list(F.struct("column_name", "position")))
-    layouts = fields.groupBy(*FILE).agg(place_by_name.alias("place_by_name"))
+    position_by_name = F.map_from_entries(F.collect_list(F.struct("column_name", "position")))
+    layouts = fields.groupBy(*FILE).agg(position_by_name.alias("position_by_name"))
 
     def parse(dataset: str) -> DataFrame:
         is_own = F.col("dataset") == dataset
-        data = records.where(is_own & (F.col("record_no") > 0))
-        return _columns_by_layout(data, layouts.where(is_own), names[dataset], widths[dataset])
+        return _columns_by_layout(
+            files.records.where(is_own), layouts.where(is_own), names[dataset], widths[dataset]
+        )
 
-    tables = run_together(records.sparkSession, (partial(parse, dataset) for dataset in datasets))
+    tables = run_together(fields.sparkSession, (partial(parse, dataset) for dataset in datasets))
     return dict(zip(datasets, tables))
 
 
-def header_fields(records: DataFrame) -> DataFrame:
+def header_fields(headers: DataFrame) -> DataFrame:
     """A row per field of each file's header: `position` from 1, `spelling` and `column_name`."""
-    header = F.concat(F.regexp_replace("record_text", r"^\x{FEFF}|\r\z", ""), F.lit(","))
-    raw_fields = F.regexp_extract_all(header, F.lit(r'((?:"(?:[^"]++|"")*+")?+[^,]*+),'))
-    fields = records.where(F.col("record_no") == 0).select(
-        *FILE, F.posexplode(raw_fields).alias("index", "field")
-    )
-    field, enclosed = F.col("field"), r'(?s)^"(.*)"\z'
-    unquoted = F.replace(F.regexp_extract(field, enclosed, 1), F.lit('""'), F.lit('"'))
-    spelling = F.when(field.rlike(enclosed), unquoted).otherwise(field)
-    return fields.select(
+    spellings = F.posexplode(header_spellings(F.col("record_text")))
+    return headers.select(*FILE, spellings.alias("index", "spelling")).select(
         *FILE,
         (F.col("index") + 1).alias("position"),
-        spelling.alias("spelling"),
-        normalised_header(spelling).alias("column_name"),
+        "spelling",
+        normalised_header(F.col("spelling")).alias("column_name"),
     )
 
 
-def header_drift(records: DataFrame) -> DataFrame:
+def header_drift(files: CsvFiles) -> DataFrame:
     """For each column of a dataset: the files with and without it, its spellings and places."""
-    fields = storage.checkpointed(header_fields(records))
-    files = fields.where(F.col("position") == 1).groupBy("dataset").count()
+    fields = storage.checkpointed(header_fields(files.headers))
+    totals = fields.where(F.col("position") == 1).groupBy("dataset").count()
     columns = fields.groupBy("dataset", "column_name").agg(
         F.count_distinct("file_name").alias("n_files"),
         F.count_distinct("spelling").alias("n_spellings"),
@@ -94,7 +93,7 @@ def header_drift(records: DataFrame) -> DataFrame:
         F.max("position").alias("max_position"),
     )
     without = (F.col("count") - F.col("n_files")).alias("n_files_without")
-    return columns.join(files, "dataset").select(
+    return columns.join(totals, "dataset").select(
         "dataset", "column_name", "n_files", without, "n_spellings", "min_position", "max_position"
     )
 
@@ -117,65 +116,57 @@ def with_row_numbers(table: DataFrame) -> DataFrame:
 def record_summary(table: DataFrame, shown: Sequence[str]) -> DataFrame:
     """Each record's origin and `shown` values, with the number and length of all its fields."""
     present = {name.lower(): quoted(name) for name in data_columns(table)}
-    fields = present.values()
+    fields = ", ".join(["string(NULL)", *present.values()])
     return table.selectExpr(
         f"{SOURCE_FILE} AS file_name",
         f"{SOURCE_RECORD} AS record_no",
         *(f"string({present.get(name, 'NULL')}) AS {name}" for name in shown),
-        " + ".join(["0", *(f"int({field} IS NOT NULL)" for field in fields)]) + " AS n_filled",
-        " + ".join(["0L", *(f"ifnull(length({field}), 0)" for field in fields)]) + " AS n_chars",
+        f"size(array_compact(array({fields}))) AS n_filled",
+        f"bigint(length(concat_ws('', {fields}))) AS n_chars",
     )
 
 
-def _require_distinct_names(fields: DataFrame) -> None:
-    clash = fields.groupBy(*FILE, "column_name").count().where(F.col("count") > 1).first()
-    if clash:
-        raise HeaderError(
-            f"{clash.dataset}/{clash.file_name} has two columns named {clash.column_name!r}"
-        )
-
-
 def _dataset_columns(
     fields: DataFrame, datasets: Sequence[str]
 ) -> tuple[dict[str, list[str]], dict[str, int]]:
     """Each dataset's column names, in the order its files bring them, and its widest header."""
     columns = (
-        fields.groupBy("dataset", "column_name")
-        .agg(F.max("position").alias("last"), F.min(F.struct("file_name", "position")).alias("seen"))
-        .orderBy("seen")
+        fields.groupBy(*FILE, "column_name")
+        .agg(F.count("*").alias("n"), F.max("position").alias("position"))
+        .groupBy("dataset", "column_name")
+        .agg(
+            F.min(F.struct("file_name", "position")).alias("first_seen"),
+            F.max("position").alias("last"),
+            F.min(F.when(F.col("n") > 1, F.col("file_name"))).alias("twice_in"),
+        )
+        .orderBy("first_seen")
         .limit(MAX_COLUMNS + 1)
         .collect()
     )
     if len(columns) > MAX_COLUMNS:
         raise HeaderError(f"The files name over {MAX_COLUMNS} columns; do they all have a header?")
-    own = {dataset: [row for row in columns if row.dataset == dataset] for dataset in datasets}
-    names = {dataset: [row.column_name for row in rows] for dataset, rows in own.items()}
-    widths = {dataset: max((row.last for row in rows), default=1) for dataset, rows in own.items()}
+    names, widths = {dataset: [] for dataset in datasets}, dict.fromkeys(datasets, 1)
+    for dataset, name, _, last_position, twice_in in columns:
+        if twice_in:
+            raise HeaderError(f"{dataset}/{twice_in} has two columns named {name!r}")
+        names[dataset].append(name)
+        widths[dataset] = max(widths[dataset], last_position)
     return names, widths
 
 
 def _columns_by_layout(
     records: DataFrame, layouts: DataFrame, names: Sequence[str], width: int
 ) -> DataFrame:
-    places = F.transform(
+    indexes = F.transform(
         F.lit(list(names)).cast("array<string>"),
-        lambda name: F.try_element_at("place_by_name", name),
+        lambda name: F.try_element_at("position_by_name", name) - 1,
     )
-    layouts = layouts.select("file_name", places.alias("places"))
+    layouts = layouts.select("file_name", indexes.alias("indexes"))
+    columns = (f"get(fields, get(indexes, {at})) AS {quoted(name)}" for at, name in enumerate(names))
+    # Behind a generator a record is parsed once, whatever filters are later put on its fields.
     return (
         lookup(records, layouts, ["file_name"], spread_by="record_no", how="inner")
-        .select("file_name", "record_no", "places", _split_fields(width).alias("fields"))
-        .select("file_name", "record_no", "places", F.array("fields.*").alias("fields"))
-        .selectExpr(
-            f"file_name AS {SOURCE_FILE}",
-            f"record_no AS {SOURCE_RECORD}",
-            *(f"element_at(fields, places[{at}]) AS {quoted(name)}" for at, name in enumerate(names)),
-        )
+        .withColumn("fields", F.explode(F.array(record_fields(F.col("record_text"), width))))
+        .withColumn("fields", F.array("fields.*"))
+        .selectExpr(f"file_name AS {SOURCE_FILE}", f"record_no AS {SOURCE_RECORD}", *columns)
     )
-
-
-def _split_fields(width: int) -> Column:
-    text = F.col("record_text")
-    text = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    positional = ", ".join(f"field_{at} string" for at in range(width))
-    return F.from_csv(text, positional, {"escape": '"', "mode": "PERMISSIVE"})

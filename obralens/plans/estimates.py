@@ -34,15 +34,9 @@ def key_overlap(bronze: Bronze) -> DataFrame:
 
 
 def column_cardinality(bronze: Bronze) -> DataFrame:
-    """Filled values and, by HyperLogLog, distinct values of every column; one scan per source."""
-
-    def cardinality(table: DataFrame) -> DataFrame:
-        names = profile.variables(table)
-        estimate = f"hll_sketch_estimate(hll_sketch_agg({{}}, {HLL_LG_BUCKETS}))"
-        values = cleaned_columns(table, names)
-        return profile.per_variable(values, names, n_filled="count({})", n_distinct=estimate)
-
-    counts = union_labelled({name: cardinality(table) for name, table in bronze.items()}, "dataset")
+    """Filled values and, by HyperLogLog, distinct values of every column."""
+    estimate = f"hll_sketch_estimate(hll_sketch_agg({{}}, {HLL_LG_BUCKETS}))"
+    counts = profile.column_counts(bronze, {"n_filled": "count({})", "n_distinct": estimate}, {})
     return counts.withColumn("n_distinct", F.least("n_distinct", "n_filled"))
 
 

@@ -48,15 +48,20 @@ class Medallion:
     def __post_init__(self):
         self.bronze_folder = self.bronze_folder or f"{self.root}/bronze"
 
-    def run(self, first: str = STEPS[0], last: str = STEPS[-1]) -> dict[str, float]:
-        """Run the steps from `first` to `last` and return their seconds. A failure ends the run."""
+    @staticmethod
+    def steps(first: str, last: str) -> tuple[str, ...]:
+        """The steps from `first` to `last`, both included."""
         for name in (first, last):
             if name not in STEPS:
                 raise ValueError(f"Unknown step {name!r}; the steps are {', '.join(STEPS)}")
         if STEPS.index(first) > STEPS.index(last):
             raise ValueError(f"Step {first!r} comes after {last!r}")
+        return STEPS[STEPS.index(first) : STEPS.index(last) + 1]
+
+    def run(self, first: str = STEPS[0], last: str = STEPS[-1]) -> dict[str, float]:
+        """Run the steps from `first` to `last` and return their seconds. A failure ends the run."""
         seconds = {}
-        for name in STEPS[STEPS.index(first) : STEPS.index(last) + 1]:
+        for name in self.steps(first, last):
             started = time.perf_counter()
             getattr(self, f"_run_{name}")()
             seconds[name] = time.perf_counter() - started

@@ -1,19 +1,25 @@
 """Profiles of the bronze layer: what is missing, odd or inconsistent before anything is cleaned up."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from obralens.functions.cleaning import as_number, as_time, quoted
 from obralens.functions.measures import bin_number, percent
-from obralens.operators.ordering import top_per_key, top_ranked
+from obralens.operators.ordering import top_ranked
 from obralens.operators.quantiles import count_where, exact_quantiles, value_counts
-from obralens.operators.shaping import as_rows, cleaned_columns, share_of_total, union_labelled
-from obralens.plans.bronze import MAX_COLUMNS, data_columns
+from obralens.operators.shaping import (
+    as_rows,
+    cleaned_columns,
+    share_of_total,
+    union_all,
+    union_labelled,
+)
+from obralens.plans.bronze import data_columns
 from obralens.schema import CODE, DATASETS
 
 # Bronze tables by dataset.
@@ -22,6 +28,7 @@ Bronze = Mapping[str, DataFrame]
 VARIABLE = ["dataset", "variable"]
 QUARTILES = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
 FENCE_FACTOR = 1.5
+COLUMNS_PER_SCAN = 26
 
 # Numeric columns whose distribution is profiled.
 PROFILED_NUMBERS = {
@@ -91,23 +98,16 @@ def key_overlap(bronze: Bronze) -> DataFrame:
 
 
 def missing_profile(bronze: Bronze) -> DataFrame:
-    """Missing values of every column, worst first, from one scan per source.
+    """Missing values of every column, ranked from the worst within its source.
 
     Blanks and bare quotes are missing, and so is junk in the profiled numeric columns.
     """
-
-    def filled_counts(dataset: str, table: DataFrame) -> DataFrame:
-        names = variables(table)
-        numbers = {name: as_number(name) for name in PROFILED_NUMBERS.get(dataset, ()) if name in names}
-        values = cleaned_columns(table, names).withColumns(numbers)
-        return per_variable(values, names, n_rows="count(1)", n_filled="count({})")
-
-    counts = union_labelled({name: filled_counts(name, bronze[name]) for name in bronze}, "dataset")
+    counts = column_counts(bronze, {"n_rows": "count(1)", "n_filled": "count({})"}, PROFILED_NUMBERS)
     n_missing = F.col("n_rows") - F.col("n_filled")
-    missing = counts.select(
-        *VARIABLE, n_missing.alias("n_missing"), percent(n_missing, F.col("n_rows")).alias("pct_missing")
-    )
-    return top_per_key(missing, ["dataset"], [F.desc("n_missing"), "variable"], MAX_COLUMNS)
+    share = percent(n_missing, F.col("n_rows"))
+    missing = counts.select(*VARIABLE, n_missing.alias("n_missing"), share.alias("pct_missing"))
+    worst_first = Window.partitionBy("dataset").orderBy(F.desc("n_missing"), "variable")
+    return missing.withColumn("place", F.row_number().over(worst_first))
 
 
 def variables(table: DataFrame) -> list[str]:
@@ -115,13 +115,31 @@ def variables(table: DataFrame) -> list[str]:
     return [name.lower() for name in data_columns(table)]
 
 
-def per_variable(rows: DataFrame, names: list[str], **statistics: str) -> DataFrame:
-    """A row per column in `names` with some counts: SQL aggregates in which `{}` is the column."""
-    arrays = [F.lit(names).cast("array<string>").alias("variable")]
-    for statistic, template in statistics.items():
-        cells = ", ".join(template.format(quoted(name)) for name in names)
-        arrays.append(F.expr(f"CAST(array({cells}) AS array<bigint>)").alias(statistic))
-    return rows.agg(*arrays).select(F.inline(F.arrays_zip("variable", *statistics)))
+def column_counts(
+    bronze: Bronze, counts: Mapping[str, str], numbers: Mapping[str, Sequence[str]]
+) -> DataFrame:
+    """A row per dataset and variable with some `counts`: SQL aggregates with `{}` for the column.
+
+    Columns are cleaned, and those in `numbers` typed. Each is read once, but in groups, because the
+    code that Spark generates for very many columns at a time is too long for the JVM to compile.
+    """
+
+    def count(dataset: str, names: list[str]) -> DataFrame:
+        typed = {name: as_number(name) for name in names if name in numbers.get(dataset, ())}
+        arrays = [F.lit(names).cast("array<string>").alias("variable")]
+        for statistic, template in counts.items():
+            cells = ", ".join(template.format(quoted(name)) for name in names)
+            arrays.append(F.expr(f"CAST(array({cells}) AS array<bigint>)").alias(statistic))
+        totals = cleaned_columns(bronze[dataset], names).withColumns(typed).agg(*arrays)
+        rows = F.inline(F.arrays_zip("variable", *counts))
+        return totals.select(F.lit(dataset).alias("dataset"), rows)
+
+    columns = {dataset: variables(table) for dataset, table in bronze.items()}
+    return union_all(
+        count(dataset, names[first : first + COLUMNS_PER_SCAN])
+        for dataset, names in columns.items()
+        for first in range(0, max(len(names), 1), COLUMNS_PER_SCAN)
+    )
 
 
 def numeric_values(bronze: Bronze) -> DataFrame:

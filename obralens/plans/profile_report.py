@@ -40,7 +40,8 @@ def write_profile(bronze: profile.Bronze, folder: str, as_of: datetime) -> DataF
     }
     tables = storage.store_all(spark, builders, folder)
     plan = storage.stored(cleaning_plan(tables), f"{folder}/cleaning_plan")
-    storage.write_lines(spark, f"{folder}/profile.md", _markdown(tables, plan))
+    lines = (f"{line}\n".encode() for line in _markdown(tables, plan))
+    storage.write_file(spark, f"{folder}/profile.md", lines)
     return plan
 
 

@@ -48,7 +48,7 @@ def last_reports(reports: DataFrame, keys: Sequence[str] = (CODE,)) -> DataFrame
 
 def gap_band_history(reports: DataFrame) -> DataFrame:
     """Each code's spells in one gap band, with their periods. Reports without a gap break none."""
-    measured = with_gap(reports).where(F.isnotnull("brecha"))
+    measured = where_computed(with_gap(reports), F.isnotnull("brecha"))
     once = measured.select(CODE, *REPORT_ORDER, "brecha").distinct()
     banded = once.withColumn("semaforo_brecha", gap_band(F.col("brecha")))
     history = spells(banded, CODE, *REPORT_ORDER, state="semaforo_brecha", measure="brecha")

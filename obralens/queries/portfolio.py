@@ -14,7 +14,7 @@ from obralens.plans.medallion import Medallion
 from obralens.plans.problems import ProblemClassifier, text_counts
 from obralens.plans.projects import projects_from_sources
 from obralens.plans.reports import valid_reports
-from obralens.sources.landing import records_to_land
+from obralens.sources.landing import files_to_land
 from obralens.sources.storage import new_work_folder
 from obralens.sources.tables import read_source, read_table
 
@@ -83,7 +83,7 @@ class Portfolio:
 
     def export_listings(self) -> DataFrame:
         """The listings in the fetched CSV files, which are a later and partial export."""
-        tables = bronze.parse_records(records_to_land(self.table("csv_records")), ["detalle", "cierre"])
+        tables = bronze.parse_files(files_to_land(self.table("csv_records")), ["detalle", "cierre"])
         detalle, cierre = map(bronze.with_row_numbers, tables.values())
         return silver.project_listings(detalle, cierre, self.as_of)
 

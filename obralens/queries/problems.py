@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from obralens.learning import matching, models, themes
+from obralens.learning.encoders import SentenceModel
 from obralens.plans import estimates, problems
 from obralens.queries.portfolio import Portfolio
 from obralens.schema import CATEGORY, CODE
@@ -35,6 +36,16 @@ def problem_nearest_anchor(spark: SparkSession, data_dir: str) -> DataFrame:
     return portfolio.classifier().match_anchors(problems.residual(portfolio.problem_texts()))
 
 
+def problem_sentence_encoding(
+    spark: SparkSession, data_dir: str, model_path: str, tokenizer_path: str
+) -> DataFrame:
+    """Like `problem_nearest_anchor`, but by a pretrained sentence model in ONNX form."""
+    portfolio = Portfolio(spark, data_dir)
+    model = SentenceModel(spark, model_path, tokenizer_path)
+    classifier = problems.ProblemClassifier(model, portfolio.table("problem_anchors"))
+    return classifier.match_anchors(problems.residual(portfolio.problem_texts()))
+
+
 def problem_category_hybrid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each form's problem category: by keyword, else by anchor, else OTRO."""
     portfolio = Portfolio(spark, data_dir)

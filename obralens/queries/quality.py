@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from obralens.plans import audits, bronze, estimates, profile
 from obralens.plans.profile import PROFILED_NUMBERS
 from obralens.queries.portfolio import Portfolio
-from obralens.sources.landing import records_to_land
+from obralens.sources.landing import files_to_land
 
 
 def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +77,7 @@ def lost_value_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def header_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Columns that the landed files of a source lack, move or spell differently."""
-    return bronze.header_drift(records_to_land(Portfolio(spark, data_dir).table("csv_records")))
+    return bronze.header_drift(files_to_land(Portfolio(spark, data_dir).table("csv_records")))
 
 
 def approx_key_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

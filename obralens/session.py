@@ -1,4 +1,4 @@
-"""A Spark session for the jobs, and two ways of working with one."""
+"""A Spark session for the jobs, and helpers for working with one."""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -19,19 +19,35 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A full run generates several hundred classes; by default Spark keeps a hundred.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+# The code generated for cleaning dozens of columns is longer than the JVM compiles by default.
+JVM_OPTIONS = "-XX:-DontCompileHugeMethods"
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session. Without `master`, the one that `spark-submit` was given applies."""
+    """Start a session. Without `master`, the one that `spark-submit` was given applies.
+
+    A local JVM gets `JVM_OPTIONS`. On a cluster, add them to `spark.executor.extraJavaOptions`.
+    """
     builder = SparkSession.builder.appName("obralens")
     if master:
         builder = builder.master(master)
+        if master.startswith("local"):
+            builder = builder.config("spark.driver.extraJavaOptions", JVM_OPTIONS)
     return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle starts with, before small ones are merged."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side, so that one's tail leaves no cores idle.
 

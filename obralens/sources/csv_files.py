@@ -8,13 +8,14 @@ tell which line ends lie inside quotes.
 
 import re
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from obralens.sources.landing import FILE, file_identity
 from obralens.sources.storage import checkpointed, staged
 
+FILE = ["dataset", "file_name"]
 MAX_WHOLE_FILE_BYTES = 16 * 2**20
 
 # A double quote opens a quoted field only at the start of a field; elsewhere it is a character.
@@ -24,36 +25,81 @@ _RECORD = rf'(?!\r(?:\n|\z))(?:[^"\n]++|{_OPENING_QUOTE}{_QUOTED_BODY}"?|")++'
 _ENDS_INSIDE_QUOTES = (
     rf'^(?:[^"]++|{_OPENING_QUOTE}{_QUOTED_BODY}"|(?!{_OPENING_QUOTE})")*+"{_QUOTED_BODY}\z'
 )
+_FIELD_AND_COMMA = rf'((?:"{_QUOTED_BODY}")?+[^,]*+),'
+_ENCLOSED = r'(?s)^"(.*)"\z'
 
 
-def read_records(
-    spark: SparkSession, paths: Sequence[str], max_whole_file_bytes: int = MAX_WHOLE_FILE_BYTES
-) -> DataFrame:
-    """`dataset`, `file_name`, `record_no` and `record_text` of all files at or below `paths`.
+class CsvFiles(NamedTuple):
+    """CSV files as rows of `dataset`, `file_name`, `record_no` and `record_text`.
 
-    The dataset is the name of a file's folder. The header is record 0; blank lines are no records.
+    Each file's header, its record 0, is kept apart from the data records, which count from 1.
     """
+
+    headers: DataFrame
+    records: DataFrame
+
+    @classmethod
+    def of(cls, records: DataFrame) -> "CsvFiles":
+        """Tell the headers among some records from the rest."""
+        return cls(records.where("record_no = 0"), records.where("record_no > 0"))
+
+
+def read_csv_files(
+    spark: SparkSession, paths: Sequence[str], max_whole_file_bytes: int = MAX_WHOLE_FILE_BYTES
+) -> CsvFiles:
+    """All files at or below `paths`. A file's folder names its dataset; blank lines are skipped."""
     paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
     file_uri = F.col("_metadata.file_path")
     is_large = F.col("_metadata.file_size") > max_whole_file_bytes
 
-    small_files = spark.read.text(paths, wholetext=True, recursiveFileLookup=True).where(~is_large)
-    numbered = F.posexplode(F.regexp_extract_all("value", F.lit(_RECORD), 0))
-    records = small_files.select(*file_identity(file_uri), "value").select(
-        *FILE, numbered.alias("record_no", "record_text")
-    )
-    records = records.withColumn("record_no", F.col("record_no").cast("bigint"))
+    texts = spark.read.text(paths, wholetext=True, recursiveFileLookup=True).where(~is_large)
+    small = _split_whole_files(texts.select(*file_identity(file_uri), "value"))
 
     lines = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).where(is_large)
     if lines.isEmpty():
-        return records
+        return small
     lines = lines.select(
         file_uri.alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("line_id"),
         F.col("value").alias("line"),
     )
-    return records.unionByName(_records_from_lines(lines))
+    large = CsvFiles.of(_records_from_lines(lines))
+    return CsvFiles(small.headers.union(large.headers), small.records.union(large.records))
+
+
+def file_identity(file_uri: Column) -> list[Column]:
+    """`dataset` and `file_name`: the last two segments of a file's URI, decoded."""
+    segments = F.split(F.url_decode(F.replace(file_uri, F.lit("+"), F.lit("%2B"))), "/")
+    return [F.element_at(segments, at).alias(name) for at, name in zip((-2, -1), FILE)]
+
+
+def header_spellings(header: Column) -> Column:
+    """The fields of a header, however many, unquoted and without a byte-order mark."""
+
+    def unquoted(field: Column) -> Column:
+        inside = F.replace(F.regexp_extract(field, _ENCLOSED, 1), F.lit('""'), F.lit('"'))
+        return F.when(field.rlike(_ENCLOSED), inside).otherwise(field)
+
+    text = F.concat(F.regexp_replace(header, r"^\x{FEFF}|\r\z", ""), F.lit(","))
+    return F.transform(F.regexp_extract_all(text, F.lit(_FIELD_AND_COMMA)), unquoted)
+
+
+def record_fields(record: Column, width: int) -> Column:
+    """The first `width` fields of a record as a struct of texts; empty or absent ones are null."""
+    text = F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
+    positional = ", ".join(f"field_{at} string" for at in range(width))
+    return F.from_csv(text, positional, {"escape": '"', "mode": "PERMISSIVE"})
+
+
+def _split_whole_files(files: DataFrame) -> CsvFiles:
+    header = F.regexp_extract("value", _RECORD, 0).alias("record_text")
+    numbered = F.posexplode(F.regexp_extract_all("value", F.lit(_RECORD), 0))
+    records = files.select(*FILE, numbered.alias("at", "record_text"))
+    return CsvFiles(
+        files.where(F.col("value").rlike(_RECORD)).select(*FILE, F.expr("0L AS record_no"), header),
+        records.where("at > 0").selectExpr(*FILE, "bigint(at) AS record_no", "record_text"),
+    )
 
 
 def _records_from_lines(lines: DataFrame) -> DataFrame:

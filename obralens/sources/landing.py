@@ -14,13 +14,13 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obralens.operators.joins import lookup
 from obralens.sources import storage
+from obralens.sources.csv_files import FILE, CsvFiles, file_identity
 
-FILE = ["dataset", "file_name"]
 LANDED, SKIPPED, EMPTY = "LANDED", "SKIPPED", "EMPTY"
 
 RECORDS_PER_PART = 250_000
@@ -86,15 +86,12 @@ def judge_attempts(fetched: DataFrame, already_landed: DataFrame | None = None)
     return attempts.select("fetch_id", *FILE, outcome.alias("outcome"), "n_bytes", "header_no")
 
 
-def records_to_land(fetched: DataFrame) -> DataFrame:
-    """The records that landing in an empty folder would leave, for jobs that need no files.
-
-    They have the columns of `csv_files.read_records`, with each file's header as record 0.
-    """
+def files_to_land(fetched: DataFrame) -> CsvFiles:
+    """What landing in an empty folder would leave there, for jobs that need no files on disk."""
     winners = judge_attempts(fetched).where(F.col("outcome") == LANDED)
     records = _records_of(fetched, storage.checkpointed(winners.select("fetch_id", "header_no")))
     record_no = F.col("record_no") - F.col("header_no")
-    return records.select(*FILE, record_no.alias("record_no"), "record_text")
+    return CsvFiles.of(records.select(*FILE, record_no.alias("record_no"), "record_text"))
 
 
 def landed_files(spark: SparkSession, landing: str) -> DataFrame:
@@ -105,12 +102,6 @@ def landed_files(spark: SparkSession, landing: str) -> DataFrame:
     return files.select(*file_identity(F.col("_metadata.file_path")), "length")
 
 
-def file_identity(file_uri: Column) -> list[Column]:
-    """`dataset` and `file_name`: the last two segments of a landed file's URI, decoded."""
-    segments = F.split(F.url_decode(F.replace(file_uri, F.lit("+"), F.lit("%2B"))), "/")
-    return [F.element_at(segments, at).alias(name) for at, name in zip((-2, -1), FILE)]
-
-
 def _records_of(fetched: DataFrame, attempts: DataFrame) -> DataFrame:
     records = fetched.where(F.col("record_text") != "")
     return lookup(records, attempts, ["fetch_id"], spread_by="record_no", how="inner")

@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -110,15 +110,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(location).toString()
 
 
-def write_lines(spark: SparkSession, path: str, lines: Iterable[str]) -> None:
-    """Write a small UTF-8 text file, such as a report for people to read."""
+def write_file(spark: SparkSession, path: str, chunks: Iterable[bytes]) -> None:
+    """Write a single small file, such as a report for people to read."""
     filesystem, location = _locate(spark, path)
-    stream = filesystem.create(location, True)
-    try:
-        for line in lines:
-            stream.write(f"{line}\n".encode())
-    finally:
-        stream.close()
+    with closing(filesystem.create(location, True)) as stream:
+        for chunk in chunks:
+            stream.write(chunk)
 
 
 def _locate(spark: SparkSession, path: str):

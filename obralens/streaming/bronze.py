@@ -8,11 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from obralens.functions.cleaning import cleaned
 from obralens.operators.shaping import union_labelled
-from obralens.plans.bronze import parse_records, record_summary
+from obralens.plans.bronze import parse_files, record_summary
 from obralens.plans.profile import Bronze
 from obralens.schema import CODE
 from obralens.session import run_together
-from obralens.sources.csv_files import read_records
+from obralens.sources.csv_files import read_csv_files
 from obralens.sources.storage import stored
 from obralens.sources.tables import table_path
 from obralens.streaming.runtime import start
@@ -37,7 +37,7 @@ def load_landing_files(
         paths = [file.path for file in files.collect()]
         if not paths:
             return
-        tables = parse_records(read_records(spark, paths))
+        tables = parse_files(read_csv_files(spark, paths))
         folders = {name: f"{table_path(bronze, name)}/batch-{batch_id:010d}" for name in tables}
         run_together(spark, (partial(stored, tables[name], folders[name]) for name in tables))
 

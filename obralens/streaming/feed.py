@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from obralens.functions.dates import elapsed_days, month_start, time_literal
 from obralens.functions.measures import ALERT_GAP, STALLED_DAYS
 from obralens.operators.joins import lookup
+from obralens.operators.shaping import where_computed
 from obralens.plans.incremental import newer_reports
 from obralens.plans.problems import with_keyword_category
 from obralens.plans.projects import first_listings
@@ -102,8 +103,10 @@ class GapAlerts(FeedJob):
 
     def _changes(self, reports: DataFrame) -> DataFrame:
         # Filtering first leaves only the identities of alerts in the state.
-        alerts = with_keyword_category(with_gap_band(reports).where(F.col("brecha") > ALERT_GAP))
-        alerts = alerts.select("report_id", CODE, DECLARED_AT, "brecha", "semaforo_brecha", CATEGORY)
+        alerts = where_computed(with_gap_band(reports), F.col("brecha") > ALERT_GAP)
+        alerts = with_keyword_category(alerts).select(
+            "report_id", CODE, DECLARED_AT, "brecha", "semaforo_brecha", CATEGORY
+        )
         return first_deliveries(alerts, "report_id")
 
     def _store(self, changes: DataFrame, batch_id: int) -> None:
