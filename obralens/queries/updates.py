@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from obralens.functions.dates import time_literal
 from obralens.plans import incremental
-from obralens.plans.bronze import read_bronze
 from obralens.plans.dimensions import INSTITUTION
 from obralens.plans.star import DAY_KEYS, FACT_KEY
 from obralens.queries.portfolio import Portfolio
 from obralens.queries.star import fact_investments
-from obralens.schema import CODE, DATASETS, DECLARED_AT, PROGRESS_COLUMNS
+from obralens.schema import CODE, DECLARED_AT, PROGRESS_COLUMNS
 from obralens.sources.keyed_table import KeyedTable
 from obralens.sources.landing import land_files
 from obralens.sources.storage import new_work_folder
@@ -70,7 +69,7 @@ def stream_bronze_files(spark: SparkSession, data_dir: str) -> DataFrame:
     landing, bronze = f"{root}/landing", f"{root}/bronze"
     land_files(Portfolio(spark, data_dir).table("csv_records"), landing)
     load_landing_files(spark, landing, bronze).awaitTermination()
-    return file_totals({name: read_bronze(spark, table_path(bronze, name)) for name in DATASETS})
+    return file_totals(spark, bronze)
 
 
 def stream_latest_monitoring(spark: SparkSession, data_dir: str) -> DataFrame:

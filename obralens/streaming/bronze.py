@@ -8,12 +8,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from obralens.functions.cleaning import cleaned
 from obralens.operators.shaping import union_labelled
-from obralens.plans.bronze import parse_files, record_summary
-from obralens.plans.profile import Bronze
-from obralens.schema import CODE
+from obralens.plans.bronze import (
+    SOURCE_FILE,
+    SOURCE_RECORD,
+    parse_files,
+    read_bronze,
+    record_summary,
+)
+from obralens.schema import CODE, DATASETS
 from obralens.session import run_together
+from obralens.sources import storage
 from obralens.sources.csv_files import read_csv_files
-from obralens.sources.storage import stored
 from obralens.sources.tables import table_path
 from obralens.streaming.runtime import start
 
@@ -39,7 +44,7 @@ def load_landing_files(
             return
         tables = parse_files(read_csv_files(spark, paths))
         folders = {name: f"{table_path(bronze, name)}/batch-{batch_id:010d}" for name in tables}
-        run_together(spark, (partial(stored, tables[name], folders[name]) for name in tables))
+        run_together(spark, (partial(storage.stored, tables[name], folders[name]) for name in tables))
 
     # By default Spark ignores a new file whose time stamp is a week behind the newest it has seen.
     reader = spark.readStream.format("binaryFile").options(
@@ -48,9 +53,15 @@ def load_landing_files(
     return start(reader.schema(_FILE_SCHEMA).load(landing).select("path"), append, bronze, every)
 
 
-def file_totals(bronze: Bronze) -> DataFrame:
-    """For each loaded file: its records, those without a code, and its filled fields and length."""
-    records = {name: record_summary(table, [CODE]) for name, table in bronze.items()}
+def file_totals(spark: SparkSession, bronze: str) -> DataFrame:
+    """For each file loaded so far: its records, those without a code, filled fields and length."""
+
+    def loaded(path: str) -> DataFrame:
+        if storage.exists(spark, path):
+            return read_bronze(spark, path)
+        return storage.empty_table(spark, f"{SOURCE_FILE} string, {SOURCE_RECORD} bigint")
+
+    records = {name: record_summary(loaded(table_path(bronze, name)), [CODE]) for name in DATASETS}
     return (
         union_labelled(records, "dataset")
         .groupBy("dataset", "file_name")
