@@ -38,7 +38,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--root", required=True, help="folder of the layers, reports and export")
     run.add_argument("--from", dest="first", choices=STEPS, default=STEPS[0], help="first step")
     run.add_argument("--to", dest="last", choices=STEPS, default=STEPS[-1], help="last step")
-    run.add_argument("--bronze", help="folder of the bronze tables, if not <root>/bronze")
+    run.add_argument("--bronze", help="read the bronze tables from here, not from <root>/bronze")
     run.add_argument(
         "--sentence-model",
         nargs=2,

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
+from obralens.operators.ordering import top_per_key
 from obralens.operators.shaping import union_labelled
 from obralens.session import shuffle_partitions
 
@@ -80,13 +81,17 @@ def _hot_splits(sides: Mapping[str, DataFrame], keys: Sequence[str]) -> dict[str
     """For each side, the hashes of at most `MAX_HOT_KEYS` keys and the splits that each needs."""
     hashes = {side: rows.select(F.xxhash64(*keys).alias("key")) for side, rows in sides.items()}
     sample = union_labelled(hashes, "side").sample(SAMPLE_FRACTION, seed=0)
-    most_common = F.expr(f"approx_top_k(key, {MAX_HOT_KEYS}, {20 * MAX_HOT_KEYS})")
-    partitions = shuffle_partitions(sample.sparkSession)
-    splits = {}
-    for side, n_sampled, common in sample.groupBy("side").agg(F.count("*"), most_common).collect():
-        even_share = n_sampled / (partitions * SPLITS_PER_PARTITION)
-        per_split = max(even_share, MIN_HOT_ROWS * SAMPLE_FRACTION)
-        splits[side] = {key: math.ceil(n / per_split) for key, n in common if n > per_split}
+    # A side's total comes along as its count under a null key, which no hash is.
+    counts = sample.groupingSets([["side"], ["side", "key"]], "side", "key").count()
+    common = top_per_key(counts, ["side"], [F.desc("count"), "key"], MAX_HOT_KEYS + 1).collect()
+
+    n_splits = shuffle_partitions(sample.sparkSession) * SPLITS_PER_PARTITION
+    least = MIN_HOT_ROWS * SAMPLE_FRACTION
+    per_split = {side: max(n / n_splits, least) for side, key, n, _ in common if key is None}
+    splits = {side: {} for side in sides}
+    for side, key, n, _ in common:
+        if key is not None and n > per_split[side]:
+            splits[side][key] = math.ceil(n / per_split[side])
     return splits
 
 

@@ -34,8 +34,14 @@ def top_ranked(rows: DataFrame, order: Order, k: int) -> DataFrame:
 
 
 def seeded_sample(rows: DataFrame, identity: Sequence[str], size: int, seed: int) -> DataFrame:
-    """Exactly `size` rows, or all if there are fewer; the same ones however the rows are split."""
-    return rows.orderBy(F.xxhash64(F.lit(seed), *identity), *identity).limit(size)
+    """Exactly `size` rows, or all if there are fewer; the same ones however the rows are split.
+
+    The rows with the lowest hashes of their unique `identity` are drawn. A count, for which `rows`
+    is read once more, tells which hashes are too high to matter, so few rows reach the final sort.
+    """
+    ticket = F.xxhash64(F.lit(seed), *identity) / 2.0**64 + 0.5
+    ample_share = (2 * size + 100) / max(rows.count(), 1)
+    return rows.where(ticket <= ample_share).orderBy(ticket, *identity).limit(size)
 
 
 def with_shared_place(rows: DataFrame, keys: Sequence[str], score: str) -> DataFrame:

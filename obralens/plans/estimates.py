@@ -5,7 +5,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from obralens.functions.cleaning import cleaned, quoted
 from obralens.operators.shaping import along_axes, as_rows, cleaned_columns, union_labelled
+from obralens.operators.sketches import approx_quantiles, by_task_group
 from obralens.plans import profile
 from obralens.plans.gold_report import with_plausible_gap
 from obralens.plans.oversight import comparison_axes
@@ -16,15 +18,15 @@ from obralens.schema import CODE, PROBLEM
 # Sketch sizes, as powers of two: a standard error of 0.4% for sets and 0.8% for distinct counts.
 THETA_LG_ENTRIES = 16
 HLL_LG_BUCKETS = 14
-# Quantiles are off by at most one over this in rank.
-QUANTILE_ACCURACY = 2_000
 
 
 def key_overlap(bronze: Bronze) -> DataFrame:
     """Sizes of the sources' sets of codes and of their overlaps, from a theta sketch of each."""
     codes = {name: cleaned_columns(table, [CODE]).toDF(name) for name, table in bronze.items()}
-    sketches = union_labelled(codes, "dataset").agg(
-        *(F.theta_sketch_agg(name, THETA_LG_ENTRIES).alias(name) for name in bronze)
+    sketches = (
+        by_task_group(union_labelled(codes, "dataset"))
+        .agg(*(F.theta_sketch_agg(name, THETA_LG_ENTRIES).alias(name) for name in bronze))
+        .agg(*(F.theta_union_agg(name, THETA_LG_ENTRIES).alias(name) for name in bronze))
     )
     sizes = (
         [name, F.theta_sketch_estimate(reduce(F.theta_intersection, sources))]
@@ -35,25 +37,36 @@ def key_overlap(bronze: Bronze) -> DataFrame:
 
 def column_cardinality(bronze: Bronze) -> DataFrame:
     """Filled values and, by HyperLogLog, distinct values of every column."""
-    estimate = f"hll_sketch_estimate(hll_sketch_agg({{}}, {HLL_LG_BUCKETS}))"
-    counts = profile.column_counts(bronze, {"n_filled": "count({})", "n_distinct": estimate}, {})
-    return counts.withColumn("n_distinct", F.least("n_distinct", "n_filled"))
+
+    def sketches(table: DataFrame) -> DataFrame:
+        names = profile.variables(table)
+        cells = F.expr(f"posexplode(CAST(array({', '.join(map(quoted, names))}) AS array<string>))")
+        values = table.select(cells.alias("at", "value")).withColumn("value", cleaned("value"))
+        filled = by_task_group(values, ["at"]).agg(
+            F.count("value").alias("n"), F.hll_sketch_agg("value", HLL_LG_BUCKETS).alias("sketch")
+        )
+        listed = F.posexplode(F.lit(names).cast("array<string>")).alias("at", "variable")
+        return table.sparkSession.range(1).select(listed).join(filled, "at", "left")
+
+    n_filled = F.coalesce(F.sum("n"), F.lit(0))
+    n_distinct = F.least(F.hll_sketch_estimate(F.hll_union_agg("sketch")), n_filled)
+    return (
+        union_labelled({name: sketches(table) for name, table in bronze.items()}, "dataset")
+        .groupBy(*VARIABLE)
+        .agg(n_filled.alias("n_filled"), n_distinct.alias("n_distinct"))
+    )
 
 
 def numeric_outliers(bronze: Bronze) -> DataFrame:
     """Estimated quartiles of the profiled columns, and the exact outliers for those estimates."""
     values = profile.numeric_values(bronze)
-    estimates = F.percentile_approx("value", list(QUARTILES.values()), QUANTILE_ACCURACY)
     # One row per profiled column.
-    quartiles = values.groupBy(*VARIABLE).agg(
-        *(estimates[at].alias(name) for at, name in enumerate(QUARTILES))
-    )
+    boxes = F.broadcast(profile.with_fences(approx_quantiles(values, VARIABLE, "value", QUARTILES)))
     return (
-        values.join(F.broadcast(profile.with_fences(quartiles)), VARIABLE)
+        values.join(boxes, VARIABLE)
         .groupBy(*VARIABLE)
         .agg(
-            F.count("*").alias("n"),
-            *(F.max(name).alias(name) for name in QUARTILES),
+            *(F.max(name).alias(name) for name in ("n", *QUARTILES)),
             F.count_if(profile.is_outlier()).alias("n_outliers"),
         )
     )
@@ -62,12 +75,8 @@ def numeric_outliers(bronze: Bronze) -> DataFrame:
 def gap_medians(projects: DataFrame) -> DataFrame:
     """Estimated median and 90th percentile of the gap per sector, per region and overall."""
     axes = {**comparison_axes(), "ALL": F.lit("ALL")}
-    estimates = F.percentile_approx("brecha", [0.5, 0.9], QUANTILE_ACCURACY)
-    return (
-        along_axes(with_plausible_gap(projects), axes, ["brecha"])
-        .groupBy("axis", "label")
-        .agg(F.count("*").alias("n"), estimates[0].alias("median_gap"), estimates[1].alias("p90_gap"))
-    )
+    gaps = along_axes(with_plausible_gap(projects), axes, ["brecha"])
+    return approx_quantiles(gaps, ["axis", "label"], "brecha", {"median_gap": 0.5, "p90_gap": 0.9})
 
 
 def frequent_problems(feed: DataFrame, min_share: float = 0.002, error: float = 0.001) -> DataFrame:
@@ -76,12 +85,17 @@ def frequent_problems(feed: DataFrame, min_share: float = 0.002, error: float =
     A frequent-items sketch tracks enough texts for its counts to be off by well under half of
     `error`, as a share of those reports. So none that is rarer than `min_share - error` is listed.
     """
-    cut = min_share - error / 2
-    most_common = F.expr(f"approx_top_k({PROBLEM}, {int(1 / (min_share - error))}, {int(8 / error)})")
+    n_tracked, most_listed = int(8 / error), int(1 / (min_share - error))
+    sketch = F.expr(f"approx_top_k_accumulate({PROBLEM}, {n_tracked})")
+    merged = F.expr(f"approx_top_k_combine(sketch, {n_tracked})")
+    most_common = F.expr(f"inline(approx_top_k_estimate(sketch, {most_listed}))")
     return (
-        residual(cleaned_columns(feed, [PROBLEM]))
-        .agg(most_common.alias("most_common"), F.count("*").alias("total"))
-        .select(F.inline("most_common").alias(PROBLEM, "n"), "total")
-        .where(F.col("n") > F.col("total") * cut)
+        by_task_group(residual(cleaned_columns(feed, [PROBLEM])))
+        .agg(sketch.alias("sketch"), F.count("*").alias("total"))
+        # Grouping leaves no row, instead of a merge of no sketches, if keywords miss nothing.
+        .groupBy(F.col("total") > 0)
+        .agg(merged.alias("sketch"), F.sum("total").alias("total"))
+        .select(most_common.alias(PROBLEM, "n"), "total")
+        .where(F.col("n") > F.col("total") * (min_share - error / 2))
         .drop("total")
     )

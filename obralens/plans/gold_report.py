@@ -13,6 +13,7 @@ from obralens.schema import ACTIVE, CATEGORY, CODE, PROGRESS_COLUMNS
 from obralens.sources import storage
 
 ROW_IDENTITY = ("lifecycle", "row_no", "f12b_row_no")
+SAMPLE_COLUMNS = (*ROW_IDENTITY, CODE, *PROGRESS_COLUMNS)
 STALE_AFTER_DAYS = (30, 90, 180)
 
 _REPORT_SCHEMA = "section string, label string, n bigint, figure double"
@@ -31,7 +32,7 @@ def write_gold_report(gold: DataFrame, folder: str) -> DataFrame:
     charts = {
         gap_histogram_by_lifecycle: ["lifecycle", "brecha"],
         staleness_histogram: ["lifecycle", "dias_sin_reporte"],
-        progress_pair_sample: [*ROW_IDENTITY, CODE, *PROGRESS_COLUMNS],
+        progress_pair_sample: SAMPLE_COLUMNS,
     }
     builders = {
         build.__name__: partial(build, gold)
@@ -89,8 +90,8 @@ def staleness_histogram(gold: DataFrame, bins: int = 80, max_days: float = 1_000
 
 def progress_pair_sample(gold: DataFrame, size: int = 15_000, seed: int = 42) -> DataFrame:
     """A repeatable sample of the rows with both kinds of progress, for a scatter plot."""
-    pairs = where_computed(gold, F.isnotnull("avance_fisico") & F.isnotnull("avance_ejecucion"))
-    return seeded_sample(pairs.select(*ROW_IDENTITY, CODE, *PROGRESS_COLUMNS), ROW_IDENTITY, size, seed)
+    pairs = gold.select(*SAMPLE_COLUMNS).dropna(subset=PROGRESS_COLUMNS)
+    return seeded_sample(pairs, ROW_IDENTITY, size, seed)
 
 
 def _reporting(gold: DataFrame) -> DataFrame:

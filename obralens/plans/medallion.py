@@ -45,9 +45,6 @@ class Medallion:
     bronze_folder: str | None = None
     export: Star | None = field(default=None, init=False)
 
-    def __post_init__(self):
-        self.bronze_folder = self.bronze_folder or f"{self.root}/bronze"
-
     @staticmethod
     def steps(first: str, last: str) -> tuple[str, ...]:
         """The steps from `first` to `last`, both included."""
@@ -75,10 +72,13 @@ class Medallion:
     def _run_land(self) -> None:
         if self.fetched is None:
             raise ValueError("Nothing to land: give the fetched records, or start from bronze")
-        land_files(self.fetched, f"{self.root}/landing")
+        outcomes = land_files(self.fetched, f"{self.root}/landing")
+        storage.stored(outcomes, f"{self.root}/reports/landing")
 
     def _run_bronze(self) -> None:
-        bronze.ingest(self.spark, f"{self.root}/landing", self.bronze_folder)
+        if self.bronze_folder:
+            raise ValueError("A bronze layer outside the root is only read; start from a later step")
+        bronze.ingest(self.spark, f"{self.root}/landing", f"{self.root}/bronze")
 
     def _run_bronze_profile(self) -> None:
         tables = {name: self._bronze_table(name) for name in DATASETS}
@@ -108,4 +108,5 @@ class Medallion:
         self.export = export_star(star, f"{self.root}/export")
 
     def _bronze_table(self, name: str) -> DataFrame:
-        return bronze.read_bronze(self.spark, table_path(self.bronze_folder, name))
+        folder = self.bronze_folder or f"{self.root}/bronze"
+        return bronze.read_bronze(self.spark, table_path(folder, name))

@@ -1,6 +1,6 @@
 """Profiles of the bronze layer: what is missing, odd or inconsistent before anything is cleaned up."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
 from functools import reduce
 from operator import and_
@@ -100,46 +100,39 @@ def key_overlap(bronze: Bronze) -> DataFrame:
 def missing_profile(bronze: Bronze) -> DataFrame:
     """Missing values of every column, ranked from the worst within its source.
 
-    Blanks and bare quotes are missing, and so is junk in the profiled numeric columns.
-    """
-    counts = column_counts(bronze, {"n_rows": "count(1)", "n_filled": "count({})"}, PROFILED_NUMBERS)
-    n_missing = F.col("n_rows") - F.col("n_filled")
-    share = percent(n_missing, F.col("n_rows"))
-    missing = counts.select(*VARIABLE, n_missing.alias("n_missing"), share.alias("pct_missing"))
-    worst_first = Window.partitionBy("dataset").orderBy(F.desc("n_missing"), "variable")
-    return missing.withColumn("place", F.row_number().over(worst_first))
-
-
-def variables(table: DataFrame) -> list[str]:
-    """The names under which a bronze table's columns are profiled."""
-    return [name.lower() for name in data_columns(table)]
-
-
-def column_counts(
-    bronze: Bronze, counts: Mapping[str, str], numbers: Mapping[str, Sequence[str]]
-) -> DataFrame:
-    """A row per dataset and variable with some `counts`: SQL aggregates with `{}` for the column.
-
-    Columns are cleaned, and those in `numbers` typed. Each is read once, but in groups, because the
-    code that Spark generates for very many columns at a time is too long for the JVM to compile.
+    Blanks and bare quotes are missing, and so is junk in the profiled numeric columns. Each column
+    is read once, but in groups: the code generated for all at a time is too long to be compiled.
     """
 
-    def count(dataset: str, names: list[str]) -> DataFrame:
-        typed = {name: as_number(name) for name in names if name in numbers.get(dataset, ())}
-        arrays = [F.lit(names).cast("array<string>").alias("variable")]
-        for statistic, template in counts.items():
-            cells = ", ".join(template.format(quoted(name)) for name in names)
-            arrays.append(F.expr(f"CAST(array({cells}) AS array<bigint>)").alias(statistic))
-        totals = cleaned_columns(bronze[dataset], names).withColumns(typed).agg(*arrays)
-        rows = F.inline(F.arrays_zip("variable", *counts))
-        return totals.select(F.lit(dataset).alias("dataset"), rows)
+    def count_missing(dataset: str, names: list[str]) -> DataFrame:
+        numeric = set(names) & set(PROFILED_NUMBERS.get(dataset, ()))
+        counts = ", ".join(f"count(1) - count({quoted(name)})" for name in names)
+        totals = _cleaned_numbers(bronze[dataset], names, numeric).agg(
+            F.count("*").alias("n_rows"),
+            F.lit(names).cast("array<string>").alias("variable"),
+            F.expr(f"CAST(array({counts}) AS array<bigint>)").alias("n_missing"),
+        )
+        rows = F.inline(F.arrays_zip("variable", "n_missing"))
+        return totals.select(F.lit(dataset).alias("dataset"), rows, "n_rows")
 
     columns = {dataset: variables(table) for dataset, table in bronze.items()}
-    return union_all(
-        count(dataset, names[first : first + COLUMNS_PER_SCAN])
+    missing = union_all(
+        count_missing(dataset, names[first : first + COLUMNS_PER_SCAN])
         for dataset, names in columns.items()
         for first in range(0, max(len(names), 1), COLUMNS_PER_SCAN)
     )
+    worst_first = Window.partitionBy("dataset").orderBy(F.desc("n_missing"), "variable")
+    return missing.select(
+        *VARIABLE,
+        "n_missing",
+        percent(F.col("n_missing"), F.col("n_rows")).alias("pct_missing"),
+        F.row_number().over(worst_first).alias("place"),
+    )
+
+
+def variables(table: DataFrame) -> list[str]:
+    """The names under which a bronze table's columns are profiled."""
+    return [name.lower() for name in data_columns(table)]
 
 
 def numeric_values(bronze: Bronze) -> DataFrame:
@@ -147,7 +140,7 @@ def numeric_values(bronze: Bronze) -> DataFrame:
 
     def values(dataset: str) -> DataFrame:
         names = PROFILED_NUMBERS[dataset]
-        numbers = cleaned_columns(bronze[dataset], names).withColumns({n: as_number(n) for n in names})
+        numbers = _cleaned_numbers(bronze[dataset], names, names)
         return numbers.unpivot([], list(names), "variable", "value")
 
     return union_labelled({name: values(name) for name in PROFILED_NUMBERS}, "dataset").dropna()
@@ -261,3 +254,7 @@ def top_situations(detalle: DataFrame, k: int = 10) -> DataFrame:
 def type_by_progress(detalle: DataFrame) -> DataFrame:
     """Kinds of investment against claims of physical progress, in long form."""
     return value_shares(detalle, "tipo_inversion", "tiene_avan_fisico")
+
+
+def _cleaned_numbers(table: DataFrame, names: Sequence[str], numeric: Iterable[str]) -> DataFrame:
+    return cleaned_columns(table, names).withColumns({name: as_number(name) for name in numeric})

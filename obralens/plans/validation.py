@@ -1,5 +1,7 @@
 """Checks of a star before it is published. Only a repeated fact key stops a run."""
 
+import logging
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,6 +10,8 @@ from obralens.operators.shaping import as_rows, union_all, union_labelled
 from obralens.plans.star import CALENDAR, DAY_KEYS, FACT, FACT_KEY, SURROGATE_KEYS, Star
 from obralens.sources.storage import checkpointed
 
+log = logging.getLogger(__name__)
+
 REPEATED, NULL_KEY, NO_CALENDAR_DAY, SIZE = "REPEATED", "NULL_KEY", "NO_CALENDAR_DAY", "SIZE"
 
 
@@ -17,12 +21,15 @@ class RepeatedKeyError(ValueError):
 
 def validate_star(star: Star) -> DataFrame:
     """Return the findings (`check_name`, `subject`, `n`, `pct`), or fail on a repeated fact key."""
-    counts = {name: table.agg(F.count("*").alias("n")) for name, table in star.items() if name != FACT}
+    dimensions = (name for name in star if name != FACT)
+    counts = {name: star[name].agg(F.count("*").alias("n")) for name in dimensions}
     sizes = union_labelled(counts, "subject").withColumn("check_name", F.lit(SIZE))
     findings = checkpointed(union_all([_fact_findings(star[FACT], star[CALENDAR]), sizes]))
-    n_repeated = findings.where(F.col("check_name") == REPEATED).first().n
-    if n_repeated:
-        raise RepeatedKeyError(f"{n_repeated} fact rows share their {FACT_KEY} with another")
+    # Fifteen rows, whatever the size of the star.
+    for check, subject, n, _ in findings.collect():
+        log.info("%s %s: %d", check, subject, n)
+        if check == REPEATED and n:
+            raise RepeatedKeyError(f"{n} fact rows share their {subject} with another")
     return findings
 
 

@@ -1,7 +1,9 @@
-"""CSV exports for BI tools: RFC 4180 with headers, written so that every value reads back alike."""
+"""CSV exports for BI tools: with headers and doubled quotes, so that every value reads back."""
 
 from pyspark.sql import DataFrame
 
+from obralens.sources.storage import table_writer
+
 # CSV with line breaks in fields cannot be split, so this bounds the work of a reader's task.
 MAX_RECORDS_PER_FILE = 1_000_000
 
@@ -16,7 +18,6 @@ _DIALECT = {
 
 def exported(table: DataFrame, path: str) -> DataFrame:
     """Write a table as CSV in place of any earlier export and return it as read from there."""
-    writer = table.write.options(**_DIALECT, maxRecordsPerFile=MAX_RECORDS_PER_FILE)
-    writer.mode("overwrite").csv(path)
+    table_writer(table, path).options(**_DIALECT, maxRecordsPerFile=MAX_RECORDS_PER_FILE).csv(path)
     reader = table.sparkSession.read.options(**_DIALECT, multiLine=True, mode="FAILFAST")
     return reader.schema(table.schema).csv(path)

@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import closing, contextmanager
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from obralens.session import run_together
 
@@ -54,10 +54,19 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def table_writer(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that may take the place of an earlier write to `path`, and of nothing else."""
+    spark = rows.sparkSession
+    was_written = any(exists(spark, f"{path}/{trace}") for trace in ("_SUCCESS", "_temporary"))
+    if not was_written and names_in(spark, path):
+        raise FileExistsError(f"{path} holds something other than a table written by Spark")
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    return writer.mode("overwrite" if was_written else "append")
+
+
 def stored(rows: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table in place of any earlier one and return it as read from there."""
-    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    writer.parquet(path, mode="overwrite")
+    table_writer(rows, path).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -144,6 +144,12 @@ def test_unknown_or_inverted_steps_are_refused(spark, tmp_path, steps):
         medallion.Medallion(spark, str(tmp_path), AS_OF).run(*steps)
 
 
+def test_a_bronze_layer_outside_the_root_is_never_written(spark, tmp_path):
+    run = medallion.Medallion(spark, f"{tmp_path}/run", AS_OF, bronze_folder=f"{tmp_path}/theirs")
+    with pytest.raises(ValueError, match="only read"):
+        run.run(first="bronze")
+
+
 def test_nothing_is_exported_if_a_fact_key_repeats(spark, odd_dir, tmp_path, monkeypatch):
     def twice(gold):
         return projects_from_gold(gold).union(projects_from_gold(gold))

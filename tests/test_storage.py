@@ -30,6 +30,15 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
         storage.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
+@pytest.mark.parametrize("write", [storage.stored, exported])
+def test_a_write_replaces_nothing_but_an_earlier_write(spark, tmp_path, write):
+    (tmp_path / "notes.txt").write_text("keep")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError):
+            write(spark.range(1), str(path))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
 def test_settings_are_restored(spark):
     with session_settings(spark, {"spark.sql.shuffle.partitions": "3", "spark.obralens.x": "1"}):
         assert spark.conf.get("spark.sql.shuffle.partitions") == "3"
