@@ -7,10 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obralens.functions.dates import day_key, month_name
+from obralens.operators.joins import lookup
 from obralens.operators.ordering import first_per_key, numbered
+from obralens.operators.shaping import as_rows
 from obralens.plans.projects import LISTING_ORDER
 from obralens.schema import CATEGORY, CODE, PROBLEM
 from obralens.sources.keyed_table import KeyedTable
+from obralens.sources.storage import checkpointed
 
 FIRST_DAY, LAST_DAY = date(2000, 1, 1), date(2035, 12, 31)
 
@@ -45,6 +48,21 @@ class Dimension:
         new = table.absent(self.members(listings))
         table.upsert(numbered(new, self.natural_key, self.surrogate_key, first=last_key + 1))
 
+    def conflicts(self, listings: DataFrame) -> DataFrame:
+        """Per attribute: the members whose listings disagree, and the listings it misdescribes."""
+        key = self.natural_key
+        chosen = self.members(listings).toDF(*key, *(f"chosen_{name}" for name in self.attributes))
+        rows = lookup(listings, checkpointed(chosen), key, spread_by="row_no", how="inner")
+        differs = {name: ~F.equal_null(name, f"chosen_{name}") for name in self.attributes}
+        members = rows.groupBy(*key).agg(*(F.count_if(differs[name]).alias(name) for name in differs))
+
+        def summary(name: str) -> list:
+            n_misdescribed = F.coalesce(F.sum(name), F.lit(0))
+            return [self.table, name, F.count("*"), F.count_if(F.col(name) > 0), n_misdescribed]
+
+        names = ["dimension", "attribute", "n_members", "n_conflicting", "n_misdescribed"]
+        return members.agg(as_rows(names, map(summary, self.attributes)))
+
 
 LOCATION = Dimension(
     table="dim_ubicacion",

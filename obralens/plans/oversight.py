@@ -13,6 +13,8 @@ from obralens.operators.ordering import top_per_key, with_shared_place
 from obralens.operators.proximity import with_cluster
 from obralens.operators.quantiles import count_where, exact_quantiles, value_counts
 from obralens.operators.shaping import along_axes
+from obralens.plans.projects import assess, first_pairs
+from obralens.plans.silver import LISTED_PROGRESS
 from obralens.schema import ACTIVE, CATEGORY, CODE
 from obralens.sources.storage import checkpointed
 
@@ -42,6 +44,32 @@ def missing_gap_causes(projects: DataFrame) -> DataFrame:
     return causes.where(F.isnotnull("cause"))
 
 
+def alert_evidence(listings: DataFrame, forms: DataFrame, as_of: datetime) -> DataFrame:
+    """Gaps and alerts by where the physical progress behind them comes from.
+
+    Two rules fill it in: 0 if the list says there is none, and 100 for a closed project. An alert
+    that rests on one of them is weaker evidence than one that rests on a reported figure.
+    """
+    evidence = (
+        F.when(F.isnotnull("avance_fisico"), "FORM")
+        .when(F.isnotnull(LISTED_PROGRESS), "LIST")
+        .when(F.col("tiene_avan_fisico") == "NO", "ASSUMED_NONE")
+        .otherwise("ASSUMED_COMPLETE")
+    )
+    projects = assess(first_pairs(listings, forms).withColumn("evidence", evidence), as_of)
+    gap = F.col("brecha")
+    return (
+        projects.where(gap.isNotNull())
+        .groupBy("lifecycle", "evidence")
+        .agg(
+            F.count("*").alias("n_with_gap"),
+            F.count_if(gap > ALERT_GAP).alias("n_alerts"),
+            F.count_if(F.col("semaforo_brecha") == CRITICAL).alias("n_critico"),
+            F.avg(gap).alias("mean_gap"),
+        )
+    )
+
+
 def audit_shortlist(projects: DataFrame, per_region: int = 20) -> DataFrame:
     """Each region's active critical projects with most `exposure`: money ahead of the works."""
     cost = F.col("costo_actualizado")

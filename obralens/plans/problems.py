@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from obralens.functions.text import OTHER, PROBLEM_KEYWORDS, first_matching_rule, words
 from obralens.learning.encoders import Encoder, WordModel
-from obralens.operators.ordering import top_ranked
+from obralens.operators.ordering import top_per_key, top_ranked
 from obralens.operators.shaping import every_combination, where_computed
 from obralens.operators.vectors import EMBEDDING, with_nearest_anchor
 from obralens.schema import CATEGORY, PROBLEM
@@ -42,6 +42,31 @@ def top_residual_texts(rows: DataFrame, k: int = 2_000) -> DataFrame:
     return top_ranked(residual(text_counts(rows)), [F.desc("n"), PROBLEM], k)
 
 
+def suggest_keywords(
+    forms: DataFrame, min_labelled: int = 5, min_precision: float = 0.8, per_category: int = 10
+) -> DataFrame:
+    """The words that would make the best new keywords of each category.
+
+    Of the `n_labelled` distinct texts that have the word and a keyword, the share `precision` is in
+    that category. Words are ranked by `n_gained`: the forms that keywords now miss but it catches.
+    """
+    texts = with_keyword_category(text_counts(forms))
+    uses = (
+        texts.select(F.explode(F.array_distinct(words(PROBLEM))).alias("word"), CATEGORY, "n")
+        .groupBy("word", CATEGORY)
+        .agg(F.count(CATEGORY).alias("n_labelled"), F.sum("n").alias("n_forms"))
+    )
+    candidates = uses.groupBy("word").agg(
+        F.min(F.struct(-F.col("n_labelled"), CATEGORY))[CATEGORY].alias(CATEGORY),
+        F.sum("n_labelled").alias("n_labelled"),
+        F.try_divide(F.max("n_labelled"), F.sum("n_labelled")).alias("precision"),
+        F.sum(F.when(F.isnull(CATEGORY), F.col("n_forms"))).alias("n_gained"),
+    )
+    is_telling = (F.col("n_labelled") >= min_labelled) & (F.col("precision") >= min_precision)
+    useful = candidates.where(is_telling & (F.col("n_gained") > 0))
+    return top_per_key(useful, [CATEGORY], [F.desc("n_gained"), "word"], per_category)
+
+
 def text_vectors(texts: DataFrame, model: WordModel) -> DataFrame:
     """Each text with the number of its words, of those the model knows, and its vector."""
     n_words = F.size(words(PROBLEM)).alias("n_words")

@@ -27,13 +27,17 @@ def projects_from_gold(gold: DataFrame) -> DataFrame:
 
 
 def projects_from_sources(listings: DataFrame, forms: DataFrame, as_of: datetime) -> DataFrame:
-    """The same projects without building gold first.
+    """The same projects without building gold first."""
+    return assess(first_pairs(listings, forms), as_of)
+
+
+def first_pairs(listings: DataFrame, forms: DataFrame) -> DataFrame:
+    """Each code's first listing with its first form, if it has one.
 
     Each side is cut down to a row per code before the join. So repeated codes never multiply, no
     key is hot, and the join reuses the two shuffles that found the first rows.
     """
-    paired = first_listings(listings).join(first_forms(forms), CODE, "left")
-    return assess(paired, as_of)
+    return first_listings(listings).join(first_forms(forms), CODE, "left")
 
 
 def first_listings(listings: DataFrame) -> DataFrame:

@@ -10,8 +10,8 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from obralens.functions.dates import month_range, month_start
-from obralens.functions.measures import gap_band
+from obralens.functions.dates import elapsed_days, month_range, month_start
+from obralens.functions.measures import gap_band, percent
 from obralens.operators.ordering import first_per_key
 from obralens.operators.shaping import where_computed
 from obralens.operators.spells import spells
@@ -36,6 +36,18 @@ def invalid_reports(feed: DataFrame, as_of: datetime) -> DataFrame:
     return invalid.select("_delivered.*", _fault().alias("reason")).distinct()
 
 
+def feed_health(feed: DataFrame, as_of: datetime) -> DataFrame:
+    """Reports and their redeliveries per month of receipt, as VALID or by why they are not."""
+    verdict = F.coalesce(_fault(), F.lit("VALID")).alias("verdict")
+    return (
+        typed(feed, [CODE, DECLARED_AT], as_of, keep=DELIVERY)
+        .groupBy("report_id", month_start("received_at").alias("month_start"), verdict)
+        .count()
+        .groupBy("month_start", "verdict")
+        .agg(F.count("*").alias("n_reports"), F.sum(F.col("count") - 1).alias("n_redeliveries"))
+    )
+
+
 def with_gap_band(reports: DataFrame) -> DataFrame:
     """Cap a report's own progress, and add its gap and the gap's band."""
     return with_gap(reports).withColumn("semaforo_brecha", gap_band(F.col("brecha")))
@@ -55,6 +67,26 @@ def gap_band_history(reports: DataFrame) -> DataFrame:
     return history.withColumnsRenamed({"n_rows": "n_reports", "peak": "max_gap"})
 
 
+def gap_band_transitions(history: DataFrame) -> DataFrame:
+    """How spells in each band end: in which band, how often and after how many days on average.
+
+    `to_band` is null for the spells that still last. A spell meets the next one by its number, so
+    no code's spells gather in one task.
+    """
+    band = F.col("semaforo_brecha")
+    following = history.select(CODE, (F.col("spell_no") - 1).alias("spell_no"), band.alias("to_band"))
+    n = F.col("n_spells")
+    return (
+        history.join(following, [CODE, "spell_no"], "left")
+        .groupBy(band.alias("from_band"), "to_band")
+        .agg(
+            F.count("*").alias("n_spells"),
+            F.avg(elapsed_days(F.col("valid_from"), F.col("valid_to"))).alias("mean_days"),
+        )
+        .withColumn("pct", percent(n, F.sum(n).over(Window.partitionBy("from_band"))))
+    )
+
+
 def gap_month_end_trend(reports: DataFrame, first_month: date, last_month: date) -> DataFrame:
     """The traffic-light table at each month's end, from the reports received by then.
 

@@ -21,6 +21,12 @@ def missing_gap_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     return oversight.missing_gap_causes(Portfolio(spark, data_dir).projects())
 
 
+def alert_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many gaps and alerts rest on reported physical progress, and how many on assumed."""
+    portfolio = Portfolio(spark, data_dir)
+    return oversight.alert_evidence(portfolio.listings(), portfolio.forms(), portfolio.as_of)
+
+
 def audit_shortlist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's 20 active critical projects with most money ahead of the works."""
     return oversight.audit_shortlist(Portfolio(spark, data_dir).projects(closed=False))
@@ -81,6 +87,12 @@ def gap_band_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.gap_band_history(Portfolio(spark, data_dir).reports())
 
 
+def gap_band_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often and how soon projects move from one gap band to another."""
+    history = reports.gap_band_history(Portfolio(spark, data_dir).reports())
+    return reports.gap_band_transitions(history)
+
+
 def gap_month_end_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The traffic-light table as it looked at each month's end."""
     portfolio = Portfolio(spark, data_dir)

@@ -19,6 +19,11 @@ def top_unclassified_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return problems.top_residual_texts(Portfolio(spark, data_dir).forms())
 
 
+def keyword_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that would catch most of the missed forms if they became keywords."""
+    return problems.suggest_keywords(Portfolio(spark, data_dir).forms())
+
+
 def approx_frequent_problems(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most frequent texts of the whole feed that no keyword catches, from a sketch."""
     return estimates.frequent_problems(Portfolio(spark, data_dir).table("f12b_feed"))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from obralens.plans import audits, bronze, estimates, profile
+from obralens.plans import audits, bronze, estimates, profile, reports
 from obralens.plans.profile import PROFILED_NUMBERS
 from obralens.queries.portfolio import Portfolio
 from obralens.sources.landing import files_to_land
@@ -80,6 +80,12 @@ def header_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return bronze.header_drift(files_to_land(Portfolio(spark, data_dir).table("csv_records")))
 
 
+def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid, unusable and redelivered reports of the feed, month by month."""
+    portfolio = Portfolio(spark, data_dir)
+    return reports.feed_health(portfolio.table("f12b_feed"), portfolio.as_of)
+
+
 def approx_key_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The overlap of project codes, estimated without shuffling them."""
     return estimates.key_overlap(Portfolio(spark, data_dir).bronze())

@@ -1,12 +1,16 @@
 """The tables of the star schema, computed straight from the sources, and checks on them."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from obralens.operators.shaping import union_all
 from obralens.plans import dimensions, star
 from obralens.plans.projects import BAND_COLUMNS
 from obralens.plans.validation import validate_star
 from obralens.queries.portfolio import Portfolio
 from obralens.schema import CODE
+from obralens.session import run_together
 
 
 def project_bands(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,6 +47,13 @@ def dim_structure(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimensions.STRUCTURE.build(Portfolio(spark, data_dir).listings())
 
 
+def dimension_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each dimension attribute can be trusted, given that its key does not determine it."""
+    listings = Portfolio(spark, data_dir).listings()
+    audits = (partial(dimension.conflicts, listings) for dimension in dimensions.KEYED_DIMENSIONS)
+    return union_all(run_together(spark, audits))
+
+
 def star_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated fact keys, null foreign keys, days outside the calendar and table sizes."""
     portfolio = Portfolio(spark, data_dir)
