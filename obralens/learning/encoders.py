@@ -140,7 +140,9 @@ class SentenceModel:
         return [window.ids for window in (first, *first.overflowing)]
 
     def _mean_token_vectors(self, texts: list[str], tokenizer, network) -> pa.ListArray:
-        windows = [(at, ids) for at, text in enumerate(texts) for ids in self._windows(text, tokenizer)]
+        windows = [
+            (at, ids) for at, text in enumerate(texts) for ids in self._windows(text, tokenizer)
+        ]
         if not windows:
             return pa.nulls(len(texts), pa.list_(pa.float64()))
         # Windows of like length share a call, so that little of it is padding.

@@ -19,13 +19,14 @@ TIE_DECIMALS = 12
 def match_by_word_weights(texts: DataFrame, anchors: DataFrame) -> DataFrame:
     """Give each text that keywords miss its anchor of highest TF-IDF cosine, or OTRO if that is 0.
 
-    `texts` are all the distinct problem texts, which also are the corpus for the word weights. Texts
-    and anchors meet only on the words they share, so no pretrained model is needed.
+    `texts` are all the distinct problem texts, which also are the corpus for the word weights.
+    Texts and anchors meet only on the words they share, so no pretrained model is needed.
     """
     # Words carry a number instead of their text, which can be thousands of words long.
     corpus = checkpointed(texts.select(PROBLEM, F.monotonically_increasing_id().alias("text_id")))
     to_match = checkpointed(residual(corpus))
-    counts = to_match.select("text_id", F.explode(words(PROBLEM)).alias("word")).groupBy("text_id", "word").count()
+    occurrences = to_match.select("text_id", F.explode(words(PROBLEM)).alias("word"))
+    counts = occurrences.groupBy("text_id", "word").count()
 
     # A word's row without an anchor adds to the text's own squared length, the others to products.
     weight = F.col("count") * F.col("rarity")

@@ -23,7 +23,9 @@ MAX_VOCABULARY = 2**16
 HASHED_FEATURES = 2**12
 
 # What is known of a project without any monitoring.
-PROJECT_TRAITS = ("lifecycle", "sector", "nivel", "departamento", "funcion", "tipo_inversion", "marco")
+PROJECT_TRAITS = (
+    "lifecycle", "sector", "nivel", "departamento", "funcion", "tipo_inversion", "marco",
+)
 PROJECT_SIZES = ("monto_viable", "costo_actualizado")
 
 
@@ -46,7 +48,8 @@ def classify_by_wording(texts: DataFrame) -> DataFrame:
     )
     kept, train = [PROBLEM, "keyword_category", "fold"], _training(rows)
     if train.isEmpty():
-        return rows.select(*kept, F.lit(OTHER).alias("predicted_category"), F.lit(0.0).alias("confidence"))
+        no_choice = F.lit(OTHER).alias("predicted_category"), F.lit(0.0).alias("confidence")
+        return rows.select(*kept, *no_choice)
 
     stages = [
         CountVectorizer(inputCol="words", outputCol="features", vocabSize=MAX_VOCABULARY),
@@ -55,7 +58,9 @@ def classify_by_wording(texts: DataFrame) -> DataFrame:
     category = F.get(F.lit(list(PROBLEM_KEYWORDS)), F.col("prediction").cast("int"))
     confidence = F.array_max(vector_to_array(F.col("probability")))
     scored = Pipeline(stages=stages).fit(train).transform(rows)
-    return scored.select(*kept, category.alias("predicted_category"), confidence.alias("confidence"))
+    return scored.select(
+        *kept, category.alias("predicted_category"), confidence.alias("confidence")
+    )
 
 
 def gap_coverage(projects: DataFrame) -> DataFrame:
@@ -90,7 +95,9 @@ def gap_coverage(projects: DataFrame) -> DataFrame:
     return scored.select(*kept, vector_to_array(F.col("probability"))[1].alias("probability"))
 
 
-def estimate_physical_progress(forms: DataFrame, bends: Sequence[float] = (25, 50, 75, 95)) -> DataFrame:
+def estimate_physical_progress(
+    forms: DataFrame, bends: Sequence[int] = (25, 50, 75, 95)
+) -> DataFrame:
     """Estimate physical progress for the forms that report financial progress.
 
     The estimate is a line through financial progress that may bend at `bends`, fitted in one pass
@@ -102,7 +109,7 @@ def estimate_physical_progress(forms: DataFrame, bends: Sequence[float] = (25, 5
         forms.select("row_no", "avance_ejecucion", capped(physical).alias("avance_fisico"))
     ).where(F.isnotnull("avance_ejecucion"))
     spent = _in_range(F.col("avance_ejecucion"))
-    terms = {f"beyond_{at}": F.greatest(spent - bend, F.lit(0.0)) for at, bend in enumerate((0, *bends))}
+    terms = {f"beyond_{bend}": F.greatest(spent - bend, F.lit(0.0)) for bend in (0, *bends)}
     rows = rows.select("*", _fold(F.col("row_no"), physical.isNull())).withColumns(terms)
     kept, train = ["row_no", "fold", "avance_fisico"], _training(rows)
     if train.isEmpty():
@@ -112,12 +119,14 @@ def estimate_physical_progress(forms: DataFrame, bends: Sequence[float] = (25, 5
         VectorAssembler(inputCols=list(terms), outputCol="features"),
         LinearRegression(solver="normal", regParam=0.01),
     ]
-    scored = Pipeline(stages=stages).fit(train.withColumn("label", _in_range(physical))).transform(rows)
+    examples = train.withColumn("label", _in_range(physical))
+    scored = Pipeline(stages=stages).fit(examples).transform(rows)
     return scored.select(*kept, _in_range(F.col("prediction")).alias("estimate"))
 
 
 def _fold(number: Column, is_unlabelled: Column) -> Column:
-    return F.when(is_unlabelled, UNLABELLED).when(number % TEST_EVERY == 0, TEST).otherwise(TRAIN).alias("fold")
+    is_held_out = number % TEST_EVERY == 0
+    return F.when(is_unlabelled, UNLABELLED).when(is_held_out, TEST).otherwise(TRAIN).alias("fold")
 
 
 def _training(rows: DataFrame) -> DataFrame:

@@ -24,8 +24,8 @@ def refine_anchors(vectors: DataFrame, anchors: DataFrame, max_passes: int = 10)
     if len(usable) > MAX_CENTRES:
         raise ValueError(f"At most {MAX_CENTRES} anchors can be refined")
     if not usable or points.isEmpty():
-        nothing = ("string(NULL) first_category", "string(NULL) final_category", "double(NULL) similarity")
-        return points.selectExpr(PROBLEM, *nothing)
+        no_categories = ("string(NULL) AS first_category", "string(NULL) AS final_category")
+        return points.selectExpr(PROBLEM, *no_categories, "double(NULL) AS similarity")
 
     first = Centres(np.array([anchor.embedding for anchor in usable]), by_cosine=True)
     _, final = move_centres(points, first, max_moves=max_passes - 1)

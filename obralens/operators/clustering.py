@@ -87,7 +87,7 @@ def move_centres(
 
 
 def _tally(points: DataFrame, centres: Centres, previous: Centres) -> tuple[Centres, float]:
-    """The mean of each centre's points, and the share of points that `previous` assigns otherwise."""
+    """The mean of each centre's points, and the share of points that `previous` puts elsewhere."""
     k, width = centres.matrix.shape
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

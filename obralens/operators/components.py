@@ -35,7 +35,7 @@ def connected_components(edges: DataFrame, max_local_edges: int = MAX_LOCAL_EDGE
 
 
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    ends = [F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("id")) for end in "ab"]
+    ends = [F.expr(f"struct(xxhash64({seed}, {end}) AS rank, {end} AS id)") for end in "ab"]
     return (
         edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("lower_end"))
         .groupBy("node")

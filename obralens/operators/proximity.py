@@ -70,11 +70,13 @@ def _linked_cubes(spots: DataFrame, witnesses: int) -> DataFrame:
     for level in range(_LAST_LEVEL):
         judged = checkpointed(_judge(pairs, witnesses))
         links.append(judged.where("linked").select(*cubes).distinct())
-        unsettled = judged.where("NOT linked AND NOT fully_seen").join(links[-1], cubes, "left_anti")
+        in_doubt = judged.where("NOT linked AND NOT fully_seen")
+        unsettled = in_doubt.join(links[-1], cubes, "left_anti")
         unsettled = checkpointed(unsettled.select("cell_a", "cell_b"))
         if unsettled.isEmpty():
             break
-        open_cells = unsettled.select(F.explode(F.array("cell_a", "cell_b")).alias("cell")).distinct()
+        either_cell = F.explode(F.array("cell_a", "cell_b")).alias("cell")
+        open_cells = unsettled.select(either_cell).distinct()
         spots = lookup(spots.withColumn("cell", _cell(level)), open_cells, ["cell"], "x", "inner")
         spots = checkpointed(spots.drop("cell"))
         pairs = _finer_pairs(unsettled, _cells(spots, level + 1, witnesses))
@@ -119,7 +121,7 @@ def _finer_pairs(unsettled: DataFrame, cells: DataFrame) -> DataFrame:
 
 
 def _judge(pairs: DataFrame, witnesses: int) -> DataFrame:
-    """Drop pairs whose boxes are out of reach, and tell for the rest whether witnesses link them."""
+    """Drop pairs whose boxes are out of reach; tell for the rest whether witnesses link them."""
     a, b = F.col("a"), F.col("b")
 
     def within_reach(offsets) -> Column:

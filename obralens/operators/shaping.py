@@ -57,8 +57,8 @@ def every_combination(spark: SparkSession, **values: Sequence[str]) -> DataFrame
 
 def as_rows(names: Sequence[str], rows: Iterable[Sequence[Column | str | None]]) -> Column:
     """A generator that turns the columns of one row, such as an aggregate's, into several rows."""
-    structs = (F.struct(*(F.lit(cell).alias(name) for name, cell in zip(names, row))) for row in rows)
-    return F.inline(F.array(*structs))
+    cells = ([F.lit(cell).alias(name) for name, cell in zip(names, row)] for row in rows)
+    return F.inline(F.array(*map(F.struct, cells)))
 
 
 def share_of_total(counts: DataFrame, count: str) -> Column:

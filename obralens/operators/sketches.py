@@ -17,7 +17,8 @@ KLL_K = 4_096
 
 def by_task_group(rows: DataFrame, keys: Sequence[str] = ()) -> GroupedData:
     """Group by `keys` within groups of tasks, for sketches that are then merged once more."""
-    return rows.withColumn("_tasks", F.spark_partition_id() % FIRST_LEVEL_MERGES).groupBy(*keys, "_tasks")
+    task_group = F.spark_partition_id() % FIRST_LEVEL_MERGES
+    return rows.withColumn("_task_group", task_group).groupBy(*keys, "_task_group")
 
 
 def approx_quantiles(

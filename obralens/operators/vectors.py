@@ -57,9 +57,8 @@ def to_matrix(vectors: pa.ListArray, width: int) -> np.ndarray:
 def to_vectors(matrix: np.ndarray, present: np.ndarray) -> pa.ListArray:
     """A column with the next row of `matrix` wherever `present` is true, and null elsewhere."""
     offsets = np.concatenate([[0], np.cumsum(present) * matrix.shape[1]])
-    return pa.ListArray.from_arrays(
-        pa.array(offsets, pa.int32()), pa.array(matrix.ravel(), pa.float64()), mask=pa.array(~present)
-    )
+    values = pa.array(matrix.ravel(), pa.float64())
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values, mask=pa.array(~present))
 
 
 def unit_rows(matrix: np.ndarray) -> np.ndarray:
@@ -99,7 +98,8 @@ def _nearest_of(anchors: list[Row], label_type: DataType) -> Column:
                 columns, similarity[places] = best_columns(units @ anchor_units.T)
                 chosen[places] = anchor_places[columns]
         unmatched = np.isnan(similarity)
-        fields = [labels.take(pa.array(chosen, mask=unmatched)), pa.array(similarity, mask=unmatched)]
+        label = labels.take(pa.array(chosen, mask=unmatched))
+        fields = [label, pa.array(similarity, mask=unmatched)]
         return pa.StructArray.from_arrays(fields, ["label", "similarity"])
 
     return nearest_anchor(EMBEDDING)

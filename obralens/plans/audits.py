@@ -94,9 +94,10 @@ def _lost_in(table: DataFrame, columns: tuple[str, ...], last_year: int) -> Data
             readings[name] = as_time(name, last_year)
         elif name in schema.MONTH_COLUMNS:
             readings[name] = as_month(name)
+    lost = {name: F.when(value.isNull(), F.col(name)) for name, value in readings.items()}
     return (
         cleaned_columns(table, list(readings), keep=["row_no"])
-        .withColumns({name: F.when(value.isNull(), F.col(name)) for name, value in readings.items()})
+        .withColumns(lost)
         .unpivot(["row_no"], list(readings), "variable", "lost_value")
         .where(F.col("lost_value").isNotNull())
     )

@@ -37,7 +37,7 @@ def ingest(spark: SparkSession, landing: str, bronze: str) -> dict[str, DataFram
     if not storage.exists(spark, landing):
         raise storage.MissingTableError(f"No files have been landed in {landing}")
     tables = parse_files(read_csv_files(spark, [landing]))
-    writes = (partial(storage.stored, rows, table_path(bronze, name)) for name, rows in tables.items())
+    writes = (partial(storage.stored, tables[name], table_path(bronze, name)) for name in tables)
     return dict(zip(tables, run_together(spark, writes)))
 
 
@@ -162,7 +162,7 @@ def _columns_by_layout(
         lambda name: F.try_element_at("position_by_name", name) - 1,
     )
     layouts = layouts.select("file_name", indexes.alias("indexes"))
-    columns = (f"get(fields, get(indexes, {at})) AS {quoted(name)}" for at, name in enumerate(names))
+    columns = (f"get(fields, get(indexes, {i})) AS {quoted(name)}" for i, name in enumerate(names))
     # Behind a generator a record is parsed once, whatever filters are later put on its fields.
     return (
         lookup(records, layouts, ["file_name"], spread_by="record_no", how="inner")

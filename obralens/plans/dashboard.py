@@ -14,7 +14,7 @@ CROSS_FILTERS = ("lifecycle", "sector", "departamento", "semaforo_brecha")
 
 
 def segment_report(projects: DataFrame, k: int = 10) -> DataFrame:
-    """Projects per lifecycle and band, the `k` sectors of highest gap and regions of most critical."""
+    """Projects per lifecycle and band, and the top `k` sectors by gap and regions by critical."""
     sections = {
         "LIFECYCLE": F.col("lifecycle"),
         "SEMAFORO_BRECHA": F.col("semaforo_brecha"),
@@ -52,7 +52,7 @@ def gap_by_sector(projects: DataFrame) -> DataFrame:
 
 
 def gap_band_share(projects: DataFrame) -> DataFrame:
-    """The traffic-light table, empty cells included; `headline` counts alert and critical together."""
+    """The traffic-light table, empty cells included; `headline` counts alert plus critical."""
     cells = every_combination(
         projects.sparkSession, lifecycle_filter=[ALL, ACTIVE, CLOSED], semaforo_brecha=GAP_BANDS
     )
@@ -73,7 +73,8 @@ def alert_map_points(projects: DataFrame) -> DataFrame:
     on_globe = latitude.between(-90, 90) & longitude.between(-180, 180)
     placed = on_globe & ((latitude != 0) | (longitude != 0))
     return projects.where((F.col("brecha") > ALERT_GAP) & placed).select(
-        CODE, "lifecycle", "sector", "departamento", latitude, longitude, "brecha", "semaforo_brecha"
+        CODE, "lifecycle", "sector", "departamento", latitude, longitude, "brecha",
+        "semaforo_brecha",
     )
 
 

@@ -43,7 +43,7 @@ class Dimension:
         return numbered(self.members(listings), self.natural_key, self.surrogate_key)
 
     def add_members(self, table: KeyedTable, listings: DataFrame) -> None:
-        """Append the members that a stored dimension lacks; keys that facts use stay as they are."""
+        """Append the members that a stored dimension lacks; keys that facts use do not change."""
         last_key = table.read().agg(F.max(self.surrogate_key)).first()[0] or 0
         new = table.absent(self.members(listings))
         table.upsert(numbered(new, self.natural_key, self.surrogate_key, first=last_key + 1))
@@ -54,7 +54,8 @@ class Dimension:
         chosen = self.members(listings).toDF(*key, *(f"chosen_{name}" for name in self.attributes))
         rows = lookup(listings, checkpointed(chosen), key, spread_by="row_no", how="inner")
         differs = {name: ~F.equal_null(name, f"chosen_{name}") for name in self.attributes}
-        members = rows.groupBy(*key).agg(*(F.count_if(differs[name]).alias(name) for name in differs))
+        n_differing = (F.count_if(differs[name]).alias(name) for name in self.attributes)
+        members = rows.groupBy(*key).agg(*n_differing)
 
         def summary(name: str) -> list:
             n_misdescribed = F.coalesce(F.sum(name), F.lit(0))

@@ -61,7 +61,8 @@ def sector_medians(gold: DataFrame, k: int = 10) -> DataFrame:
     sizes = counts.groupBy("sector").agg(F.sum("n").alias("n"))
     largest = sizes.orderBy(F.desc("n"), "sector").limit(k)
     medians = exact_quantiles(counts, ["sector"], {"median": 0.5})
-    return _section(medians.join(F.broadcast(largest), "sector"), "SECTOR_MEDIAN", "sector", "n", "median")
+    shown = medians.join(F.broadcast(largest), "sector")
+    return _section(shown, "SECTOR_MEDIAN", "sector", "n", "median")
 
 
 def stale_projects(gold: DataFrame) -> DataFrame:

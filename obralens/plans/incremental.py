@@ -36,7 +36,8 @@ def newer_reports(reports: DataFrame, state: DataFrame) -> DataFrame:
     """
     previous = state.select(CODE, F.struct("*").alias("previous"))
     previous_turn = F.struct(*(F.col("previous")[name].alias(name) for name in REPORT_ORDER))
-    return last_reports(reports).join(previous, CODE, "left").where(F.struct(*REPORT_ORDER) > previous_turn)
+    is_newer = F.struct(*REPORT_ORDER) > previous_turn
+    return last_reports(reports).join(previous, CODE, "left").where(is_newer)
 
 
 class MonitoringState:
@@ -75,7 +76,8 @@ def refresh_fact(
     stored = fact.read()
     require_unique_key(stored)
     band = F.col("semaforo_brecha")
-    before = stored.select(F.col(FACT_KEY).alias(CODE), *SURROGATE_KEYS, band.alias("previous_band"))
+    code = F.col(FACT_KEY).alias(CODE)
+    before = stored.select(code, *SURROGATE_KEYS, band.alias("previous_band"))
     paired = first_listings(listings).join(winners.select(CODE, *STATE_VALUES), CODE)
     refreshed = checkpointed(fact_rows(assess(paired, as_of).join(before, CODE), "previous_band"))
     require_unique_key(refreshed)

@@ -33,8 +33,8 @@ class Medallion:
     """The seven steps. Each reads only what earlier ones stored, so a run can start at any.
 
     Landing needs `fetched`, and silver has problem categories only with a `classifier`. A bronze
-    layer that lies outside the root folder is named in `bronze_folder`. After the last step, `export`
-    is the star as read back from its CSV files.
+    layer that lies outside the root folder is named in `bronze_folder`. After the last step,
+    `export` is the star as read back from its CSV files.
     """
 
     spark: SparkSession
@@ -66,7 +66,7 @@ class Medallion:
         return seconds
 
     def read(self, name: str) -> DataFrame:
-        """A stored table by its path below the root, such as `silver` or `reports/star/segments`."""
+        """A stored table by its path below the root, such as `gold` or `reports/star/segments`."""
         return storage.read_stored(self.spark, f"{self.root}/{name}")
 
     def _run_land(self) -> None:
@@ -77,7 +77,7 @@ class Medallion:
 
     def _run_bronze(self) -> None:
         if self.bronze_folder:
-            raise ValueError("A bronze layer outside the root is only read; start from a later step")
+            raise ValueError("A bronze layer outside the root is only read; start at a later step")
         bronze.ingest(self.spark, f"{self.root}/landing", f"{self.root}/bronze")
 
     def _run_bronze_profile(self) -> None:
@@ -88,7 +88,8 @@ class Medallion:
         def source(name: str) -> DataFrame:
             return bronze.with_row_numbers(self._bronze_table(name))
 
-        detalle, f12b, cierre = run_together(self.spark, (partial(source, name) for name in DATASETS))
+        sources = (partial(source, name) for name in DATASETS)
+        detalle, f12b, cierre = run_together(self.spark, sources)
         listings = silver.project_listings(detalle, cierre, self.as_of)
         forms = silver.monitoring_forms(f12b, self.as_of, self.classifier)
         storage.stored(silver.build_silver(listings, forms), f"{self.root}/silver")
@@ -103,7 +104,10 @@ class Medallion:
         gold = self.read("gold")
         projects = storage.staged(projects_from_gold(gold))
         star = build_star(gold, projects)
-        reports = {"validation": partial(validate_star, star), "segments": partial(segment_report, projects)}
+        reports = {
+            "validation": partial(validate_star, star),
+            "segments": partial(segment_report, projects),
+        }
         storage.store_all(self.spark, reports, f"{self.root}/reports/star")
         self.export = export_star(star, f"{self.root}/export")
 

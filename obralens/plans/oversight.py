@@ -102,7 +102,7 @@ def spending_without_progress(
 
 
 def overdue_projects(projects: DataFrame, as_of: datetime) -> DataFrame:
-    """Active, unfinished projects past their planned end, with the overrun in days and as a ratio."""
+    """Active, unfinished projects past their planned end, and by how much they have overrun it."""
     end, now, planned = F.col("fec_fin_ejecucion"), time_literal(as_of), F.col("dias_planificados")
     overdue = _active(projects).where((planned >= 1) & (end < now) & _progress_below(100))
     return overdue.select(
@@ -157,7 +157,8 @@ def start_delay_bottlenecks(projects: DataFrame) -> DataFrame:
     sizes = counts.groupBy(*label).agg(
         count_where(is_sound).alias("n_projects"), count_where(~is_sound).alias("n_negative")
     )
-    quantiles = exact_quantiles(counts.where(is_sound), label, {"median_days": 0.5, "p90_days": 0.9})
+    wanted = {"median_days": 0.5, "p90_days": 0.9}
+    quantiles = exact_quantiles(counts.where(is_sound), label, wanted)
     place = F.rank().over(Window.partitionBy("axis").orderBy(F.desc("median_days")))
     return sizes.join(quantiles.withColumn("place", place), label, "left")
 

@@ -23,7 +23,8 @@ def with_keyword_category(rows: DataFrame, rules: KeywordRules = PROBLEM_KEYWORD
     Keywords match inside longer words too. Case does not matter; accents do.
     """
     category = first_matching_rule(F.col("_lowered"), rules)
-    return rows.withColumn("_lowered", F.lower(PROBLEM)).withColumn(CATEGORY, category).drop("_lowered")
+    lowered = rows.withColumn("_lowered", F.lower(PROBLEM))
+    return lowered.withColumn(CATEGORY, category).drop("_lowered")
 
 
 def text_counts(rows: DataFrame) -> DataFrame:
@@ -156,4 +157,5 @@ class ProblemClassifier:
         )
 
     def _with_nearest(self, rows: DataFrame, text: str, spread_by: str) -> DataFrame:
-        return with_nearest_anchor(self.encoder.encode(rows, text, spread_by), self.anchor_vectors())
+        vectors = self.encoder.encode(rows, text, spread_by)
+        return with_nearest_anchor(vectors, self.anchor_vectors())

@@ -1,4 +1,4 @@
-"""Profiles of the bronze layer: what is missing, odd or inconsistent before anything is cleaned up."""
+"""Profiles of the bronze layer: what is missing, odd or inconsistent in the raw sources."""
 
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
@@ -185,13 +185,15 @@ def numeric_histograms(bronze: Bronze, bins: int = 60) -> DataFrame:
     """The non-empty bins of an equal-width histogram of each profiled numeric column."""
     values = numeric_values(bronze)
     # One row per profiled column.
-    ranges = values.groupBy(*VARIABLE).agg(F.min("value").alias("low"), F.max("value").alias("high"))
+    extremes = F.min("value").alias("low"), F.max("value").alias("high")
+    ranges = values.groupBy(*VARIABLE).agg(*extremes)
     low, high = F.col("low"), F.col("high")
     return (
         values.join(F.broadcast(ranges), VARIABLE)
         .groupBy(*VARIABLE, low, high, bin_number(F.col("value"), low, high, bins).alias("bin"))
         .agg(F.count("*").alias("n"))
-        .select(*VARIABLE, "bin", (low + F.col("bin") * (high - low) / bins).alias("bin_start"), "n")
+        .withColumn("bin_start", low + F.col("bin") * (high - low) / bins)
+        .select(*VARIABLE, "bin", "bin_start", "n")
     )
 
 
@@ -213,7 +215,8 @@ def yearly_activity(detalle: DataFrame) -> DataFrame:
 
 def date_anomalies(detalle: DataFrame, as_of: datetime) -> DataFrame:
     """Counts of far-future times, and of schedules that end at or before their start."""
-    times = cleaned_columns(detalle, CHECKED_TIMES).withColumns({n: as_time(n) for n in CHECKED_TIMES})
+    texts = cleaned_columns(detalle, CHECKED_TIMES)
+    times = texts.withColumns({name: as_time(name) for name in CHECKED_TIMES})
     last_year = as_of.year + SUSPECT_YEARS_AHEAD
     faults = {("FUTURE", name): F.year(name) > last_year for name in CHECKED_TIMES}
     faults["INVERTED", "fechas"] = F.col("fec_ini_ejecucion") >= F.col("fec_fin_ejecucion")
@@ -240,7 +243,7 @@ def form_consistency(detalle: DataFrame) -> DataFrame:
 
 
 def value_shares(table: DataFrame, *columns: str) -> DataFrame:
-    """Rows `n` and their percentage `pct` for each combination of cleaned values, nulls included."""
+    """Rows `n` and their percentage `pct` per combination of cleaned values, nulls included."""
     counts = cleaned_columns(table, columns).groupBy(*columns).agg(F.count("*").alias("n"))
     return counts.withColumn("pct", share_of_total(counts, "n"))
 

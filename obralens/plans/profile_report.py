@@ -76,7 +76,8 @@ def cleaning_plan(profiles: Mapping[str, DataFrame]) -> DataFrame:
         dates.select(F.lit("detalle"), "variable", "issue", "n", for_dates),
         few_shared.select("code_set", F.lit(CODE), F.lit("FEW_SHARED"), "n_codes", for_few_shared),
     ]
-    return union_all(rows.toDF("dataset", "variable", "issue", "n", "strategy") for rows in findings)
+    names = ("dataset", "variable", "issue", "n", "strategy")
+    return union_all(rows.toDF(*names) for rows in findings)
 
 
 def _markdown(profiles: Mapping[str, DataFrame], plan: DataFrame) -> Iterator[str]:

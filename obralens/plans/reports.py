@@ -74,7 +74,8 @@ def gap_band_transitions(history: DataFrame) -> DataFrame:
     no code's spells gather in one task.
     """
     band = F.col("semaforo_brecha")
-    following = history.select(CODE, (F.col("spell_no") - 1).alias("spell_no"), band.alias("to_band"))
+    previous_no = (F.col("spell_no") - 1).alias("spell_no")
+    following = history.select(CODE, previous_no, band.alias("to_band"))
     n = F.col("n_spells")
     return (
         history.join(following, [CODE, "spell_no"], "left")
@@ -95,7 +96,8 @@ def gap_month_end_trend(reports: DataFrame, first_month: date, last_month: date)
     """
     earlier = F.add_months(F.lit(first_month), -1)
     received = reports.withColumn("received", F.greatest(month_start("received_at"), earlier))
-    monthly = last_reports(with_gap(received).where(F.col("received") <= last_month), [CODE, "received"])
+    in_period = received.where(F.col("received") <= last_month)
+    monthly = last_reports(with_gap(in_period), [CODE, "received"])
 
     so_far = Window.partitionBy(CODE).orderBy("received")
     until = F.coalesce(F.add_months(F.lead("received").over(so_far), -1), F.lit(last_month))
@@ -106,7 +108,7 @@ def gap_month_end_trend(reports: DataFrame, first_month: date, last_month: date)
     )
     gap = F.col("state.brecha")
     periods = states.groupBy(
-        "since", "until", F.col("state.received").alias("received"), gap_band(gap).alias("semaforo_brecha")
+        "since", "until", "state.received", gap_band(gap).alias("semaforo_brecha")
     ).agg(F.count("*").alias("n"), F.sum(gap).alias("gap"))
 
     carried = F.when(F.col("received") < F.col("month_start"), F.col("n")).otherwise(0)

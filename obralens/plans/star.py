@@ -68,7 +68,7 @@ def build_fact(projects: DataFrame, dimensions: Mapping[str, DataFrame]) -> Data
 
 
 def fact_rows(keyed_projects: DataFrame, *also: str) -> DataFrame:
-    """The fact's columns and any in `also`, from projects that already have their surrogate keys."""
+    """The fact's columns and any in `also`, from projects that have their surrogate keys."""
     day_keys = (day_key(role).alias(key) for role, key in DAY_KEYS.items())
     return keyed_projects.select(
         F.col(CODE).alias(FACT_KEY), *SURROGATE_KEYS, *day_keys, *FACT_MEASURES, *also

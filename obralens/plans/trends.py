@@ -17,7 +17,8 @@ from obralens.schema import CLOSED, CODE, MONTHLY_SPEND_COLUMNS
 def gap_by_start_cohort(projects: DataFrame) -> DataFrame:
     """Mean, median and upper tail of the gap among projects that started in the same year."""
     started = projects.where(F.isnotnull("fec_ini_ejecucion"))
-    counts = value_counts(started.withColumn("cohort", F.year("fec_ini_ejecucion")), ["cohort"], "brecha")
+    started = started.withColumn("cohort", F.year("fec_ini_ejecucion"))
+    counts = value_counts(started, ["cohort"], "brecha")
     gap = F.col("value")
     n_with_gap = count_where(gap.isNotNull())
     cohorts = counts.groupBy("cohort").agg(
@@ -71,10 +72,11 @@ def monthly_spend_by_sector(listings: DataFrame, f12b: DataFrame, as_of: datetim
         [month, F.count_if(F.col(name) > 0), F.coalesce(F.sum(name), F.lit(0.0))]
         for month, name in enumerate(MONTHLY_SPEND_COLUMNS, start=1)
     )
+    to_date = Window.partitionBy("sector").orderBy("mes")
     return (
         first_listings(listings)
         .join(forms, CODE)
         .groupBy("sector")
         .agg(as_rows(["mes", "n_paying", "spent"], months))
-        .withColumn("spent_to_date", F.sum("spent").over(Window.partitionBy("sector").orderBy("mes")))
+        .withColumn("spent_to_date", F.sum("spent").over(to_date))
     )

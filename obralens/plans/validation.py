@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from obralens.functions.measures import percent
@@ -42,7 +42,7 @@ def require_unique_key(fact: DataFrame) -> None:
 
 def _fact_findings(fact: DataFrame, calendar: DataFrame) -> DataFrame:
     """All findings on the fact from one pass over it."""
-    faults: dict[tuple[str, str], Column] = {(NULL_KEY, key): F.isnull(key) for key in SURROGATE_KEYS}
+    faults = {(NULL_KEY, key): F.isnull(key) for key in SURROGATE_KEYS}
     for key in DAY_KEYS.values():
         days = calendar.select(F.col("sk_tiempo").alias(f"found_{key}"))
         fact = fact.join(F.broadcast(days), F.col(key) == F.col(f"found_{key}"), "left")

@@ -20,7 +20,7 @@ from obralens.sources.storage import new_work_folder
 
 
 def land_source_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the fetched files and tell of each attempt whether it landed, was skipped or was empty."""
+    """Land the fetched files and tell of each attempt whether it landed, was skipped or empty."""
     fetched = Portfolio(spark, data_dir).table("csv_records")
     return land_files(fetched, new_work_folder(spark, "landing"))
 
@@ -78,17 +78,19 @@ def medallion_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all seven steps on the fetched files and return the exported fact, resolved."""
     portfolio = Portfolio(spark, data_dir)
     root = new_work_folder(spark, "medallion")
-    run = Medallion(spark, root, portfolio.as_of, portfolio.table("csv_records"), portfolio.classifier())
+    fetched = portfolio.table("csv_records")
+    run = Medallion(spark, root, portfolio.as_of, fetched, portfolio.classifier())
     run.run()
     return resolve_fact(run.export)
 
 
 def medallion_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stop a run as of the previous quarter's end after gold, then resume it from gold as of now."""
+    """Stop a run as of the previous quarter's end after gold, then resume it as of now."""
     current = Portfolio(spark, data_dir).medallion()
     replace(current, as_of=_previous_quarter_end(current.as_of)).run(first="silver", last="gold")
     current.run(first="gold")
-    return current.export[FACT].select(FACT_KEY, "lifecycle", "brecha", "dias_sin_reporte", *BAND_COLUMNS)
+    fact = current.export[FACT]
+    return fact.select(FACT_KEY, "lifecycle", "brecha", "dias_sin_reporte", *BAND_COLUMNS)
 
 
 def _run_until(last: str, spark: SparkSession, data_dir: str) -> Medallion:

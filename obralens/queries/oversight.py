@@ -79,7 +79,8 @@ def open_project_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_spend_by_sector(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sector's spending curve for the current year."""
     portfolio = Portfolio(spark, data_dir)
-    return trends.monthly_spend_by_sector(portfolio.listings(), portfolio.table("f12b"), portfolio.as_of)
+    f12b = portfolio.table("f12b")
+    return trends.monthly_spend_by_sector(portfolio.listings(), f12b, portfolio.as_of)
 
 
 def gap_band_history(spark: SparkSession, data_dir: str) -> DataFrame:

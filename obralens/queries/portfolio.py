@@ -90,4 +90,6 @@ class Portfolio:
     def medallion(self) -> Medallion:
         """A run in a new folder, with the raw sources as its bronze layer."""
         root = new_work_folder(self.spark, "medallion")
-        return Medallion(self.spark, root, self.as_of, classifier=self.classifier(), bronze_folder=self.folder)
+        return Medallion(
+            self.spark, root, self.as_of, classifier=self.classifier(), bronze_folder=self.folder
+        )

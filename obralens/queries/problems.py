@@ -11,7 +11,8 @@ from obralens.schema import CATEGORY, CODE
 
 def problem_keyword_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each form's problem category by the keyword rules alone."""
-    return problems.with_keyword_category(Portfolio(spark, data_dir).forms()).select("row_no", CATEGORY)
+    forms = Portfolio(spark, data_dir).forms()
+    return problems.with_keyword_category(forms).select("row_no", CATEGORY)
 
 
 def top_unclassified_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +73,8 @@ def embedding_nearest_anchor(spark: SparkSession, data_dir: str) -> DataFrame:
 def problem_anchor_by_word_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text that keywords miss, matched to the anchors by TF-IDF instead of a model."""
     portfolio = Portfolio(spark, data_dir)
-    return matching.match_by_word_weights(portfolio.problem_texts(), portfolio.table("problem_anchors"))
+    anchors = portfolio.table("problem_anchors")
+    return matching.match_by_word_weights(portfolio.problem_texts(), anchors)
 
 
 def problem_anchor_refinement(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,8 @@ def is_stated(name: str) -> bool:
 
 def statement(name: str) -> str:
     """One self-contained statement, with all that it uses as common table expressions."""
-    parts = ",\n".join(f"{part} AS MATERIALIZED (\n{text})" for part, text in _with_inputs(name).items())
+    texts = _with_inputs(name)
+    parts = ",\n".join(f"{part} AS MATERIALIZED (\n{text})" for part, text in texts.items())
     return f"WITH {parts}\nSELECT * FROM {name}"
 
 

@@ -21,7 +21,8 @@ SELECT codigo_unico AS sk_proyecto, refreshed, previous_band,
        CASE WHEN financial > 100 THEN 100 ELSE financial END AS avance_ejecucion,
        avance_ejecucion - avance_fisico AS brecha, devengado_acumulado,
        date_sub('day', ult_fec_decla_estim, TIMESTAMP '2026-06-30') AS dias_sin_reporte,
-       coalesce(strftime(ult_fec_decla_estim, '%Y%m%d')::BIGINT, -1) AS sk_tiempo_ult_fec_decla_estim,
+       coalesce(strftime(ult_fec_decla_estim, '%Y%m%d')::BIGINT, -1)
+           AS sk_tiempo_ult_fec_decla_estim,
        CASE WHEN brecha IS NULL THEN 'SIN DATO'
             WHEN brecha <= 10 THEN 'NORMAL'
             WHEN brecha <= 30 THEN 'ALERTA'

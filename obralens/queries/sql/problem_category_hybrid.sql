@@ -1,6 +1,7 @@
 -- uses: problem_keyword_category, problem_nearest_anchor
 SELECT row_no, codigo_unico,
-       coalesce(keyword.categoria_problema, anchor.categoria_problema, 'OTRO') AS categoria_problema,
+       coalesce(keyword.categoria_problema, anchor.categoria_problema, 'OTRO')
+           AS categoria_problema,
        CASE WHEN keyword.categoria_problema IS NOT NULL THEN 'KEYWORD'
             WHEN anchor.categoria_problema IS NOT NULL THEN 'ANCHOR'
             ELSE 'DEFAULT' END AS decided_by

@@ -12,7 +12,8 @@ WITH findings (check_name, subject, n) AS (
     UNION ALL SELECT 'SIZE', 'fact_inversiones', count(*) FROM projects
     UNION ALL SELECT 'SIZE', 'dim_proyecto', count(*) FROM projects
     UNION ALL SELECT 'SIZE', 'dim_ubicacion', count(DISTINCT [ubigeo]) FROM project_universe
-    UNION ALL SELECT 'SIZE', 'dim_institucion', count(DISTINCT [sector, entidad]) FROM project_universe
+    UNION ALL SELECT 'SIZE', 'dim_institucion', count(DISTINCT [sector, entidad])
+              FROM project_universe
     UNION ALL SELECT 'SIZE', 'dim_estructura', count(DISTINCT funcion) FROM project_universe
     UNION ALL SELECT 'SIZE', 'dim_tiempo', DATE '2036-01-01' - DATE '2000-01-01'
 )

@@ -6,7 +6,8 @@ WITH texts AS (
     FROM f12b_feed
 )
 SELECT report_id, received_at, codigo_unico, ult_problema,
-       CASE WHEN regexp_full_match(COLUMNS('^(avance|devengado)_'), '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
+       CASE WHEN regexp_full_match(COLUMNS('^(avance|devengado)_'),
+                                   '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
              AND isfinite(try_cast(COLUMNS('^(avance|devengado)_') AS DOUBLE))
             THEN try_cast(COLUMNS('^(avance|devengado)_') AS DOUBLE) END,
        CASE WHEN regexp_full_match(ult_fec_decla_estim,

@@ -21,7 +21,7 @@ from obralens.streaming.bronze import file_totals, load_landing_files
 
 
 def monitoring_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each code's latest state, after merging in the reports of earlier years and then this year's."""
+    """Each code's latest state after merging in earlier years' reports and then this year's."""
     portfolio = Portfolio(spark, data_dir)
     state = incremental.MonitoringState(spark, new_work_folder(spark, "monitoring"))
     state.start_from(portfolio.forms())
@@ -36,7 +36,8 @@ def fact_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     portfolio = Portfolio(spark, data_dir)
     fact = KeyedTable(spark, new_work_folder(spark, "fact"), [FACT_KEY])
     fact.replace(fact_investments(spark, data_dir))
-    winners = incremental.newer_reports(portfolio.reports(), incremental.starting_state(portfolio.forms()))
+    state = incremental.starting_state(portfolio.forms())
+    winners = incremental.newer_reports(portfolio.reports(), state)
     return incremental.refresh_fact(fact, portfolio.listings(), winners, portfolio.as_of).select(
         FACT_KEY, "refreshed", "previous_band", *PROGRESS_COLUMNS, "brecha", "devengado_acumulado",
         "dias_sin_reporte", DAY_KEYS[DECLARED_AT], "semaforo_brecha", "semaforo_reporte",

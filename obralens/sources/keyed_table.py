@@ -41,7 +41,8 @@ class KeyedTable:
         if len(versions) == 1:
             return snapshot
         reader = self.spark.read.schema(snapshot.schema)
-        changes = self._newest({name: reader.parquet(f"{self.path}/{name}") for name in versions[1:]})
+        updates = {name: reader.parquet(f"{self.path}/{name}") for name in versions[1:]}
+        changes = self._newest(updates)
         return self._without(snapshot, changes).unionByName(changes)
 
     def absent(self, rows: DataFrame) -> DataFrame:

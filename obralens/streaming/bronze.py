@@ -20,7 +20,7 @@ from obralens.session import run_together
 from obralens.sources import storage
 from obralens.sources.csv_files import read_csv_files
 from obralens.sources.tables import table_path
-from obralens.streaming.runtime import start
+from obralens.streaming.runtime import file_stream, start
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -44,13 +44,12 @@ def load_landing_files(
             return
         tables = parse_files(read_csv_files(spark, paths))
         folders = {name: f"{table_path(bronze, name)}/batch-{batch_id:010d}" for name in tables}
-        run_together(spark, (partial(storage.stored, tables[name], folders[name]) for name in tables))
+        writes = (partial(storage.stored, tables[name], folders[name]) for name in tables)
+        run_together(spark, writes)
 
-    # By default Spark ignores a new file whose time stamp is a week behind the newest it has seen.
-    reader = spark.readStream.format("binaryFile").options(
-        recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d"
-    )
-    return start(reader.schema(_FILE_SCHEMA).load(landing).select("path"), append, bronze, every)
+    reader = file_stream(spark, _FILE_SCHEMA, files_per_batch)
+    arrivals = reader.load(landing, format="binaryFile", recursiveFileLookup=True)
+    return start(arrivals.select("path"), append, bronze, every)
 
 
 def file_totals(spark: SparkSession, bronze: str) -> DataFrame:

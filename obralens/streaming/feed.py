@@ -23,7 +23,7 @@ from obralens.schema import ACTIVE, CATEGORY, CODE, DECLARED_AT, PROGRESS_COLUMN
 from obralens.sources import storage
 from obralens.sources.keyed_table import KeyedTable
 from obralens.sources.tables import SCHEMAS
-from obralens.streaming.runtime import first_deliveries, start
+from obralens.streaming.runtime import file_stream, first_deliveries, start
 
 LATE_AFTER = timedelta(hours=720)
 
@@ -31,9 +31,9 @@ LATE_AFTER = timedelta(hours=720)
 def read_feed(spark: SparkSession, path: str, files_per_batch: int = 1_000) -> DataFrame:
     """The feed as a stream, from a folder into which Parquet files arrive or from a single file."""
     parent, _, name = storage.qualified(spark, path).rpartition("/")
-    reader = spark.readStream.schema(SCHEMAS["f12b_feed"]).option("maxFilesPerTrigger", files_per_batch)
-    # A file stream takes a single file only as a pattern, and by default skips files dated long ago.
-    return reader.option("maxFileAge", "36500d").parquet(f"{parent}/{{{name}}}")
+    reader = file_stream(spark, SCHEMAS["f12b_feed"], files_per_batch)
+    # A file stream takes a single file only in the form of a pattern.
+    return reader.parquet(f"{parent}/{{{name}}}")
 
 
 class FeedJob(ABC):
@@ -46,7 +46,8 @@ class FeedJob(ABC):
 
     def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume. Without an interval `every`, the query ends once it has caught up."""
-        return start(self._changes(valid_reports(feed, self.as_of)), self._store, self.folder, every)
+        changes = self._changes(valid_reports(feed, self.as_of))
+        return start(changes, self._store, self.folder, every)
 
     def catch_up(self, feed: DataFrame) -> DataFrame:
         """Take in all that has arrived since the last run and return the table."""
@@ -90,7 +91,7 @@ class LatestMonitoring(FeedJob):
 
 
 class GapAlerts(FeedJob):
-    """An alert for each report in which an active project's spending runs well ahead of its works."""
+    """An alert for each report in which an active project's spending is well ahead of its works."""
 
     def __init__(self, spark: SparkSession, folder: str, as_of: datetime, listings: DataFrame):
         super().__init__(spark, folder, as_of)
@@ -185,4 +186,5 @@ class SilenceSpells(FeedJob):
         resumed_at = F.lead("heard_at").over(Window.partitionBy(CODE).orderBy("period"))
         until = F.coalesce("resumed_at", time_literal(self.as_of))
         pauses = periods.withColumn("resumed_at", resumed_at)
-        self._table.upsert(pauses.withColumn("days_silent", elapsed_days(F.col("silent_from"), until)))
+        days_silent = elapsed_days(F.col("silent_from"), until)
+        self._table.upsert(pauses.withColumn("days_silent", days_silent))

@@ -4,12 +4,12 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from obralens.session import session_settings
 
-# No report may be dropped for lateness, so no watermark trims the state; it must not be on the heap.
+# No report may be dropped for lateness, so no watermark trims the state and it stays off the heap.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -19,6 +19,12 @@ _STATE_ON_DISK = {
 }
 
 
+def file_stream(spark: SparkSession, schema: str, files_per_batch: int) -> DataStreamReader:
+    """A reader of arriving files that, unlike Spark's default, skips none for being dated early."""
+    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+    return spark.readStream.schema(schema).options(**options)
+
+
 def start(
     stream: DataFrame, store: Callable[[DataFrame, int], None], folder: str, every: str | None
 ) -> StreamingQuery:

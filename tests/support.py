@@ -75,21 +75,23 @@ def stated_rows(folder: str, name: str) -> list[dict]:
     return duck(folder).sql(sql.statement(name)).to_arrow_table().to_pylist()
 
 
-def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple], names: Sequence[str] = ()) -> None:
+def assert_same_rows(
+    actual: Iterable[tuple], expected: Iterable[tuple], names: Sequence[str] = ()
+) -> None:
     """The same rows in any order, with doubles equal up to the noise of summation order."""
     actual, expected = in_order(actual), in_order(expected)
     assert len(actual) == len(expected)
     loose = {at for at, name in enumerate(names) if name in ROUNDED_COLUMNS}
     for got, wanted in zip(actual, expected):
-        cells = enumerate(zip(got, wanted, strict=True))
-        assert all(_alike(a, b, 0.010001 if at in loose else 1e-9) for at, (a, b) in cells), (got, wanted)
+        for at, (a, b) in enumerate(zip(got, wanted, strict=True)):
+            assert _alike(a, b, 0.010001 if at in loose else 1e-9), (got, wanted)
 
 
 def assert_matches_sql(result: DataFrame, folder: str, name: str) -> None:
     """The result has the columns, types and rows of the SQL statement of that name."""
     actual, expected = result.toArrow(), duck(folder).sql(sql.statement(name)).to_arrow_table()
     assert actual.column_names == expected.column_names
-    assert [_plain(kind) for kind in actual.schema.types] == [_plain(kind) for kind in expected.schema.types]
+    assert list(map(_plain, actual.schema.types)) == list(map(_plain, expected.schema.types))
     got, wanted = ([tuple(row.values()) for row in rows.to_pylist()] for rows in (actual, expected))
     assert_same_rows(got, wanted, actual.column_names)
 

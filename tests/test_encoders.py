@@ -65,7 +65,8 @@ def test_without_words_or_anchors_only_keywords_decide(spark, odd_dir):
     portfolio = Portfolio(spark, odd_dir)
     words, anchors = portfolio.table("word_vectors"), portfolio.table("problem_anchors")
     for model, sentences in ((words.limit(0), anchors), (words, anchors.limit(0))):
-        classified = problems.ProblemClassifier(WordModel(model), sentences).classify(portfolio.forms())
+        classifier = problems.ProblemClassifier(WordModel(model), sentences)
+        classified = classifier.classify(portfolio.forms())
         assert tuples(classified.select("decided_by").distinct()) == [("DEFAULT",), ("KEYWORD",)]
 
 
@@ -93,4 +94,5 @@ def test_a_sentence_model_reads_long_texts_to_their_end(spark, tmp_path):
     texts = ["fin", "obra " * 9 + "fin", " ", None, "fin"]
     encoded = model.encode(table(spark, "id int, text string", enumerate(texts)), "text", "id")
     short, long = [1 / 3, 1 / 3, 0.0, 1 / 3], [3 / 16, 3 / 16, 9 / 16, 1 / 16]
-    assert_same_rows(tuples(encoded, "id", "embedding"), enumerate([short, long, None, None, short]))
+    expected = enumerate([short, long, None, None, short])
+    assert_same_rows(tuples(encoded, "id", "embedding"), expected)

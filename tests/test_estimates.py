@@ -34,7 +34,7 @@ def test_overlaps_of_small_sources_are_exact(spark, data_dir):
 
 def test_overlaps_and_cardinalities_of_large_sources(spark):
     spans = {"detalle": (0, 900_000), "f12b": (300_000, 1_300_000), "cierre": (899_000, 1_500_000)}
-    bronze = {name: spark.range(*span).selectExpr(f"string(id) {CODE}") for name, span in spans.items()}
+    bronze = {name: spark.range(*spans[name]).selectExpr(f"string(id) {CODE}") for name in spans}
     for name, n in tuples(estimates.key_overlap(bronze)):
         starts, ends = zip(*map(spans.get, profile.CODE_SETS[name]))
         assert abs(n - (min(ends) - max(starts))) <= 0.03 * (max(ends) - min(starts))

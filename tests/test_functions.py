@@ -39,7 +39,7 @@ def test_cleaning_agrees_with_the_unicode_definition(spark, texts):
 
 def test_numbers(spark):
     fits = {"1250.5": 1250.5, "+12": 12.0, ".5": 0.5, "7.": 7.0, "1.5E1": 15.0, "-3e-1": -0.3}
-    junk = ["n/d", "12,5", "45%", "NaN", "Infinity", "1d", "1f", "0x1p3", ".", "1.2.3", "1e", "1e999"]
+    junk = "n/d 12,5 45% NaN Infinity 1d 1f 0x1p3 . 1.2.3 1e 1e999".split()
     check(spark, cleaning.as_number("x"), fits | dict.fromkeys([*junk, "-1e999", "١", None]))
 
 
@@ -50,14 +50,16 @@ def test_times(spark):
         "2024-09-08 00:30:00": datetime(2024, 9, 8, 0, 30),
         "2036-12-31 23:59:59": datetime(2036, 12, 31, 23, 59, 59),
     }
-    junk = ["2037-01-01", "0000-01-01", "2023-02-30", "15/03/2022", "2024-1-1", "2024-01-01 24:00:00"]
+    junk = ["2037-01-01", "0000-01-01", "2023-02-30", "15/03/2022", "2024-1-1"]
+    junk += ["2024-01-01 24:00:00", "2024-01-01 23:59:60"]
     check(spark, cleaning.as_time("x", 2036), fits | dict.fromkeys([*junk, "2024-01-01T10:00:00"]))
     check(spark, cleaning.as_time("x"), {"9999-12-31": datetime(9999, 12, 31)})
 
 
 def test_months(spark):
     junk = dict.fromkeys(["202413", "202400", "20242", "2023AB", "000001", None])
-    check(spark, cleaning.as_month("x"), {"202402": date(2024, 2, 1), "000101": date(1, 1, 1)} | junk)
+    fits = {"202402": date(2024, 2, 1), "000101": date(1, 1, 1)}
+    check(spark, cleaning.as_month("x"), fits | junk)
 
 
 def test_header_names_lose_their_quotes_last(spark):
@@ -107,7 +109,9 @@ def test_the_highest_value_lies_in_the_last_bin(spark):
 
 
 def test_words_are_runs_of_letters(spark):
-    cases = {"Año 2020: obra_NUEVA": ["año", "obra", "nueva"], "disen\u0303o": ["disen", "o"], "?": []}
+    cases = {
+        "Año 2020: obra_NUEVA": ["año", "obra", "nueva"], "disen\u0303o": ["disen", "o"], "?": [],
+    }
     check(spark, text.words("x"), cases)
 
 

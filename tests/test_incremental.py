@@ -44,7 +44,8 @@ def test_batch_order_and_replays_do_not_change_the_monitoring_state(spark, odd_d
 
 def test_only_a_strictly_later_form_beats_a_report(spark, tmp_path):
     forms = {"later": "2026-01-03", "same": "2026-01-02", "untimed": None}
-    f12b = source(spark, *({CODE: code, DECLARED_AT: at, "avance_fisico": "5"} for code, at in forms.items()))
+    rows = ({CODE: code, DECLARED_AT: at, "avance_fisico": "5"} for code, at in forms.items())
+    f12b = source(spark, *rows)
     sent = {"received_at": datetime(2026, 1, 2), DECLARED_AT: "2026-01-02"}
     reports = [{CODE: code} for code in (*forms, "new", None)]
     reports += [{CODE: "same", DECLARED_AT: at} for at in ("junk", "2026-01-02 00:00:01")]

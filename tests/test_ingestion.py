@@ -49,13 +49,15 @@ def test_landed_files_hold_their_records_in_order(spark, odd_dir, tmp_path, reco
 def test_a_file_with_content_is_kept_and_an_empty_one_replaced(spark, tmp_path):
     kept = put(tmp_path, "detalle/kept.csv", "old\n")
     put(tmp_path, "detalle/empty.csv", "")
-    fetched = fetches(spark, ("kept.csv", ["newer"]), ("empty.csv", [""]), ("empty.csv", ["a", "ñ"]))
+    attempts = [("kept.csv", ["newer"]), ("empty.csv", [""]), ("empty.csv", ["a", "ñ"])]
+    fetched = fetches(spark, *attempts)
     before = kept.stat().st_mtime_ns
 
-    first = tuples(land_files(fetched, str(tmp_path)), "fetch_id", "outcome", "n_bytes", "landed_bytes")
+    first = tuples(land_files(fetched, str(tmp_path)).drop("dataset", "file_name"))
     assert first == [(0, "SKIPPED", 6, 4), (1, "EMPTY", 0, 5), (2, "LANDED", 5, 5)]
     assert tuples(land_files(fetched, str(tmp_path)), "outcome") == [("SKIPPED",)] * 3
-    assert contents(tmp_path) == {("detalle", "kept.csv"): "old\n", ("detalle", "empty.csv"): "a\nñ\n"}
+    expected = {("detalle", "kept.csv"): "old\n", ("detalle", "empty.csv"): "a\nñ\n"}
+    assert contents(tmp_path) == expected
     assert kept.stat().st_mtime_ns == before
 
 
@@ -68,9 +70,12 @@ def test_a_name_that_is_not_plain_is_refused(spark, tmp_path, name):
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 @pytest.mark.parametrize("max_whole_file_bytes", [0, 100, 10**6])
-def test_records_are_the_same_however_a_file_is_split(spark, tmp_path, line_end, max_whole_file_bytes):
+def test_records_are_the_same_however_a_file_is_split(
+    spark, tmp_path, line_end, max_whole_file_bytes
+):
     # Made-up fields that are hard on a CSV reader; one is longer than several blocks.
-    fields = ["", "a", " ñ ", '""', '"a,b"', '"x""y"', '8" tubo', '"1\n2"', '"\n\n"', '",""\n"",\r\n"', "\\"]
+    fields = ["", "a", " ñ ", "\\", '8" tubo', '""', '"a,b"', '"x""y"']
+    fields += ['"1\n2"', '"\n\n"', '",""\n"",\r\n"']
     chance = random.Random(5)
     records = [",".join(chance.choices(fields, k=chance.randint(1, 4))) for _ in range(300)]
     records[100] = '"' + 'a long, ""quoted"" diary\n' * 100 + '",end'
@@ -80,7 +85,8 @@ def test_records_are_the_same_however_a_file_is_split(spark, tmp_path, line_end,
         put(tmp_path, f"f12b/{name}", content)
         header, *rows = brute_force.csv_rows(content)
         for position, row in enumerate(rows, start=1):
-            expected.append((name, position, *(dict(zip(header, row)).get(key) or None for key in "abc")))
+            values = dict(zip(header, row))
+            expected.append((name, position, *(values.get(key) or None for key in "abc")))
 
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
         read = read_csv_files(spark, [str(tmp_path)], max_whole_file_bytes)
@@ -122,7 +128,8 @@ def test_header_drift(spark, data_dir):
     for (dataset, name), uses in seen.items():
         having, spellings, positions = map(set, zip(*uses))
         without = sum(owner == dataset for owner, _ in files) - len(having)
-        expected.append((dataset, name, len(having), without, len(spellings), min(positions), max(positions)))
+        places = min(positions), max(positions)
+        expected.append((dataset, name, len(having), without, len(spellings), *places))
     assert tuples(quality.header_drift_audit(spark, data_dir)) == in_order(expected)
 
 

@@ -53,7 +53,8 @@ def test_the_as_of_time_sets_both_the_delay_and_the_last_year(spark):
     forms = [{CODE: "1", DECLARED_AT: "2026-06-28 01:00:00"}]
     shown = ("dias_sin_reporte", "dias_planificados", "flag_fechas_inconsistentes")
     assert tuples(gold_of(spark, active, [], forms), *shown) == [(1, None, None)]
-    assert tuples(gold_of(spark, active, [], forms, datetime(2030, 6, 30)), *shown) == [(1462, 0, 1)]
+    years_later = gold_of(spark, active, [], forms, datetime(2030, 6, 30))
+    assert tuples(years_later, *shown) == [(1462, 0, 1)]
 
 
 def test_the_gold_report_skips_what_it_has_no_columns_for(spark, tiny_dir, tmp_path):

@@ -31,7 +31,8 @@ def filled_dir(request) -> str:
 def test_anchor_refinement(spark, filled_dir):
     texts = directions(filled_dir)
     points = np.array(list(texts.values()))
-    vectors = {row["text"]: row["embedding"] for row in stated_rows(filled_dir, "mean_word_vectors")}
+    encoded = stated_rows(filled_dir, "mean_word_vectors")
+    vectors = {row["text"]: row["embedding"] for row in encoded}
     anchors = duck(filled_dir).sql("FROM problem_anchors ORDER BY anchor_no").df()
     centres, history = np.array([vectors[text] for text in anchors.anchor_text]), []
     while len(history) < 10 and (len(history) < 2 or (history[-1] != history[-2]).any()):
@@ -84,7 +85,7 @@ def test_the_trained_classifier_recovers_held_out_categories(spark, sample_dir):
 
 @pytest.mark.parametrize(
     ("texts", "expected"),
-    [(["lluvia", "otra", "?"], "TECNICO"), (["huelga", "otra"], "SOCIAL"), (["covid", "?"], "OTRO")],
+    [(["lluvia", "?"], "TECNICO"), (["huelga", "otra"], "SOCIAL"), (["covid", "?"], "OTRO")],
 )
 def test_the_classifier_predicts_only_what_it_was_shown(spark, texts, expected):
     result = models.classify_by_wording(table(spark, f"{PROBLEM} string", zip(texts)))
@@ -122,14 +123,20 @@ def test_estimated_progress_beats_the_median(spark, sample_dir):
     spending = [form["row_no"] for form in forms if form["avance_ejecucion"] is not None]
     assert sorted(result.row_no) == sorted(spending)
     assert result.estimate.between(0, 100).all() and result.avance_fisico.max() == 100
-    held_out, median = result[result.fold == "TEST"], result.avance_fisico[result.fold == "TRAIN"].median()
+    held_out = result[result.fold == "TEST"]
+    median = result.avance_fisico[result.fold == "TRAIN"].median()
     error = (held_out.estimate - held_out.avance_fisico).abs().mean()
     assert error <= 0.5 * (median - held_out.avance_fisico).abs().mean()
 
 
 @pytest.mark.parametrize(
     ("training", "expected"),
-    [([], None), ([(1, 10.0, 40.0)], 40.0), ([(1, 10.0, -9.0)], 0.0), ([(1, 7.0, 20.0), (2, 7.0, 900.0)], 60.0)],
+    [
+        ([], None),
+        ([(1, 10.0, 40.0)], 40.0),
+        ([(1, 10.0, -9.0)], 0.0),
+        ([(1, 7.0, 20.0), (2, 7.0, 900.0)], 60.0),
+    ],
 )
 def test_progress_is_estimated_from_hardly_any_forms(spark, training, expected):
     forms = table(spark, FORMS, [*training, (5, 1e300, 3.0), (6, -4.0, None), (7, None, 1.0)])

@@ -40,7 +40,8 @@ def test_a_hot_key_is_cut_into_even_slices(at_scale):
 
 def test_ties_share_a_place(spark):
     rows = [("a", 0.5), ("a", 0.5), ("a", 0.1), ("a", None), ("b", 0.0)]
-    ranked = ordering.with_shared_place(table(spark, "k string, score double", rows), ["k"], "score")
+    scores = table(spark, "k string, score double", rows)
+    ranked = ordering.with_shared_place(scores, ["k"], "score")
     assert tuples(ranked, "k", "place") == [("a", None), ("a", 1), ("a", 1), ("a", 3), ("b", 1)]
 
 
@@ -65,7 +66,8 @@ def test_quantiles_are_exact_for_groups_of_any_size(at_scale):
         "two": [-1.0, 2.0],
     }
     rows = [(key, value) for key, group in values.items() for value in [*group, None]]
-    counts = value_counts(table(at_scale, "k string, x double", [*rows, ("none", None)]), ["k"], "x")
+    frame = table(at_scale, "k string, x double", [*rows, ("none", None)])
+    counts = value_counts(frame, ["k"], "x")
     wanted = {"lowest": 0.0, "q1": 0.25, "median": 0.5, "p90": 0.9, "highest": 1.0}
     expected = [
         (key, *np.quantile(group, list(wanted.values())).tolist()) for key, group in values.items()

@@ -6,7 +6,6 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import functions as F
 
 from obralens.session import run_together, session_settings
 from obralens.sources import storage
@@ -71,7 +70,7 @@ def test_a_failed_update_leaves_the_table_as_it_was(spark, tmp_path):
     with pytest.raises(storage.MissingTableError):
         stored.read()
     stored.replace(table(spark, PAIRS, [("a", 1)]))
-    failing = spark.range(4).select(F.lit("a").alias("k"), F.raise_error(F.lit("lost")).cast("int").alias("v"))
+    failing = spark.range(4).selectExpr("'a' AS k", "int(raise_error('lost')) AS v")
     with pytest.raises(Exception, match="lost"):
         stored.replace(failing)
     assert tuples(stored.read()) == [("a", 1)]
@@ -80,7 +79,8 @@ def test_a_failed_update_leaves_the_table_as_it_was(spark, tmp_path):
 
 
 def test_every_value_survives_an_export(spark, tmp_path):
-    texts = ["007", "año, 🚧", "a\nb", "a\r\nb", "a\rb", "C:\\", '8" x', "#1", "null", " a ", "\\N", None]
+    texts = ["007", "año, 🚧", "a\nb", "a\r\nb", "a\rb", "C:\\", '8" x', "#1", " a "]
+    texts += ["null", "\\N", None]
     rows = [(text, 0.1 + at * 1e10, date(2000, 1, at + 1)) for at, text in enumerate(texts)]
     rows.append((None, None, None))
     exported(table(spark, "t string", [("stale",)]), str(tmp_path / "out"))
