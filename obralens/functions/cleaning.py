@@ -4,6 +4,8 @@ These are applied to dozens of columns at once, so each takes a column's name an
 SQL expression, which costs one call into the JVM instead of one for every operator in it.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,12 +29,28 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def text_array(texts: Sequence[str]) -> Column:
+    """A literal array of any texts, such as column names; typed even if it is empty."""
+    literals = ", ".join(f"X'{text.encode().hex()}'" for text in texts)
+    return F.expr(f"CAST(array({literals}) AS array<string>)")
+
+
 def cleaned(name: str) -> Column:
     """The text without double quotes and outer white space, or null if nothing is left."""
-    text = quoted(name)
+    return F.expr(cleaning_sql(quoted(name)))
+
+
+def cleaning_sql(text: str) -> str:
+    """What `cleaned` does, as SQL around the SQL expression `text`."""
     # Trimming searches its set of characters at both ends of each value, so ASCII gets a short one.
     outer = f"if(length({text}) = octet_length({text}), '{_ASCII_PADDING}', '{_PADDING}')"
-    return F.expr(f"""nullif(replace(btrim({text}, {outer}), '"'), '')""")
+    return f"""nullif(replace(btrim({text}, {outer}), '"'), '')"""
+
+
+def is_filled(name: str) -> Column:
+    """Whether `cleaned` would leave anything. The first character nearly always tells."""
+    text = quoted(name)
+    return F.expr(f"({text} >= '#' AND {text} <= '~') OR btrim({text}, '{_PADDING}') != ''")
 
 
 def as_number(name: str) -> Column:

@@ -1,7 +1,9 @@
 """Equi-joins that broadcast only what was measured and that split keys holding many rows."""
 
 import math
-from collections.abc import Mapping, Sequence
+import operator
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,6 +46,25 @@ def lookup(
     return salted_join(rows, table, keys, spread_by, how=how)
 
 
+def batch_filter(batch: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """A filter to put before joining large tables to a batch, so that they are not shuffled whole.
+
+    If the batch's keys are few enough to broadcast, it keeps only the rows that have one of them;
+    if not, it keeps all. The batch is measured, so it should be stored already.
+    """
+    wanted = batch.select(*keys)
+    if measured_bytes(wanted) > MAX_BROADCAST_BYTES:
+        return lambda rows: rows
+    return lambda rows: match_keys(rows, F.broadcast(wanted), keys, "left_semi")
+
+
+def match_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """A "left_semi" or "left_anti" join in which null is a key like any other."""
+    others = others.select(*(F.col(key).alias(f"_other_{key}") for key in keys))
+    same_key = (F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in keys)
+    return rows.join(others, reduce(operator.and_, same_key), how)
+
+
 def salted_join(
     left: DataFrame,
     right: DataFrame,

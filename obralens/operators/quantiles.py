@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from obralens.operators.joins import lookup
 from obralens.operators.ordering import SLICE, in_slices
 from obralens.sources.storage import checkpointed
 
@@ -50,9 +51,12 @@ def exact_quantiles(
     )
     start, size = F.col("start"), F.col("size")
     holds_rank = [(F.ceil(at) >= start) & (F.floor(at) < start + size) for at in positions.values()]
-    within_slice = Window.partitionBy(*keys, SLICE).orderBy("value")
-    ranked = counts.join(slices.where(reduce(operator.or_, holds_rank)), [*keys, SLICE]).withColumn(
-        "reached", start + F.sum("n").over(within_slice)
+    wanted = slices.where(reduce(operator.or_, holds_rank))
+    # Rows sort much faster by one number than by the texts of their keys.
+    wanted = checkpointed(wanted.withColumn("walk", F.monotonically_increasing_id()))
+    so_far = Window.partitionBy("walk").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = lookup(counts, wanted, [*keys, SLICE], spread_by="value", how="inner").withColumn(
+        "reached", start + F.sum("n").over(so_far)
     )
     return ranked.groupBy(*keys).agg(*(_value_at(at).alias(name) for name, at in positions.items()))
 

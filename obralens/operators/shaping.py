@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from obralens.functions.cleaning import cleaned, quoted
+from obralens.functions.cleaning import cleaning_sql, quoted
 from obralens.functions.measures import percent
 
 
@@ -15,9 +15,12 @@ def cleaned_columns(rows: DataFrame, wanted: Sequence[str], keep: Sequence[str]
 
     Wanted names match regardless of case, and one that the rows lack becomes a null column.
     """
-    present = {name.lower(): quoted(name) for name in rows.columns}
-    texts = [f"string({present.get(name.lower(), 'NULL')}) AS {quoted(name)}" for name in wanted]
-    return rows.selectExpr(*keep, *texts).withColumns({name: cleaned(name) for name in wanted})
+    present = {
+        name.lower(): cleaning_sql(quoted(name) if kind == "string" else f"string({quoted(name)})")
+        for name, kind in rows.dtypes
+    }
+    texts = (f"{present.get(name.lower(), 'string(NULL)')} AS {quoted(name)}" for name in wanted)
+    return rows.selectExpr(*keep, *texts)
 
 
 def where_computed(rows: DataFrame, condition: Column) -> DataFrame:

@@ -50,7 +50,7 @@ def spells(
 
 
 def _runs_within_slices(rows: DataFrame) -> DataFrame:
-    local = Window.partitionBy(SLICE, "key")
+    local = Window.partitionBy("key", SLICE)
     in_order = local.orderBy("time", "tie_break")
     begins_run = ~F.col("state").eqNullSafe(F.lag("state").over(in_order))
     # Hashing could put several slices of a hot key into one task, so each keeps its partition.

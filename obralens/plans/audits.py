@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from obralens import schema
-from obralens.functions.cleaning import as_month, as_number, as_time, cleaned, quoted
+from obralens.functions.cleaning import as_month, as_number, as_time, cleaned, quoted, text_array
 from obralens.operators.joins import lookup
 from obralens.operators.shaping import cleaned_columns, union_labelled
 from obralens.plans.profile import Bronze, rows_per_code, variables
@@ -81,7 +81,7 @@ def _versions(table: DataFrame, codes: DataFrame) -> DataFrame:
         F.count("*").alias("n_versions"),
         varies.cast("array<boolean>").alias("varies"),
     )
-    differing = F.filter(F.lit(compared).cast("array<string>"), lambda _, at: F.get("varies", at))
+    differing = F.filter(text_array(compared), lambda _, at: F.get("varies", at))
     return per_code.withColumn("differing_columns", F.array_join(differing, ",")).drop("varies")
 
 

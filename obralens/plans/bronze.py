@@ -6,9 +6,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from obralens.functions.cleaning import normalised_header, quoted
+from obralens.functions.cleaning import normalised_header, quoted, text_array
 from obralens.operators.joins import lookup
-from obralens.operators.ordering import numbered
 from obralens.schema import DATASETS
 from obralens.session import run_together
 from obralens.sources import storage
@@ -55,19 +54,16 @@ def parse_files(files: CsvFiles, datasets: Sequence[str] = DATASETS) -> dict[str
     However many files and header layouts there are, a dataset takes one scan: each record looks up
     where its file keeps each column.
     """
-    headers = files.headers.where(F.col("dataset").isin(*datasets))
-    fields = storage.checkpointed(header_fields(headers))
-    names, widths = _dataset_columns(fields, datasets)
-    position_by_name = F.map_from_entries(F.collect_list(F.struct("column_name", "position")))
-    layouts = fields.groupBy(*FILE).agg(position_by_name.alias("position_by_name"))
+    headers = storage.checkpointed(files.headers.where(F.col("dataset").isin(*datasets)))
+    names, widths = _dataset_columns(header_fields(headers), datasets)
 
     def parse(dataset: str) -> DataFrame:
         is_own = F.col("dataset") == dataset
         return _columns_by_layout(
-            files.records.where(is_own), layouts.where(is_own), names[dataset], widths[dataset]
+            files.records.where(is_own), headers.where(is_own), names[dataset], widths[dataset]
         )
 
-    tables = run_together(fields.sparkSession, (partial(parse, dataset) for dataset in datasets))
+    tables = run_together(headers.sparkSession, (partial(parse, dataset) for dataset in datasets))
     return dict(zip(datasets, tables))
 
 
@@ -103,26 +99,30 @@ def data_columns(table: DataFrame) -> list[str]:
     return [name for name in table.columns if name not in LINEAGE_COLUMNS]
 
 
-def with_row_numbers(table: DataFrame) -> DataFrame:
-    """Give an ingested table a `row_no` that rises, with gaps, by file name and then position."""
+def with_source_order(table: DataFrame) -> DataFrame:
+    """Give an ingested table a `row_no` that orders it by file name and then position.
+
+    It is the pair of the two and not a number, which takes no pass over the table and lets every
+    silver and gold row be traced back to its record.
+    """
     if SOURCE_FILE not in table.columns:
         return table
-    files = numbered(table.select(SOURCE_FILE).distinct(), [SOURCE_FILE], "_file_no", first=0)
-    stride = table.agg(F.max(SOURCE_RECORD)).first()[0] or 0
-    row_no = F.col("_file_no") * stride + F.col(SOURCE_RECORD)
-    return lookup(table, files, [SOURCE_FILE], SOURCE_RECORD).withColumn("row_no", row_no)
+    origin = F.struct(F.col(SOURCE_FILE).alias("file"), F.col(SOURCE_RECORD).alias("record"))
+    return table.withColumn("row_no", origin)
 
 
 def record_summary(table: DataFrame, shown: Sequence[str]) -> DataFrame:
     """Each record's origin and `shown` values, with the number and length of all its fields."""
     present = {name.lower(): quoted(name) for name in data_columns(table)}
-    fields = ", ".join(["string(NULL)", *present.values()])
+    fields = ", ".join(["''", *present.values()])
+    content = f"concat_ws('', {fields})"
     return table.selectExpr(
         f"{SOURCE_FILE} AS file_name",
         f"{SOURCE_RECORD} AS record_no",
         *(f"string({present.get(name, 'NULL')}) AS {name}" for name in shown),
-        f"size(array_compact(array({fields}))) AS n_filled",
-        f"bigint(length(concat_ws('', {fields}))) AS n_chars",
+        # After the leading empty text, `concat_ws` puts a separator before each non-null field.
+        f"octet_length(concat_ws(',', {fields})) - octet_length({content}) AS n_filled",
+        f"bigint(length({content})) AS n_chars",
     )
 
 
@@ -155,13 +155,13 @@ def _dataset_columns(
 
 
 def _columns_by_layout(
-    records: DataFrame, layouts: DataFrame, names: Sequence[str], width: int
+    records: DataFrame, headers: DataFrame, names: Sequence[str], width: int
 ) -> DataFrame:
-    indexes = F.transform(
-        F.lit(list(names)).cast("array<string>"),
-        lambda name: F.try_element_at("position_by_name", name) - 1,
+    own_names = F.transform(header_spellings(F.col("record_text")), normalised_header)
+    indexes = F.transform(text_array(names), lambda name: F.array_position("own_names", name) - 1)
+    layouts = headers.withColumn("own_names", own_names).select(
+        "file_name", indexes.cast("array<int>").alias("indexes")
     )
-    layouts = layouts.select("file_name", indexes.alias("indexes"))
     columns = (f"get(fields, get(indexes, {i})) AS {quoted(name)}" for i, name in enumerate(names))
     # Behind a generator a record is parsed once, whatever filters are later put on its fields.
     return (

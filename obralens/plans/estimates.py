@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from obralens.functions.cleaning import cleaned, quoted
+from obralens.functions.cleaning import cleaned, quoted, text_array
 from obralens.operators.shaping import along_axes, as_rows, cleaned_columns, union_labelled
 from obralens.operators.sketches import approx_quantiles, by_task_group
 from obralens.plans import profile
@@ -45,7 +45,7 @@ def column_cardinality(bronze: Bronze) -> DataFrame:
         filled = by_task_group(values, ["at"]).agg(
             F.count("value").alias("n"), F.hll_sketch_agg("value", HLL_LG_BUCKETS).alias("sketch")
         )
-        listed = F.posexplode(F.lit(names).cast("array<string>")).alias("at", "variable")
+        listed = F.posexplode(text_array(names)).alias("at", "variable")
         return table.sparkSession.range(1).select(listed).join(filled, "at", "left")
 
     n_filled = F.coalesce(F.sum("n"), F.lit(0))

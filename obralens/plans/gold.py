@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from obralens.functions.dates import elapsed_days, time_literal
@@ -14,31 +14,34 @@ def build_gold(silver: DataFrame, as_of: datetime) -> DataFrame:
     """Derive the measures of each silver row. A closed project without progress counts as done."""
     assumed = F.when(F.col("lifecycle") == CLOSED, COMPLETE)
     start, end = F.col("fec_ini_ejecucion"), F.col("fec_fin_ejecucion")
-    return (
-        with_gap(silver.withColumn("avance_fisico", F.coalesce("avance_fisico", assumed)))
-        .withColumn("dias_sin_reporte", elapsed_days(F.col(DECLARED_AT), time_literal(as_of)))
-        .transform(with_schedule_days)
-        .withColumns(
-            {
-                "flag_sin_avance_fisico": F.isnull("avance_fisico").cast("tinyint"),
-                "flag_fechas_inconsistentes": (end <= start).cast("tinyint"),
-            }
-        )
-    )
+    progress = {
+        "avance_fisico": F.coalesce(capped(F.col("avance_fisico")), assumed),
+        "avance_ejecucion": capped(F.col("avance_ejecucion")),
+    }
+    measures = {
+        "brecha": _gap(),
+        "dias_sin_reporte": elapsed_days(F.col(DECLARED_AT), time_literal(as_of)),
+        **schedule_days(),
+        "flag_sin_avance_fisico": F.isnull("avance_fisico").cast("tinyint"),
+        "flag_fechas_inconsistentes": (end <= start).cast("tinyint"),
+    }
+    return silver.withColumns(progress).withColumns(measures)
 
 
 def with_gap(rows: DataFrame) -> DataFrame:
     """Cap both kinds of progress at 100 and add `brecha`: financial minus physical progress."""
     rows = rows.withColumns({name: capped(F.col(name)) for name in PROGRESS_COLUMNS})
-    return rows.withColumn("brecha", F.col("avance_ejecucion") - F.col("avance_fisico"))
+    return rows.withColumn("brecha", _gap())
 
 
-def with_schedule_days(rows: DataFrame) -> DataFrame:
-    """Add the days from registration to start and from start to planned end; no form is needed."""
+def schedule_days() -> dict[str, Column]:
+    """The days from registration to start and from start to planned end; no form is needed."""
     start = F.col("fec_ini_ejecucion")
-    return rows.withColumns(
-        {
-            "dias_arranque": elapsed_days(F.col("fecha_registro"), start),
-            "dias_planificados": elapsed_days(start, F.col("fec_fin_ejecucion")),
-        }
-    )
+    return {
+        "dias_arranque": elapsed_days(F.col("fecha_registro"), start),
+        "dias_planificados": elapsed_days(start, F.col("fec_fin_ejecucion")),
+    }
+
+
+def _gap() -> Column:
+    return F.col("avance_ejecucion") - F.col("avance_fisico")

@@ -1,14 +1,17 @@
 """Keep stored tables current without rebuilding them.
 
 Every merge writes only the rows that change and leaves the table as it is when repeated, so after a
-stop the same batch can simply be run again.
+stop the same batch can simply be run again. A small batch finds its stored rows by broadcasting
+its keys, so the stored table is scanned but not shuffled.
 """
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from obralens.operators.joins import batch_filter
 from obralens.plans.projects import assess, first_forms, first_listings
 from obralens.plans.reports import REPORT_ORDER, invalid_reports, last_reports, valid_reports
 from obralens.plans.star import FACT_KEY, SURROGATE_KEYS, fact_rows
@@ -30,14 +33,14 @@ def starting_state(forms: DataFrame) -> DataFrame:
 
 
 def newer_reports(reports: DataFrame, state: DataFrame) -> DataFrame:
-    """Each code's last report if it comes after the code's row in `state`, there as `previous`.
+    """Each code's last report if it comes after the code's row in `state`, there as `previous`."""
+    return _superseding(last_reports(reports), state)
 
-    A null orders first, so a report beats a row without a time and a form of the same time.
-    """
-    previous = state.select(CODE, F.struct("*").alias("previous"))
-    previous_turn = F.struct(*(F.col("previous")[name].alias(name) for name in REPORT_ORDER))
-    is_newer = F.struct(*REPORT_ORDER) > previous_turn
-    return last_reports(reports).join(previous, CODE, "left").where(is_newer)
+
+def newer_than_stored(reports: DataFrame, state: KeyedTable) -> DataFrame:
+    """The same against a stored state, of which a small batch shuffles only its own codes."""
+    latest = checkpointed(last_reports(reports))
+    return _superseding(latest, state.read_for(latest))
 
 
 class MonitoringState:
@@ -53,15 +56,18 @@ class MonitoringState:
 
     def merge(self, feed: DataFrame, as_of: datetime) -> None:
         """Merge a batch of raw reports in. Batches may come in any order, and more than once."""
+        take_in = partial(self._take_in, valid_reports(feed, as_of))
+        set_aside = partial(self._set_aside, invalid_reports(feed, as_of))
+        run_together(feed.sparkSession, [take_in, set_aside])
+
+    def _take_in(self, reports: DataFrame) -> None:
         had_form = F.col("previous.origin").isin(KEPT, UPDATED)
         origin = F.when(had_form, UPDATED).otherwise(INSERTED).alias("origin")
-        winners = newer_reports(valid_reports(feed, as_of), self.table.read())
-        changes = winners.select(CODE, origin, "report_id", *STATE_VALUES)
-        unusable = self.quarantine.absent(invalid_reports(feed, as_of))
-        run_together(
-            feed.sparkSession,
-            [lambda: self.table.upsert(changes), lambda: self.quarantine.upsert(unusable)],
-        )
+        winners = newer_than_stored(reports.select(CODE, "report_id", *STATE_VALUES), self.table)
+        self.table.upsert(winners.select(CODE, origin, "report_id", *STATE_VALUES))
+
+    def _set_aside(self, unusable: DataFrame) -> None:
+        self.quarantine.upsert(self.quarantine.absent(unusable))
 
 
 def refresh_fact(
@@ -75,10 +81,11 @@ def refresh_fact(
     """
     stored = fact.read()
     require_unique_key(stored)
-    band = F.col("semaforo_brecha")
-    code = F.col(FACT_KEY).alias(CODE)
-    before = stored.select(code, *SURROGATE_KEYS, band.alias("previous_band"))
-    paired = first_listings(listings).join(winners.select(CODE, *STATE_VALUES), CODE)
+    winners = checkpointed(winners.select(CODE, *STATE_VALUES))
+    concerned = batch_filter(winners, [CODE])
+    code, band = F.col(FACT_KEY).alias(CODE), F.col("semaforo_brecha")
+    before = concerned(stored.select(code, *SURROGATE_KEYS, band.alias("previous_band")))
+    paired = first_listings(concerned(listings)).join(winners, CODE)
     refreshed = checkpointed(fact_rows(assess(paired, as_of).join(before, CODE), "previous_band"))
     require_unique_key(refreshed)
     fact.upsert(refreshed.drop("previous_band"))
@@ -100,8 +107,8 @@ def merge_export(projects: KeyedTable, export_listings: DataFrame) -> DataFrame:
 
     Returns every project of the merged list with its `change_kind` and its `previous_cost`.
     """
-    incoming = project_list(export_listings)
-    stored = projects.read().select(CODE, F.struct(*incoming.columns).alias("old"))
+    incoming = checkpointed(project_list(export_listings))
+    stored = projects.read_for(incoming).select(CODE, F.struct(*incoming.columns).alias("old"))
     old = F.col("old")
 
     def went(before: str, after: str):
@@ -141,3 +148,10 @@ def merge_export(projects: KeyedTable, export_listings: DataFrame) -> DataFrame:
             F.when(was_exported, F.col("previous_cost")).otherwise(cost).alias("previous_cost"),
         )
     )
+
+
+def _superseding(latest: DataFrame, state: DataFrame) -> DataFrame:
+    """A null orders first, so a report beats a row without a time and a form of the same time."""
+    previous = state.select(CODE, F.struct("*").alias("previous"))
+    previous_turn = F.struct(*(F.col("previous")[name].alias(name) for name in REPORT_ORDER))
+    return latest.join(previous, CODE, "left").where(F.struct(*REPORT_ORDER) > previous_turn)

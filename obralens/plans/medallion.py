@@ -15,7 +15,7 @@ from obralens.plans.gold_report import write_gold_report
 from obralens.plans.problems import ProblemClassifier
 from obralens.plans.profile_report import write_profile
 from obralens.plans.projects import projects_from_gold
-from obralens.plans.star import Star, build_star, export_star
+from obralens.plans.star import PROJECT_COLUMNS, Star, build_star, export_star, keyed_dimensions
 from obralens.plans.validation import validate_star
 from obralens.schema import DATASETS
 from obralens.session import run_together
@@ -81,17 +81,17 @@ class Medallion:
         bronze.ingest(self.spark, f"{self.root}/landing", f"{self.root}/bronze")
 
     def _run_bronze_profile(self) -> None:
-        tables = {name: self._bronze_table(name) for name in DATASETS}
-        write_profile(tables, f"{self.root}/reports/bronze", self.as_of)
+        write_profile(self._bronze_tables(), f"{self.root}/reports/bronze", self.as_of)
 
     def _run_silver(self) -> None:
-        def source(name: str) -> DataFrame:
-            return bronze.with_row_numbers(self._bronze_table(name))
-
-        sources = (partial(source, name) for name in DATASETS)
-        detalle, f12b, cierre = run_together(self.spark, sources)
-        listings = silver.project_listings(detalle, cierre, self.as_of)
-        forms = silver.monitoring_forms(f12b, self.as_of, self.classifier)
+        detalle, f12b, cierre = map(bronze.with_source_order, self._bronze_tables().values())
+        listings, forms = run_together(
+            self.spark,
+            [
+                partial(silver.project_listings, detalle, cierre, self.as_of),
+                partial(silver.monitoring_forms, f12b, self.as_of, self.classifier),
+            ],
+        )
         storage.stored(silver.build_silver(listings, forms), f"{self.root}/silver")
 
     def _run_gold(self) -> None:
@@ -102,15 +102,23 @@ class Medallion:
 
     def _run_star(self) -> None:
         gold = self.read("gold")
-        projects = storage.staged(projects_from_gold(gold))
-        star = build_star(gold, projects)
-        reports = {
-            "validation": partial(validate_star, star),
-            "segments": partial(segment_report, projects),
-        }
-        storage.store_all(self.spark, reports, f"{self.root}/reports/star")
-        self.export = export_star(star, f"{self.root}/export")
-
-    def _bronze_table(self, name: str) -> DataFrame:
+        projects = projects_from_gold(gold)
+        projects = projects.select(*(name for name in projects.columns if name in PROJECT_COLUMNS))
+        with storage.temporary_folder(self.spark, storage.shared_folder(self.spark)) as work:
+            # Four jobs read the projects, each a few of their columns.
+            store_projects = partial(storage.stored, projects, f"{work}/projects")
+            jobs = [store_projects, partial(keyed_dimensions, gold)]
+            projects, dimensions = run_together(self.spark, jobs)
+            star = build_star(projects, dimensions)
+            reports = {
+                "validation": partial(validate_star, star),
+                "segments": partial(segment_report, projects),
+            }
+            storage.store_all(self.spark, reports, f"{self.root}/reports/star")
+            self.export = export_star(star, f"{self.root}/export")
+
+    def _bronze_tables(self) -> dict[str, DataFrame]:
         folder = self.bronze_folder or f"{self.root}/bronze"
-        return bronze.read_bronze(self.spark, table_path(folder, name))
+        paths = (table_path(folder, name) for name in DATASETS)
+        reads = (partial(bronze.read_bronze, self.spark, path) for path in paths)
+        return dict(zip(DATASETS, run_together(self.spark, reads)))

@@ -1,6 +1,6 @@
 """Profiles of the bronze layer: what is missing, odd or inconsistent in the raw sources."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping
 from datetime import datetime
 from functools import reduce
 from operator import and_
@@ -8,17 +8,11 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from obralens.functions.cleaning import as_number, as_time, quoted
+from obralens.functions.cleaning import as_number, as_time, cleaned, is_filled, text_array
 from obralens.functions.measures import bin_number, percent
 from obralens.operators.ordering import top_ranked
 from obralens.operators.quantiles import count_where, exact_quantiles, value_counts
-from obralens.operators.shaping import (
-    as_rows,
-    cleaned_columns,
-    share_of_total,
-    union_all,
-    union_labelled,
-)
+from obralens.operators.shaping import as_rows, cleaned_columns, share_of_total, union_labelled
 from obralens.plans.bronze import data_columns
 from obralens.schema import CODE, DATASETS
 
@@ -28,7 +22,6 @@ Bronze = Mapping[str, DataFrame]
 VARIABLE = ["dataset", "variable"]
 QUARTILES = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
 FENCE_FACTOR = 1.5
-COLUMNS_PER_SCAN = 26
 
 # Numeric columns whose distribution is profiled.
 PROFILED_NUMBERS = {
@@ -69,63 +62,49 @@ def rows_per_code(bronze: Bronze) -> DataFrame:
     )
 
 
-def dataset_summary(bronze: Bronze) -> DataFrame:
-    """Rows, columns, distinct codes, rows without a code and rows of repeated codes per source."""
-    has_code = F.col(CODE).isNotNull()
-
-    def summary(name: str, table: DataFrame) -> list:
+def code_totals(bronze: Bronze) -> DataFrame:
+    """One row with all the counts of rows and codes behind `dataset_summary` and `key_overlap`."""
+    has_code = F.isnotnull(CODE)
+    totals = {
+        f"{name}_codes": F.count_if(reduce(and_, (F.col(each) > 0 for each in sources), has_code))
+        for name, sources in CODE_SETS.items()
+    }
+    for name, table in bronze.items():
         n = F.col(name)
+        totals[f"{name}_rows"] = F.sum(n)
+        totals[f"{name}_columns"] = F.lit(len(data_columns(table)))
+        totals[f"{name}_keyless"] = F.sum(F.when(~has_code, n))
+        totals[f"{name}_repeated_rows"] = F.sum(F.when(has_code & (n > 1), n))
+    named = (F.coalesce(total, F.lit(0)).alias(name) for name, total in totals.items())
+    return rows_per_code(bronze).agg(*named)
 
-        def rows_where(condition: Column) -> Column:
-            return F.coalesce(F.sum(F.when(condition, n)), F.lit(0))
-
-        n_codes = F.count_if(has_code & (n > 0))
-        keyless, repeated = rows_where(~has_code), rows_where(has_code & (n > 1))
-        return [name, rows_where(n > 0), len(data_columns(table)), n_codes, keyless, repeated]
 
-    names = ["dataset", "n_rows", "n_columns", "n_codes", "n_keyless", "n_repeated_rows"]
-    return rows_per_code(bronze).agg(as_rows(names, (summary(*item) for item in bronze.items())))
+def dataset_summary(totals: DataFrame) -> DataFrame:
+    """Rows, columns, distinct codes, rows without a code and rows of repeated codes per source."""
+    counts = ("rows", "columns", "codes", "keyless", "repeated_rows")
+    rows = ([name, *(F.col(f"{name}_{count}") for count in counts)] for name in DATASETS)
+    return totals.select(as_rows(["dataset", *(f"n_{count}" for count in counts)], rows))
 
 
-def key_overlap(bronze: Bronze) -> DataFrame:
+def key_overlap(totals: DataFrame) -> DataFrame:
     """How many codes each source has and shares with the others, also as a share of detalle's."""
-    sizes = {
-        name: F.count_if(reduce(and_, (F.col(source) > 0 for source in sources), F.isnotnull(CODE)))
-        for name, sources in CODE_SETS.items()
-    }
+    sizes = {name: F.col(f"{name}_codes") for name in CODE_SETS}
     rows = ([name, size, percent(size, sizes["detalle"])] for name, size in sizes.items())
-    return rows_per_code(bronze).agg(as_rows(["code_set", "n_codes", "pct_of_detalle"], rows))
+    return totals.select(as_rows(["code_set", "n_codes", "pct_of_detalle"], rows))
 
 
 def missing_profile(bronze: Bronze) -> DataFrame:
-    """Missing values of every column, ranked from the worst within its source.
+    """Missing values of every column, ranked from the worst within its source, from one scan.
 
-    Blanks and bare quotes are missing, and so is junk in the profiled numeric columns. Each column
-    is read once, but in groups: the code generated for all at a time is too long to be compiled.
+    Blanks and bare quotes are missing, and so is junk in the profiled numeric columns.
     """
-
-    def count_missing(dataset: str, names: list[str]) -> DataFrame:
-        numeric = set(names) & set(PROFILED_NUMBERS.get(dataset, ()))
-        counts = ", ".join(f"count(1) - count({quoted(name)})" for name in names)
-        totals = _cleaned_numbers(bronze[dataset], names, numeric).agg(
-            F.count("*").alias("n_rows"),
-            F.lit(names).cast("array<string>").alias("variable"),
-            F.expr(f"CAST(array({counts}) AS array<bigint>)").alias("n_missing"),
-        )
-        rows = F.inline(F.arrays_zip("variable", "n_missing"))
-        return totals.select(F.lit(dataset).alias("dataset"), rows, "n_rows")
-
-    columns = {dataset: variables(table) for dataset, table in bronze.items()}
-    missing = union_all(
-        count_missing(dataset, names[first : first + COLUMNS_PER_SCAN])
-        for dataset, names in columns.items()
-        for first in range(0, max(len(names), 1), COLUMNS_PER_SCAN)
-    )
-    worst_first = Window.partitionBy("dataset").orderBy(F.desc("n_missing"), "variable")
-    return missing.select(
+    filled = {name: _filled_counts(table, name) for name, table in bronze.items()}
+    n_missing = F.col("n_rows") - F.col("n_filled")
+    worst_first = Window.partitionBy("dataset").orderBy("n_filled", "variable")
+    return union_labelled(filled, "dataset").select(
         *VARIABLE,
-        "n_missing",
-        percent(F.col("n_missing"), F.col("n_rows")).alias("pct_missing"),
+        n_missing.alias("n_missing"),
+        percent(n_missing, F.col("n_rows")).alias("pct_missing"),
         F.row_number().over(worst_first).alias("place"),
     )
 
@@ -140,12 +119,18 @@ def numeric_values(bronze: Bronze) -> DataFrame:
 
     def values(dataset: str) -> DataFrame:
         names = PROFILED_NUMBERS[dataset]
-        numbers = _cleaned_numbers(bronze[dataset], names, names)
+        texts = cleaned_columns(bronze[dataset], names)
+        numbers = texts.withColumns({name: as_number(name) for name in names})
         return numbers.unpivot([], list(names), "variable", "value")
 
     return union_labelled({name: values(name) for name in PROFILED_NUMBERS}, "dataset").dropna()
 
 
+def numeric_distribution(bronze: Bronze) -> DataFrame:
+    """The distinct `numeric_values`, each with its count `n`, stored in ordered slices."""
+    return value_counts(numeric_values(bronze), VARIABLE, "value")
+
+
 def with_fences(quartiles: DataFrame) -> DataFrame:
     """Add the box plot's fences, beyond which a value is an outlier."""
     q1, q3 = F.col("q1"), F.col("q3")
@@ -158,9 +143,8 @@ def is_outlier() -> Column:
     return (F.col("value") < F.col("lower_fence")) | (F.col("value") > F.col("upper_fence"))
 
 
-def numeric_outliers(bronze: Bronze) -> DataFrame:
-    """Exact box-plot statistics and outlier counts of the profiled numeric columns."""
-    counts = value_counts(numeric_values(bronze), VARIABLE, "value")
+def numeric_outliers(counts: DataFrame) -> DataFrame:
+    """Exact box-plot statistics and outlier counts of each column of a `numeric_distribution`."""
     # One row per profiled column.
     boxes = F.broadcast(with_fences(exact_quantiles(counts, VARIABLE, QUARTILES)))
     value = F.col("value")
@@ -181,9 +165,11 @@ def numeric_outliers(bronze: Bronze) -> DataFrame:
     )
 
 
-def numeric_histograms(bronze: Bronze, bins: int = 60) -> DataFrame:
-    """The non-empty bins of an equal-width histogram of each profiled numeric column."""
-    values = numeric_values(bronze)
+def numeric_histograms(values: DataFrame, weight: str | None = None, bins: int = 60) -> DataFrame:
+    """The non-empty bins of an equal-width histogram of each column of some `numeric_values`.
+
+    A row counts once, or as often as its column `weight` says.
+    """
     # One row per profiled column.
     extremes = F.min("value").alias("low"), F.max("value").alias("high")
     ranges = values.groupBy(*VARIABLE).agg(*extremes)
@@ -191,7 +177,7 @@ def numeric_histograms(bronze: Bronze, bins: int = 60) -> DataFrame:
     return (
         values.join(F.broadcast(ranges), VARIABLE)
         .groupBy(*VARIABLE, low, high, bin_number(F.col("value"), low, high, bins).alias("bin"))
-        .agg(F.count("*").alias("n"))
+        .agg((F.sum(weight) if weight else F.count("*")).alias("n"))
         .withColumn("bin_start", low + F.col("bin") * (high - low) / bins)
         .select(*VARIABLE, "bin", "bin_start", "n")
     )
@@ -259,5 +245,14 @@ def type_by_progress(detalle: DataFrame) -> DataFrame:
     return value_shares(detalle, "tipo_inversion", "tiene_avan_fisico")
 
 
-def _cleaned_numbers(table: DataFrame, names: Sequence[str], numeric: Iterable[str]) -> DataFrame:
-    return cleaned_columns(table, names).withColumns({name: as_number(name) for name in numeric})
+def _filled_counts(table: DataFrame, dataset: str) -> DataFrame:
+    names = variables(table)
+    numeric = [name for name in PROFILED_NUMBERS.get(dataset, ()) if name in names]
+    values = table.withColumns({name: cleaned(name) for name in numeric})
+    present = (as_number(name) if name in numeric else F.when(is_filled(name), 1) for name in names)
+    totals = values.agg(
+        F.count("*").alias("n_rows"),
+        text_array(names).alias("variable"),
+        F.array(*map(F.count, present)).cast("array<bigint>").alias("n_filled"),
+    )
+    return totals.select("n_rows", F.inline(F.arrays_zip("variable", "n_filled")))

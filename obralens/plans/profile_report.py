@@ -1,6 +1,7 @@
 """The stored profile of the bronze layer: chart data, a cleaning plan and a Markdown summary."""
 
-from collections.abc import Iterator, Mapping
+from collections import ChainMap
+from collections.abc import Callable, Iterator, Mapping
 from datetime import datetime
 from functools import partial
 
@@ -10,7 +11,9 @@ from pyspark.sql import functions as F
 from obralens.operators.shaping import union_all
 from obralens.plans import profile
 from obralens.schema import CODE, PROGRESS_COLUMNS
+from obralens.session import run_together
 from obralens.sources import storage
+from obralens.sources.storage import Builders
 
 WORST_COLUMNS = 25
 MIN_SHARED_CODES = 10
@@ -24,21 +27,13 @@ HIGH_VALUE_COLUMNS = (
 
 def write_profile(bronze: profile.Bronze, folder: str, as_of: datetime) -> DataFrame:
     """Store each profile as a Parquet table in `folder`, with `profile.md`; return the plan."""
-    detalle = bronze["detalle"]
-    spark = detalle.sparkSession
-    builders = {
-        "numeric_outliers": partial(profile.numeric_outliers, bronze),
-        "missing_profile": partial(profile.missing_profile, bronze),
-        "numeric_histograms": partial(profile.numeric_histograms, bronze),
-        "dataset_summary": partial(profile.dataset_summary, bronze),
-        "key_overlap": partial(profile.key_overlap, bronze),
-        "yearly_activity": partial(profile.yearly_activity, detalle),
-        "date_anomalies": partial(profile.date_anomalies, detalle, as_of),
-        "form_consistency_crosstab": partial(profile.form_consistency, detalle),
-        "top_situations": partial(profile.top_situations, detalle),
-        "type_by_progress_crosstab": partial(profile.type_by_progress, detalle),
-    }
-    tables = storage.store_all(spark, builders, folder)
+    spark = bronze["detalle"].sparkSession
+
+    def store(prepare: Callable[[profile.Bronze], Builders]) -> dict[str, DataFrame]:
+        return storage.store_all(spark, prepare(bronze), folder)
+
+    groups = (_number_profiles, _code_profiles, partial(_column_profiles, as_of=as_of))
+    tables = ChainMap(*run_together(spark, (partial(store, group) for group in groups)))
     plan = storage.stored(cleaning_plan(tables), f"{folder}/cleaning_plan")
     lines = (f"{line}\n".encode() for line in _markdown(tables, plan))
     storage.write_file(spark, f"{folder}/profile.md", lines)
@@ -80,6 +75,34 @@ def cleaning_plan(profiles: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(rows.toDF(*names) for rows in findings)
 
 
+def _number_profiles(bronze: profile.Bronze) -> Builders:
+    counts = profile.numeric_distribution(bronze)
+    return {
+        "numeric_outliers": partial(profile.numeric_outliers, counts),
+        "numeric_histograms": partial(profile.numeric_histograms, counts, weight="n"),
+    }
+
+
+def _code_profiles(bronze: profile.Bronze) -> Builders:
+    totals = storage.checkpointed(profile.code_totals(bronze))
+    return {
+        "dataset_summary": partial(profile.dataset_summary, totals),
+        "key_overlap": partial(profile.key_overlap, totals),
+    }
+
+
+def _column_profiles(bronze: profile.Bronze, as_of: datetime) -> Builders:
+    detalle = bronze["detalle"]
+    return {
+        "missing_profile": partial(profile.missing_profile, bronze),
+        "yearly_activity": partial(profile.yearly_activity, detalle),
+        "date_anomalies": partial(profile.date_anomalies, detalle, as_of),
+        "form_consistency_crosstab": partial(profile.form_consistency, detalle),
+        "top_situations": partial(profile.top_situations, detalle),
+        "type_by_progress_crosstab": partial(profile.type_by_progress, detalle),
+    }
+
+
 def _markdown(profiles: Mapping[str, DataFrame], plan: DataFrame) -> Iterator[str]:
     situations = profiles["top_situations"].where(F.col("place") <= SITUATIONS_SHOWN)
     sections = {

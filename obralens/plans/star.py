@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 
 from obralens.functions.dates import day_key
 from obralens.operators.joins import lookup
-from obralens.plans.dimensions import KEYED_DIMENSIONS, calendar, project_dimension
+from obralens.plans.dimensions import (
+    KEYED_DIMENSIONS,
+    PROJECT_ATTRIBUTES,
+    calendar,
+    project_dimension,
+)
 from obralens.plans.projects import BAND_COLUMNS
 from obralens.schema import CATEGORY, CODE, DECLARED_AT, PROBLEM
 from obralens.session import run_together
@@ -19,6 +24,7 @@ FACT, PROJECT_DIMENSION, CALENDAR = "fact_inversiones", "dim_proyecto", "dim_tie
 FACT_KEY = "sk_proyecto"
 
 SURROGATE_KEYS = tuple(dimension.surrogate_key for dimension in KEYED_DIMENSIONS)
+NATURAL_KEYS = tuple(name for dimension in KEYED_DIMENSIONS for name in dimension.natural_key)
 
 # The times through which the fact points into the calendar, and the key column of each.
 DATE_ROLES = (
@@ -34,13 +40,17 @@ FACT_MEASURES = (
     "num_habitantes_benef", "flag_sin_avance_fisico", "flag_fechas_inconsistentes",
 )
 
+# All that the star and its reports read of a project.
+PROJECT_COLUMNS = frozenset(
+    (*PROJECT_ATTRIBUTES, *NATURAL_KEYS, *DATE_ROLES, *FACT_MEASURES, "departamento")
+)
+
 # The six tables by name.
 Star = Mapping[str, DataFrame]
 
 
-def build_star(listings: DataFrame, projects: DataFrame) -> Star:
-    """The six tables. Dimensions take their members from all listings, repeated codes included."""
-    dimensions = keyed_dimensions(listings)
+def build_star(projects: DataFrame, dimensions: Mapping[str, DataFrame]) -> Star:
+    """The six tables, from the projects and the `keyed_dimensions` of their listings."""
     return {
         FACT: build_fact(projects, dimensions),
         PROJECT_DIMENSION: project_dimension(projects),
@@ -50,7 +60,7 @@ def build_star(listings: DataFrame, projects: DataFrame) -> Star:
 
 
 def keyed_dimensions(listings: DataFrame) -> dict[str, DataFrame]:
-    """The three dimensions with surrogate keys, by table name."""
+    """The three dimensions with surrogate keys, from all listings, repeated codes included."""
 
     def build(dimension):
         return dimension.table, checkpointed(dimension.build(listings))
@@ -95,7 +105,7 @@ def resolve_fact(star: Star) -> DataFrame:
         .join(problems, FACT_KEY, "left")
         .select(
             FACT_KEY, "lifecycle", "costo_actualizado", "brecha", "semaforo_brecha",
-            "ubigeo", "sector", "entidad", "funcion", CATEGORY, PROBLEM, "fecha_registro",
+            *NATURAL_KEYS, CATEGORY, PROBLEM, "fecha_registro",
         )
     )
 

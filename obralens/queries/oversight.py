@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from obralens.learning import models
 from obralens.plans import oversight, reports, trends
 from obralens.plans.dashboard import alert_map_points
-from obralens.plans.gold import with_schedule_days
+from obralens.plans.gold import schedule_days
 from obralens.plans.projects import first_listings
 from obralens.queries.portfolio import Portfolio
 
@@ -40,7 +40,7 @@ def spending_without_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 def start_delay_bottlenecks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sectors and regions ranked by the delay from registration to start."""
     projects = first_listings(Portfolio(spark, data_dir).listings(closed=False))
-    return oversight.start_delay_bottlenecks(with_schedule_days(projects))
+    return oversight.start_delay_bottlenecks(projects.withColumns(schedule_days()))
 
 
 def overdue_projects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -84,7 +84,7 @@ class Portfolio:
     def export_listings(self) -> DataFrame:
         """The listings in the fetched CSV files, which are a later and partial export."""
         tables = bronze.parse_files(files_to_land(self.table("csv_records")), ["detalle", "cierre"])
-        detalle, cierre = map(bronze.with_row_numbers, tables.values())
+        detalle, cierre = map(bronze.with_source_order, tables.values())
         return silver.project_listings(detalle, cierre, self.as_of)
 
     def medallion(self) -> Medallion:

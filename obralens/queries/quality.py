@@ -10,7 +10,7 @@ from obralens.sources.landing import files_to_land
 
 def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, columns and codes of each source."""
-    return profile.dataset_summary(Portfolio(spark, data_dir).bronze())
+    return profile.dataset_summary(profile.code_totals(Portfolio(spark, data_dir).bronze()))
 
 
 def missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,17 +20,19 @@ def missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def key_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the project codes of the three sources overlap."""
-    return profile.key_overlap(Portfolio(spark, data_dir).bronze())
+    return profile.key_overlap(profile.code_totals(Portfolio(spark, data_dir).bronze()))
 
 
 def numeric_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot statistics and outlier counts of the numeric columns."""
-    return profile.numeric_outliers(Portfolio(spark, data_dir).bronze(PROFILED_NUMBERS))
+    sources = Portfolio(spark, data_dir).bronze(PROFILED_NUMBERS)
+    return profile.numeric_outliers(profile.numeric_distribution(sources))
 
 
 def numeric_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """A histogram of each numeric column."""
-    return profile.numeric_histograms(Portfolio(spark, data_dir).bronze(PROFILED_NUMBERS))
+    sources = Portfolio(spark, data_dir).bronze(PROFILED_NUMBERS)
+    return profile.numeric_histograms(profile.numeric_values(sources))
 
 
 def yearly_activity(spark: SparkSession, data_dir: str) -> DataFrame:

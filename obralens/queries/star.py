@@ -57,7 +57,8 @@ def dimension_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def star_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated fact keys, null foreign keys, days outside the calendar and table sizes."""
     portfolio = Portfolio(spark, data_dir)
-    return validate_star(star.build_star(portfolio.listings(), portfolio.projects()))
+    keyed = star.keyed_dimensions(portfolio.listings())
+    return validate_star(star.build_star(portfolio.projects(), keyed))
 
 
 def fact_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Stored tables kept current by merges and by streams."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from obralens.plans.star import DAY_KEYS, FACT_KEY
 from obralens.queries.portfolio import Portfolio
 from obralens.queries.star import fact_investments
 from obralens.schema import CODE, DECLARED_AT, PROGRESS_COLUMNS
+from obralens.session import run_together
 from obralens.sources.keyed_table import KeyedTable
 from obralens.sources.landing import land_files
 from obralens.sources.storage import new_work_folder
@@ -48,8 +50,9 @@ def project_export_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored project list after merging in the fetched export, with what changed."""
     portfolio = Portfolio(spark, data_dir)
     projects = KeyedTable(spark, new_work_folder(spark, "projects"), [CODE])
-    projects.replace(incremental.project_list(portfolio.listings()))
-    return incremental.merge_export(projects, portfolio.export_listings())
+    store = partial(projects.replace, incremental.project_list(portfolio.listings()))
+    _, export = run_together(spark, [store, portfolio.export_listings])
+    return incremental.merge_export(projects, export)
 
 
 def dim_institution_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,9 +60,11 @@ def dim_institution_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     portfolio = Portfolio(spark, data_dir)
     key, member = INSTITUTION.surrogate_key, list(INSTITUTION.natural_key)
     dimension = KeyedTable(spark, new_work_folder(spark, "institutions"), member)
-    dimension.replace(INSTITUTION.build(portfolio.listings()))
+    build = partial(INSTITUTION.build, portfolio.listings())
+    members, export = run_together(spark, [build, portfolio.export_listings])
+    dimension.replace(members)
     before = dimension.read().select(*member, F.col(key).alias("previous_sk"))
-    INSTITUTION.add_members(dimension, portfolio.export_listings())
+    INSTITUTION.add_members(dimension, export)
     is_new = F.isnull("previous_sk").alias("is_new")
     return dimension.read().join(before, member, "left").select(*member, is_new, "previous_sk", key)
 

@@ -21,10 +21,13 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A full run generates several hundred classes; by default Spark keeps a hundred.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Plans of many columns are slow to describe at length, which Spark does after every stage.
+    "spark.sql.ui.explainMode": "simple",
 }
 
-# The code generated for cleaning dozens of columns is longer than the JVM compiles by default.
-JVM_OPTIONS = "-XX:-DontCompileHugeMethods"
+# The code generated for cleaning dozens of columns is longer than the JVM compiles by default, and
+# batch jobs gain more from a collector's throughput than from short pauses.
+JVM_OPTIONS = "-XX:-DontCompileHugeMethods -XX:+UseParallelGC"
 
 
 def build_session(

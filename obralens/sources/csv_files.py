@@ -1,30 +1,28 @@
 """Cut landed CSV files into numbered records, however large a file is.
 
 Quoted fields may hold line breaks, and Spark's CSV reader then gives a whole file to one task; nor
-does it number records. So files are read as text. A small file is cut by one regular expression.
-A large one is read in blocks of lines, and two running windows, within blocks and across them,
-tell which line ends lie inside quotes.
+does it number records. So a small file is read as one text and cut by a regular expression, and a
+large one is read block by block. Spark's CSV parser then splits each record into its fields.
 """
 
 import re
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from obralens.sources.storage import checkpointed, staged
+from obralens.operators.shaping import union_all
+from obralens.schema import DATASETS
+from obralens.sources.csv_blocks import read_headers, read_records, record_ranges
 
 FILE = ["dataset", "file_name"]
-MAX_WHOLE_FILE_BYTES = 16 * 2**20
+BLOCK_BYTES = 32 * 2**20
 
 # A double quote opens a quoted field only at the start of a field; elsewhere it is a character.
 _QUOTED_BODY = r'(?:[^"]++|"")*+'
 _OPENING_QUOTE = r'(?<![^,\n\x{FEFF}])"'
 _RECORD = rf'(?!\r(?:\n|\z))(?:[^"\n]++|{_OPENING_QUOTE}{_QUOTED_BODY}"?|")++'
-_ENDS_INSIDE_QUOTES = (
-    rf'^(?:[^"]++|{_OPENING_QUOTE}{_QUOTED_BODY}"|(?!{_OPENING_QUOTE})")*+"{_QUOTED_BODY}\z'
-)
 _FIELD_AND_COMMA = rf'((?:"{_QUOTED_BODY}")?+[^,]*+),'
 _ENCLOSED = r'(?s)^"(.*)"\z'
 
@@ -45,27 +43,20 @@ class CsvFiles(NamedTuple):
 
 
 def read_csv_files(
-    spark: SparkSession, paths: Sequence[str], max_whole_file_bytes: int = MAX_WHOLE_FILE_BYTES
+    spark: SparkSession, paths: Sequence[str], block_bytes: int = BLOCK_BYTES
 ) -> CsvFiles:
     """All files at or below `paths`. A file's folder names its dataset; blank lines are skipped."""
     paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
-    file_uri = F.col("_metadata.file_path")
-    is_large = F.col("_metadata.file_size") > max_whole_file_bytes
-
-    texts = spark.read.text(paths, wholetext=True, recursiveFileLookup=True).where(~is_large)
-    small = _split_whole_files(texts.select(*file_identity(file_uri), "value"))
-
-    lines = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).where(is_large)
-    if lines.isEmpty():
-        return small
-    lines = lines.select(
-        file_uri.alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line_id"),
-        F.col("value").alias("line"),
-    )
-    large = CsvFiles.of(_records_from_lines(lines))
-    return CsvFiles(small.headers.union(large.headers), small.records.union(large.records))
+    uri, length = F.col("_metadata.file_path"), F.col("_metadata.file_size")
+
+    texts = spark.read.text(paths, wholetext=True, recursiveFileLookup=True)
+    small = texts.where(length <= block_bytes).select(*file_identity(uri), "value")
+    listed = spark.read.load(paths, format="binaryFile", recursiveFileLookup=True)
+    large = listed.where(length > block_bytes).select(uri.alias("uri"), "length")
+
+    parts = [_split_whole_files(small), *_split_large_files(large, block_bytes)]
+    headers, records = zip(*parts)
+    return CsvFiles(union_all(headers), union_all(records))
 
 
 def file_identity(file_uri: Column) -> list[Column]:
@@ -102,79 +93,19 @@ def _split_whole_files(files: DataFrame) -> CsvFiles:
     )
 
 
-def _records_from_lines(lines: DataFrame) -> DataFrame:
-    lines = staged(_scan_blocks(lines))
-    lines = lines.join(checkpointed(_block_entries(lines)), ["file", "block"])
-
-    ends_record = _as_entered("ends")
-    record_no = F.col("records_before") + _as_entered("n_ends") - ends_record.cast("int")
-    lines = lines.withColumn("record_no", record_no)
-    begins_quoted = _as_entered("begins_quoted")
-    whole = lines.where(ends_record & ~begins_quoted).select(
-        *FILE, "record_no", F.col("line").alias("record_text")
-    )
-    in_order = F.sort_array(F.collect_list(F.struct("block", "line_id", "line")))
-    rejoined = (
-        lines.where(begins_quoted | _as_entered("quoted"))
-        .groupBy(*FILE, "record_no")
-        .agg(F.array_join(in_order["line"], "\n").alias("record_text"))
-    )
-    return whole.unionByName(rejoined)
-
-
-def _scan_blocks(lines: DataFrame) -> DataFrame:
-    """Follow the quotes through each block twice: as if entered outside and inside of quotes."""
-    line = F.col("line")
-    has_quote = line.contains('"')
-    in_block = Window.partitionBy("file", "block").orderBy("line_id")
-    lines = _carry_quote_state(
-        lines,
-        in_block,
-        if_outside=has_quote & line.rlike(_ENDS_INSIDE_QUOTES),
-        if_inside=~has_quote | F.concat(F.lit('"'), line).rlike(_ENDS_INSIDE_QUOTES),
-    )
-    columns = {"is_last": F.lead("line_id").over(in_block).isNull()}
-    for entry, entered_quoted in (("outside", False), ("inside", True)):
-        quoted = F.col(f"quoted_if_{entry}")
-        ends_record = ~quoted & ~line.isin("", "\r")
-        columns[f"begins_quoted_if_{entry}"] = F.lag(quoted, 1, entered_quoted).over(in_block)
-        columns[f"ends_if_{entry}"] = ends_record
-        columns[f"n_ends_if_{entry}"] = F.sum(ends_record.cast("int")).over(in_block)
-    return lines.withColumns(columns)
-
-
-def _block_entries(lines: DataFrame) -> DataFrame:
-    """For each block: whether it really is entered inside quotes, and the records before it."""
-    in_file = Window.partitionBy("file").orderBy("block")
-    blocks = _carry_quote_state(
-        lines.where("is_last"), in_file, F.col("quoted_if_outside"), F.col("quoted_if_inside")
-    ).withColumn("entered_quoted", F.lag("quoted_if_outside", 1, False).over(in_file))
-    records_before = F.sum(_as_entered("n_ends")).over(in_file) - _as_entered("n_ends")
-    return blocks.withColumn("records_before", records_before).select(
-        "file", "block", *file_identity(F.col("file")), "entered_quoted", "records_before"
-    )
-
-
-def _carry_quote_state(
-    steps: DataFrame, order: WindowSpec, if_outside: Column, if_inside: Column
-) -> DataFrame:
-    """Chain steps, given whether each one ends inside quotes if it begins outside or inside.
-
-    A step keeps the state, flips it or pins it. So the state after a chain is that of the last pin,
-    or of the entry, flipped once for every flip since.
-    """
-    steps = steps.withColumns({"_outside": if_outside, "_inside": if_inside})
-    outside, inside, flipped = F.col("_outside"), F.col("_inside"), F.col("_flipped")
-    last_pin = F.last(F.when(outside == inside, outside != flipped), ignorenulls=True)
-    return (
-        steps.withColumn("_flipped", F.sum((outside & ~inside).cast("int")).over(order) % 2 == 1)
-        .withColumn("_pin", last_pin.over(order))
-        .withColumn("quoted_if_outside", F.coalesce("_pin", F.lit(False)) != flipped)
-        .withColumn("quoted_if_inside", F.coalesce("_pin", F.lit(True)) != flipped)
-        .drop("_outside", "_inside", "_flipped", "_pin")
-    )
+def _split_large_files(files: DataFrame, block_bytes: int) -> list[CsvFiles]:
+    """A part per dataset, so that a job on one dataset reads no other's blocks."""
+    dataset, _ = file_identity(F.col("uri"))
+    files = files.where(dataset.isin(*DATASETS))
+    blocks = F.sum(F.ceil(F.col("length") / block_bytes)).alias("n_blocks")
+    sizes = files.groupBy(dataset).agg(F.count("*").alias("n_files"), blocks).collect()
+    if not sizes:
+        return []
+    ranges = record_ranges(files, block_bytes, sum(size.n_blocks for size in sizes))
 
+    def part(name: str, n_files: int, n_blocks: int) -> CsvFiles:
+        own = ranges.where(dataset == name)
+        read = read_headers(own, n_files), read_records(own, n_blocks).where("record_no > 0")
+        return CsvFiles(*(records.withColumn("dataset", F.lit(name)) for records in read))
 
-def _as_entered(name: str) -> Column:
-    entered_quoted = F.col("entered_quoted")
-    return F.when(entered_quoted, F.col(f"{name}_if_inside")).otherwise(F.col(f"{name}_if_outside"))
+    return [part(*size) for size in sizes]

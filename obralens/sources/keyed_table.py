@@ -1,12 +1,11 @@
 """A stored Parquet table that takes updates by key."""
 
-import operator
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from obralens.operators.joins import batch_filter, match_keys
 from obralens.operators.shaping import union_labelled
 from obralens.sources import storage
 
@@ -34,20 +33,18 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current rows. The frame goes on showing them after later updates."""
-        versions = self._live_versions()
-        if not versions:
-            raise storage.MissingTableError(f"No complete table is stored at {self.path}")
-        snapshot = self.spark.read.parquet(f"{self.path}/{versions[0]}")
-        if len(versions) == 1:
-            return snapshot
-        reader = self.spark.read.schema(snapshot.schema)
-        updates = {name: reader.parquet(f"{self.path}/{name}") for name in versions[1:]}
-        changes = self._newest(updates)
-        return self._without(snapshot, changes).unionByName(changes)
+        return self._current(lambda rows: rows)
+
+    def read_for(self, batch: DataFrame) -> DataFrame:
+        """The current rows to join to a stored batch: only those of its keys, if it is small."""
+        return self._current(batch_filter(batch, self.keys))
 
     def absent(self, rows: DataFrame) -> DataFrame:
         """Those of `rows` whose key is not in the table."""
-        return self._without(rows, self.read()) if self.exists() else rows
+        if not self.exists():
+            return rows
+        batch = storage.checkpointed(rows)
+        return match_keys(batch, self.read_for(batch), self.keys, "left_anti")
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
@@ -60,6 +57,18 @@ class KeyedTable:
         if n_versions >= self.max_changes:
             self.replace(self.read())
 
+    def _current(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        versions = self._live_versions()
+        if not versions:
+            raise storage.MissingTableError(f"No complete table is stored at {self.path}")
+        snapshot = narrow(self.spark.read.parquet(f"{self.path}/{versions[0]}"))
+        if len(versions) == 1:
+            return snapshot
+        reader = self.spark.read.schema(snapshot.schema)
+        updates = {name: narrow(reader.parquet(f"{self.path}/{name}")) for name in versions[1:]}
+        changes = self._newest(updates)
+        return match_keys(snapshot, changes, self.keys, "left_anti").unionByName(changes)
+
     def _newest(self, changes: dict[str, DataFrame]) -> DataFrame:
         rows = union_labelled(changes, "_version")
         if len(changes) > 1:
@@ -67,11 +76,6 @@ class KeyedTable:
             rows = rows.withColumn("_age", F.rank().over(newest_first)).where(F.col("_age") == 1)
         return rows.drop("_version", "_age")
 
-    def _without(self, rows: DataFrame, others: DataFrame) -> DataFrame:
-        others = others.select(*(F.col(key).alias(f"_other_{key}") for key in self.keys))
-        same_key = (F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in self.keys)
-        return rows.join(others, reduce(operator.and_, same_key), "left_anti")
-
     def _write(self, rows: DataFrame, kind: str) -> None:
         names = self._version_names()
         number = int(names[-1].partition("-")[0]) + 1 if names else 0

@@ -5,12 +5,10 @@ Fetches arrive as a table with a row per CSV record: `fetch_id` (one download at
 """
 
 import posixpath
-import re
 import shutil
 import uuid
 from collections.abc import Iterator
 from functools import partial
-from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -118,8 +116,7 @@ def _publish_files(
     landing: str, parts_folder: str, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """In a task: join each file's parts and rename the result into place. Safe to run again."""
-    uri = re.sub("^s3[an]:", "s3:", quote(landing, safe=":/@"))
-    filesystem, root = fs.FileSystem.from_uri(uri)
+    filesystem, root = storage.task_filesystem(landing)
     for batch in batches:
         for file in batch.to_pylist():
             target = f"{root}/{file['dataset']}/{file['file_name']}"

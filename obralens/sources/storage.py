@@ -1,17 +1,23 @@
 """Paths on the cluster's shared storage, and intermediate results that outlive an executor."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import closing, contextmanager
 from functools import partial
+from urllib.parse import quote
 
+from pyarrow import fs
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from obralens.session import run_together
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Tables by name, each as a function that builds it.
+Builders = Mapping[str, Callable[[], DataFrame]]
+
 
 class MissingTableError(FileNotFoundError):
     """A table that a job needs was never stored, or its write did not finish."""
@@ -70,9 +76,7 @@ def stored(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def store_all(
-    spark: SparkSession, builders: Mapping[str, Callable[[], DataFrame]], folder: str
-) -> dict[str, DataFrame]:
+def store_all(spark: SparkSession, builders: Builders, folder: str) -> dict[str, DataFrame]:
     """Build and store several independent tables side by side, each as `<folder>/<name>`."""
 
     def build_and_store(name: str) -> DataFrame:
@@ -82,11 +86,6 @@ def store_all(
     return dict(zip(builders, tables))
 
 
-def staged(rows: DataFrame) -> DataFrame:
-    """Like `checkpointed`, but as Parquet: for wide rows whose readers each want a few columns."""
-    return stored(rows, new_work_folder(rows.sparkSession, "staged"))
-
-
 def read_stored(spark: SparkSession, path: str) -> DataFrame:
     """Read a table that `stored` wrote, refusing one that a stopped run left half written."""
     if not exists(spark, f"{path}/_SUCCESS"):
@@ -119,6 +118,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(location).toString()
 
 
+def task_filesystem(path: str) -> tuple[fs.FileSystem, str]:
+    """How a Python task, which has no JVM, reaches a `qualified` path."""
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", quote(path, safe=":/@")))
+
+
 def write_file(spark: SparkSession, path: str, chunks: Iterable[bytes]) -> None:
     """Write a single small file, such as a report for people to read."""
     filesystem, location = _locate(spark, path)

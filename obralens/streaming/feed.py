@@ -15,7 +15,7 @@ from obralens.functions.dates import elapsed_days, month_start, time_literal
 from obralens.functions.measures import ALERT_GAP, STALLED_DAYS
 from obralens.operators.joins import lookup
 from obralens.operators.shaping import where_computed
-from obralens.plans.incremental import newer_reports
+from obralens.plans.incremental import newer_than_stored
 from obralens.plans.problems import with_keyword_category
 from obralens.plans.projects import first_listings
 from obralens.plans.reports import last_reports, valid_reports, with_gap_band
@@ -85,7 +85,7 @@ class LatestMonitoring(FeedJob):
 
     def _store(self, changes: DataFrame, batch_id: int) -> None:
         if self._table.exists():
-            self._table.upsert(newer_reports(changes, self._table.read()).drop("previous"))
+            self._table.upsert(newer_than_stored(changes, self._table).drop("previous"))
         else:
             self._table.replace(last_reports(changes))
 
@@ -181,7 +181,8 @@ class SilenceSpells(FeedJob):
         periods = changes
         if self._table.exists():
             changes = storage.checkpointed(changes)
-            known = self._table.read().join(changes, CODE, "left_semi").select(*changes.columns)
+            stored = self._table.read_for(changes).select(*changes.columns)
+            known = stored.join(changes, CODE, "left_semi")
             periods = changes.unionByName(known.join(changes, [CODE, "period"], "left_anti"))
         resumed_at = F.lead("heard_at").over(Window.partitionBy(CODE).orderBy("period"))
         until = F.coalesce("resumed_at", time_literal(self.as_of))

@@ -35,6 +35,12 @@ def test_cleaning_agrees_with_the_unicode_definition(spark, texts):
     outer = regex.compile(r"\A\p{White_Space}+|\p{White_Space}+\Z")
     expected = [outer.sub("", value.replace('"', "")) or None for value in texts]
     assert evaluate(spark, cleaning.cleaned("x"), texts) == expected
+    assert evaluate(spark, cleaning.is_filled("x"), texts) == list(map(bool, expected))
+
+
+@pytest.mark.parametrize("texts", [[], ["", "año", "it's \\ `${x}`"]])
+def test_an_array_literal_holds_any_text(spark, texts):
+    assert evaluate(spark, cleaning.text_array(texts), [None]) == [texts]
 
 
 def test_numbers(spark):

@@ -9,13 +9,12 @@ import pytest
 
 from obralens.plans import bronze
 from obralens.queries import layers, quality, updates
-from obralens.session import session_settings
 from obralens.sources.csv_files import read_csv_files
 from obralens.sources.landing import land_files
 from obralens.sources.tables import SCHEMAS, read_table
 from obralens.streaming.bronze import load_landing_files
 from tests import brute_force
-from tests.support import column, in_order, table, tuples
+from tests.support import column, in_order, plan_of, table, tuples
 
 
 def fetches(spark, *attempts: tuple[str, list[str]]):
@@ -69,17 +68,18 @@ def test_a_name_that_is_not_plain_is_refused(spark, tmp_path, name):
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-@pytest.mark.parametrize("max_whole_file_bytes", [0, 100, 10**6])
-def test_records_are_the_same_however_a_file_is_split(
-    spark, tmp_path, line_end, max_whole_file_bytes
-):
+@pytest.mark.parametrize("block_bytes", [1, 7, 300, 10**6])
+def test_records_are_the_same_however_a_file_is_split(spark, tmp_path, line_end, block_bytes):
     # Made-up fields that are hard on a CSV reader; one is longer than several blocks.
     fields = ["", "a", " ñ ", "\\", '8" tubo', '""', '"a,b"', '"x""y"']
     fields += ['"1\n2"', '"\n\n"', '",""\n"",\r\n"']
     chance = random.Random(5)
     records = [",".join(chance.choices(fields, k=chance.randint(1, 4))) for _ in range(300)]
     records[100] = '"' + 'a long, ""quoted"" diary\n' * 100 + '",end'
-    files = {"big.csv": line_end.join(['\ufeff"a",b,c', *records]), "small.csv": "c,a\n1,2\n"}
+    files = {
+        "año 5%+.csv": line_end.join(['\ufeff"a",b,c', *records]),
+        "small.csv": "c,a\n1,2\n",
+    }
     expected = []
     for name, content in files.items():
         put(tmp_path, f"f12b/{name}", content)
@@ -88,11 +88,19 @@ def test_records_are_the_same_however_a_file_is_split(
             values = dict(zip(header, row))
             expected.append((name, position, *(values.get(key) or None for key in "abc")))
 
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
-        read = read_csv_files(spark, [str(tmp_path)], max_whole_file_bytes)
+    read = read_csv_files(spark, [str(tmp_path)], block_bytes)
     assert tuples(bronze.parse_files(read, ["f12b"])["f12b"]) == in_order(expected)
 
 
+def test_the_records_of_large_files_are_read_once_and_never_shuffled(at_scale, tmp_path):
+    for dataset in ("detalle", "cierre"):
+        put(tmp_path, f"{dataset}/data.csv", "a,b\n" + '1,"x\ny"\n' * 100)
+    cierre = bronze.parse_files(read_csv_files(at_scale, [str(tmp_path)], 100))["cierre"]
+    after_reading, _ = plan_of(cierre).split("MapInArrow")
+    assert "Exchange" not in after_reading
+    assert cierre.count() == 100
+
+
 def test_two_names_that_normalise_alike_fail_the_ingest_but_not_the_audit(spark, tmp_path):
     put(tmp_path, "landing/cierre/a.csv", 'Mi Col,"""MI_COL"""\n1,2\n')
     with pytest.raises(bronze.HeaderError, match="cierre/a.csv.*MI_COL"):
@@ -101,11 +109,11 @@ def test_two_names_that_normalise_alike_fail_the_ingest_but_not_the_audit(spark,
     assert tuples(drift) == [("cierre", "MI_COL", 1, 0, 2, 1, 2)]
 
 
-def test_rows_are_numbered_by_file_name_and_position(spark, tmp_path):
+def test_rows_are_ordered_by_file_name_and_position(spark, tmp_path):
     put(tmp_path, "landing/f12b/b.csv", "x,,row no\n4\n5,,1\n")
     put(tmp_path, "landing/f12b/B.csv", "X\n1\n2\n3\n")
     stored = bronze.ingest(spark, f"{tmp_path}/landing", f"{tmp_path}/bronze")
-    assert column(bronze.with_row_numbers(stored["f12b"]), "X") == list("12345")
+    assert column(bronze.with_source_order(stored["f12b"]), "X") == list("12345")
     assert stored["detalle"].count() == 0
 
 

@@ -7,11 +7,12 @@ from types import SimpleNamespace
 
 import pytest
 
+from obralens.operators import joins
 from obralens.session import run_together, session_settings
 from obralens.sources import storage
 from obralens.sources.csv_export import exported
 from obralens.sources.keyed_table import KeyedTable
-from tests.support import in_order, table, tuples
+from tests.support import in_order, plan_of, table, tuples
 
 PAIRS = "k string, v int"
 
@@ -65,6 +66,21 @@ def test_updates_replace_all_rows_of_their_keys_through_compactions(spark, tmp_p
     assert tuples(stored.absent(table(spark, PAIRS, [(None, 0), ("z", 0)]))) == [("z", 0)]
 
 
+def test_a_small_batch_reads_only_its_own_rows_and_a_large_one_all(at_scale, tmp_path, monkeypatch):
+    stored = KeyedTable(at_scale, str(tmp_path), ["k"])
+    stored.replace(table(at_scale, PAIRS, [("a", 1), ("b", 1), (None, 1)]))
+    batch = table(at_scale, PAIRS, [("a", 0), (None, 0), ("z", 0)])
+    assert "Exchange hashpartitioning" not in plan_of(stored.read_for(batch))
+
+    stored.upsert(table(at_scale, PAIRS, [("a", 2), ("c", 2)]))
+    assert tuples(stored.read_for(batch)) == [(None, 1), ("a", 2)]
+
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    assert "Broadcast" not in plan_of(stored.read_for(batch))
+    assert tuples(stored.read_for(batch)) == tuples(stored.read())
+    assert tuples(stored.absent(batch)) == [("z", 0)]
+
+
 def test_a_failed_update_leaves_the_table_as_it_was(spark, tmp_path):
     stored = KeyedTable(spark, str(tmp_path), ["k"])
     with pytest.raises(storage.MissingTableError):
