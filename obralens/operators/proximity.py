@@ -12,13 +12,13 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from obralens.functions.geo import EARTH_RADIUS_KM
 from obralens.operators.components import connected_components
 from obralens.operators.joins import lookup
 from obralens.operators.ordering import top_per_key
 from obralens.operators.shaping import union_all
 from obralens.sources.storage import checkpointed
 
-EARTH_RADIUS_KM = 6_371.0
 MIN_RADIUS_KM = 0.05
 WITNESSES = 16
 

@@ -1,17 +1,20 @@
-"""Row-level audits of the sources: the codes and values that need somebody's attention."""
+"""Audits of the sources: the codes and values that need somebody's attention."""
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from obralens import schema
 from obralens.functions.cleaning import as_month, as_number, as_time, cleaned, quoted, text_array
+from obralens.functions.measures import capped, percent
 from obralens.operators.joins import lookup
-from obralens.operators.shaping import cleaned_columns, union_labelled
+from obralens.operators.ordering import first_per_key
+from obralens.operators.shaping import as_rows, cleaned_columns, union_labelled
 from obralens.plans.profile import Bronze, rows_per_code, variables
-from obralens.plans.silver import last_allowed_year
-from obralens.schema import CODE
+from obralens.plans.projects import first_forms
+from obralens.plans.silver import last_allowed_year, typed
+from obralens.schema import CODE, PROGRESS_COLUMNS
 from obralens.sources.storage import checkpointed
 
 
@@ -64,6 +67,40 @@ def lost_values(bronze: Bronze, as_of: datetime) -> DataFrame:
     return union_labelled(lost, "dataset").withColumn("reason", reason)
 
 
+def progress_source_agreement(
+    detalle: DataFrame, forms: DataFrame, as_of: datetime, tolerance: float = 1.0
+) -> DataFrame:
+    """How the active list and the form compare on each kind of progress, capped at 100.
+
+    Silver prefers the form's physical progress and never takes the list's financial progress. This
+    shows what these choices overrule and what they leave unused. Differences are form minus list.
+    """
+    listed = first_per_key(typed(detalle, [CODE, *PROGRESS_COLUMNS], as_of), [CODE], ["row_no"])
+    listed = listed.select(CODE, F.struct(*PROGRESS_COLUMNS).alias("listed"))
+    figures = (
+        [name, capped(F.col(name)), capped(F.col("listed")[name])] for name in PROGRESS_COLUMNS
+    )
+    difference, n = F.col("in_form") - F.col("in_list"), F.count("*")
+    agreement = (
+        F.when(difference > tolerance, "FORM_HIGHER")
+        .when(difference < -tolerance, "LIST_HIGHER")
+        .when(difference.isNotNull(), "AGREE")
+        .when(F.isnotnull("in_form"), "FORM_ONLY")
+        .when(F.isnotnull("in_list"), "LIST_ONLY")
+        .otherwise("NEITHER")
+    )
+    return (
+        listed.join(first_forms(forms), CODE, "left")
+        .select(as_rows(["variable", "in_form", "in_list"], figures))
+        .groupBy("variable", agreement.alias("agreement"))
+        .agg(
+            n.alias("n_projects"),
+            percent(n, F.sum(n).over(Window.partitionBy("variable"))).alias("pct"),
+            F.avg(difference).alias("mean_difference"),
+        )
+    )
+
+
 def _versions(table: DataFrame, codes: DataFrame) -> DataFrame:
     compared = sorted(set(variables(table)) - {CODE})
     rows = lookup(table.withColumn("_code", cleaned(CODE)), codes, ["_code"], "row_no", "inner")

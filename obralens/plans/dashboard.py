@@ -3,11 +3,19 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from obralens.functions.measures import ALERT, ALERT_GAP, CRITICAL, GAP_BANDS, percent
+from obralens.functions.measures import (
+    ALERT,
+    ALERT_GAP,
+    COMPLETE,
+    CRITICAL,
+    GAP_BANDS,
+    bin_number,
+    percent,
+)
 from obralens.operators.ordering import top_per_key
 from obralens.operators.shaping import along_axes, every_combination
 from obralens.plans.dimensions import FIRST_DAY, LAST_DAY
-from obralens.schema import ACTIVE, CLOSED, CODE
+from obralens.schema import ACTIVE, CLOSED
 
 ALL = "ALL"
 CROSS_FILTERS = ("lifecycle", "sector", "departamento", "semaforo_brecha")
@@ -67,14 +75,26 @@ def gap_band_share(projects: DataFrame) -> DataFrame:
     )
 
 
-def alert_map_points(projects: DataFrame) -> DataFrame:
-    """Alert and critical projects that can be placed, each at its own coordinates."""
-    latitude, longitude = F.col("latitud"), F.col("longitud")
-    on_globe = latitude.between(-90, 90) & longitude.between(-180, 180)
-    placed = on_globe & ((latitude != 0) | (longitude != 0))
-    return projects.where((F.col("brecha") > ALERT_GAP) & placed).select(
-        CODE, "lifecycle", "sector", "departamento", latitude, longitude, "brecha",
-        "semaforo_brecha",
+def progress_pair_density(projects: DataFrame, bins: int = 20) -> DataFrame:
+    """All projects with a gap on a grid of physical against financial progress.
+
+    Unlike a sampled scatter plot, it cannot miss the few projects far off the diagonal. Negative
+    progress lies in the first bin.
+    """
+
+    def bin_start(name: str) -> Column:
+        return bin_number(F.greatest(name, F.lit(0.0)), 0.0, COMPLETE, bins) * COMPLETE / bins
+
+    physical = bin_start("avance_fisico").alias("physical_from")
+    financial = bin_start("avance_ejecucion").alias("financial_from")
+    return (
+        projects.where(F.isnotnull("brecha"))
+        .groupBy("lifecycle", physical, financial)
+        .agg(
+            F.count("*").alias("n_projects"),
+            F.count_if(F.col("brecha") > ALERT_GAP).alias("n_alerts"),
+            F.sum("costo_actualizado").alias("total_cost"),
+        )
     )
 
 

@@ -1,4 +1,4 @@
-"""Lists and rankings for auditors: which projects, bodies and places to look at first."""
+"""Lists and rankings for auditors: which projects, sectors and regions to look at first."""
 
 from datetime import datetime
 
@@ -6,17 +6,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from obralens.functions.dates import elapsed_days, time_literal
-from obralens.functions.measures import ALERT_GAP, CRITICAL, NO_DATA, NORMAL, STALLED, percent
+from obralens.functions.measures import ALERT_GAP, CRITICAL, NO_DATA, NORMAL, percent
 from obralens.functions.text import OTHER
-from obralens.operators.joins import lookup
-from obralens.operators.ordering import top_per_key, with_shared_place
-from obralens.operators.proximity import with_cluster
+from obralens.operators.ordering import top_per_key
 from obralens.operators.quantiles import count_where, exact_quantiles, value_counts
 from obralens.operators.shaping import along_axes
 from obralens.plans.projects import assess, first_pairs
 from obralens.plans.silver import LISTED_PROGRESS
 from obralens.schema import ACTIVE, CATEGORY, CODE
-from obralens.sources.storage import checkpointed
 
 
 def comparison_axes() -> dict[str, Column]:
@@ -116,34 +113,6 @@ def overdue_projects(projects: DataFrame, as_of: datetime) -> DataFrame:
     )
 
 
-def entity_scorecard(projects: DataFrame) -> DataFrame:
-    """Coverage, alerts and cost-weighted gap of each body's active projects, against its sector."""
-    gap, cost = F.col("brecha"), F.col("costo_actualizado")
-    weight = F.when(gap.isNotNull() & (cost > 0), cost)
-    bodies = checkpointed(
-        _active(projects)
-        .groupBy("sector", "entidad")
-        .agg(
-            F.count("*").alias("n_projects"),
-            F.count(gap).alias("n_with_gap"),
-            F.count_if(gap > ALERT_GAP).alias("n_alerts"),
-            F.count_if(F.col("semaforo_reporte") == STALLED).alias("n_stalled"),
-            F.try_divide(F.sum(weight * gap), F.sum(weight)).alias("weighted_gap"),
-        )
-        .withColumn("alert_rate", F.try_divide("n_alerts", "n_with_gap"))
-    )
-    sectors = bodies.groupBy("sector").agg(
-        F.sum("n_alerts").alias("all_alerts"), F.sum("n_with_gap").alias("all_with_gap")
-    )
-    peer_rate = F.try_divide(
-        F.col("all_alerts") - F.col("n_alerts"), F.col("all_with_gap") - F.col("n_with_gap")
-    )
-    ranked = with_shared_place(bodies, ["sector"], "alert_rate")
-    return lookup(ranked, sectors, ["sector"], spread_by="entidad").select(
-        *bodies.columns, peer_rate.alias("peer_alert_rate"), "place"
-    )
-
-
 def start_delay_bottlenecks(projects: DataFrame) -> DataFrame:
     """Sectors and regions ranked by their median days from registration to start.
 
@@ -181,17 +150,30 @@ def problem_bottlenecks(projects: DataFrame) -> DataFrame:
     )
 
 
-def alert_hotspots(map_points: DataFrame, radius_km: float = 5.0) -> DataFrame:
-    """Chain alerts that lie within `radius_km` into hotspots, each named by its lowest code."""
-    points = map_points.select(CODE, "latitud", "longitud", "semaforo_brecha")
-    clustered = with_cluster(points, "latitud", "longitud", radius_km, spread_by=CODE)
-    hotspots = clustered.groupBy("cluster").agg(
-        F.min(CODE).alias("hotspot"),
-        F.count("*").alias("n_projects"),
-        F.count_if(F.col("semaforo_brecha") == CRITICAL).alias("n_critico"),
-    )
-    return lookup(clustered, checkpointed(hotspots), ["cluster"], spread_by=CODE).select(
-        CODE, "hotspot", "n_projects", "n_critico"
+def cost_growth_by_sector(projects: DataFrame, overrun_factor: float = 1.25) -> DataFrame:
+    """Each sector's projects by how their cost has moved since approval, with their gaps.
+
+    A raised cost lowers financial progress without any work being done, so it can hide a gap.
+    """
+    approved, cost, gap = F.col("monto_viable"), F.col("costo_actualizado"), F.col("brecha")
+    change = (
+        F.when(cost > approved * overrun_factor, "OVERRUN")
+        .when(cost > approved, "GROWN")
+        .when(cost == approved, "UNCHANGED")
+        .otherwise("REDUCED")
+    )
+    n = F.count("*")
+    return (
+        projects.where((approved > 0) & (cost > 0))
+        .groupBy("sector", change.alias("cost_change"))
+        .agg(
+            n.alias("n_projects"),
+            percent(n, F.sum(n).over(Window.partitionBy("sector"))).alias("pct_of_sector"),
+            F.sum(cost - approved).alias("added_cost"),
+            F.count(gap).alias("n_with_gap"),
+            F.count_if(gap > ALERT_GAP).alias("n_alerts"),
+            F.avg(gap).alias("mean_gap"),
+        )
     )
 
 

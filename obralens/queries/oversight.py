@@ -5,8 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from obralens.learning import models
-from obralens.plans import oversight, reports, trends
-from obralens.plans.dashboard import alert_map_points
+from obralens.plans import geography, oversight, peers, reports, trends
 from obralens.plans.gold import schedule_days
 from obralens.plans.projects import first_listings
 from obralens.queries.portfolio import Portfolio
@@ -51,7 +50,22 @@ def overdue_projects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def entity_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each executing body against its peers in the sector."""
-    return oversight.entity_scorecard(Portfolio(spark, data_dir).projects(closed=False))
+    return peers.entity_scorecard(Portfolio(spark, data_dir).projects(closed=False))
+
+
+def schedule_realism(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each active project's planned duration against what similar closed projects really took."""
+    return peers.schedule_realism(first_listings(Portfolio(spark, data_dir).listings()))
+
+
+def hidden_alerts_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many more alerts each region would have if all its projects had a measurable gap."""
+    return peers.hidden_alerts(Portfolio(spark, data_dir).projects())
+
+
+def cost_growth_by_sector(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How costs have moved since approval in each sector, and the gaps that go with that."""
+    return oversight.cost_growth_by_sector(Portfolio(spark, data_dir).projects())
 
 
 def problem_bottlenecks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +75,8 @@ def problem_bottlenecks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert and critical projects, chained into hotspots by steps of at most 5 km."""
-    return oversight.alert_hotspots(alert_map_points(Portfolio(spark, data_dir).projects()))
+    points = geography.alert_map_points(Portfolio(spark, data_dir).projects())
+    return geography.alert_hotspots(points)
 
 
 def gap_by_start_cohort(spark: SparkSession, data_dir: str) -> DataFrame:

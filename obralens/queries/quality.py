@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from obralens.plans import audits, bronze, estimates, profile, reports
+from obralens.plans import audits, bronze, estimates, geography, profile, reports
 from obralens.plans.profile import PROFILED_NUMBERS
+from obralens.plans.projects import first_listings
 from obralens.queries.portfolio import Portfolio
 from obralens.sources.landing import files_to_land
 
@@ -77,6 +78,18 @@ def lost_value_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.lost_values(portfolio.bronze(), portfolio.as_of)
 
 
+def progress_source_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the active list and the monitoring form agree on a project's progress."""
+    portfolio = Portfolio(spark, data_dir)
+    detalle = portfolio.table("detalle")
+    return audits.progress_source_agreement(detalle, portfolio.forms(), portfolio.as_of)
+
+
+def coordinate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The projects that the map would lose or misplace because their coordinates are wrong."""
+    return geography.coordinate_audit(first_listings(Portfolio(spark, data_dir).listings()))
+
+
 def header_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Columns that the landed files of a source lack, move or spell differently."""
     return bronze.header_drift(files_to_land(Portfolio(spark, data_dir).table("csv_records")))
