@@ -14,6 +14,7 @@ from obralens.plans.medallion import Medallion
 from obralens.plans.problems import ProblemClassifier, text_counts
 from obralens.plans.projects import projects_from_sources
 from obralens.plans.reports import valid_reports
+from obralens.session import tuned
 from obralens.sources.landing import files_to_land
 from obralens.sources.storage import new_work_folder
 from obralens.sources.tables import read_source, read_table
@@ -30,6 +31,9 @@ class Portfolio:
     spark: SparkSession
     folder: str
 
+    def __post_init__(self) -> None:
+        tuned(self.spark)
+
     @property
     def as_of(self) -> datetime:
         """The time against which delays are measured."""

@@ -12,37 +12,50 @@ T = TypeVar("T")
 
 MAX_CONCURRENT_JOBS = 8
 
-# Results depend on none of these, so the jobs also run in a session made elsewhere.
-SESSION_SETTINGS = {
+# Settings that a session can take at any time. Like the ones below, they change no result.
+RUNTIME_SETTINGS = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Cleaning dozens of columns generates methods longer than this, which the JVM never compiles.
+    # Told so, Spark generates shorter ones, and those stages run about twice as fast.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
+
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A full run generates several hundred classes; by default Spark keeps a hundred.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Plans of many columns are slow to describe at length, which Spark does after every stage.
     "spark.sql.ui.explainMode": "simple",
 }
 
-# The code generated for cleaning dozens of columns is longer than the JVM compiles by default, and
-# batch jobs gain more from a collector's throughput than from short pauses.
-JVM_OPTIONS = "-XX:-DontCompileHugeMethods -XX:+UseParallelGC"
+# Batch jobs gain more from a collector's throughput than from short pauses.
+LOCAL_SETTINGS = {"spark.driver.extraJavaOptions": "-XX:+UseParallelGC"}
 
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session. Without `master`, the one that `spark-submit` was given applies.
-
-    A local JVM gets `JVM_OPTIONS`. On a cluster, add them to `spark.executor.extraJavaOptions`.
-    """
-    builder = SparkSession.builder.appName("obralens")
+    """Start a session. Without `master`, the one that `spark-submit` was given applies."""
+    builder = SparkSession.builder.appName("obralens").config(map=STARTUP_SETTINGS)
     if master:
         builder = builder.master(master)
         if master.startswith("local"):
-            builder = builder.config("spark.driver.extraJavaOptions", JVM_OPTIONS)
-    return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+            builder = builder.config(map=LOCAL_SETTINGS)
+    return tuned(builder.config(map=dict(settings or {})).getOrCreate())
+
+
+def tuned(spark: SparkSession) -> SparkSession:
+    """Give a session those of the `RUNTIME_SETTINGS` that its owner has not set."""
+    for key, value in not_yet_set(spark, RUNTIME_SETTINGS).items():
+        spark.conf.set(key, value)
+    return spark
+
+
+def not_yet_set(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
+    """The part of `settings` for which the session still has Spark's default."""
+    return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

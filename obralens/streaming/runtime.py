@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from obralens.session import session_settings
+from obralens.session import not_yet_set, session_settings
 
 # No report may be dropped for lateness, so no watermark trims the state and it stays off the heap.
 _STATE_ON_DISK = {
@@ -36,8 +36,7 @@ def start(
     spark = stream.sparkSession
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(store).trigger(**trigger)
-    unset = {key: value for key, value in _STATE_ON_DISK.items() if not spark.conf.get(key, None)}
-    with session_settings(spark, unset):
+    with session_settings(spark, not_yet_set(spark, _STATE_ON_DISK)):
         return writer.start(checkpointLocation=f"{folder}/_progress")
 
 

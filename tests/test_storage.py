@@ -8,7 +8,7 @@ from types import SimpleNamespace
 import pytest
 
 from obralens.operators import joins
-from obralens.session import run_together, session_settings
+from obralens.session import RUNTIME_SETTINGS, run_together, session_settings, tuned
 from obralens.sources import storage
 from obralens.sources.csv_export import exported
 from obralens.sources.keyed_table import KeyedTable
@@ -46,6 +46,14 @@ def test_settings_are_restored(spark):
     assert spark.conf.get("spark.obralens.x", None) is None
 
 
+def test_tuning_fills_in_settings_but_overrides_none(spark):
+    own, other = "spark.sql.adaptive.forceOptimizeSkewedJoin", "spark.sql.codegen.hugeMethodLimit"
+    session = spark.newSession()
+    session.conf.set(own, "false")
+    tuned(session)
+    assert (session.conf.get(own), session.conf.get(other)) == ("false", RUNTIME_SETTINGS[other])
+
+
 def test_a_failure_among_concurrent_jobs_is_raised(spark):
     assert run_together(spark, [spark.range(3).count, spark.range(1).count]) == [3, 1]
     with pytest.raises(ZeroDivisionError):
