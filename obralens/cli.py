@@ -2,19 +2,22 @@
 
 import argparse
 import inspect
+import itertools
 import logging
+import posixpath
 from collections.abc import Sequence
-from datetime import datetime, timezone
+from datetime import UTC, datetime
+from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from obralens.learning.encoders import SentenceModel, WordModel
+from obralens.learning.encoders import SentenceModel
 from obralens.plans.medallion import STEPS, Medallion
-from obralens.plans.problems import ProblemClassifier
+from obralens.plans.problems import KeywordClassifier, ProblemClassifier
 from obralens.queries.catalog import all_queries
-from obralens.queries.portfolio import AS_OF_SETTING
+from obralens.queries.portfolio import AS_OF_SETTING, Portfolio
+from obralens.schema import DATASETS
 from obralens.session import build_session, session_settings
-from obralens.sources.tables import read_table
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -26,57 +29,94 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    shared = argparse.ArgumentParser(add_help=False)
-    shared.add_argument("--data", required=True, help="folder of the input tables")
-    shared.add_argument("--as-of", type=datetime.fromisoformat, help="time to measure delays at")
-    shared.add_argument("--master", help="Spark master, if not given to spark-submit")
+    on_spark = argparse.ArgumentParser(add_help=False)
+    on_spark.add_argument("--as-of", type=datetime.fromisoformat, help="time to measure delays at")
+    on_spark.add_argument("--master", help="Spark master, if not given to spark-submit")
+    named = argparse.ArgumentParser(add_help=False)
+    named.add_argument("name", choices=all_queries(), metavar="NAME", help="see the command list")
 
     parser = argparse.ArgumentParser(prog="obralens", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    run = commands.add_parser("run", parents=[shared], help="run the steps under a root folder")
+    run = commands.add_parser("run", parents=[on_spark], help="run the steps under a root folder")
+    _add_run_arguments(run)
+    run.set_defaults(command=_run)
+
+    query = commands.add_parser("query", parents=[named, on_spark], help="run one query")
+    query.add_argument("--data", required=True, help="folder of input tables, or a run's root")
+    query.add_argument("--output", help="new folder to store the result in, as Parquet")
+    query.set_defaults(command=_query)
+
+    commands.add_parser("list", help="list the queries").set_defaults(command=_list)
+    describe = commands.add_parser("describe", parents=[named], help="tell what a query returns")
+    describe.set_defaults(command=_describe)
+    return parser
+
+
+def _add_run_arguments(run: argparse.ArgumentParser) -> None:
     run.add_argument("--root", required=True, help="folder of the layers, reports and export")
+    run.add_argument("--data", help="folder of the input tables, if not the root")
     run.add_argument("--from", dest="first", choices=STEPS, default=STEPS[0], help="first step")
     run.add_argument("--to", dest="last", choices=STEPS, default=STEPS[-1], help="last step")
+    for dataset in DATASETS:
+        run.add_argument(
+            f"--{dataset}",
+            nargs="+",
+            action="append",
+            default=[],
+            metavar="URL",
+            help=f"download a file of {dataset} from the first of these addresses that works",
+        )
     run.add_argument("--bronze", help="read the bronze tables from here, not from <root>/bronze")
-    run.add_argument(
+    model = run.add_mutually_exclusive_group()
+    model.add_argument(
         "--sentence-model",
         nargs=2,
         metavar=("ONNX", "TOKENIZER"),
         help="classify problems with this model instead of the word vectors",
     )
+    model.add_argument("--keywords-only", action="store_true", help="classify without a model")
     run.add_argument("--min-similarity", type=float, help="least cosine for an anchor to count")
-    run.set_defaults(command=_run)
-
-    query = commands.add_parser("query", parents=[shared], help="show or store one query's result")
-    query.add_argument("name", choices=all_queries(), metavar="NAME", help="see the command list")
-    query.add_argument("--output", help="new folder to store the result in, as Parquet")
-    query.set_defaults(command=_query)
-
-    commands.add_parser("list", help="list the queries").set_defaults(command=_list)
-    return parser
+    run.add_argument("--unknown-day", action="store_true", help="add a calendar row for no date")
 
 
 def _run(options: argparse.Namespace) -> None:
-    spark = build_session(options.master)
     steps = Medallion.steps(options.first, options.last)
-    Medallion(
+    spark = build_session(options.master)
+    inputs = Portfolio(spark, options.data or options.root)
+    run = Medallion(
         spark,
         options.root,
-        options.as_of or datetime.now(timezone.utc).replace(tzinfo=None),
-        fetched=read_table(spark, options.data, "csv_records") if "land" in steps else None,
-        classifier=_classifier(spark, options) if "silver" in steps else None,
+        options.as_of or datetime.now(UTC).replace(tzinfo=None),
+        downloads=_downloads(spark, options),
         bronze_folder=options.bronze,
-    ).run(options.first, options.last)
-
-
-def _classifier(spark: SparkSession, options: argparse.Namespace) -> ProblemClassifier:
+        unknown_day=options.unknown_day,
+    )
+    if "land" in steps and run.downloads is None:
+        run.fetched = inputs.table("csv_records")
+    if "silver" in steps:
+        run.classifier = _classifier(inputs, options)
+    run.run(options.first, options.last)
+
+
+def _downloads(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
+    files = [
+        (dataset, unquote(posixpath.basename(urlsplit(urls[0]).path)), urls)
+        for dataset in DATASETS
+        for urls in getattr(options, dataset)
+    ]
+    schema = "dataset string, file_name string, urls array<string>"
+    return spark.createDataFrame(files, schema) if files else None
+
+
+def _classifier(inputs: Portfolio, options: argparse.Namespace) -> KeywordClassifier:
+    if options.keywords_only:
+        return KeywordClassifier()
     if options.sentence_model:
-        encoder = SentenceModel(spark, *options.sentence_model)
+        encoder = SentenceModel(inputs.spark, *options.sentence_model)
     else:
-        encoder = WordModel(read_table(spark, options.data, "word_vectors"))
-    anchors = read_table(spark, options.data, "problem_anchors")
-    return ProblemClassifier(encoder, anchors, min_similarity=options.min_similarity)
+        encoder = inputs.word_model()
+    return ProblemClassifier(encoder, inputs.anchors(), min_similarity=options.min_similarity)
 
 
 def _query(options: argparse.Namespace) -> None:
@@ -91,5 +131,11 @@ def _query(options: argparse.Namespace) -> None:
 
 
 def _list(_: argparse.Namespace) -> None:
-    for name, query in all_queries().items():
-        print(f"{name:32} {inspect.getdoc(query).splitlines()[0]}")
+    for module, queries in itertools.groupby(all_queries().values(), inspect.getmodule):
+        print(f"\n{inspect.getdoc(module).splitlines()[0]}")
+        for query in queries:
+            print(f"  {query.__name__:32} {inspect.getdoc(query).splitlines()[0]}")
+
+
+def _describe(options: argparse.Namespace) -> None:
+    print(inspect.getdoc(all_queries()[options.name]))

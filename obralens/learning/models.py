@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from obralens.functions.measures import COMPLETE, capped
 from obralens.functions.text import OTHER, PROBLEM_KEYWORDS, words
+from obralens.plans.bronze import row_position
 from obralens.plans.problems import with_keyword_category
 from obralens.schema import CATEGORY, CODE, PROBLEM
 from obralens.sources.storage import checkpointed
@@ -74,7 +75,7 @@ def gap_coverage(projects: DataFrame) -> DataFrame:
     rows = checkpointed(
         projects.select(
             CODE,
-            _fold(F.col("row_no"), F.lit(False)),
+            _fold(row_position(projects), F.lit(False)),
             F.isnotnull("brecha").alias("has_gap"),
             *PROJECT_TRAITS,
             *(value.cast("string").alias(name) for name, value in classes.items()),
@@ -110,7 +111,7 @@ def estimate_physical_progress(
     ).where(F.isnotnull("avance_ejecucion"))
     spent = _in_range(F.col("avance_ejecucion"))
     terms = {f"beyond_{bend}": F.greatest(spent - bend, F.lit(0.0)) for bend in (0, *bends)}
-    rows = rows.select("*", _fold(F.col("row_no"), physical.isNull())).withColumns(terms)
+    rows = rows.select("*", _fold(row_position(rows), physical.isNull())).withColumns(terms)
     kept, train = ["row_no", "fold", "avance_fisico"], _training(rows)
     if train.isEmpty():
         return rows.select(*kept, F.lit(None).cast("double").alias("estimate"))

@@ -65,6 +65,17 @@ def match_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str
     return rows.join(others, reduce(operator.and_, same_key), how)
 
 
+def shuffled_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """Join two sides that both grow with the data.
+
+    Left to itself, Spark broadcasts a side that looks small on disk, which says little about text
+    that compresses well.
+    """
+    return left.join(right.hint("merge"), list(keys), how)
+
+
 def salted_join(
     left: DataFrame,
     right: DataFrame,
@@ -83,15 +94,14 @@ def salted_join(
     right = right.dropna(subset=list(keys))
     splits = _hot_splits({"left": left, "right": right} if right_spread else {"left": left}, keys)
     if not any(splits.values()):
-        return left.join(right, list(keys), how)
+        return shuffled_join(left, right, keys, how)
 
     n_left = _split_count(splits.get("left"), keys)
     n_right = _split_count(splits.get("right"), keys)
     left = _salted(left, "_left_salt", _deal(left_spread, n_left), "_right_salt", n_right)
     right = _salted(right, "_right_salt", _deal(right_spread, n_right), "_left_salt", n_left)
-    joined = left.join(
-        right.withColumn("_matched", F.lit(True)), [*keys, "_left_salt", "_right_salt"], how
-    )
+    right = right.withColumn("_matched", F.lit(True))
+    joined = shuffled_join(left, right, [*keys, "_left_salt", "_right_salt"], how)
     # A key that is hot on the right has partners, so a copy that met none in its split is spare.
     return joined.where(F.col("_matched").isNotNull() | (n_right == 1)).drop(
         "_left_salt", "_right_salt", "_matched"

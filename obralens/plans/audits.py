@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from obralens import schema
 from obralens.functions.cleaning import as_month, as_number, as_time, cleaned, quoted, text_array
 from obralens.functions.measures import capped, percent
-from obralens.operators.joins import lookup
+from obralens.operators.joins import lookup, shuffled_join
 from obralens.operators.ordering import first_per_key
 from obralens.operators.shaping import as_rows, cleaned_columns, union_labelled
 from obralens.plans.profile import Bronze, rows_per_code, variables
@@ -90,7 +90,7 @@ def progress_source_agreement(
         .otherwise("NEITHER")
     )
     return (
-        listed.join(first_forms(forms), CODE, "left")
+        shuffled_join(listed, first_forms(forms), [CODE])
         .select(as_rows(["variable", "in_form", "in_list"], figures))
         .groupBy("variable", agreement.alias("agreement"))
         .agg(

@@ -3,8 +3,10 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from obralens.functions.cleaning import normalised_header, quoted, text_array
 from obralens.operators.joins import lookup
@@ -42,9 +44,12 @@ def ingest(spark: SparkSession, landing: str, bronze: str) -> dict[str, DataFram
 
 def read_bronze(spark: SparkSession, path: str) -> DataFrame:
     """A stored bronze table, whether written at once or appended to, with differing columns."""
-    if not any(name[0] not in "._" for name in storage.names_in(spark, path)):
-        raise storage.MissingTableError(f"No bronze table is stored at {path}")
-    return spark.read.parquet(path, mergeSchema=True, recursiveFileLookup=True)
+    try:
+        return spark.read.parquet(path, mergeSchema=True, recursiveFileLookup=True)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise storage.MissingTableError(f"No bronze table is stored at {path}") from error
+        raise
 
 
 def parse_files(files: CsvFiles, datasets: Sequence[str] = DATASETS) -> dict[str, DataFrame]:
@@ -111,6 +116,12 @@ def with_source_order(table: DataFrame) -> DataFrame:
     return table.withColumn("row_no", origin)
 
 
+def row_position(rows: DataFrame) -> Column:
+    """A row's position in its source file, from either kind of `row_no`."""
+    is_pair = isinstance(rows.schema["row_no"].dataType, StructType)
+    return F.col("row_no.record" if is_pair else "row_no")
+
+
 def record_summary(table: DataFrame, shown: Sequence[str]) -> DataFrame:
     """Each record's origin and `shown` values, with the number and length of all its fields."""
     present = {name.lower(): quoted(name) for name in data_columns(table)}

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from obralens.functions.dates import day_key, month_name
+from obralens.functions.dates import NO_DAY, day_key, month_name
 from obralens.operators.joins import lookup
 from obralens.operators.ordering import first_per_key, numbered
 from obralens.operators.shaping import as_rows
@@ -102,3 +102,9 @@ def calendar(spark: SparkSession) -> DataFrame:
         month_name("fecha").alias("nombre_mes"),
         day_key("fecha").alias("sk_tiempo"),
     )
+
+
+def with_unknown_day(days: DataFrame) -> DataFrame:
+    """The calendar with a row for missing dates, for BI tools that drop facts without a match."""
+    unknown = days.sparkSession.range(NO_DAY, NO_DAY + 1, numPartitions=1).toDF("sk_tiempo")
+    return days.unionByName(unknown, allowMissingColumns=True)

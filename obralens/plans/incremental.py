@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from obralens.operators.joins import batch_filter
+from obralens.operators.joins import batch_filter, shuffled_join
 from obralens.plans.projects import assess, first_forms, first_listings
 from obralens.plans.reports import REPORT_ORDER, invalid_reports, last_reports, valid_reports
 from obralens.plans.star import FACT_KEY, SURROGATE_KEYS, fact_rows
@@ -125,7 +125,7 @@ def merge_export(projects: KeyedTable, export_listings: DataFrame) -> DataFrame:
         .otherwise("UNCHANGED")
     )
     compared = checkpointed(
-        incoming.join(stored, CODE, "left").select(
+        shuffled_join(incoming, stored, [CODE]).select(
             *incoming.columns,
             kind.alias("change_kind"),
             old["costo_actualizado"].alias("previous_cost"),
@@ -154,4 +154,4 @@ def _superseding(latest: DataFrame, state: DataFrame) -> DataFrame:
     """A null orders first, so a report beats a row without a time and a form of the same time."""
     previous = state.select(CODE, F.struct("*").alias("previous"))
     previous_turn = F.struct(*(F.col("previous")[name].alias(name) for name in REPORT_ORDER))
-    return latest.join(previous, CODE, "left").where(F.struct(*REPORT_ORDER) > previous_turn)
+    return shuffled_join(latest, previous, [CODE]).where(F.struct(*REPORT_ORDER) > previous_turn)

@@ -8,18 +8,19 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from obralens.plans import bronze, silver
+from obralens.plans import bronze, silver, star
 from obralens.plans.dashboard import segment_report
+from obralens.plans.dimensions import with_unknown_day
 from obralens.plans.gold import build_gold
 from obralens.plans.gold_report import write_gold_report
-from obralens.plans.problems import ProblemClassifier
+from obralens.plans.problems import KeywordClassifier
 from obralens.plans.profile_report import write_profile
 from obralens.plans.projects import projects_from_gold
-from obralens.plans.star import PROJECT_COLUMNS, Star, build_star, export_star, keyed_dimensions
 from obralens.plans.validation import validate_star
 from obralens.schema import DATASETS
 from obralens.session import run_together
 from obralens.sources import storage
+from obralens.sources.download import download_files
 from obralens.sources.landing import land_files
 from obralens.sources.tables import table_path
 
@@ -32,18 +33,26 @@ STEPS = ("land", "bronze", "bronze_profile", "silver", "gold", "gold_report", "s
 class Medallion:
     """The seven steps. Each reads only what earlier ones stored, so a run can start at any.
 
-    Landing needs `fetched`, and silver has problem categories only with a `classifier`. A bronze
-    layer that lies outside the root folder is named in `bronze_folder`. After the last step,
-    `export` is the star as read back from its CSV files.
+    Attributes:
+        root: The folder of all layers, reports and the export.
+        as_of: The time at which delays are measured.
+        fetched: Records of fetched files to land; see `land_files`.
+        classifier: What gives problems their category in silver.
+        downloads: Files to download and land; see `download_files`.
+        bronze_folder: A bronze layer outside the root, which is only read.
+        unknown_day: Whether the exported calendar gets a row for missing dates.
+        export: After the last step, the star as read back from its CSV files.
     """
 
     spark: SparkSession
     root: str
     as_of: datetime
     fetched: DataFrame | None = None
-    classifier: ProblemClassifier | None = None
+    classifier: KeywordClassifier = field(default_factory=KeywordClassifier)
+    downloads: DataFrame | None = None
     bronze_folder: str | None = None
-    export: Star | None = field(default=None, init=False)
+    unknown_day: bool = False
+    export: star.Star | None = field(default=None, init=False)
 
     @staticmethod
     def steps(first: str, last: str) -> tuple[str, ...]:
@@ -70,10 +79,13 @@ class Medallion:
         return storage.read_stored(self.spark, f"{self.root}/{name}")
 
     def _run_land(self) -> None:
-        if self.fetched is None:
-            raise ValueError("Nothing to land: give the fetched records, or start from bronze")
-        outcomes = land_files(self.fetched, f"{self.root}/landing")
-        storage.stored(outcomes, f"{self.root}/reports/landing")
+        if self.fetched is None and self.downloads is None:
+            raise ValueError("Nothing to land: give records or downloads, or start from bronze")
+        landing, reports = f"{self.root}/landing", f"{self.root}/reports"
+        if self.fetched is not None:
+            storage.stored(land_files(self.fetched, landing), f"{reports}/landing")
+        if self.downloads is not None:
+            storage.stored(download_files(self.downloads, landing), f"{reports}/downloads")
 
     def _run_bronze(self) -> None:
         if self.bronze_folder:
@@ -102,20 +114,23 @@ class Medallion:
 
     def _run_star(self) -> None:
         gold = self.read("gold")
-        projects = projects_from_gold(gold)
-        projects = projects.select(*(name for name in projects.columns if name in PROJECT_COLUMNS))
+        projects = star.needed_columns(projects_from_gold(gold))
         with storage.temporary_folder(self.spark, storage.shared_folder(self.spark)) as work:
             # Four jobs read the projects, each a few of their columns.
             store_projects = partial(storage.stored, projects, f"{work}/projects")
-            jobs = [store_projects, partial(keyed_dimensions, gold)]
-            projects, dimensions = run_together(self.spark, jobs)
-            star = build_star(projects, dimensions)
-            reports = {
-                "validation": partial(validate_star, star),
-                "segments": partial(segment_report, projects),
-            }
-            storage.store_all(self.spark, reports, f"{self.root}/reports/star")
-            self.export = export_star(star, f"{self.root}/export")
+            jobs = [store_projects, partial(star.keyed_dimensions, gold)]
+            self._check_and_export(*run_together(self.spark, jobs))
+
+    def _check_and_export(self, projects: DataFrame, dimensions: dict[str, DataFrame]) -> None:
+        tables = star.build_star(projects, dimensions)
+        reports = {
+            "validation": partial(validate_star, tables),
+            "segments": partial(segment_report, projects),
+        }
+        storage.store_all(self.spark, reports, f"{self.root}/reports/star")
+        if self.unknown_day:
+            tables = {**tables, star.CALENDAR: with_unknown_day(tables[star.CALENDAR])}
+        self.export = star.export_star(tables, f"{self.root}/export")
 
     def _bronze_tables(self) -> dict[str, DataFrame]:
         folder = self.bronze_folder or f"{self.root}/bronze"

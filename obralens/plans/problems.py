@@ -2,13 +2,19 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from obralens.functions.text import OTHER, PROBLEM_KEYWORDS, first_matching_rule, words
+from obralens.functions.text import (
+    ANCHOR_SENTENCES,
+    OTHER,
+    PROBLEM_KEYWORDS,
+    first_matching_rule,
+    words,
+)
 from obralens.learning.encoders import Encoder, WordModel
 from obralens.operators.ordering import top_per_key, top_ranked
-from obralens.operators.shaping import every_combination, where_computed
+from obralens.operators.shaping import as_rows, every_combination, where_computed
 from obralens.operators.vectors import EMBEDDING, with_nearest_anchor
 from obralens.schema import CATEGORY, PROBLEM
 
@@ -74,7 +80,25 @@ def text_vectors(texts: DataFrame, model: WordModel) -> DataFrame:
     return model.encode(texts, PROBLEM, PROBLEM).select(PROBLEM, n_words, "n_known", EMBEDDING)
 
 
-class ProblemClassifier:
+def standard_anchors(spark: SparkSession) -> DataFrame:
+    """The library's own anchor sentences, for when no table of anchors is given."""
+    rows = ([label, at, text] for at, (label, text) in enumerate(ANCHOR_SENTENCES.items()))
+    names = ["categoria", "anchor_no", "anchor_text"]
+    return spark.range(1, numPartitions=1).select(as_rows(names, rows))
+
+
+class KeywordClassifier:
+    """Keyword rules alone, for when there is no text model."""
+
+    def __init__(self, rules: KeywordRules = PROBLEM_KEYWORDS):
+        self.rules = rules
+
+    def categorise(self, forms: DataFrame) -> DataFrame:
+        """Add each form's category, which is OTRO if nothing applies."""
+        return with_keyword_category(forms, self.rules).fillna({CATEGORY: OTHER})
+
+
+class ProblemClassifier(KeywordClassifier):
     """Keyword rules, backed by one anchor sentence per category for the texts they miss.
 
     `anchors` has `categoria`, `anchor_no` and `anchor_text`. The most similar anchor wins, however
@@ -88,9 +112,9 @@ class ProblemClassifier:
         rules: KeywordRules = PROBLEM_KEYWORDS,
         min_similarity: float | None = None,
     ):
+        super().__init__(rules)
         self.encoder = encoder
         self.anchors = anchors
-        self.rules = rules
         self.min_similarity = min_similarity
 
     def anchor_vectors(self) -> DataFrame:
@@ -105,6 +129,10 @@ class ProblemClassifier:
             PROBLEM, F.col("nearest.label").alias(CATEGORY), "nearest.similarity"
         )
 
+    def categorise(self, forms: DataFrame) -> DataFrame:
+        """Like `classify`, but add only the category."""
+        return self.classify(forms).drop("decided_by", "similarity")
+
     def classify(self, forms: DataFrame) -> DataFrame:
         """Add a category that is never null, what it was `decided_by`, and any `similarity`."""
         by_keyword, similarity = F.col(CATEGORY), F.col("nearest.similarity")

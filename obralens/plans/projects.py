@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from obralens.functions.measures import budget_spent, cost_band, gap_band, reporting_band
+from obralens.operators.joins import shuffled_join
 from obralens.operators.ordering import first_per_key
 from obralens.plans.gold import build_gold
 from obralens.plans.silver import settle_physical_progress
@@ -31,13 +32,13 @@ def projects_from_sources(listings: DataFrame, forms: DataFrame, as_of: datetime
     return assess(first_pairs(listings, forms), as_of)
 
 
-def first_pairs(listings: DataFrame, forms: DataFrame) -> DataFrame:
-    """Each code's first listing with its first form, if it has one.
+def first_pairs(listings: DataFrame, forms: DataFrame, how: str = "left") -> DataFrame:
+    """Each code's first listing with its first form; "inner" leaves out codes without a form.
 
     Each side is cut down to a row per code before the join. So repeated codes never multiply, no
     key is hot, and the join reuses the two shuffles that found the first rows.
     """
-    return first_listings(listings).join(first_forms(forms), CODE, "left")
+    return shuffled_join(first_listings(listings), first_forms(forms), [CODE], how)
 
 
 def first_listings(listings: DataFrame) -> DataFrame:

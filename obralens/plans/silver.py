@@ -10,7 +10,7 @@ from obralens import schema
 from obralens.functions.cleaning import as_month, as_number, as_time
 from obralens.operators.joins import salted_join
 from obralens.operators.shaping import cleaned_columns, union_labelled
-from obralens.plans.problems import ProblemClassifier
+from obralens.plans.problems import KeywordClassifier
 from obralens.schema import ACTIVE, CLOSED, CODE
 
 # A time more than this many years after the as-of year is a typing error.
@@ -36,12 +36,12 @@ def typed(
 
 
 def monitoring_forms(
-    f12b: DataFrame, as_of: datetime, classifier: ProblemClassifier | None = None
+    f12b: DataFrame, as_of: datetime, classifier: KeywordClassifier | None = None
 ) -> DataFrame:
     """The monitoring form, typed, and with the category of its problem if a classifier is given."""
     months = {f"fec_{name}": as_month(name) for name in schema.MONTH_COLUMNS}
     forms = typed(f12b, schema.FORM_COLUMNS, as_of).withColumns(months)
-    return classifier.classify(forms).drop("decided_by", "similarity") if classifier else forms
+    return classifier.categorise(forms) if classifier else forms
 
 
 def project_listings(detalle: DataFrame, cierre: DataFrame | None, as_of: datetime) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from obralens.functions.dates import day_key
-from obralens.operators.joins import lookup
+from obralens.operators.joins import lookup, shuffled_join
 from obralens.plans.dimensions import (
     KEYED_DIMENSIONS,
     PROJECT_ATTRIBUTES,
@@ -40,11 +40,6 @@ FACT_MEASURES = (
     "num_habitantes_benef", "flag_sin_avance_fisico", "flag_fechas_inconsistentes",
 )
 
-# All that the star and its reports read of a project.
-PROJECT_COLUMNS = frozenset(
-    (*PROJECT_ATTRIBUTES, *NATURAL_KEYS, *DATE_ROLES, *FACT_MEASURES, "departamento")
-)
-
 # The six tables by name.
 Star = Mapping[str, DataFrame]
 
@@ -59,6 +54,12 @@ def build_star(projects: DataFrame, dimensions: Mapping[str, DataFrame]) -> Star
     }
 
 
+def needed_columns(projects: DataFrame) -> DataFrame:
+    """The projects with only the columns that the star and its segment report read."""
+    needed = {*PROJECT_ATTRIBUTES, *NATURAL_KEYS, *DATE_ROLES, *FACT_MEASURES, "departamento"}
+    return projects.select(*(name for name in projects.columns if name in needed))
+
+
 def keyed_dimensions(listings: DataFrame) -> dict[str, DataFrame]:
     """The three dimensions with surrogate keys, from all listings, repeated codes included."""
 
@@ -100,13 +101,10 @@ def resolve_fact(star: Star) -> DataFrame:
     registered = DAY_KEYS["fecha_registro"]
     days = star[CALENDAR].select("sk_tiempo", "fecha").toDF(registered, "fecha_registro")
     problems = star[PROJECT_DIMENSION].select(F.col(CODE).alias(FACT_KEY), CATEGORY, PROBLEM)
-    return (
-        rows.join(F.broadcast(days), registered, "left")
-        .join(problems, FACT_KEY, "left")
-        .select(
-            FACT_KEY, "lifecycle", "costo_actualizado", "brecha", "semaforo_brecha",
-            *NATURAL_KEYS, CATEGORY, PROBLEM, "fecha_registro",
-        )
+    rows = rows.join(F.broadcast(days), registered, "left")
+    return shuffled_join(rows, problems, [FACT_KEY]).select(
+        FACT_KEY, "lifecycle", "costo_actualizado", "brecha", "semaforo_brecha", *NATURAL_KEYS,
+        CATEGORY, PROBLEM, "fecha_registro",
     )
 
 

@@ -9,7 +9,7 @@ from obralens.functions.dates import month_range, month_start
 from obralens.functions.measures import ALERT_GAP, percent
 from obralens.operators.quantiles import count_where, exact_quantiles, value_counts
 from obralens.operators.shaping import as_rows
-from obralens.plans.projects import first_forms, first_listings
+from obralens.plans.projects import first_pairs
 from obralens.plans.silver import typed
 from obralens.schema import CLOSED, CODE, MONTHLY_SPEND_COLUMNS
 
@@ -67,15 +67,14 @@ def open_project_backlog(projects: DataFrame, first_month: date, last_month: dat
 
 def monthly_spend_by_sector(listings: DataFrame, f12b: DataFrame, as_of: datetime) -> DataFrame:
     """Each sector's spending per month and to date, from the form's twelve monthly columns."""
-    forms = first_forms(typed(f12b, [CODE, *MONTHLY_SPEND_COLUMNS], as_of))
+    forms = typed(f12b, [CODE, *MONTHLY_SPEND_COLUMNS], as_of)
     months = (
         [month, F.count_if(F.col(name) > 0), F.coalesce(F.sum(name), F.lit(0.0))]
         for month, name in enumerate(MONTHLY_SPEND_COLUMNS, start=1)
     )
     to_date = Window.partitionBy("sector").orderBy("mes")
     return (
-        first_listings(listings)
-        .join(forms, CODE)
+        first_pairs(listings, forms, "inner")
         .groupBy("sector")
         .agg(as_rows(["mes", "n_paying", "spent"], months))
         .withColumn("spent_to_date", F.sum("spent").over(to_date))

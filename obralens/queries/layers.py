@@ -20,13 +20,23 @@ from obralens.sources.storage import new_work_folder
 
 
 def land_source_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the fetched files and tell of each attempt whether it landed, was skipped or empty."""
+    """Land the fetched files and tell of each attempt whether it landed, was skipped or empty.
+
+    A row per download attempt. The first attempt with content lands and later ones never replace
+    it, so that a rerun cannot change what the layers were built from. `n_bytes` is the attempt's
+    size and `landed_bytes` the size of the file that stayed.
+    """
     fetched = Portfolio(spark, data_dir).table("csv_records")
     return land_files(fetched, new_work_folder(spark, "landing"))
 
 
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the fetched files, store them as bronze and summarise each stored record."""
+    """Land the fetched files, store them as bronze and summarise each stored record.
+
+    Bronze keeps every field as text, so that no malformed value is lost before it can be audited. A
+    row per record, read back from there: its file and position, four of its values, and the count
+    and total length of its filled fields, by which a load can be checked against the file.
+    """
     root = new_work_folder(spark, "ingest")
     land_files(Portfolio(spark, data_dir).table("csv_records"), f"{root}/landing")
     tables = bronze.ingest(spark, f"{root}/landing", f"{root}/bronze")
@@ -36,46 +46,85 @@ def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the profile of the raw sources and return the cleaning plan that follows from it."""
+    """Store the profile of the raw sources and return the cleaning plan that follows from it.
+
+    A row per finding: the 25 most incomplete columns of each source, the outliers of each numeric
+    column, impossible dates, and too few codes shared by the two lists. Each has its count `n` and
+    the `strategy` for it. The chart data and `profile.md` are stored beside the plan.
+    """
     portfolio = Portfolio(spark, data_dir)
     return write_profile(portfolio.bronze(), new_work_folder(spark, "profile"), portfolio.as_of)
 
 
 def f12b_typed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The monitoring form, cleaned and typed."""
+    """The monitoring form, cleaned and typed.
+
+    A row per form, repeats included. Quotes and padding are gone, values that fit no number, time
+    or month are null, and the first and last month of spending are also given as dates.
+    """
     return Portfolio(spark, data_dir).forms()
 
 
 def project_universe(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Active and closed projects in one cleaned and typed list."""
+    """Active and closed projects in one cleaned and typed list.
+
+    A row per row of either list, marked ACTIVE or CLOSED. The lists hardly share a code, so they
+    are stacked and not joined. Missing categories become DESCONOCIDO, which keeps those projects
+    visible in every breakdown.
+    """
     return Portfolio(spark, data_dir).listings().drop(LISTED_PROGRESS)
 
 
 def silver_master(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the silver layer and return it."""
+    """Store the silver layer and return it.
+
+    A row per pair of a listing and a monitoring form with its code, or per listing that has none.
+    The form brings progress, spending and the classified problem. Nothing is capped or removed yet,
+    so silver still shows what the sources said.
+    """
     return _run_until("silver", spark, data_dir).read("silver")
 
 
 def gold_master(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store silver, build gold from it and return the stored gold."""
+    """Store silver, build gold from it and return the stored gold.
+
+    A row per silver row, with progress capped at 100 and closed projects taken as complete. It adds
+    the gap `brecha`, the days of silence, of delay before the start and of planned work, and two
+    quality flags.
+    """
     return _run_until("gold", spark, data_dir).read("gold")
 
 
 def gold_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report on the stored gold: problem shares, median gaps and projects that have gone silent."""
+    """Report on the stored gold: problem shares, median gaps and projects that have gone silent.
+
+    A row per `section` and `label`. Its `figure` is a percentage of the classified rows under
+    CATEGORY, the median gap of one of the ten largest sectors under SECTOR_MEDIAN, and the
+    percentage of reporting active rows silent for over 30, 90 or 180 days under STALE.
+    """
     run = _run_until("gold", spark, data_dir)
     return write_gold_report(run.read("gold"), f"{run.root}/reports/gold")
 
 
 def star_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the star of the stored gold as CSV and return its fact, resolved from those files."""
+    """Export the star of the stored gold as CSV and return its fact, resolved from those files.
+
+    A row per project, as a BI tool would see it after following the keys into the five dimensions.
+    Reading the export back shows that accents, line breaks and leading zeros have survived it.
+    Nothing is exported if a project comes twice.
+    """
     run = _run_until("gold", spark, data_dir)
     run.run(first="star")
     return resolve_fact(run.export)
 
 
 def medallion_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run all seven steps on the fetched files and return the exported fact, resolved."""
+    """Run all seven steps on the fetched files and return the exported fact, resolved.
+
+    The same job as the command `run`, in a new folder. It reads `csv_records` and not the three
+    source tables, so it covers the projects of that export. The rows are shaped as in
+    `star_export`.
+    """
     portfolio = Portfolio(spark, data_dir)
     root = new_work_folder(spark, "medallion")
     fetched = portfolio.table("csv_records")
@@ -85,7 +134,12 @@ def medallion_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def medallion_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stop a run as of the previous quarter's end after gold, then resume it as of now."""
+    """Stop a run as of the previous quarter's end after gold, then resume it as of now.
+
+    This is how a changed rule or as-of time is applied without cleaning the sources again: the
+    stored silver is reused and all later outputs are replaced. A row per project of the exported
+    fact.
+    """
     current = Portfolio(spark, data_dir).medallion()
     replace(current, as_of=_previous_quarter_end(current.as_of)).run(first="silver", last="gold")
     current.run(first="gold")

@@ -16,111 +16,193 @@ FEED_START = date(2024, 1, 1)
 
 
 def missing_gap_causes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Why projects have no gap, and how much they spend out of sight."""
+    """Why projects have no gap, and how much they spend out of sight.
+
+    A row per lifecycle and cause: no form at all, or a form that lacks one or both kinds of
+    progress. Most of the portfolio has no gap, and each cause calls for a different remedy.
+    """
     return oversight.missing_gap_causes(Portfolio(spark, data_dir).projects())
 
 
 def alert_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many gaps and alerts rest on reported physical progress, and how many on assumed."""
+    """How many gaps and alerts rest on reported physical progress, and how many on assumed.
+
+    A row per lifecycle and origin of the physical progress: the form, the list, or one of the two
+    rules that fill it in.
+    """
     portfolio = Portfolio(spark, data_dir)
     return oversight.alert_evidence(portfolio.listings(), portfolio.forms(), portfolio.as_of)
 
 
 def audit_shortlist(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each region's 20 active critical projects with most money ahead of the works."""
+    """Each region's 20 active critical projects with most money ahead of the works.
+
+    Ranked in `place` by `exposure`, the project's cost times its gap. It directs a limited number
+    of audits to where most money is at stake, in every region.
+    """
     return oversight.audit_shortlist(Portfolio(spark, data_dir).projects(closed=False))
 
 
 def spending_without_progress(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Projects that have used up their budget with little or no reported work."""
+    """Projects that have used up their budget with little or no reported work.
+
+    A row per project with at least 90% spent and under 10% built or no figure for that.
+    `missed_by_gap` marks those that the traffic light alone would not show.
+    """
     return oversight.spending_without_progress(Portfolio(spark, data_dir).projects())
 
 
 def start_delay_bottlenecks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sectors and regions ranked by the delay from registration to start."""
+    """Sectors and regions ranked by the delay from registration to start.
+
+    A row per sector and per region, with the exact median and 90th percentile in days. Starts that
+    precede their registration are errors and are only counted.
+    """
     projects = first_listings(Portfolio(spark, data_dir).listings(closed=False))
     return oversight.start_delay_bottlenecks(projects.withColumns(schedule_days()))
 
 
 def overdue_projects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Active, unfinished projects that are past their planned end."""
+    """Active, unfinished projects that are past their planned end.
+
+    A row per project with a usable schedule. `overrun_ratio` is the days overdue per day planned,
+    which makes short and long projects comparable.
+    """
     portfolio = Portfolio(spark, data_dir)
     return oversight.overdue_projects(portfolio.projects(closed=False), portfolio.as_of)
 
 
 def entity_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each executing body against its peers in the sector."""
+    """Each executing body against its peers in the sector.
+
+    A row per sector and body, over its active projects: how many have a gap, an alert or have
+    stalled, the gap weighted by cost, and its alert rate beside that of all the sector's other
+    bodies.
+    """
     return peers.entity_scorecard(Portfolio(spark, data_dir).projects(closed=False))
 
 
 def schedule_realism(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each active project's planned duration against what similar closed projects really took."""
+    """Each active project's planned duration against what similar closed projects really took.
+
+    A row per project with a usable schedule. The `verdict` is OPTIMISTIC or INFLATED outside the
+    middle 80% of closed projects with its purpose and cost band, given at least twenty of them.
+    """
     return peers.schedule_realism(first_listings(Portfolio(spark, data_dir).listings()))
 
 
 def hidden_alerts_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many more alerts each region would have if all its projects had a measurable gap."""
+    """How many more alerts each region would have if all its projects had a measurable gap.
+
+    A row per region. A region that reports little looks better than it is, so its unmeasured
+    projects are given the alert rate of measured ones like them. The result is an estimate.
+    """
     return peers.hidden_alerts(Portfolio(spark, data_dir).projects())
 
 
 def cost_growth_by_sector(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How costs have moved since approval in each sector, and the gaps that go with that."""
+    """How costs have moved since approval in each sector, and the gaps that go with that.
+
+    A row per sector and `cost_change`: REDUCED, UNCHANGED, GROWN, or OVERRUN beyond a quarter.
+    Projects without a positive approved and current cost are left out.
+    """
     return oversight.cost_growth_by_sector(Portfolio(spark, data_dir).projects())
 
 
 def problem_bottlenecks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The kinds of problem that hold up each sector and region more than the others."""
+    """The kinds of problem that hold up each sector and region more than the others.
+
+    A row per sector or region and problem category, OTRO aside. `lift` is the category's share
+    there over its share everywhere, and `is_main` marks the most common one.
+    """
     return oversight.problem_bottlenecks(Portfolio(spark, data_dir).projects(classified=True))
 
 
 def alert_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alert and critical projects, chained into hotspots by steps of at most 5 km."""
+    """Alert and critical projects, chained into hotspots by steps of at most 5 km.
+
+    A row per project on the map, with the lowest code of its hotspot as that hotspot's name, and
+    its size. Chains ignore borders, so they find concentrations that regional totals split.
+    """
     points = geography.alert_map_points(Portfolio(spark, data_dir).projects())
     return geography.alert_hotspots(points)
 
 
 def gap_by_start_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The gap across cohorts of projects that started in the same year."""
+    """The gap across cohorts of projects that started in the same year.
+
+    A row per year of start, with the mean, the exact median and 90th percentile, and the share in
+    alert. It tells whether misalignment is an old backlog or is still arising.
+    """
     return trends.gap_by_start_cohort(Portfolio(spark, data_dir).projects(closed=False))
 
 
 def open_project_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sector's stock of open projects, month by month."""
+    """Each sector's stock of open projects, month by month.
+
+    A row per sector and month from January 2020 to the as-of month, quiet months included. Where
+    the stock grows, registrations outrun closures and monitoring has more to cover.
+    """
     portfolio = Portfolio(spark, data_dir)
     projects = first_listings(portfolio.listings())
     return trends.open_project_backlog(projects, STUDY_START, portfolio.as_of.date().replace(day=1))
 
 
 def monthly_spend_by_sector(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sector's spending curve for the current year."""
+    """Each sector's spending curve for the current year.
+
+    Twelve rows per sector, from the monthly columns of its projects' forms: the projects that paid,
+    the amount, and the amount to date. Refunds count negatively.
+    """
     portfolio = Portfolio(spark, data_dir)
     f12b = portfolio.table("f12b")
     return trends.monthly_spend_by_sector(portfolio.listings(), f12b, portfolio.as_of)
 
 
 def gap_band_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each code's spells in a gap band, with their periods."""
+    """Each code's spells in a gap band, with their periods.
+
+    A row per unbroken run of reports in one band, valid until the next begins. The fact only knows
+    the last state; this shows the gaps that arose and were corrected on the way.
+    """
     return reports.gap_band_history(Portfolio(spark, data_dir).reports())
 
 
 def gap_band_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often and how soon projects move from one gap band to another."""
+    """How often and how soon projects move from one gap band to another.
+
+    A row per pair of bands, with the spells that ended that way, their mean days and their share of
+    all spells in the first band. A null `to_band` means that the spell still lasts.
+    """
     history = reports.gap_band_history(Portfolio(spark, data_dir).reports())
     return reports.gap_band_transitions(history)
 
 
 def gap_month_end_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The traffic-light table as it looked at each month's end."""
+    """The traffic-light table as it looked at each month's end.
+
+    A row per month since January 2024 and band. Only reports received by then count, so a late one
+    never rewrites the past. `n_carried` counts the codes whose state arrived in an earlier month.
+    """
     portfolio = Portfolio(spark, data_dir)
     last_month = portfolio.as_of.date().replace(day=1)
     return reports.gap_month_end_trend(portfolio.reports(), FEED_START, last_month)
 
 
 def gap_coverage_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each project's learned chance of having a measurable gap."""
+    """Each project's learned chance of having a measurable gap.
+
+    A row per project, a fifth of them held out in the fold TEST. The model knows only size, age,
+    place and institution; if that is enough to predict coverage, the measured gaps are a biased
+    sample.
+    """
     return models.gap_coverage(Portfolio(spark, data_dir).projects())
 
 
 def physical_progress_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learned physical progress for every form that reports financial progress."""
+    """Learned physical progress for every form that reports financial progress.
+
+    A row per such form. Those that also report physical progress train the model or, for a fifth,
+    test it; the fold UNLABELLED has the forms that need the estimate. No layer uses it.
+    """
     return models.estimate_physical_progress(Portfolio(spark, data_dir).forms())

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,13 +12,13 @@ from obralens.learning.encoders import WordModel
 from obralens.plans import bronze, silver
 from obralens.plans.gold import build_gold
 from obralens.plans.medallion import Medallion
-from obralens.plans.problems import ProblemClassifier, text_counts
+from obralens.plans.problems import ProblemClassifier, standard_anchors, text_counts
 from obralens.plans.projects import projects_from_sources
 from obralens.plans.reports import valid_reports
-from obralens.session import tuned
+from obralens.session import run_together, tuned
 from obralens.sources.landing import files_to_land
-from obralens.sources.storage import new_work_folder
-from obralens.sources.tables import read_source, read_table
+from obralens.sources.storage import exists, new_work_folder
+from obralens.sources.tables import read_source, read_table, table_path
 
 # The session setting that names the time the tables describe, and the time without it.
 AS_OF_SETTING = "spark.obralens.asOf"
@@ -26,7 +27,10 @@ DEFAULT_AS_OF = "2026-06-30 00:00:00"
 
 @dataclass(frozen=True)
 class Portfolio:
-    """The projects described by the tables in `folder`. A view reads only the tables it needs."""
+    """The projects described by the tables in `folder`. A view reads only the tables it needs.
+
+    The folder may also be the root of a run, whose bronze layer then gives the three sources.
+    """
 
     spark: SparkSession
     folder: str
@@ -39,16 +43,27 @@ class Portfolio:
         """The time against which delays are measured."""
         return datetime.fromisoformat(self.spark.conf.get(AS_OF_SETTING, DEFAULT_AS_OF))
 
+    @cached_property
+    def is_run_root(self) -> bool:
+        """Whether the sources lie in a bronze layer below the folder."""
+        return exists(self.spark, f"{self.folder}/bronze")
+
     def table(self, name: str) -> DataFrame:
-        """An input table as it is."""
+        """An input table with all its columns."""
+        if name in schema.DATASETS and self.is_run_root:
+            path = table_path(f"{self.folder}/bronze", name)
+            return bronze.with_source_order(bronze.read_bronze(self.spark, path))
         return read_table(self.spark, self.folder, name)
 
     def bronze(self, datasets: Sequence[str] = schema.DATASETS) -> dict[str, DataFrame]:
         """The raw sources with all their columns."""
-        return {name: self.table(name) for name in datasets}
+        tables = run_together(self.spark, (partial(self.table, name) for name in datasets))
+        return dict(zip(datasets, tables))
 
     def source(self, name: str) -> DataFrame:
-        """A raw source with the columns that silver keeps."""
+        """A raw source with at least the columns that silver keeps of it."""
+        if self.is_run_root:
+            return self.table(name)
         return read_source(self.spark, self.folder, name, schema.KEPT_COLUMNS[name])
 
     def listings(self, closed: bool = True) -> DataFrame:
@@ -77,9 +92,15 @@ class Portfolio:
         """The encoder that the table of word vectors gives."""
         return WordModel(self.table("word_vectors"))
 
+    def anchors(self) -> DataFrame:
+        """The folder's anchor sentences, or the library's own if it has none."""
+        if exists(self.spark, table_path(self.folder, "problem_anchors")):
+            return self.table("problem_anchors")
+        return standard_anchors(self.spark)
+
     def classifier(self) -> ProblemClassifier:
         """The problem classifier on the word model and the anchor sentences."""
-        return ProblemClassifier(self.word_model(), self.table("problem_anchors"))
+        return ProblemClassifier(self.word_model(), self.anchors())
 
     def reports(self) -> DataFrame:
         """The valid reports of the feed."""
@@ -94,6 +115,7 @@ class Portfolio:
     def medallion(self) -> Medallion:
         """A run in a new folder, with the raw sources as its bronze layer."""
         root = new_work_folder(self.spark, "medallion")
+        sources = f"{self.folder}/bronze" if self.is_run_root else self.folder
         return Medallion(
-            self.spark, root, self.as_of, classifier=self.classifier(), bronze_folder=self.folder
+            self.spark, root, self.as_of, classifier=self.classifier(), bronze_folder=sources
         )

@@ -10,34 +10,58 @@ from obralens.schema import CATEGORY, CODE
 
 
 def problem_keyword_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each form's problem category by the keyword rules alone."""
+    """Each form's problem category by the keyword rules alone.
+
+    A row per form; the category is null if no rule applies. Rules are tried in a fixed order and
+    match inside words, in any case but not across accents.
+    """
     forms = Portfolio(spark, data_dir).forms()
     return problems.with_keyword_category(forms).select("row_no", CATEGORY)
 
 
 def top_unclassified_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 2,000 most frequent texts of the forms that no keyword catches."""
+    """The 2,000 most frequent texts of the forms that no keyword catches.
+
+    Ranked in `place` by their number of forms. Reading the head of this list is the quickest way to
+    see what the rules lack.
+    """
     return problems.top_residual_texts(Portfolio(spark, data_dir).forms())
 
 
 def keyword_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words that would catch most of the missed forms if they became keywords."""
+    """The words that would catch most of the missed forms if they became keywords.
+
+    Up to ten words per category. A word qualifies if at least four in five of the classified texts
+    that have it are in that category.
+    """
     return problems.suggest_keywords(Portfolio(spark, data_dir).forms())
 
 
 def approx_frequent_problems(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The most frequent texts of the whole feed that no keyword catches, from a sketch."""
+    """The most frequent texts of the whole feed that no keyword catches, from a sketch.
+
+    Every text that makes up over 0.2% of the missed deliveries is listed and none under 0.1%.
+    Counts are off by at most 0.1% of those deliveries, and no text is shuffled.
+    """
     return estimates.frequent_problems(Portfolio(spark, data_dir).table("f12b_feed"))
 
 
 def problem_text_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every distinct problem text with its vector under the word model."""
+    """Every distinct problem text with its vector under the word model.
+
+    The vector is the mean of the vectors of all the known words in the whole text, or null without
+    any. `n_known` against `n_words` shows how much of the text the model understood.
+    """
     portfolio = Portfolio(spark, data_dir)
     return problems.text_vectors(portfolio.problem_texts(), portfolio.word_model())
 
 
 def problem_nearest_anchor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every text that keywords miss with the category of its most similar anchor sentence."""
+    """Every text that keywords miss with the category of its most similar anchor sentence.
+
+    A row per distinct text, however rare. The best anchor wins even if its cosine `similarity` is
+    low; a text without known words gets none.
+    """
     portfolio = Portfolio(spark, data_dir)
     return portfolio.classifier().match_anchors(problems.residual(portfolio.problem_texts()))
 
@@ -45,40 +69,63 @@ def problem_nearest_anchor(spark: SparkSession, data_dir: str) -> DataFrame:
 def problem_sentence_encoding(
     spark: SparkSession, data_dir: str, model_path: str, tokenizer_path: str
 ) -> DataFrame:
-    """Like `problem_nearest_anchor`, but by a pretrained sentence model in ONNX form."""
+    """Like `problem_nearest_anchor`, but by a pretrained sentence model in ONNX form.
+
+    The two files are shipped to the executors, which encode each distinct text once, a long one
+    window by window.
+    """
     portfolio = Portfolio(spark, data_dir)
     model = SentenceModel(spark, model_path, tokenizer_path)
-    classifier = problems.ProblemClassifier(model, portfolio.table("problem_anchors"))
+    classifier = problems.ProblemClassifier(model, portfolio.anchors())
     return classifier.match_anchors(problems.residual(portfolio.problem_texts()))
 
 
 def problem_category_hybrid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each form's problem category: by keyword, else by anchor, else OTRO."""
+    """Each form's problem category: by keyword, else by anchor, else OTRO.
+
+    A row per form, with what it was `decided_by`. This is the category that silver stores: cheap
+    rules settle the plain cases and the model only the rest.
+    """
     portfolio = Portfolio(spark, data_dir)
     classified = portfolio.classifier().classify(portfolio.forms())
     return classified.select("row_no", CODE, CATEGORY, "decided_by")
 
 
 def problem_similarity_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the categories shift if an anchor match must reach a cosine of 0.5."""
+    """How the categories shift if an anchor match must reach a cosine of 0.5.
+
+    A row per category, with its forms before and after weak matches are sent to OTRO. It helps to
+    choose the option `--min-similarity` of a run.
+    """
     portfolio = Portfolio(spark, data_dir)
     return portfolio.classifier().cutoff_effect(portfolio.forms())
 
 
 def embedding_nearest_anchor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ready-made vectors, each with the label of its most similar anchor vector."""
+    """Ready-made vectors, each with the label of its most similar anchor vector.
+
+    A row per vector of the table `embeddings`; each label's first usable vector is its anchor. This
+    allows classifying with an encoder that runs outside the library.
+    """
     return matching.label_by_first_examples(Portfolio(spark, data_dir).table("embeddings"))
 
 
 def problem_anchor_by_word_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every text that keywords miss, matched to the anchors by TF-IDF instead of a model."""
+    """Every text that keywords miss, matched to the anchors by TF-IDF instead of a model.
+
+    A row per distinct text. Words weigh more the fewer texts have them, and a text that shares no
+    weighty word with an anchor is OTRO. It is the baseline that a model has to beat.
+    """
     portfolio = Portfolio(spark, data_dir)
-    anchors = portfolio.table("problem_anchors")
-    return matching.match_by_word_weights(portfolio.problem_texts(), anchors)
+    return matching.match_by_word_weights(portfolio.problem_texts(), portfolio.anchors())
 
 
 def problem_anchor_refinement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each text's category before and after the anchors have moved toward their texts."""
+    """Each text's category before and after the anchors have moved toward their texts.
+
+    A row per distinct text with a vector. Anchors are written by hand and reports are not, so each
+    anchor moves to the mean of the texts it attracts, for at most ten passes.
+    """
     portfolio = Portfolio(spark, data_dir)
     classifier = portfolio.classifier()
     vectors = problems.text_vectors(portfolio.problem_texts(), classifier.encoder)
@@ -86,12 +133,20 @@ def problem_anchor_refinement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def problem_topic_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The texts that keywords miss, grouped into at most twelve themes."""
+    """The texts that keywords miss, grouped into at most twelve themes.
+
+    A row per distinct text with a vector, with its `topic` and its `distance` from the topic's
+    middle. The nearest texts of a topic suggest a category or keywords that are lacking.
+    """
     portfolio = Portfolio(spark, data_dir)
     texts = problems.residual(portfolio.problem_texts())
     return themes.discover_topics(problems.text_vectors(texts, portfolio.word_model()))
 
 
 def problem_classifier_trained(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every distinct text's category by a model trained on the texts that keywords label."""
+    """Every distinct text's category by a model trained on the texts that keywords label.
+
+    A row per text, with the model's choice and its confidence. A fifth of the labelled texts are
+    held out in the fold TEST, so the result itself shows how far the model can be trusted.
+    """
     return models.classify_by_wording(Portfolio(spark, data_dir).problem_texts())

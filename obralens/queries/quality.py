@@ -10,107 +10,188 @@ from obralens.sources.landing import files_to_land
 
 
 def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows, columns and codes of each source."""
+    """Rows, columns and codes of each source.
+
+    A row per source. Rows without a code and rows of repeated codes are counted apart, because they
+    decide how a join on the code will behave.
+    """
     return profile.dataset_summary(profile.code_totals(Portfolio(spark, data_dir).bronze()))
 
 
 def missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of missing values in every column, ranked within its source."""
+    """The share of missing values in every column, ranked within its source.
+
+    A row per source and column, the emptiest in `place` 1. Blanks and bare quotes count as missing,
+    as does junk in the numeric columns that are profiled.
+    """
     return profile.missing_profile(Portfolio(spark, data_dir).bronze())
 
 
 def key_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the project codes of the three sources overlap."""
+    """How the project codes of the three sources overlap.
+
+    Seven rows: the distinct codes of each source, of each pair and of all three, also as a
+    percentage of the active list's. They tell how many projects can get monitoring data at all.
+    """
     return profile.key_overlap(profile.code_totals(Portfolio(spark, data_dir).bronze()))
 
 
 def numeric_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Box-plot statistics and outlier counts of the numeric columns."""
+    """Box-plot statistics and outlier counts of the numeric columns.
+
+    A row per column, with exact quartiles, the fences at 1.5 times their spread and the values
+    beyond these. Values below 0 and above 100 are counted too, as no progress can be either.
+    """
     sources = Portfolio(spark, data_dir).bronze(PROFILED_NUMBERS)
     return profile.numeric_outliers(profile.numeric_distribution(sources))
 
 
 def numeric_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A histogram of each numeric column."""
+    """A histogram of each numeric column.
+
+    Sixty bins of equal width from the column's lowest to its highest value; a row per bin that is
+    not empty. A chart can be drawn from these without fetching the values.
+    """
     sources = Portfolio(spark, data_dir).bronze(PROFILED_NUMBERS)
     return profile.numeric_histograms(profile.numeric_values(sources))
 
 
 def yearly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Registrations, starts and first payments of active projects per year."""
+    """Registrations, starts and first payments of active projects per year.
+
+    A row per column and year of the raw list. Absurd years are left in on purpose, since finding
+    them is the point of a profile.
+    """
     return profile.yearly_activity(Portfolio(spark, data_dir).table("detalle"))
 
 
 def date_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Far-future times and inverted schedules among active projects."""
+    """Far-future times and inverted schedules among active projects.
+
+    Five rows: for four columns the times over five years after the as-of year, and the schedules
+    that do not end after their start. `n_checked` is the number of rows that could be judged.
+    """
     portfolio = Portfolio(spark, data_dir)
     return profile.date_anomalies(portfolio.source("detalle"), portfolio.as_of)
 
 
 def form_consistency_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Claims of physical progress against claims of a monitoring form."""
+    """Claims of physical progress against claims of a monitoring form.
+
+    A row per answer on physical progress and a column per answer on the form; an empty cell is
+    null. Progress is reported on the form, so claiming it without one is a contradiction.
+    """
     return profile.form_consistency(Portfolio(spark, data_dir).source("detalle"))
 
 
 def top_situations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten most common appraisal statuses of active projects."""
+    """The ten most common appraisal statuses of active projects.
+
+    Ranked in `place`, with each one's percentage of all rows of the list. Spelling variants stay
+    apart and a missing status competes too, so that both problems show.
+    """
     return profile.top_situations(Portfolio(spark, data_dir).source("detalle"))
 
 
 def type_by_progress_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Active projects by kind of investment and claim of physical progress."""
+    """Active projects by kind of investment and claim of physical progress.
+
+    A row per pair that occurs, with its percentage of the list. It shows which kinds of investment
+    tend to go without a record of their works.
+    """
     return profile.type_by_progress(Portfolio(spark, data_dir).source("detalle"))
 
 
 def code_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The codes on which the sources disagree."""
+    """The codes on which the sources disagree.
+
+    A row per code and finding, with its rows in each source: ACTIVE_AND_CLOSED if both lists have
+    it, MONITORED_ONLY if neither does and silver therefore loses its form, and FORM_MISSING if the
+    list promises a form that is not there.
+    """
     return audits.code_reconciliation(Portfolio(spark, data_dir).bronze())
 
 
 def repeated_code_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The codes that repeat within a source, as harmless copies or conflicting versions."""
+    """The codes that repeat within a source, as harmless copies or conflicting versions.
+
+    A row per source and code, with its distinct versions and the columns in which they differ. Only
+    the first row of a code reaches the star, which matters if there is more than one version.
+    """
     return audits.repeated_codes(Portfolio(spark, data_dir).bronze())
 
 
 def lost_value_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every value that lenient typing turns into null, with the reason."""
+    """Every value that lenient typing turns into null, with the reason.
+
+    A row per source row and column, with the text that was lost. Typing never fails a job, so this
+    is where a change in a source's formats shows.
+    """
     portfolio = Portfolio(spark, data_dir)
     return audits.lost_values(portfolio.bronze(), portfolio.as_of)
 
 
 def progress_source_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often the active list and the monitoring form agree on a project's progress."""
+    """How often the active list and the monitoring form agree on a project's progress.
+
+    A row per kind of progress and outcome, from AGREE, within one point, to NEITHER. LIST_ONLY
+    under financial progress counts the projects whose figure silver leaves unused.
+    """
     portfolio = Portfolio(spark, data_dir)
     detalle = portfolio.table("detalle")
     return audits.progress_source_agreement(detalle, portfolio.forms(), portfolio.as_of)
 
 
 def coordinate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The projects that the map would lose or misplace because their coordinates are wrong."""
+    """The projects that the map would lose or misplace because their coordinates are wrong.
+
+    A row per project with a `finding`: ZERO, SWAPPED, OFF_GLOBE, or FAR for a site over 100 km from
+    the middle of its district's projects. Nothing is repaired.
+    """
     return geography.coordinate_audit(first_listings(Portfolio(spark, data_dir).listings()))
 
 
 def header_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Columns that the landed files of a source lack, move or spell differently."""
+    """Columns that the landed files of a source lack, move or spell differently.
+
+    A row per source and normalised column name, with the files that have and lack it, its spellings
+    and its range of positions. Bronze absorbs such drift in silence; this makes it visible.
+    """
     return bronze.header_drift(files_to_land(Portfolio(spark, data_dir).table("csv_records")))
 
 
 def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid, unusable and redelivered reports of the feed, month by month."""
+    """Valid, unusable and redelivered reports of the feed, month by month.
+
+    A row per month of receipt and `verdict`, which is VALID or the reason for setting a report
+    aside. A jump in one of them points to a fault at the sender.
+    """
     portfolio = Portfolio(spark, data_dir)
     return reports.feed_health(portfolio.table("f12b_feed"), portfolio.as_of)
 
 
 def approx_key_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The overlap of project codes, estimated without shuffling them."""
+    """The overlap of project codes, estimated without shuffling them.
+
+    The seven sets of `key_overlap`, from one sketch per source. The standard error is about 0.4% of
+    the codes in the sources concerned.
+    """
     return estimates.key_overlap(Portfolio(spark, data_dir).bronze())
 
 
 def approx_numeric_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated quartiles of the numeric columns, and the outliers beyond them."""
+    """Estimated quartiles of the numeric columns, and the outliers beyond them.
+
+    A row per column, as a cheaper `numeric_outliers` that sorts nothing. Quartiles are off by about
+    0.1% of the ranks; the counts are exact for the quartiles given.
+    """
     return estimates.numeric_outliers(Portfolio(spark, data_dir).bronze(PROFILED_NUMBERS))
 
 
 def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct values of every column, to tell keys, categories and free text apart."""
+    """Estimated distinct values of every column, to tell keys, categories and free text apart.
+
+    A row per source and column. `n_filled` is exact and `n_distinct` has a standard error of about
+    0.8%.
+    """
     return estimates.column_cardinality(Portfolio(spark, data_dir).bronze())

@@ -1,6 +1,7 @@
 -- uses: projects, source_values
 WITH figures AS (
-    SELECT dataset, row_no, variable, CASE WHEN as_number > 100 THEN 100 ELSE as_number END AS figure
+    SELECT dataset, row_no, variable,
+           CASE WHEN as_number > 100 THEN 100 ELSE as_number END AS figure
     FROM source_values WHERE variable IN ('avance_fisico', 'avance_ejecucion')
 )
 SELECT listed.variable,

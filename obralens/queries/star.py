@@ -14,7 +14,12 @@ from obralens.session import run_together
 
 
 def project_bands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each project's bands of gap, reporting delay and cost, and the share of its budget spent."""
+    """Each project's bands of gap, reporting delay and cost, and the share of its budget spent.
+
+    A row per code, with the numbers of the listing and the form that stand for it. The bands are
+    the traffic lights by which the dashboard filters and colours; one without its input is SIN
+    DATO.
+    """
     projects = Portfolio(spark, data_dir).projects()
     return projects.select(
         CODE, "lifecycle", "row_no", "f12b_row_no", *BAND_COLUMNS, "pct_ejecucion_presupuestal"
@@ -22,45 +27,79 @@ def project_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_investments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact: a row per project with its measures, bands and keys into the dimensions."""
+    """The fact: a row per project with its measures, bands and keys into the dimensions.
+
+    Location, institution and structure are reached by surrogate keys, and five dates by day keys of
+    the form YYYYMMDD, or -1 without a date. One row per project lets a BI tool sum any measure
+    without counting twice.
+    """
     portfolio = Portfolio(spark, data_dir)
     return star.build_fact(portfolio.projects(), star.keyed_dimensions(portfolio.listings()))
 
 
 def dim_project(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Identity, status, form flags and last problem of each project."""
+    """Identity, status, form flags and last problem of each project.
+
+    A row per code, taken from the same listing and form as its fact row, so the two never disagree.
+    The problem category is null for a project without a form.
+    """
     return dimensions.project_dimension(Portfolio(spark, data_dir).projects(classified=True))
 
 
 def dim_location(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A row and a surrogate key per district code."""
+    """A row and a surrogate key per district code.
+
+    Names and coordinates vary among a district's listings, so all come from its first one. A
+    missing district code is a member too. Keys run from 1 in the order of the codes.
+    """
     return dimensions.LOCATION.build(Portfolio(spark, data_dir).listings())
 
 
 def dim_institution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A row and a surrogate key per sector and executing body."""
+    """A row and a surrogate key per sector and executing body.
+
+    A body that works for two sectors is two members. Its level of government comes from its first
+    listing. Keys run from 1 in the order of sector and body.
+    """
     return dimensions.INSTITUTION.build(Portfolio(spark, data_dir).listings())
 
 
 def dim_structure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A row and a surrogate key per purpose of spending."""
+    """A row and a surrogate key per purpose of spending.
+
+    The kind of investment and the legal regime come from the purpose's first listing;
+    `dimension_conflicts` shows how little they say about its other projects.
+    """
     return dimensions.STRUCTURE.build(Portfolio(spark, data_dir).listings())
 
 
 def dimension_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each dimension attribute can be trusted, given that its key does not determine it."""
+    """How far each dimension attribute can be trusted, given that its key does not determine it.
+
+    A row per attribute of the three keyed dimensions: the members whose listings disagree on it,
+    and the listings whose own value is not the one in the dimension.
+    """
     listings = Portfolio(spark, data_dir).listings()
     audits = (partial(dimension.conflicts, listings) for dimension in dimensions.KEYED_DIMENSIONS)
     return union_all(run_together(spark, audits))
 
 
 def star_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repeated fact keys, null foreign keys, days outside the calendar and table sizes."""
+    """Repeated fact keys, null foreign keys, days outside the calendar and table sizes.
+
+    Fifteen findings, each with its count and, for those on the fact, its percentage of the fact's
+    rows. A repeated key would double sums in the dashboard and raises an error; the rest only
+    inform.
+    """
     portfolio = Portfolio(spark, data_dir)
     keyed = star.keyed_dimensions(portfolio.listings())
     return validate_star(star.build_star(portfolio.projects(), keyed))
 
 
 def fact_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Projects, cost and mean gap per calendar quarter under each of the five date roles."""
+    """Projects, cost and mean gap per calendar quarter under each of the five date roles.
+
+    A row per role and quarter. Projects whose date is missing or outside the calendar share a row
+    without a quarter, so that each role still adds up to the whole portfolio.
+    """
     return star.totals_by_quarter(Portfolio(spark, data_dir).projects())

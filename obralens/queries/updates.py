@@ -23,7 +23,12 @@ from obralens.streaming.bronze import file_totals, load_landing_files
 
 
 def monitoring_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each code's latest state after merging in earlier years' reports and then this year's."""
+    """Each code's latest state after merging in earlier years' reports and then this year's.
+
+    A row per code, whose `origin` tells whether its form was KEPT, UPDATED by a later report, or
+    missing and INSERTED. Unusable reports go to a quarantine table, and a repeated batch changes
+    nothing.
+    """
     portfolio = Portfolio(spark, data_dir)
     state = incremental.MonitoringState(spark, new_work_folder(spark, "monitoring"))
     state.start_from(portfolio.forms())
@@ -34,7 +39,11 @@ def monitoring_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored fact after refreshing the projects that have reports newer than their form."""
+    """The stored fact after refreshing the projects that have reports newer than their form.
+
+    A row per project, with whether it was `refreshed` and its `previous_band`. Only refreshed rows
+    are computed and written, yet the outcome is that of a full rebuild.
+    """
     portfolio = Portfolio(spark, data_dir)
     fact = KeyedTable(spark, new_work_folder(spark, "fact"), [FACT_KEY])
     fact.replace(fact_investments(spark, data_dir))
@@ -47,7 +56,11 @@ def fact_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def project_export_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored project list after merging in the fetched export, with what changed."""
+    """The stored project list after merging in the fetched export, with what changed.
+
+    A row per code, as NEW, CLOSED, REOPENED, CHANGED, UNCHANGED, or KEPT if the export lacks it. An
+    export covers only some projects, so absence from it never removes one.
+    """
     portfolio = Portfolio(spark, data_dir)
     projects = KeyedTable(spark, new_work_folder(spark, "projects"), [CODE])
     store = partial(projects.replace, incremental.project_list(portfolio.listings()))
@@ -56,7 +69,11 @@ def project_export_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_institution_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The institution dimension's keys before and after adding the fetched export's bodies."""
+    """The institution dimension's keys before and after adding the fetched export's bodies.
+
+    A row per sector and body. New members are numbered after the stored ones, whose keys stay, so
+    that facts which were exported earlier remain valid.
+    """
     portfolio = Portfolio(spark, data_dir)
     key, member = INSTITUTION.surrogate_key, list(INSTITUTION.natural_key)
     dimension = KeyedTable(spark, new_work_folder(spark, "institutions"), member)
@@ -70,7 +87,11 @@ def dim_institution_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_bronze_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Totals per file of the bronze layer that a stream of the landed files builds."""
+    """Totals per file of the bronze layer that a stream of the landed files builds.
+
+    A row per file with records. The stream saves its progress, so after a stop it loads only the
+    files that are new, and a batch that was cut short replaces its own rows.
+    """
     root = new_work_folder(spark, "stream")
     landing, bronze = f"{root}/landing", f"{root}/bronze"
     land_files(Portfolio(spark, data_dir).table("csv_records"), landing)
@@ -79,23 +100,39 @@ def stream_bronze_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_latest_monitoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each code's current progress and gap band, from the feed as a stream."""
+    """Each code's current progress and gap band, from the feed as a stream.
+
+    A row per code, showing its last report by declared time. A report that arrives late or twice
+    never displaces a newer one.
+    """
     return _catch_up(feed.LatestMonitoring, Portfolio(spark, data_dir))
 
 
 def stream_gap_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An alert for each streamed report of an active project with a gap above ten points."""
+    """An alert for each streamed report of an active project with a gap above ten points.
+
+    A row per report, with the project's sector and region and the keyword category of its problem.
+    A report alerts once, however late it is delivered again.
+    """
     portfolio = Portfolio(spark, data_dir)
     return _catch_up(feed.GapAlerts, portfolio, listings=portfolio.listings(closed=False))
 
 
 def stream_monthly_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly totals of the streamed reports per gap band, late ones included."""
+    """Monthly totals of the streamed reports per gap band, late ones included.
+
+    A row per declared month and band. Each report counts once, in the month it speaks of; `n_late`
+    counts those received over 30 days after that time.
+    """
     return _catch_up(feed.MonthlyReports, Portfolio(spark, data_dir))
 
 
 def stream_silence_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each code's silences of over 90 days, from the feed as a stream."""
+    """Each code's silences of over 90 days, from the feed as a stream.
+
+    A row per silence between two receipts, or since the last one, in which case `resumed_at` is
+    null. A report that is delivered out of order splits or removes a stored silence.
+    """
     return _catch_up(feed.SilenceSpells, Portfolio(spark, data_dir))
 
 

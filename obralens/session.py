@@ -30,8 +30,8 @@ STARTUP_SETTINGS = {
     "spark.sql.ui.explainMode": "simple",
 }
 
-# Batch jobs gain more from a collector's throughput than from short pauses.
-LOCAL_SETTINGS = {"spark.driver.extraJavaOptions": "-XX:+UseParallelGC"}
+# A collector that favours throughput, and room for generated classes without a full collection.
+LOCAL_SETTINGS = {"spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:MetaspaceSize=512m"}
 
 
 def build_session(

@@ -7,7 +7,7 @@ Fetches arrive as a table with a row per CSV record: `fetch_id` (one download at
 import posixpath
 import shutil
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
 from functools import partial
 
 import pyarrow as pa
@@ -41,7 +41,7 @@ def land_files(
     landing = storage.qualified(spark, landing)
     attempts = storage.checkpointed(judge_attempts(fetched, landed_files(spark, landing)))
     winners = attempts.where(F.col("outcome") == LANDED)
-    _require_plain_names(winners)
+    require_plain_names(winners)
 
     # Sorting and encoding are shared among tasks part by part; only the byte copy is per file.
     with storage.temporary_folder(spark, landing) as parts:
@@ -54,7 +54,7 @@ def land_files(
             .write.partitionBy("fetch_id", "part")
             .text(f"{parts}/records", compression="none", lineSep="\n")
         )
-        publish = partial(_publish_files, landing, f"{posixpath.basename(parts)}/records")
+        publish = partial(_publish_files, landing, f"{parts}/records")
         files = winners.select("fetch_id", *FILE).repartition(spark.sparkContext.defaultParallelism)
         files.mapInArrow(publish, files.schema).write.format("noop").mode("append").save()
 
@@ -100,30 +100,36 @@ def landed_files(spark: SparkSession, landing: str) -> DataFrame:
     return files.select(*file_identity(F.col("_metadata.file_path")), "length")
 
 
-def _records_of(fetched: DataFrame, attempts: DataFrame) -> DataFrame:
-    records = fetched.where(F.col("record_text") != "")
-    return lookup(records, attempts, ["fetch_id"], spread_by="record_no", how="inner")
-
-
-def _require_plain_names(files: DataFrame) -> None:
+def require_plain_names(files: DataFrame) -> None:
+    """Fail if a `dataset` or `file_name` would lead out of its folder or hide the file."""
     is_plain = F.col("dataset").rlike(_PLAIN_NAME) & F.col("file_name").rlike(_PLAIN_NAME)
     unfit = files.where(~is_plain).first()
     if unfit:
         raise ValueError(f"Cannot land {unfit.file_name!r} in {unfit.dataset!r}: not a plain name")
 
 
+def publish_once(landing: str, file: Mapping[str, str], assemble: Callable[[], str]) -> None:
+    """In a task: unless the file has content, `assemble` it and rename the result into place."""
+    filesystem, root = storage.task_filesystem(landing)
+    target = f"{root}/{file['dataset']}/{file['file_name']}"
+    if not filesystem.get_file_info(target).size:
+        filesystem.create_dir(posixpath.dirname(target))
+        filesystem.move(assemble(), target)
+
+
+def _records_of(fetched: DataFrame, attempts: DataFrame) -> DataFrame:
+    records = fetched.where(F.col("record_text") != "")
+    return lookup(records, attempts, ["fetch_id"], spread_by="record_no", how="inner")
+
+
 def _publish_files(
-    landing: str, parts_folder: str, batches: Iterator[pa.RecordBatch]
+    landing: str, parts: str, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """In a task: join each file's parts and rename the result into place. Safe to run again."""
-    filesystem, root = storage.task_filesystem(landing)
+    filesystem, folder = storage.task_filesystem(parts)
     for batch in batches:
         for file in batch.to_pylist():
-            target = f"{root}/{file['dataset']}/{file['file_name']}"
-            if not filesystem.get_file_info(target).size:
-                parts = f"{root}/{parts_folder}/fetch_id={file['fetch_id']}"
-                filesystem.create_dir(posixpath.dirname(target))
-                filesystem.move(_join_parts(filesystem, parts), target)
+            own_parts = f"{folder}/fetch_id={file['fetch_id']}"
+            publish_once(landing, file, partial(_join_parts, filesystem, own_parts))
         yield batch
 
 

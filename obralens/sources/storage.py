@@ -63,8 +63,10 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 def table_writer(rows: DataFrame, path: str) -> DataFrameWriter:
     """A writer that may take the place of an earlier write to `path`, and of nothing else."""
     spark = rows.sparkSession
-    was_written = any(exists(spark, f"{path}/{trace}") for trace in ("_SUCCESS", "_temporary"))
-    if not was_written and names_in(spark, path):
+    traces = (f"{path}/{trace}" for trace in ("_SUCCESS", "_temporary"))
+    is_taken = exists(spark, path)
+    was_written = is_taken and any(exists(spark, trace) for trace in traces)
+    if is_taken and not was_written and names_in(spark, path):
         raise FileExistsError(f"{path} holds something other than a table written by Spark")
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
     return writer.mode("overwrite" if was_written else "append")
@@ -132,5 +134,5 @@ def write_file(spark: SparkSession, path: str, chunks: Iterable[bytes]) -> None:
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -6,10 +6,12 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PythonException
 
 from obralens.plans import bronze
 from obralens.queries import layers, quality, updates
 from obralens.sources.csv_files import read_csv_files
+from obralens.sources.download import download_files
 from obralens.sources.landing import land_files
 from obralens.sources.tables import SCHEMAS, read_table
 from obralens.streaming.bronze import load_landing_files
@@ -67,6 +69,25 @@ def test_a_name_that_is_not_plain_is_refused(spark, tmp_path, name):
     assert contents(tmp_path) == {}
 
 
+def test_a_download_tries_each_address_and_keeps_what_has_content(spark, tmp_path):
+    landing = tmp_path / "landing"
+    put(landing, "f12b/kept.csv", "old\n")
+    put(landing, "f12b/empty.csv", "")
+    whole, blank = (put(tmp_path, name, text).as_uri() for name, text in (("a", "new"), ("b", "")))
+    gone = (tmp_path / "gone").as_uri()
+
+    def download(urls_by_name: dict[str, list[str]]) -> list[tuple]:
+        rows = [("f12b", *file) for file in urls_by_name.items()]
+        wanted = table(spark, "dataset string, file_name string, urls array<string>", rows)
+        return tuples(download_files(wanted, str(landing)).drop("dataset"))
+
+    outcomes = download({"kept.csv": [gone], "empty.csv": [gone, blank, whole]})
+    assert outcomes == [("empty.csv", "LANDED", 3), ("kept.csv", "SKIPPED", 4)]
+    with pytest.raises(PythonException, match="gone.*ended after 0 bytes"):
+        download({"never.csv": [gone, blank]})
+    assert contents(landing) == {("f12b", "kept.csv"): "old\n", ("f12b", "empty.csv"): "new"}
+
+
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 @pytest.mark.parametrize("block_bytes", [1, 7, 300, 10**6])
 def test_records_are_the_same_however_a_file_is_split(spark, tmp_path, line_end, block_bytes):

@@ -6,7 +6,6 @@ from pathlib import Path
 
 import pytest
 
-from obralens import cli
 from obralens.plans import dimensions, medallion, star
 from obralens.plans.projects import projects_from_gold
 from obralens.plans.validation import RepeatedKeyError
@@ -159,17 +158,3 @@ def test_nothing_is_exported_if_a_fact_key_repeats(spark, odd_dir, tmp_path, mon
     with pytest.raises(RepeatedKeyError):
         run.run(first="silver")
     assert not (tmp_path / "export").exists()
-
-
-def test_the_command_line_runs_steps_and_queries(spark, tiny_dir, tmp_path, capsys):
-    common = ["--data", tiny_dir, "--as-of", "2030-01-01"]
-    steps = ["--from", "silver", "--to", "gold"]
-    cli.main(["run", *common, "--root", f"{tmp_path}/run", "--bronze", tiny_dir, *steps])
-    assert {path.name for path in (tmp_path / "run").iterdir()} == {"silver", "gold"}
-
-    cli.main(["query", "project_bands", *common, "--output", f"{tmp_path}/bands"])
-    bands = spark.read.parquet(f"{tmp_path}/bands").select("semaforo_reporte").distinct()
-    assert ("REZAGADO",) not in tuples(bands) and ("PARALIZADO",) in tuples(bands)
-
-    cli.main(["list"])
-    assert "gap_by_sector" in capsys.readouterr().out
