@@ -1,13 +1,11 @@
 """Encoders that turn texts into vectors: a table of word vectors, or a sentence model."""
 
-import os
 from collections.abc import Callable, Iterator
 from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,11 +13,14 @@ from obralens.functions.text import words
 from obralens.operators.joins import lookup, salted_join
 from obralens.operators.vectors import EMBEDDING, to_matrix, to_vectors
 from obralens.session import shuffle_partitions
-from obralens.sources.storage import checkpointed
+from obralens.sources.storage import checkpointed, read_file
 
 # The largest word model, in vector elements, of which every task gets a copy (32 MB).
 MAX_BROADCAST_ELEMENTS = 4_000_000
 
+# The largest file of a sentence model. Every task holds the whole model, so there is no other way.
+MAX_MODEL_BYTES = 2**30
+
 
 class Encoder(Protocol):
     """Anything that can give texts a vector."""
@@ -95,10 +96,8 @@ class SentenceModel:
         max_tokens: int = 256,
         windows_per_call: int = 64,
     ):
-        for path in (model_path, tokenizer_path):
-            spark.sparkContext.addFile(path)
-        self._model_file = os.path.basename(model_path)
-        self._tokenizer_file = os.path.basename(tokenizer_path)
+        files = [read_file(spark, path, MAX_MODEL_BYTES) for path in (model_path, tokenizer_path)]
+        self._files = spark.sparkContext.broadcast(files)
         self._max_tokens = max_tokens
         self._windows_per_call = windows_per_call
 
@@ -124,12 +123,13 @@ class SentenceModel:
         import onnxruntime
         import tokenizers
 
-        tokenizer = tokenizers.Tokenizer.from_file(SparkFiles.get(self._tokenizer_file))
+        network_file, tokenizer_file = self._files.value
+        tokenizer = tokenizers.Tokenizer.from_buffer(tokenizer_file)
         tokenizer.no_padding()
         tokenizer.no_truncation()
         options = onnxruntime.SessionOptions()
         options.intra_op_num_threads = 1
-        return tokenizer, onnxruntime.InferenceSession(SparkFiles.get(self._model_file), options)
+        return tokenizer, onnxruntime.InferenceSession(network_file, options)
 
     def _windows(self, text: str, tokenizer) -> list[list[int]]:
         tokens = tokenizer.encode(text, add_special_tokens=False)

@@ -24,8 +24,10 @@ from obralens.sources.storage import checkpointed, task_filesystem
 
 TASKS_PER_PARTITION = 4
 
-# A record: text up to a line feed outside quotes. A quote opens a field only at the field's start.
-_RECORD = re.compile(rb'(?!\r(?:\n|\Z))(?:[^"\n]++|(?<![^,\n])"(?:[^"]++|"")*+"?|")++')
+# A record is not a blank line, and runs through quoted text, commas and unquoted text up to a line
+# feed. A doubled quote closes and reopens quoted text; in unquoted text a quote is a character.
+RECORD_PATTERN = r'(?=[^\r\n]|\r[^\n])(?:"[^"]*+"?|,++|[^,\n]++)++'
+_RECORD = re.compile(RECORD_PATTERN.encode())
 
 _BYTE = pa.int64()
 _CASE = pa.struct(

@@ -14,16 +14,14 @@ from pyspark.sql import functions as F
 
 from obralens.operators.shaping import union_all
 from obralens.schema import DATASETS
-from obralens.sources.csv_blocks import read_headers, read_records, record_ranges
+from obralens.sources.csv_blocks import RECORD_PATTERN, read_headers, read_records, record_ranges
 
 FILE = ["dataset", "file_name"]
 BLOCK_BYTES = 32 * 2**20
 
-# A double quote opens a quoted field only at the start of a field; elsewhere it is a character.
-_QUOTED_BODY = r'(?:[^"]++|"")*+'
-_OPENING_QUOTE = r'(?<![^,\n\x{FEFF}])"'
-_RECORD = rf'(?!\r(?:\n|\z))(?:[^"\n]++|{_OPENING_QUOTE}{_QUOTED_BODY}"?|")++'
-_FIELD_AND_COMMA = rf'((?:"{_QUOTED_BODY}")?+[^,]*+),'
+# A byte-order mark at the start of a file belongs to no record.
+_RECORD = rf"(?:\A\x{{FEFF}})?+({RECORD_PATTERN})"
+_FIELD_AND_COMMA = r'((?:"[^"]*+")*+[^,]*+),'
 _ENCLOSED = r'(?s)^"(.*)"\z'
 
 
@@ -84,8 +82,8 @@ def record_fields(record: Column, width: int) -> Column:
 
 
 def _split_whole_files(files: DataFrame) -> CsvFiles:
-    header = F.regexp_extract("value", _RECORD, 0).alias("record_text")
-    numbered = F.posexplode(F.regexp_extract_all("value", F.lit(_RECORD), 0))
+    header = F.regexp_extract("value", _RECORD, 1).alias("record_text")
+    numbered = F.posexplode(F.regexp_extract_all("value", F.lit(_RECORD), 1))
     records = files.select(*FILE, numbered.alias("at", "record_text"))
     return CsvFiles(
         files.where(F.col("value").rlike(_RECORD)).select(*FILE, F.expr("0L AS record_no"), header),

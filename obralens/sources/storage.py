@@ -125,6 +125,15 @@ def task_filesystem(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", quote(path, safe=":/@")))
 
 
+def read_file(spark: SparkSession, path: str, max_bytes: int) -> bytes:
+    """The content of a single file, such as a model. One of over `max_bytes` is refused."""
+    filesystem, location = _locate(spark, path)
+    if filesystem.getFileStatus(location).getLen() > max_bytes:
+        raise ValueError(f"{path} has over {max_bytes:,} bytes")
+    with closing(filesystem.open(location)) as stream:
+        return bytes(stream.readAllBytes())
+
+
 def write_file(spark: SparkSession, path: str, chunks: Iterable[bytes]) -> None:
     """Write a single small file, such as a report for people to read."""
     filesystem, location = _locate(spark, path)

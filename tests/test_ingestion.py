@@ -113,6 +113,17 @@ def test_records_are_the_same_however_a_file_is_split(spark, tmp_path, line_end,
     assert tuples(bronze.parse_files(read, ["f12b"])["f12b"]) == in_order(expected)
 
 
+def test_blocks_and_whole_files_agree_even_on_malformed_text(spark, tmp_path):
+    # Made-up noise: stray and unclosed quotes, blank lines and bare carriage returns.
+    chance = random.Random(8)
+    for number in range(60):
+        noise = chance.choices('"",\n\n\rañ', k=chance.randint(1, 60))
+        put(tmp_path, f"f12b/{number}.csv", chance.choice(["", "\ufeff"]) + "".join(noise))
+    in_blocks, whole = (read_csv_files(spark, [str(tmp_path)], size) for size in (5, 1_000))
+    assert tuples(in_blocks.headers) == tuples(whole.headers)
+    assert tuples(in_blocks.records) == tuples(whole.records)
+
+
 def test_the_records_of_large_files_are_read_once_and_never_shuffled(at_scale, tmp_path):
     for dataset in ("detalle", "cierre"):
         put(tmp_path, f"{dataset}/data.csv", "a,b\n" + '1,"x\ny"\n' * 100)

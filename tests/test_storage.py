@@ -39,6 +39,14 @@ def test_a_write_replaces_nothing_but_an_earlier_write(spark, tmp_path, write):
     assert (tmp_path / "notes.txt").read_text() == "keep"
 
 
+def test_a_file_is_read_only_up_to_a_size(spark, tmp_path):
+    path = f"file://{tmp_path}/a folder/model"
+    storage.write_file(spark, path, [b"\x00", b"\xff"])
+    assert storage.read_file(spark, path, max_bytes=2) == b"\x00\xff"
+    with pytest.raises(ValueError, match="over 1 bytes"):
+        storage.read_file(spark, path, max_bytes=1)
+
+
 def test_settings_are_restored(spark):
     with session_settings(spark, {"spark.sql.shuffle.partitions": "3", "spark.obralens.x": "1"}):
         assert spark.conf.get("spark.sql.shuffle.partitions") == "3"
