@@ -30,9 +30,8 @@ RECORD_PATTERN = r'(?=[^\r\n]|\r[^\n])(?:"[^"]*+"?|,++|[^,\n]++)++'
 _RECORD = re.compile(RECORD_PATTERN.encode())
 
 _BYTE = pa.int64()
-_CASE = pa.struct(
-    {"first_byte": _BYTE, "first_end": _BYTE, "n_records": pa.int64(), "ends_quoted": pa.bool_()}
-)
+# Of the records that begin in a block, `starts` tells where the first two do.
+_CASE = pa.struct({"starts": pa.list_(_BYTE), "n_records": pa.int64(), "ends_quoted": pa.bool_()})
 _PROBE = pa.schema(
     {"uri": pa.string(), "length": _BYTE, "start": _BYTE, "outside": _CASE, "inside": _CASE}
 )
@@ -42,8 +41,8 @@ _RECORD_SCHEMA = "file_name string, record_no bigint, record_text binary"
 def record_ranges(files: DataFrame, block_bytes: int, n_blocks: int) -> DataFrame:
     """Cut files, given by `uri` and `length`, into ranges of whole records of about a block each.
 
-    A range runs from `first_byte` to `end_byte`. Its first record has the number `first_record` and
-    ends at `first_end`. `n_blocks` is an estimate that only sets the number of tasks.
+    A range runs from `first_byte` to `end_byte`. Its first record has the number `first_record`,
+    and any second one begins at `second_start`. `n_blocks` only sets the number of tasks.
     """
     starts = F.sequence(F.lit(0), F.col("length") - 1, F.lit(block_bytes))
     blocks = files.select("uri", "length", F.explode(starts).alias("start"))
@@ -58,9 +57,9 @@ def record_ranges(files: DataFrame, block_bytes: int, n_blocks: int) -> DataFram
         .where(F.col("n_records") > 0)
         .select(
             "uri",
-            "first_byte",
-            "first_end",
-            F.coalesce(F.lead("first_byte").over(in_file), "length").alias("end_byte"),
+            F.get("starts", 0).alias("first_byte"),
+            F.get("starts", 1).alias("second_start"),
+            F.coalesce(F.lead(F.get("starts", 0)).over(in_file), "length").alias("end_byte"),
             (F.sum("n_records").over(in_file) - F.col("n_records")).alias("first_record"),
         )
     )
@@ -75,7 +74,8 @@ def read_records(ranges: DataFrame, n_ranges: int) -> DataFrame:
 def read_headers(ranges: DataFrame, n_files: int) -> DataFrame:
     """Like `read_records`, but reads only the first record of each file."""
     first_ranges = ranges.where(F.col("first_record") == 0)
-    return read_records(first_ranges.withColumn("end_byte", F.col("first_end")), n_files)
+    header_end = F.coalesce("second_start", "end_byte")
+    return read_records(first_ranges.withColumn("end_byte", header_end), n_files)
 
 
 def _dealt_to_tasks(blocks: DataFrame, n_blocks: int) -> DataFrame:
@@ -124,14 +124,12 @@ def _lines_starting_in(uri: str, start: int, size: int) -> tuple[int, bytes]:
         return offset, file.read(max(start + size - offset - 1, 0)) + file.readline()
 
 
-def _probe(opening: bytes, lines: bytes, offset: int) -> dict[str, int | bool]:
+def _probe(opening: bytes, lines: bytes, offset: int) -> dict:
     text = opening + lines
     spans = [record.span() for record in _RECORD.finditer(text)]
     begun_here = spans[1:] if opening else spans
-    first_byte, first_end = begun_here[0] if begun_here else (len(text), len(text))
     return {
-        "first_byte": offset + first_byte - len(opening),
-        "first_end": offset + first_end - len(opening),
+        "starts": [offset + start - len(opening) for start, _ in begun_here[:2]],
         "n_records": len(begun_here),
         # Only an open quote lets a record take in the last line feed.
         "ends_quoted": bool(spans) and spans[-1][1] == len(text),
