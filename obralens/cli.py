@@ -1,4 +1,4 @@
-"""The command line: run the layers from files to star, or a single query."""
+"""The command line: run the layers from files to star, a stream, or a single query."""
 
 import argparse
 import inspect
@@ -18,6 +18,16 @@ from obralens.queries.catalog import all_queries
 from obralens.queries.portfolio import AS_OF_SETTING, Portfolio
 from obralens.schema import DATASETS
 from obralens.session import build_session, session_settings
+from obralens.sources.tables import table_path
+from obralens.streaming import feed
+from obralens.streaming.bronze import load_landing_files
+
+FEED_JOBS = {
+    "latest": feed.LatestMonitoring,
+    "alerts": feed.GapAlerts,
+    "monthly": feed.MonthlyReports,
+    "silences": feed.SilenceSpells,
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -32,16 +42,24 @@ def _parser() -> argparse.ArgumentParser:
     on_spark = argparse.ArgumentParser(add_help=False)
     on_spark.add_argument("--as-of", type=datetime.fromisoformat, help="time to measure delays at")
     on_spark.add_argument("--master", help="Spark master, if not given to spark-submit")
+    rooted = argparse.ArgumentParser(add_help=False, parents=[on_spark])
+    rooted.add_argument("--root", required=True, help="folder for everything that is stored")
+    rooted.add_argument("--data", help="folder of the input tables, if not the root")
     named = argparse.ArgumentParser(add_help=False)
     named.add_argument("name", choices=all_queries(), metavar="NAME", help="see the command list")
 
     parser = argparse.ArgumentParser(prog="obralens", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    run = commands.add_parser("run", parents=[on_spark], help="run the steps under a root folder")
+    run = commands.add_parser("run", parents=[rooted], help="run the steps under a root folder")
     _add_run_arguments(run)
     run.set_defaults(command=_run)
 
+    stream = commands.add_parser("stream", parents=[rooted], help="start or resume a stream")
+    stream.add_argument("job", choices=["bronze", *FEED_JOBS], help="the table to keep up to date")
+    stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
+    stream.set_defaults(command=_stream)
+
     query = commands.add_parser("query", parents=[named, on_spark], help="run one query")
     query.add_argument("--data", required=True, help="folder of input tables, or a run's root")
     query.add_argument("--output", help="new folder to store the result in, as Parquet")
@@ -54,8 +72,6 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _add_run_arguments(run: argparse.ArgumentParser) -> None:
-    run.add_argument("--root", required=True, help="folder of the layers, reports and export")
-    run.add_argument("--data", help="folder of the input tables, if not the root")
     run.add_argument("--from", dest="first", choices=STEPS, default=STEPS[0], help="first step")
     run.add_argument("--to", dest="last", choices=STEPS, default=STEPS[-1], help="last step")
     for dataset in DATASETS:
@@ -87,7 +103,7 @@ def _run(options: argparse.Namespace) -> None:
     run = Medallion(
         spark,
         options.root,
-        options.as_of or datetime.now(UTC).replace(tzinfo=None),
+        options.as_of or _now(),
         downloads=_downloads(spark, options),
         bronze_folder=options.bronze,
         unknown_day=options.unknown_day,
@@ -119,6 +135,22 @@ def _classifier(inputs: Portfolio, options: argparse.Namespace) -> KeywordClassi
     return ProblemClassifier(encoder, inputs.anchors(), min_similarity=options.min_similarity)
 
 
+def _stream(options: argparse.Namespace) -> None:
+    spark, root = build_session(options.master), options.root
+    if options.job == "bronze":
+        query = load_landing_files(spark, f"{root}/landing", f"{root}/bronze", every=options.every)
+        query.awaitTermination()
+        return
+
+    inputs = Portfolio(spark, options.data or root)
+    static = {"listings": inputs.listings(closed=False)} if options.job == "alerts" else {}
+    folder, as_of = f"{root}/streams/{options.job}", options.as_of or _now()
+    job = FEED_JOBS[options.job](spark, folder, as_of, **static)
+    reports = feed.read_feed(spark, table_path(inputs.folder, "f12b_feed"))
+    job.start(reports, options.every).awaitTermination()
+    _show(job.read())
+
+
 def _query(options: argparse.Namespace) -> None:
     spark = build_session(options.master)
     settings = {AS_OF_SETTING: options.as_of.isoformat()} if options.as_of else {}
@@ -127,7 +159,7 @@ def _query(options: argparse.Namespace) -> None:
     if options.output:
         result.write.parquet(options.output)
     else:
-        result.show(50, truncate=40)
+        _show(result)
 
 
 def _list(_: argparse.Namespace) -> None:
@@ -139,3 +171,11 @@ def _list(_: argparse.Namespace) -> None:
 
 def _describe(options: argparse.Namespace) -> None:
     print(inspect.getdoc(all_queries()[options.name]))
+
+
+def _show(rows: DataFrame) -> None:
+    rows.show(50, truncate=40)
+
+
+def _now() -> datetime:
+    return datetime.now(UTC).replace(tzinfo=None)

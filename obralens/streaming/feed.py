@@ -156,7 +156,8 @@ class SilenceSpells(FeedJob):
 
     No such silence fits inside a period of 90 days, so a code's first and last receipt in each
     fixed period of that length is all the state there is, however many reports it sends. It also
-    lets a report that is delivered late split or remove a silence.
+    lets a report that is delivered late split or remove a silence. The as-of time matters only when
+    the table is read, so a silence grows without anything being written.
     """
 
     def __init__(self, spark: SparkSession, folder: str, as_of: datetime):
@@ -165,15 +166,19 @@ class SilenceSpells(FeedJob):
 
     def read(self) -> DataFrame:
         """One row per silence; `resumed_at` is null while it lasts."""
-        pauses = self._table.read().select(CODE, "silent_from", "resumed_at", "days_silent")
+        now, resumed_at = time_literal(self.as_of), F.col("resumed_at")
+        pauses = self._table.read().select(
+            CODE,
+            "silent_from",
+            F.when(resumed_at <= now, resumed_at).alias("resumed_at"),
+            elapsed_days(F.col("silent_from"), F.least(resumed_at, now)).alias("days_silent"),
+        )
         return pauses.where(F.col("days_silent") > STALLED_DAYS)
 
     def _changes(self, reports: DataFrame) -> DataFrame:
         period = F.floor(F.unix_date(F.to_date("received_at")) / STALLED_DAYS)
-        return (
-            reports.where(F.col("received_at") <= time_literal(self.as_of))
-            .groupBy(CODE, period.alias("period"))
-            .agg(F.min("received_at").alias("heard_at"), F.max("received_at").alias("silent_from"))
+        return reports.groupBy(CODE, period.alias("period")).agg(
+            F.min("received_at").alias("heard_at"), F.max("received_at").alias("silent_from")
         )
 
     def _store(self, changes: DataFrame, batch_id: int) -> None:
@@ -185,7 +190,4 @@ class SilenceSpells(FeedJob):
             known = stored.join(changes, CODE, "left_semi")
             periods = changes.unionByName(known.join(changes, [CODE, "period"], "left_anti"))
         resumed_at = F.lead("heard_at").over(Window.partitionBy(CODE).orderBy("period"))
-        until = F.coalesce("resumed_at", time_literal(self.as_of))
-        pauses = periods.withColumn("resumed_at", resumed_at)
-        days_silent = elapsed_days(F.col("silent_from"), until)
-        self._table.upsert(pauses.withColumn("days_silent", days_silent))
+        self._table.upsert(periods.withColumn("resumed_at", resumed_at))

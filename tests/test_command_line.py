@@ -1,6 +1,7 @@
 """The command line, from nothing but the addresses of CSV files to queries on the stored run."""
 
 import csv
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -8,8 +9,9 @@ import pytest
 from obralens import cli
 from obralens.queries.catalog import all_queries
 from obralens.queries.portfolio import Portfolio
-from obralens.schema import CODE
-from tests.support import tuples
+from obralens.schema import CODE, DECLARED_AT
+from obralens.sources.tables import SCHEMAS
+from tests.support import tuples, write_parquet
 
 # Made-up exports of the three sources.
 EXPORTS = {
@@ -89,6 +91,19 @@ def test_the_command_line_runs_steps_and_queries(spark, tiny_dir, tmp_path, caps
     assert "gap_by_sector" in capsys.readouterr().out
 
 
+def test_streams_keep_their_tables_under_a_root(spark, tmp_path, capsys):
+    (tmp_path / "landing/detalle").mkdir(parents=True)
+    (tmp_path / "landing/detalle/a.csv").write_text(EXPORTS["detalle"], encoding="utf-8")
+    report = {"report_id": 7, "received_at": datetime(2026, 1, 2), DECLARED_AT: "2026-01-01"}
+    report |= {CODE: "1", "avance_ejecucion": "90", "avance_fisico": "10"}
+    write_parquet(tmp_path / "f12b_feed.parquet/0.parquet", SCHEMAS["f12b_feed"], [report])
+
+    for job in ("bronze", "alerts", "alerts"):
+        capsys.readouterr()
+        cli.main(["stream", job, "--root", str(tmp_path)])
+    assert capsys.readouterr().out.count("SALUD") == 1
+
+
 def test_every_query_is_listed_and_described(capsys):
     cli.main(["list"])
     listed = capsys.readouterr().out.split()

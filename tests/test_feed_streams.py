@@ -60,3 +60,18 @@ def test_a_late_report_splits_or_removes_a_silence(spark, tmp_path):
     assert silences_after(400, 100, -5) == [(ago(400), ago(100), 300), (ago(100), None, 100)]
     assert silences_after(309, 10) == [(ago(400), ago(309), 91), (ago(309), ago(100), 209)]
     assert silences_after(399.5) == [(ago(309), ago(100), 209)]
+
+
+def test_silences_can_be_read_as_of_any_time(spark, tmp_path):
+    def day(number: int) -> datetime:
+        return AS_OF + timedelta(days=number)
+
+    def job(as_of: datetime) -> feed.SilenceSpells:
+        return feed.SilenceSpells(spark, f"{tmp_path}/job", as_of)
+
+    report = {CODE: "1", DECLARED_AT: "2020-01-01"}
+    rows = [report | {"report_id": at, "received_at": day(at)} for at in (-1, 1, 200)]
+    write_parquet(tmp_path / "feed/0.parquet", SCHEMAS["f12b_feed"], rows)
+    assert tuples(job(day(0)).catch_up(feed.read_feed(spark, f"{tmp_path}/feed"))) == []
+    assert tuples(job(day(199)).read()) == [("1", day(1), None, 198)]
+    assert tuples(job(day(291)).read()) == [("1", day(1), day(200), 199), ("1", day(200), None, 91)]
