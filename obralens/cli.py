@@ -18,6 +18,7 @@ from obralens.queries.catalog import all_queries
 from obralens.queries.portfolio import AS_OF_SETTING, Portfolio
 from obralens.schema import DATASETS
 from obralens.session import build_session, session_settings
+from obralens.sources.download import DOWNLOAD_SCHEMA
 from obralens.sources.tables import table_path
 from obralens.streaming import feed
 from obralens.streaming.bronze import load_landing_files
@@ -42,6 +43,9 @@ def _parser() -> argparse.ArgumentParser:
     on_spark = argparse.ArgumentParser(add_help=False)
     on_spark.add_argument("--as-of", type=datetime.fromisoformat, help="time to measure delays at")
     on_spark.add_argument("--master", help="Spark master, if not given to spark-submit")
+    on_spark.add_argument(
+        "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
+    )
     rooted = argparse.ArgumentParser(add_help=False, parents=[on_spark])
     rooted.add_argument("--root", required=True, help="folder for everything that is stored")
     rooted.add_argument("--data", help="folder of the input tables, if not the root")
@@ -98,7 +102,7 @@ def _add_run_arguments(run: argparse.ArgumentParser) -> None:
 
 def _run(options: argparse.Namespace) -> None:
     steps = Medallion.steps(options.first, options.last)
-    spark = build_session(options.master)
+    spark = _session(options)
     inputs = Portfolio(spark, options.data or options.root)
     run = Medallion(
         spark,
@@ -121,8 +125,7 @@ def _downloads(spark: SparkSession, options: argparse.Namespace) -> DataFrame |
         for dataset in DATASETS
         for urls in getattr(options, dataset)
     ]
-    schema = "dataset string, file_name string, urls array<string>"
-    return spark.createDataFrame(files, schema) if files else None
+    return spark.createDataFrame(files, DOWNLOAD_SCHEMA) if files else None
 
 
 def _classifier(inputs: Portfolio, options: argparse.Namespace) -> KeywordClassifier:
@@ -136,7 +139,7 @@ def _classifier(inputs: Portfolio, options: argparse.Namespace) -> KeywordClassi
 
 
 def _stream(options: argparse.Namespace) -> None:
-    spark, root = build_session(options.master), options.root
+    spark, root = _session(options), options.root
     if options.job == "bronze":
         query = load_landing_files(spark, f"{root}/landing", f"{root}/bronze", every=options.every)
         query.awaitTermination()
@@ -152,7 +155,7 @@ def _stream(options: argparse.Namespace) -> None:
 
 
 def _query(options: argparse.Namespace) -> None:
-    spark = build_session(options.master)
+    spark = _session(options)
     settings = {AS_OF_SETTING: options.as_of.isoformat()} if options.as_of else {}
     with session_settings(spark, settings):
         result = all_queries()[options.name](spark, options.data)
@@ -173,6 +176,10 @@ def _describe(options: argparse.Namespace) -> None:
     print(inspect.getdoc(all_queries()[options.name]))
 
 
+def _session(options: argparse.Namespace) -> SparkSession:
+    return build_session(options.master, dict(setting.split("=", 1) for setting in options.conf))
+
+
 def _show(rows: DataFrame) -> None:
     rows.show(50, truncate=40)
 

@@ -15,6 +15,7 @@ from obralens.plans.profile import Bronze, rows_per_code, variables
 from obralens.plans.projects import first_forms
 from obralens.plans.silver import last_allowed_year, typed
 from obralens.schema import CODE, PROGRESS_COLUMNS
+from obralens.session import for_each
 from obralens.sources.storage import checkpointed
 
 
@@ -44,11 +45,12 @@ def repeated_codes(bronze: Bronze) -> DataFrame:
     """
     most_rows = F.array_max(F.array(*bronze))
     repeats = checkpointed(rows_per_code(bronze).where(most_rows > 1).select(CODE, *bronze))
-    audits = {
-        name: _versions(table, repeats.where(F.col(name) > 1).select(F.col(CODE).alias("_code")))
-        for name, table in bronze.items()
-    }
-    return union_labelled(audits, "dataset")
+
+    def audit(name: str) -> DataFrame:
+        codes = repeats.where(F.col(name) > 1).select(F.col(CODE).alias("_code"))
+        return _versions(bronze[name], codes)
+
+    return union_labelled(for_each(repeats.sparkSession, bronze, audit), "dataset")
 
 
 def lost_values(bronze: Bronze, as_of: datetime) -> DataFrame:

@@ -1,7 +1,6 @@
 """The bronze layer: every field of the landed files as text, under normalised column names."""
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,7 +10,7 @@ from pyspark.sql.types import StructType
 from obralens.functions.cleaning import normalised_header, quoted, text_array
 from obralens.operators.joins import lookup
 from obralens.schema import DATASETS
-from obralens.session import run_together
+from obralens.session import for_each
 from obralens.sources import storage
 from obralens.sources.csv_files import (
     FILE,
@@ -38,8 +37,8 @@ def ingest(spark: SparkSession, landing: str, bronze: str) -> dict[str, DataFram
     if not storage.exists(spark, landing):
         raise storage.MissingTableError(f"No files have been landed in {landing}")
     tables = parse_files(read_csv_files(spark, [landing]))
-    writes = (partial(storage.stored, tables[name], table_path(bronze, name)) for name in tables)
-    return dict(zip(tables, run_together(spark, writes)))
+    paths = {name: table_path(bronze, name) for name in tables}
+    return for_each(spark, tables, lambda name: storage.stored(tables[name], paths[name]))
 
 
 def read_bronze(spark: SparkSession, path: str) -> DataFrame:
@@ -68,8 +67,7 @@ def parse_files(files: CsvFiles, datasets: Sequence[str] = DATASETS) -> dict[str
             files.records.where(is_own), headers.where(is_own), names[dataset], widths[dataset]
         )
 
-    tables = run_together(headers.sparkSession, (partial(parse, dataset) for dataset in datasets))
-    return dict(zip(datasets, tables))
+    return for_each(headers.sparkSession, datasets, parse)
 
 
 def header_fields(headers: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from obralens.plans.profile_report import write_profile
 from obralens.plans.projects import projects_from_gold
 from obralens.plans.validation import validate_star
 from obralens.schema import DATASETS
-from obralens.session import run_together
+from obralens.session import for_each, run_together
 from obralens.sources import storage
 from obralens.sources.download import download_files
 from obralens.sources.landing import land_files
@@ -134,6 +134,5 @@ class Medallion:
 
     def _bronze_tables(self) -> dict[str, DataFrame]:
         folder = self.bronze_folder or f"{self.root}/bronze"
-        paths = (table_path(folder, name) for name in DATASETS)
-        reads = (partial(bronze.read_bronze, self.spark, path) for path in paths)
-        return dict(zip(DATASETS, run_together(self.spark, reads)))
+        paths = {name: table_path(folder, name) for name in DATASETS}
+        return for_each(self.spark, paths, lambda name: bronze.read_bronze(self.spark, paths[name]))

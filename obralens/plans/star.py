@@ -1,7 +1,6 @@
 """The star schema for BI tools: one fact row per project and five dimensions around it."""
 
 from collections.abc import Mapping
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +15,7 @@ from obralens.plans.dimensions import (
 )
 from obralens.plans.projects import BAND_COLUMNS
 from obralens.schema import CATEGORY, CODE, DECLARED_AT, PROBLEM
-from obralens.session import run_together
+from obralens.session import for_each
 from obralens.sources.csv_export import exported
 from obralens.sources.storage import checkpointed
 
@@ -62,12 +61,9 @@ def needed_columns(projects: DataFrame) -> DataFrame:
 
 def keyed_dimensions(listings: DataFrame) -> dict[str, DataFrame]:
     """The three dimensions with surrogate keys, from all listings, repeated codes included."""
-
-    def build(dimension):
-        return dimension.table, checkpointed(dimension.build(listings))
-
-    jobs = (partial(build, dimension) for dimension in KEYED_DIMENSIONS)
-    return dict(run_together(listings.sparkSession, jobs))
+    builds = {dimension.table: dimension.build for dimension in KEYED_DIMENSIONS}
+    spark = listings.sparkSession
+    return for_each(spark, builds, lambda name: checkpointed(builds[name](listings)))
 
 
 def build_fact(projects: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
@@ -88,8 +84,8 @@ def fact_rows(keyed_projects: DataFrame, *also: str) -> DataFrame:
 
 def export_star(star: Star, folder: str) -> Star:
     """Write each table to `<folder>/<name>` as CSV and return the star as read from there."""
-    writes = (partial(exported, table, f"{folder}/{name}") for name, table in star.items())
-    return dict(zip(star, run_together(star[FACT].sparkSession, writes)))
+    spark = star[FACT].sparkSession
+    return for_each(spark, star, lambda name: exported(star[name], f"{folder}/{name}"))
 
 
 def resolve_fact(star: Star) -> DataFrame:

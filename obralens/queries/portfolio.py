@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from functools import cached_property, partial
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,7 +15,7 @@ from obralens.plans.medallion import Medallion
 from obralens.plans.problems import ProblemClassifier, standard_anchors, text_counts
 from obralens.plans.projects import projects_from_sources
 from obralens.plans.reports import valid_reports
-from obralens.session import run_together, tuned
+from obralens.session import for_each, tuned
 from obralens.sources.landing import files_to_land
 from obralens.sources.storage import exists, new_work_folder
 from obralens.sources.tables import read_source, read_table, table_path
@@ -57,8 +57,7 @@ class Portfolio:
 
     def bronze(self, datasets: Sequence[str] = schema.DATASETS) -> dict[str, DataFrame]:
         """The raw sources with all their columns."""
-        tables = run_together(self.spark, (partial(self.table, name) for name in datasets))
-        return dict(zip(datasets, tables))
+        return for_each(self.spark, datasets, self.table)
 
     def source(self, name: str) -> DataFrame:
         """A raw source with at least the columns that silver keeps of it."""

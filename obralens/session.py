@@ -1,8 +1,9 @@
 """A Spark session for the jobs, and helpers for working with one."""
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -30,8 +31,12 @@ STARTUP_SETTINGS = {
     "spark.sql.ui.explainMode": "simple",
 }
 
-# A collector that favours throughput, and room for generated classes without a full collection.
-LOCAL_SETTINGS = {"spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:MetaspaceSize=512m"}
+# In local mode one JVM runs all the tasks.
+LOCAL_SETTINGS = {
+    "spark.driver.memory": "6g",
+    # A collector that favours throughput, and room for generated classes without a full collection.
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:MetaspaceSize=512m",
+}
 
 
 def build_session(
@@ -74,6 +79,11 @@ def run_together(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T
     return [job.result() for job in running]
 
 
+def for_each(spark: SparkSession, names: Collection[str], job: Callable[[str], T]) -> dict[str, T]:
+    """Run a job for each name, as `run_together` does, and return the results by name."""
+    return dict(zip(names, run_together(spark, (partial(job, name) for name in names))))
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings inside a `with` block and restore the previous ones after it."""

@@ -24,6 +24,8 @@ from obralens.sources.storage import checkpointed, task_filesystem
 
 TASKS_PER_PARTITION = 4
 
+_COMPRESSED = (".gz", ".bz2", ".deflate", ".lz4", ".snappy", ".zst")
+
 # A record is not a blank line, and runs through quoted text, commas and unquoted text up to a line
 # feed. A doubled quote closes and reopens quoted text; in unquoted text a quote is a character.
 RECORD_PATTERN = r'(?=[^\r\n]|\r[^\n])(?:"[^"]*+"?|,++|[^,\n]++)++'
@@ -153,4 +155,6 @@ def _cut_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _open(uri: str) -> pa.NativeFile:
     filesystem, path = task_filesystem(unquote(uri))
+    if path.endswith(_COMPRESSED):
+        raise ValueError(f"{path} is too large for one task and compressed; unpack it first")
     return filesystem.open_input_file(path)

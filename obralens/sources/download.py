@@ -23,6 +23,8 @@ from obralens.sources.landing import (
     require_plain_names,
 )
 
+DOWNLOAD_SCHEMA = "dataset string, file_name string, urls array<string>"
+
 MAX_CONNECTIONS = 16
 TIMEOUT_SECONDS = 120
 
@@ -41,6 +43,8 @@ def download_files(wanted: DataFrame, landing: str) -> DataFrame:
     spark = wanted.sparkSession
     landing = storage.qualified(spark, landing)
     require_plain_names(wanted)
+    if twice := wanted.groupBy(*FILE).count().where(F.col("count") > 1).first():
+        raise ValueError(f"Several downloads are named {twice.dataset}/{twice.file_name}")
     outcome = F.when(F.col("length") > 0, SKIPPED).otherwise(LANDED).alias("outcome")
     files = wanted.join(landed_files(spark, landing), FILE, "left").select(*FILE, "urls", outcome)
     files = storage.checkpointed(files)

@@ -5,13 +5,12 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import closing, contextmanager
-from functools import partial
 from urllib.parse import quote
 
 from pyarrow import fs
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from obralens.session import run_together
+from obralens.session import for_each
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -80,12 +79,7 @@ def stored(rows: DataFrame, path: str) -> DataFrame:
 
 def store_all(spark: SparkSession, builders: Builders, folder: str) -> dict[str, DataFrame]:
     """Build and store several independent tables side by side, each as `<folder>/<name>`."""
-
-    def build_and_store(name: str) -> DataFrame:
-        return stored(builders[name](), f"{folder}/{name}")
-
-    tables = run_together(spark, (partial(build_and_store, name) for name in builders))
-    return dict(zip(builders, tables))
+    return for_each(spark, builders, lambda name: stored(builders[name](), f"{folder}/{name}"))
 
 
 def read_stored(spark: SparkSession, path: str) -> DataFrame:

@@ -1,7 +1,5 @@
 """Load CSV files into the bronze layer as they land, each exactly once."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -16,7 +14,7 @@ from obralens.plans.bronze import (
     record_summary,
 )
 from obralens.schema import CODE, DATASETS
-from obralens.session import run_together
+from obralens.session import for_each
 from obralens.sources import storage
 from obralens.sources.csv_files import read_csv_files
 from obralens.sources.tables import table_path
@@ -37,6 +35,8 @@ def load_landing_files(
     The stream carries only the paths of new files, at most `files_per_batch` at a time. Each batch
     has its own folder in each table, so a batch that runs again replaces its own rows.
     """
+    if any(storage.exists(spark, f"{table_path(bronze, name)}/_SUCCESS") for name in DATASETS):
+        raise FileExistsError(f"{bronze} was ingested at once; a stream would load its files again")
 
     def append(files: DataFrame, batch_id: int) -> None:
         paths = [file.path for file in files.collect()]
@@ -44,8 +44,7 @@ def load_landing_files(
             return
         tables = parse_files(read_csv_files(spark, paths))
         folders = {name: f"{table_path(bronze, name)}/batch-{batch_id:010d}" for name in tables}
-        writes = (partial(storage.stored, tables[name], folders[name]) for name in tables)
-        run_together(spark, writes)
+        for_each(spark, tables, lambda name: storage.stored(tables[name], folders[name]))
 
     reader = file_stream(spark, _FILE_SCHEMA, files_per_batch)
     arrivals = reader.load(landing, format="binaryFile", recursiveFileLookup=True)

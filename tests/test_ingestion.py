@@ -1,5 +1,6 @@
 """Landing files, cutting them into records and building bronze, in batch and as a stream."""
 
+import gzip
 import os
 import random
 from datetime import datetime
@@ -11,7 +12,7 @@ from pyspark.errors import PythonException
 from obralens.plans import bronze
 from obralens.queries import layers, quality, updates
 from obralens.sources.csv_files import read_csv_files
-from obralens.sources.download import download_files
+from obralens.sources.download import DOWNLOAD_SCHEMA, download_files
 from obralens.sources.landing import land_files
 from obralens.sources.tables import SCHEMAS, read_table
 from obralens.streaming.bronze import load_landing_files
@@ -78,7 +79,7 @@ def test_a_download_tries_each_address_and_keeps_what_has_content(spark, tmp_pat
 
     def download(urls_by_name: dict[str, list[str]]) -> list[tuple]:
         rows = [("f12b", *file) for file in urls_by_name.items()]
-        wanted = table(spark, "dataset string, file_name string, urls array<string>", rows)
+        wanted = table(spark, DOWNLOAD_SCHEMA, rows)
         return tuples(download_files(wanted, str(landing)).drop("dataset"))
 
     outcomes = download({"kept.csv": [gone], "empty.csv": [gone, blank, whole]})
@@ -88,6 +89,19 @@ def test_a_download_tries_each_address_and_keeps_what_has_content(spark, tmp_pat
     assert contents(landing) == {("f12b", "kept.csv"): "old\n", ("f12b", "empty.csv"): "new"}
 
 
+def test_two_downloads_of_one_name_are_refused(spark, tmp_path):
+    rows = [("f12b", "data.csv", [f"file:///{folder}/data.csv"]) for folder in "ab"]
+    wanted = table(spark, DOWNLOAD_SCHEMA, rows)
+    with pytest.raises(ValueError, match="f12b/data.csv"):
+        download_files(wanted, str(tmp_path))
+
+
+def test_a_large_compressed_file_is_refused_instead_of_misread(spark, tmp_path):
+    put(tmp_path, "f12b/data.csv.gz", "").write_bytes(gzip.compress(b"a\n1\n"))
+    with pytest.raises(PythonException, match="unpack it first"):
+        read_csv_files(spark, [str(tmp_path)], block_bytes=20)
+
+
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 @pytest.mark.parametrize("block_bytes", [1, 7, 300, 10**6])
 def test_records_are_the_same_however_a_file_is_split(spark, tmp_path, line_end, block_bytes):
@@ -196,3 +210,13 @@ def test_the_stream_resumes_and_loads_each_file_once(spark, tmp_path):
     first.write_text("x\nnot read again\n")
     os.utime(put(landing, "f12b/b [1] 5%.csv", "y,X\n2,3\n"), (10**9, 10**9))
     assert load() == load() == [("a.csv", 1, "1", None), ("b [1] 5%.csv", 1, "3", "2")]
+
+
+def test_a_stream_and_a_whole_ingest_never_share_a_bronze_layer(spark, tmp_path):
+    landing = str(put(tmp_path, "landing/f12b/a.csv", "x\n1\n").parents[1])
+    bronze.ingest(spark, landing, f"{tmp_path}/whole")
+    load_landing_files(spark, landing, f"{tmp_path}/streamed").awaitTermination()
+    with pytest.raises(FileExistsError):
+        load_landing_files(spark, landing, f"{tmp_path}/whole")
+    with pytest.raises(FileExistsError):
+        bronze.ingest(spark, landing, f"{tmp_path}/streamed")
