@@ -5,7 +5,7 @@ import uuid
 from collections.abc import Iterator
 from functools import partial
 from http.client import HTTPException
-from urllib.request import urlopen
+from urllib.request import Request, urlopen
 
 import pyarrow as pa
 from pyarrow import fs
@@ -82,7 +82,8 @@ def _first_complete(filesystem: fs.FileSystem, folder: str, urls: list[str]) ->
 
 
 def _copy(url: str, sink: pa.NativeFile) -> None:
-    with urlopen(url, timeout=TIMEOUT_SECONDS) as reply:
+    request = Request(url, headers={"User-Agent": "obralens"})
+    with urlopen(request, timeout=TIMEOUT_SECONDS) as reply:
         shutil.copyfileobj(reply, sink, COPY_BUFFER_BYTES)
         # A connection that breaks off can look like the end of the content.
         expected = max(int(reply.headers.get("Content-Length", 0)), 1)
