@@ -136,9 +136,9 @@ def _merged(runs: list[tuple[int, int]]) -> np.ndarray:
     return np.array([firsts[np.append(True, is_apart)], reach[np.append(is_apart, True)]])
 
 
-def _located(words: Words, text: int, runs: np.ndarray) -> list[tuple[int, int, int, int]]:
+def _located(words: Words, text: int, runs: np.ndarray) -> list[dict[str, int]]:
     """Runs of words with their place in the original, where a code point may have several bytes."""
     origin, (firsts, ends) = words.offsets[text], runs + words.firsts[text]
     code_points_before = offsets_of(words.data[origin : words.offsets[text + 1]] & 0xC0 != 0x80)
     places = code_points_before[np.array([words.starts[firsts], words.ends[ends - 1]]) - origin]
-    return list(zip(*runs.tolist(), *places.tolist()))
+    return [dict(zip(SPAN.names, span)) for span in np.vstack([runs, places]).T.tolist()]
