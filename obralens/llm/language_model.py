@@ -2,14 +2,14 @@
 
 Learning reads the texts twice. The first pass finds the contexts that are common enough to be
 candidates. The second counts every token after each of them, into a stored table of shards. A
-candidate is retained if its smoothed distribution diverges from its parent's.
+candidate is retained if its distribution diverges from its parent's.
 
 Scoring walks each token to its longest retained context. Common pairs of context and token are
 scored on the spot. All others travel to their shard, so no key that is shuffled can be hot.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 from itertools import chain
@@ -43,8 +43,9 @@ class Growth:
     max_depth       the most tokens in a context
     min_share       the share of all tokens that must follow it. This bounds what is broadcast: each
                     depth has at most 2 / `min_share` candidates and 1 / `min_share` common pairs.
-    min_divergence  its Kullback-Leibler divergence from its parent, in nats. It is estimated by
-                    leaving each token out in turn, so that sparse counts do not pass for a pattern.
+    min_divergence  its Kullback-Leibler divergence from its parent, in nats. It is tested twice:
+                    between the raw distributions, and between the smoothed ones with each token
+                    left out in turn, so that sparse counts do not pass for a pattern.
     """
 
     max_depth: int = 4
@@ -114,8 +115,8 @@ def fit_language_model(documents: DataFrame, growth: Growth = Growth()) -> Langu
     tree = replace(tree, totals=totals, types=types)
     shared = replace(shared, tree=tree, common=Counts(*COUNTED.unpack(common)))
 
-    own, inherited = _sums_by_node(counts, shared, _left_out_likelihoods)
-    diverges = (totals >= least) & (own - inherited >= growth.min_divergence * totals)
+    divergences = _sums_by_node(counts, shared, _divergence_terms).min(axis=0)
+    diverges = (totals >= least) & (divergences >= growth.min_divergence * totals)
     tree = replace(tree, retained=tree.with_suffixes(diverges))
     return LanguageModel(replace(shared, tree=tree), counts)
 
@@ -184,7 +185,7 @@ def _merge(batches: Batches) -> Batches:
         yield COUNTED.pack(shards, *pairs.fields)
 
 
-def _stored_shards(batches: Batches):
+def _stored_shards(batches: Batches) -> Iterator[Counts]:
     for batch in batches:
         for row in range(len(batch)):
             yield Counts(*COUNTED.unpack([batch.slice(row, 1)]))
@@ -210,13 +211,15 @@ def _sums_by_node(counts: DataFrame, shared: _Shared, measure: Callable) -> np.n
     return by_node
 
 
-def _left_out_likelihoods(shared: _Shared, pairs: Counts) -> list[np.ndarray]:
-    """The log-likelihood of each pair's tokens under its node, and under that node's parent."""
+def _divergence_terms(shared: _Shared, pairs: Counts) -> np.ndarray:
+    """How much likelier a pair's tokens are under its node than its parent: raw, and left out."""
     tree, counts = shared.tree, pairs.including(shared.common)
-    return [
-        pairs.counts * np.log(tree.probability(counts, pairs.symbols, nodes, left_out=1))
-        for nodes in (pairs.nodes, tree.parents[pairs.nodes])
-    ]
+
+    def chances(nodes: np.ndarray) -> np.ndarray:
+        raw = counts.of(pairs.symbols, nodes) / tree.totals[nodes]
+        return np.array([raw, tree.probability(counts, pairs.symbols, nodes, left_out=1)])
+
+    return pairs.counts * np.log(chances(pairs.nodes) / chances(tree.parents[pairs.nodes]))
 
 
 def _ask(shared: _Shared, batches: Batches) -> Batches:
