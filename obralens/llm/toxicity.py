@@ -6,6 +6,7 @@ ones. Only their values, for a bounded sample, come together for the fit. Scorin
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -18,7 +19,11 @@ from obralens.llm.ordinal import OrdinalModel, SparseRows, fit_ordinal
 from obralens.llm.words import NOT_ALPHANUMERIC, Words, hash_spans, list_array, mixed, runs_of
 from obralens.operators.ordering import seeded_sample
 
-STEM_BYTES = 5
+# The lengths of the beginnings of a word that count as its stems.
+STEM_BYTES = (5, 6, 7)
+
+# Added to a text's length, so that one word does not decide a very short text.
+PRIOR_WORDS = 100
 
 SEVERITY = (
     "expected_severity double, grade int, grade_probabilities array<double>, "
@@ -41,14 +46,33 @@ class Training:
     max_examples: int = 40_000
     max_terms: int = 1_024
     min_evidence: float = 10.83
-    ridge: float = 0.002
+    ridge: float = 0.02
+
+
+class Terms(NamedTuple):
+    """The hashes of the terms that count, and the log of how much commoner each is in toxic texts."""
+
+    hashes: np.ndarray
+    log_ratios: np.ndarray
+
+    def features(self, texts: pa.Array) -> SparseRows:
+        """Each term's count over the root of the text's length, so that length alone adds little.
+
+        Scaling by the log ratio (Wang and Manning, ACL 2012) spares telling terms from the penalty.
+        """
+        rows, hashes, n_words = _occurrences(texts)
+        columns, width = pd.Index(self.hashes).get_indexer(hashes), len(self.hashes)
+        places, counts = np.unique((rows * width + columns)[columns >= 0], return_counts=True)
+        rows, columns = np.divmod(places, width)
+        values = counts * self.log_ratios[columns] / np.sqrt(n_words[rows] + PRIOR_WORDS)
+        return SparseRows(rows, columns, values, (len(texts), width))
 
 
 @dataclass(frozen=True)
 class SeverityModel:
-    """The hashes of the terms that count, and the regression on them."""
+    """The terms that count, and the regression on them."""
 
-    terms: np.ndarray
+    terms: Terms
     regression: OrdinalModel
 
     def score(self, documents: DataFrame, reject_from: float = 0.5) -> DataFrame:
@@ -62,7 +86,7 @@ class SeverityModel:
 
         @F.arrow_udf(SEVERITY)
         def severity(texts: pa.Array) -> pa.Array:
-            features = _features(texts, self.terms)
+            features = self.terms.features(texts)
             above = self.regression.exceedance(features)
             chances = -np.diff(above, prepend=1, append=0)
             has_terms = np.bincount(features.rows, minlength=len(texts)) > 0
@@ -101,7 +125,7 @@ def fit_to_flags(
     grades = flags.select("doc_id", F.col("toxic").cast("boolean").cast("int").alias("grade"))
     terms, features, labels = _training_set(documents, grades, training)
     if labels.any():
-        amounts = features.times(np.ones(len(terms)))
+        amounts = features.times(np.ones(len(terms.hashes)))
         borders = np.quantile(amounts[labels > 0], np.linspace(0, 1, training.n_grades)[1:-1])
         labels = labels * (1 + np.searchsorted(borders, amounts))
     return SeverityModel(terms, fit_ordinal(features, labels, training.n_grades, training.ridge))
@@ -109,7 +133,7 @@ def fit_to_flags(
 
 def _training_set(
     documents: DataFrame, grades: DataFrame, training: Training
-) -> tuple[np.ndarray, SparseRows, np.ndarray]:
+) -> tuple[Terms, SparseRows, np.ndarray]:
     prepared(documents.sparkSession)
     labels = (
         grades.where(F.col("doc_id").isNotNull() & F.col("grade").between(0, training.n_grades - 1))
@@ -126,27 +150,27 @@ def _training_set(
     )
     terms = _telling_terms(examples, training)
 
-    @F.arrow_udf("array<struct<term: smallint, value: float>>")
+    @F.arrow_udf("array<struct<term: int, value: float>>")
     def entries(texts: pa.Array) -> pa.Array:
-        rows, columns, values, _ = _features(texts, terms)
-        pairs = pa.record_batch({"term": pa.array(columns, pa.int16()), "value": np.float32(values)})
+        rows, columns, values, _ = terms.features(texts)
+        pairs = pa.record_batch({"term": np.int32(columns), "value": np.float32(values)})
         return list_array(pairs.to_struct_array(), np.searchsorted(rows, np.arange(len(texts) + 1)))
 
     table = examples.select("doc_id", "grade", entries("text").alias("entries")).toArrow()
     table = table.sort_by("doc_id")
     lists = table["entries"].combine_chunks()
     columns, values = (field.to_numpy() for field in lists.flatten().flatten())
-    shape = len(table), len(terms)
+    shape = len(table), len(terms.hashes)
     features = SparseRows(lists.value_parent_indices().to_numpy(), columns, values, shape)
     return terms, features, table["grade"].to_numpy()
 
 
-def _telling_terms(examples: DataFrame, training: Training) -> np.ndarray:
-    """The terms that are most clearly denser in toxic examples than in the others."""
+def _telling_terms(examples: DataFrame, training: Training) -> Terms:
+    """The terms that are most clearly commoner in toxic examples than in the others."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, hashes, _ = _terms(batch["text"])
+            texts, hashes, _ = _occurrences(batch["text"])
             codes, terms = pd.factorize(hashes.view(np.int64))
             codes, texts = np.divmod(pd.unique(codes * len(batch) + texts), len(batch))
             is_toxic = batch["grade"].to_numpy()[texts] > 0
@@ -158,7 +182,7 @@ def _telling_terms(examples: DataFrame, training: Training) -> np.ndarray:
 
     n_toxic, n_all = examples.agg(F.count_if(F.col("grade") > 0), F.count("*")).first()
     if not 0 < n_toxic < n_all:
-        return np.empty(0, np.uint64)
+        return Terms(np.empty(0, np.uint64), np.empty(0))
     toxic, clean, share = F.col("toxic"), F.col("clean"), n_toxic / n_all
     evidence = 2 * (
         _surprise(toxic, (toxic + clean) * share) + _surprise(clean, (toxic + clean) * (1 - share))
@@ -171,27 +195,22 @@ def _telling_terms(examples: DataFrame, training: Training) -> np.ndarray:
         .orderBy(evidence.desc(), "term")
         .limit(training.max_terms)
     )
-    return picked.toArrow()["term"].to_numpy().view(np.uint64)
+    hashes, in_toxic, in_clean = map(np.asarray, picked.toArrow().columns)
+    ratios = (in_toxic + 0.5) / share / ((in_clean + 0.5) / (1 - share))
+    return Terms(hashes.view(np.uint64), np.log(ratios))
 
 
 def _surprise(observed: Column, expected: Column) -> Column:
     return F.when(observed > 0, observed * F.log(observed / expected)).otherwise(0.0)
 
 
-def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The text and the hash of every word and of every longer word's stem; the words per text."""
+def _occurrences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The text and the hash of every word and stem, and the number of words in each text."""
     words = Words.of(texts, NOT_ALPHANUMERIC)
-    owners, _ = runs_of(words.counts)
-    is_long = words.ends - words.starts > STEM_BYTES
-    starts = words.starts[is_long]
-    stems = mixed(hash_spans(words.data, starts, starts + STEM_BYTES))
-    return np.append(owners, owners[is_long]), np.append(words.hashes(), stems), words.counts
-
-
-def _features(texts: pa.Array, terms: np.ndarray) -> SparseRows:
-    """Each term's count over the root of the text's length, so that length alone adds little."""
-    rows, hashes, n_words = _terms(texts)
-    columns = pd.Index(terms).get_indexer(hashes)
-    places, counts = np.unique((rows * len(terms) + columns)[columns >= 0], return_counts=True)
-    rows, columns = np.divmod(places, len(terms))
-    return SparseRows(rows, columns, counts / np.sqrt(n_words[rows]), (len(texts), len(terms)))
+    owners, hashes = [runs_of(words.counts)[0]], [words.hashes()]
+    for n_bytes in STEM_BYTES:
+        is_longer = words.ends - words.starts > n_bytes
+        starts = words.starts[is_longer]
+        owners.append(owners[0][is_longer])
+        hashes.append(mixed(hash_spans(words.data, starts, starts + n_bytes)))
+    return np.concatenate(owners), np.concatenate(hashes), words.counts
