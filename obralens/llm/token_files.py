@@ -175,14 +175,15 @@ class _Tokenizer:
             return self._pieces.encode(texts)
         return self._encode(texts.fill_null("").to_pylist())
 
-    def _encode(self, texts: list[str], at_once: int = 1024) -> TokenIds:
-        ids, borders = [], [0]
+    def _encode(self, texts: list[str], at_once: int = 256) -> TokenIds:
+        """Given as the words of one sequence, texts are still encoded apart, but with less ado."""
+        ids, lengths = [], []
         for start in range(0, len(texts), at_once):
             some = texts[start : start + at_once]
-            for encoding in self._library.encode_batch_fast(some, add_special_tokens=False):
-                ids += encoding.ids
-                borders.append(len(ids))
-        return TokenIds(np.array(ids, TOKEN_ID), np.array(borders))
+            encoding = self._library.encode(some, is_pretokenized=True, add_special_tokens=False)
+            ids += encoding.ids
+            lengths += np.bincount(np.array(encoding.word_ids, int), minlength=len(some)).tolist()
+        return TokenIds(np.array(ids, TOKEN_ID), offsets_of(lengths))
 
 
 def _splits_by_pattern(settings: dict) -> bool:
