@@ -20,14 +20,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from obralens.llm.corpus import saved
 from obralens.llm.words import runs_of
 from obralens.operators.joins import shuffled_join
 from obralens.operators.ordering import first_per_key, top_per_key
-from obralens.session import shuffle_partitions
 
 MATCHES = "query_id bigint, vec_id bigint, score bigint"
 
@@ -98,16 +97,16 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return first_per_key(rows.where(is_usable), ["vec_id"], ["vector"])
 
 
-def _tiled(rows: DataFrame, n_query_blocks: int, n_blocks: int, are_queries: bool):
+def _tiled(rows: DataFrame, n_query_blocks: int, n_blocks: int, are_queries: bool) -> GroupedData:
     """The rows grouped by tile: each lies in one block, and meets every block of the other side."""
     n_own, n_other = (n_query_blocks, n_blocks) if are_queries else (n_blocks, n_query_blocks)
     own, others = F.pmod(F.xxhash64("vec_id"), n_own), F.sequence(F.lit(0), F.lit(n_other - 1))
     tiles = F.transform(
         others, lambda other: own * n_blocks + other if are_queries else other * n_blocks + own
     )
-    # The work of a tile is far more than its bytes suggest, so Spark must not merge partitions.
-    n_partitions = max(shuffle_partitions(rows.sparkSession), n_query_blocks * n_blocks)
-    return rows.withColumn("tile", F.explode(tiles)).repartition(n_partitions, "tile").groupBy("tile")
+    # The work of a tile is far more than its bytes suggest, so each has a task of its own.
+    tiled = rows.withColumn("tile", F.explode(tiles.cast("array<int>")))
+    return tiled.repartitionById(n_query_blocks * n_blocks, "tile").groupBy("tile")
 
 
 class _Lists(NamedTuple):
