@@ -27,6 +27,9 @@ LINEAGE_COLUMNS = (SOURCE_FILE, SOURCE_RECORD, "row_no")
 
 MAX_COLUMNS = 4_096
 
+# A stream stores each of its batches in a folder of the table, named with this and a number.
+BATCH_PREFIX = "batch-"
+
 
 class HeaderError(ValueError):
     """The headers of the landed files do not make a table."""
@@ -41,8 +44,17 @@ def ingest(spark: SparkSession, landing: str, bronze: str) -> dict[str, DataFram
     return for_each(spark, tables, lambda name: storage.stored(tables[name], paths[name]))
 
 
-def read_bronze(spark: SparkSession, path: str) -> DataFrame:
-    """A stored bronze table, whether written at once or appended to, with differing columns."""
+def read_bronze(spark: SparkSession, path: str, is_foreign: bool = False) -> DataFrame:
+    """A stored bronze table, whether written at once or appended to, with differing columns.
+
+    A table or batch whose write did not finish is refused. Only a table that `is_foreign`, as one
+    made by another tool, may lack Spark's mark of success.
+    """
+    names = storage.names_in(spark, path)
+    writes = [f"{path}/{name}" for name in names if name.startswith(BATCH_PREFIX)]
+    if writes or not is_foreign or "_temporary" in names:
+        for write in writes or [path]:
+            storage.require_complete(spark, write)
     try:
         return spark.read.parquet(path, mergeSchema=True, recursiveFileLookup=True)
     except AnalysisException as error:

@@ -1,9 +1,10 @@
-"""Share the records of large CSV files among many tasks, without shuffling them.
+"""Share the records of CSV files among many tasks, without shuffling them.
 
 Whether a line break ends a record depends on all the quotes before it. So each block of a file is
 first probed for both cases, that it begins outside or inside of quotes. A window over the probes,
 one row per block, then tells which case holds, and with it where the block's first record starts
-and what number it has. From there every task reads its own records and nothing else.
+and what number it has. From there every task reads its own records and nothing else. A file of
+one block needs no probe, and so is read only once.
 """
 
 import codecs
@@ -24,32 +25,73 @@ from obralens.sources.storage import checkpointed, task_filesystem
 
 TASKS_PER_PARTITION = 4
 
-_COMPRESSED = (".gz", ".bz2", ".deflate", ".lz4", ".snappy", ".zst")
+HEADER_GUESS_BYTES = 2_048
 
-# A record is not a blank line, and runs through quoted text, commas and unquoted text up to a line
-# feed. A doubled quote closes and reopens quoted text; in unquoted text a quote is a character.
-RECORD_PATTERN = r'(?=[^\r\n]|\r[^\n])(?:"[^"]*+"?|,++|[^,\n]++)++'
-_RECORD = re.compile(RECORD_PATTERN.encode())
+# The signatures of gzip, bzip2, zip, xz, zstd and lz4.
+_COMPRESSED = re.compile(
+    rb"\x1f\x8b|BZh[1-9]1AY&SY|PK\x03\x04|\xfd7zXZ\x00|\x28\xb5\x2f\xfd|\x04\x22\x4d\x18"
+)
+
+_QUOTE, _COMMA, _LINE_FEED, _RETURN = b'",\n\r'
 
 _BYTE = pa.int64()
-# Of the records that begin in a block, `starts` tells where the first two do.
-_CASE = pa.struct({"starts": pa.list_(_BYTE), "n_records": pa.int64(), "ends_quoted": pa.bool_()})
+_CASE = pa.struct({"first_byte": _BYTE, "n_records": pa.int64(), "ends_quoted": pa.bool_()})
 _PROBE = pa.schema(
     {"uri": pa.string(), "length": _BYTE, "start": _BYTE, "outside": _CASE, "inside": _CASE}
 )
 _RECORD_SCHEMA = "file_name string, record_no bigint, record_text binary"
 
 
-def record_ranges(files: DataFrame, block_bytes: int, n_blocks: int) -> DataFrame:
+def record_ranges(files: DataFrame, block_bytes: int, n_tasks: int) -> DataFrame:
     """Cut files, given by `uri` and `length`, into ranges of whole records of about a block each.
 
-    A range runs from `first_byte` to `end_byte`. Its first record has the number `first_record`,
-    and any second one begins at `second_start`. `n_blocks` only sets the number of tasks.
+    A range runs from `first_byte` to `end_byte`, and its first record has the number
+    `first_record`. `n_tasks` probe the files of several blocks; it is 0 if there are none.
+    """
+    is_one_block = F.col("length") <= block_bytes
+    ranges = files.where(is_one_block).selectExpr(
+        "uri", "0L AS first_byte", "length AS end_byte", "0L AS first_record"
+    )
+    if n_tasks:
+        return ranges.union(_probed_ranges(files.where(~is_one_block), block_bytes, n_tasks))
+    return ranges
+
+
+def read_records(ranges: DataFrame, n_tasks: int) -> DataFrame:
+    """The records in ranges that have a `file_name`, with `record_no` and `record_text`."""
+    records = _dealt_to_tasks(ranges, n_tasks).mapInArrow(_cut_ranges, _RECORD_SCHEMA)
+    return records.withColumn("record_text", F.col("record_text").cast("string"))
+
+
+def read_headers(files: DataFrame, n_tasks: int) -> DataFrame:
+    """`uri` and `record_text` of each file's first record. Little more than that is read.
+
+    A compressed file cannot be read in blocks. It is refused whatever its name and size.
     """
+    uris = _dealt_to_tasks(files.select("uri"), n_tasks)
+    headers = uris.mapInArrow(_cut_headers, "uri string, record_text binary")
+    return headers.withColumn("record_text", F.col("record_text").cast("string"))
+
+
+def header_of(file: io.RawIOBase) -> bytes | None:
+    """The first record of an open file, if it has any."""
+    text = b""
+    while True:
+        more = file.read(max(len(text), HEADER_GUESS_BYTES))
+        text += more
+        content = text.removeprefix(codecs.BOM_UTF8)
+        starts, ends, _ = _Lines(content).records(begins_quoted=False)
+        if len(starts) and (ends[0] < len(content) or not more):
+            return content[starts[0] : ends[0]]
+        if not more:
+            return None
+
+
+def _probed_ranges(files: DataFrame, block_bytes: int, n_tasks: int) -> DataFrame:
     starts = F.sequence(F.lit(0), F.col("length") - 1, F.lit(block_bytes))
     blocks = files.select("uri", "length", F.explode(starts).alias("start"))
     probe = partial(_probe_blocks, block_bytes)
-    probes = _dealt_to_tasks(blocks, n_blocks).mapInArrow(probe, from_arrow_schema(_PROBE))
+    probes = _dealt_to_tasks(blocks, n_tasks).mapInArrow(probe, from_arrow_schema(_PROBE))
 
     in_file = Window.partitionBy("uri").orderBy("start")
     actual = F.when(F.col("begins_quoted"), F.col("inside")).otherwise(F.col("outside"))
@@ -59,31 +101,17 @@ def record_ranges(files: DataFrame, block_bytes: int, n_blocks: int) -> DataFram
         .where(F.col("n_records") > 0)
         .select(
             "uri",
-            F.get("starts", 0).alias("first_byte"),
-            F.get("starts", 1).alias("second_start"),
-            F.coalesce(F.lead(F.get("starts", 0)).over(in_file), "length").alias("end_byte"),
+            "first_byte",
+            F.coalesce(F.lead("first_byte").over(in_file), "length").alias("end_byte"),
             (F.sum("n_records").over(in_file) - F.col("n_records")).alias("first_record"),
         )
     )
 
 
-def read_records(ranges: DataFrame, n_ranges: int) -> DataFrame:
-    """The records in some ranges as `file_name`, `record_no` and `record_text`."""
-    records = _dealt_to_tasks(ranges, n_ranges).mapInArrow(_cut_ranges, _RECORD_SCHEMA)
-    return records.withColumn("record_text", F.col("record_text").cast("string"))
-
-
-def read_headers(ranges: DataFrame, n_files: int) -> DataFrame:
-    """Like `read_records`, but reads only the first record of each file."""
-    first_ranges = ranges.where(F.col("first_record") == 0)
-    header_end = F.coalesce("second_start", "end_byte")
-    return read_records(first_ranges.withColumn("end_byte", header_end), n_files)
-
-
-def _dealt_to_tasks(blocks: DataFrame, n_blocks: int) -> DataFrame:
+def _dealt_to_tasks(blocks: DataFrame, n_tasks: int) -> DataFrame:
     """A row here stands for megabytes of work, which Spark cannot tell from its size."""
     most_tasks = shuffle_partitions(blocks.sparkSession) * TASKS_PER_PARTITION
-    return blocks.repartition(min(n_blocks, most_tasks))
+    return blocks.repartition(min(n_tasks, most_tasks)) if n_tasks > 1 else blocks.coalesce(1)
 
 
 def _with_quote_state(probes: DataFrame, in_file: WindowSpec) -> DataFrame:
@@ -106,9 +134,9 @@ def _with_quote_state(probes: DataFrame, in_file: WindowSpec) -> DataFrame:
 def _probe_blocks(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block in batch.to_pylist():
-            offset, lines = _lines_starting_in(block["uri"], block["start"], block_bytes)
-            # A quote in front stands for the field that an earlier block left open.
-            cases = {"outside": _probe(b"", lines, offset), "inside": _probe(b'"', lines, offset)}
+            offset, text = _lines_starting_in(block["uri"], block["start"], block_bytes)
+            lines = _Lines(text)
+            cases = {"outside": _probe(lines, offset, False), "inside": _probe(lines, offset, True)}
             yield pa.RecordBatch.from_pylist([block | cases], _PROBE)
 
 
@@ -126,16 +154,40 @@ def _lines_starting_in(uri: str, start: int, size: int) -> tuple[int, bytes]:
         return offset, file.read(max(start + size - offset - 1, 0)) + file.readline()
 
 
-def _probe(opening: bytes, lines: bytes, offset: int) -> dict:
-    text = opening + lines
-    spans = [record.span() for record in _RECORD.finditer(text)]
-    begun_here = spans[1:] if opening else spans
-    return {
-        "starts": [offset + start - len(opening) for start, _ in begun_here[:2]],
-        "n_records": len(begun_here),
-        # Only an open quote lets a record take in the last line feed.
-        "ends_quoted": bool(spans) and spans[-1][1] == len(text),
-    }
+class _Lines:
+    """The line feeds of a text that begins a line, and which of them lie inside quotes.
+
+    A quote opens quoted text only at the start of a field. So an even run of quotes changes
+    nothing, an odd one at the start of a field flips the state, and any other leaves it outside.
+    """
+
+    def __init__(self, text: bytes):
+        # The added line feed ends the last line, and as index -1 comes before the first.
+        self._data = np.frombuffer(text + b"\n", np.uint8)
+        self._breaks = np.flatnonzero(self._data == _LINE_FEED)
+        quotes = np.flatnonzero(self._data == _QUOTE)
+        run_starts = np.flatnonzero(np.diff(quotes, prepend=-2) > 1)
+        odd_runs = quotes[run_starts[np.diff(run_starts, append=len(quotes)) % 2 == 1]]
+        flips = np.append(False, np.isin(self._data[odd_runs - 1], (_COMMA, _LINE_FEED)))
+        last_pin = np.maximum.accumulate(np.where(flips, 0, np.arange(len(flips))))
+        n_flips, run = np.cumsum(flips), np.searchsorted(odd_runs, self._breaks)
+        self._is_flipped = (n_flips[run] - n_flips[last_pin[run]]) % 2 == 1
+        self._is_pinned = last_pin[run] > 0
+
+    def records(self, begins_quoted: bool) -> tuple[np.ndarray, np.ndarray, bool]:
+        """Starts and ends of the records that begin here, and whether the text ends in quotes."""
+        is_quoted = self._is_flipped ^ (begins_quoted & ~self._is_pinned)
+        ends = self._breaks[np.append(~is_quoted[:-1], True)]
+        starts = np.append(0, ends[:-1] + 1)
+        is_record = ends - starts > (self._data[starts] == _RETURN)
+        is_record[0] &= not begins_quoted
+        return starts[is_record], ends[is_record], bool(is_quoted[-1])
+
+
+def _probe(lines: _Lines, offset: int, begins_quoted: bool) -> dict:
+    starts, _, ends_quoted = lines.records(begins_quoted)
+    first_byte = offset + starts[0] if len(starts) else None
+    return {"first_byte": first_byte, "n_records": len(starts), "ends_quoted": ends_quoted}
 
 
 def _cut_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,18 +195,35 @@ def _cut_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in batch.to_pylist():
             with _open(part["uri"]) as file:
                 text = file.read_at(part["end_byte"] - part["first_byte"], part["first_byte"])
-            records = pa.array(_RECORD.findall(text), pa.binary())
+            records = _records(text if part["first_byte"] else text.removeprefix(codecs.BOM_UTF8))
             yield pa.record_batch(
                 {
-                    "file_name": pa.repeat(unquote(part["uri"]).rpartition("/")[2], len(records)),
+                    "file_name": pa.repeat(part["file_name"], len(records)),
                     "record_no": part["first_record"] + np.arange(len(records)),
                     "record_text": records,
                 }
             )
 
 
+def _records(text: bytes) -> pa.Array:
+    starts, ends, _ = _Lines(text).records(begins_quoted=False)
+    borders = np.append(0, np.column_stack([starts, ends]))
+    buffers = [None, pa.py_buffer(borders), pa.py_buffer(text)]
+    gaps_and_records = pa.Array.from_buffers(pa.large_binary(), len(borders) - 1, buffers)
+    return gaps_and_records.take(np.arange(1, len(borders), 2)).cast(pa.binary())
+
+
+def _cut_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for uri in batch["uri"].to_pylist():
+            with _open(uri) as file:
+                header = header_of(file)
+            if header and _COMPRESSED.match(header):
+                raise ValueError(f"{unquote(uri)} is compressed; unpack it first")
+            if header:
+                yield pa.record_batch({"uri": [uri], "record_text": [header]})
+
+
 def _open(uri: str) -> pa.NativeFile:
     filesystem, path = task_filesystem(unquote(uri))
-    if path.endswith(_COMPRESSED):
-        raise ValueError(f"{path} is too large for one task and compressed; unpack it first")
     return filesystem.open_input_file(path)

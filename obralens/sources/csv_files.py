@@ -1,8 +1,8 @@
 """Cut landed CSV files into numbered records, however large a file is.
 
 Quoted fields may hold line breaks, and Spark's CSV reader then gives a whole file to one task; nor
-does it number records. So a small file is read as one text and cut by a regular expression, and a
-large one is read block by block. Spark's CSV parser then splits each record into its fields.
+does it number records. So every file is read block by block, and Spark's CSV parser is left to
+split each record into its fields.
 """
 
 import re
@@ -12,17 +12,23 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from obralens.operators.shaping import union_all
+from obralens.operators.shaping import union_labelled
 from obralens.schema import DATASETS
-from obralens.sources.csv_blocks import RECORD_PATTERN, read_headers, read_records, record_ranges
+from obralens.sources.csv_blocks import read_headers, read_records, record_ranges
 
 FILE = ["dataset", "file_name"]
 BLOCK_BYTES = 32 * 2**20
+# Opening a file costs about as much as reading this many bytes.
+OPENING_BYTES = 2**18
 
-# A byte-order mark at the start of a file belongs to no record.
-_RECORD = rf"(?:\A\x{{FEFF}})?+({RECORD_PATTERN})"
 _FIELD_AND_COMMA = r'((?:"[^"]*+")*+[^,]*+),'
 _ENCLOSED = r'(?s)^"(.*)"\z'
+# Spark's CSV parser keeps these characters for its own use, and misreads a record that has one.
+_RESERVED = ("\uffff", "\0")
+
+# Where a character would hide a file from Spark or break its path, and what stands for it on disk.
+_UNSAFE_IN_NAMES = ((r"^_|(?<=\._COPYING)_\z", "_", "%5F"), (r"^\.", ".", "%2E"), (":", ":", "%3A"))
+_LIKE_AN_ESCAPE = "(?=5F|2E|3A|25)"
 
 
 class CsvFiles(NamedTuple):
@@ -45,65 +51,75 @@ def read_csv_files(
 ) -> CsvFiles:
     """All files at or below `paths`. A file's folder names its dataset; blank lines are skipped."""
     paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
-    uri, length = F.col("_metadata.file_path"), F.col("_metadata.file_size")
-
-    texts = spark.read.text(paths, wholetext=True, recursiveFileLookup=True)
-    small = texts.where(length <= block_bytes).select(*file_identity(uri), "value")
     listed = spark.read.load(paths, format="binaryFile", recursiveFileLookup=True)
-    large = listed.where(length > block_bytes).select(uri.alias("uri"), "length")
+    dataset, file_name = file_identity(F.col("uri"))
+    files = listed.select(F.col("_metadata.file_path").alias("uri"), "length")
+    files = files.where(dataset.isin(*DATASETS))
+
+    def tasks(n_bytes: Column) -> Column:
+        return F.ceil(F.coalesce(F.sum(n_bytes), F.lit(0)) / block_bytes)
+
+    length = F.col("length")
+    for_headers, for_probes, *for_datasets = files.agg(
+        tasks(F.lit(OPENING_BYTES)),
+        tasks(F.when(length > block_bytes, length)),
+        *(tasks(F.when(dataset == name, length + OPENING_BYTES)) for name in DATASETS),
+    ).first()
+    ranges = record_ranges(files, block_bytes, for_probes).select("*", file_name)
+    # A part per dataset, so that a job on one dataset reads no other's blocks.
+    parts = {
+        name: read_records(ranges.where(dataset == name), n_tasks).where("record_no > 0")
+        for name, n_tasks in zip(DATASETS, for_datasets)
+    }
+    headers = read_headers(files, for_headers).select(
+        dataset, file_name, F.expr("0L AS record_no"), "record_text"
+    )
+    return CsvFiles(headers, union_labelled(parts, "dataset"))
 
-    parts = [_split_whole_files(small), *_split_large_files(large, block_bytes)]
-    headers, records = zip(*parts)
-    return CsvFiles(union_all(headers), union_all(records))
+
+def name_on_disk(file_name: Column) -> Column:
+    """The name under which a file is stored: its own, unless Spark could not list or open that."""
+    name = F.regexp_replace(file_name, f"%{_LIKE_AN_ESCAPE}", "%25")
+    for unsafe, _, escape in _UNSAFE_IN_NAMES:
+        name = F.regexp_replace(name, unsafe, escape)
+    return name
 
 
 def file_identity(file_uri: Column) -> list[Column]:
-    """`dataset` and `file_name`: the last two segments of a file's URI, decoded."""
+    """`dataset` and `file_name` from the last two segments of a URI, undoing `name_on_disk`."""
     segments = F.split(F.url_decode(F.replace(file_uri, F.lit("+"), F.lit("%2B"))), "/")
-    return [F.element_at(segments, at).alias(name) for at, name in zip((-2, -1), FILE)]
+    name = F.element_at(segments, -1)
+    for _, character, escape in _UNSAFE_IN_NAMES:
+        name = F.replace(name, F.lit(escape), F.lit(character))
+    name = F.regexp_replace(name, f"%25{_LIKE_AN_ESCAPE}", "%")
+    return [F.element_at(segments, -2).alias("dataset"), name.alias("file_name")]
 
 
 def header_spellings(header: Column) -> Column:
     """The fields of a header, however many, unquoted and without a byte-order mark."""
-
-    def unquoted(field: Column) -> Column:
-        inside = F.replace(F.regexp_extract(field, _ENCLOSED, 1), F.lit('""'), F.lit('"'))
-        return F.when(field.rlike(_ENCLOSED), inside).otherwise(field)
-
-    text = F.concat(F.regexp_replace(header, r"^\x{FEFF}|\r\z", ""), F.lit(","))
-    return F.transform(F.regexp_extract_all(text, F.lit(_FIELD_AND_COMMA)), unquoted)
+    return _fields_by_pattern(F.regexp_replace(header, r"^\x{FEFF}|\r\z", ""))
 
 
 def record_fields(record: Column, width: int) -> Column:
     """The first `width` fields of a record as a struct of texts; empty or absent ones are null."""
     text = F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
-    positional = ", ".join(f"field_{at} string" for at in range(width))
-    return F.from_csv(text, positional, {"escape": '"', "mode": "PERMISSIVE"})
+    names = [f"field_{at}" for at in range(width)]
+    positional = ", ".join(f"{name} string" for name in names)
+    parsed = F.from_csv(text, positional, {"escape": '"', "mode": "PERMISSIVE"})
 
+    def named(field: Column, at: Column) -> Column:
+        return F.struct(F.concat(F.lit("field_"), at), F.when(field != "", field))
 
-def _split_whole_files(files: DataFrame) -> CsvFiles:
-    header = F.regexp_extract("value", _RECORD, 1).alias("record_text")
-    numbered = F.posexplode(F.regexp_extract_all("value", F.lit(_RECORD), 1))
-    records = files.select(*FILE, numbered.alias("at", "record_text"))
-    return CsvFiles(
-        files.where(F.col("value").rlike(_RECORD)).select(*FILE, F.expr("0L AS record_no"), header),
-        records.where("at > 0").selectExpr(*FILE, "bigint(at) AS record_no", "record_text"),
-    )
+    # JSON turns a map into the same struct without one expression for every field.
+    by_name = F.map_from_entries(F.transform(_fields_by_pattern(text), named))
+    is_misread = record.contains(_RESERVED[0]) | record.contains(_RESERVED[1])
+    return F.when(is_misread, F.from_json(F.to_json(by_name), positional)).otherwise(parsed)
 
 
-def _split_large_files(files: DataFrame, block_bytes: int) -> list[CsvFiles]:
-    """A part per dataset, so that a job on one dataset reads no other's blocks."""
-    dataset, _ = file_identity(F.col("uri"))
-    files = files.where(dataset.isin(*DATASETS))
-    blocks = F.sum(F.ceil(F.col("length") / block_bytes)).alias("n_blocks")
-    sizes = files.groupBy(dataset).agg(F.count("*").alias("n_files"), blocks).collect()
-    if not sizes:
-        return []
-    ranges = record_ranges(files, block_bytes, sum(size.n_blocks for size in sizes))
-
-    def part(name: str, n_files: int, n_blocks: int) -> CsvFiles:
-        own = ranges.where(dataset == name)
-        read = read_headers(own, n_files), read_records(own, n_blocks).where("record_no > 0")
-        return CsvFiles(*(records.withColumn("dataset", F.lit(name)) for records in read))
-
-    return [part(*size) for size in sizes]
+def _fields_by_pattern(record: Column) -> Column:
+    def unquoted(field: Column) -> Column:
+        inside = F.replace(F.regexp_extract(field, _ENCLOSED, 1), F.lit('""'), F.lit('"'))
+        return F.when(field.rlike(_ENCLOSED), inside).otherwise(field)
+
+    fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA))
+    return F.transform(fields, unquoted)

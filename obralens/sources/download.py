@@ -21,6 +21,7 @@ from obralens.sources.landing import (
     landed_files,
     publish_once,
     require_plain_names,
+    with_target,
 )
 
 DOWNLOAD_SCHEMA = "dataset string, file_name string, urls array<string>"
@@ -50,7 +51,7 @@ def download_files(wanted: DataFrame, landing: str) -> DataFrame:
     files = storage.checkpointed(files)
 
     with storage.temporary_folder(spark, landing) as work:
-        absent = files.where(F.col("outcome") == LANDED).repartition(MAX_CONNECTIONS)
+        absent = with_target(files).where(F.col("outcome") == LANDED).repartition(MAX_CONNECTIONS)
         fetched = absent.mapInArrow(partial(_download, landing, work), absent.schema)
         fetched.write.format("noop").mode("append").save()
 

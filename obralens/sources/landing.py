@@ -17,15 +17,16 @@ from pyspark.sql import functions as F
 
 from obralens.operators.joins import lookup
 from obralens.sources import storage
-from obralens.sources.csv_files import FILE, CsvFiles, file_identity
+from obralens.sources.csv_files import FILE, CsvFiles, file_identity, name_on_disk
 
 LANDED, SKIPPED, EMPTY = "LANDED", "SKIPPED", "EMPTY"
 
 RECORDS_PER_PART = 250_000
 COPY_BUFFER_BYTES = 8 * 2**20
 
-# A name stays inside its folder, and Spark's readers do not take it for a hidden file.
-_PLAIN_NAME = r"^[^._/\\][^/\\]*\z"
+# A file stays inside its folder, and Spark's readers do not take that folder for a hidden one.
+_PLAIN_NAME = r"^[^/\\\x00]+\z"
+_PLAIN_FOLDER = r"^(?![._])[^/\\:\x00]+\z"
 
 
 def land_files(
@@ -35,7 +36,8 @@ def land_files(
 
     Returns a row per attempt with its `outcome`, its own size `n_bytes` and the final size of its
     file, `landed_bytes`. An attempt that brought nothing leaves no file behind: a file stream
-    remembers every path it has seen, so a placeholder would hide the real file from it.
+    remembers every path it has seen, so a placeholder would hide the real file from it. A name that
+    Spark cannot handle, such as `_a.csv` or `10:30.csv`, is escaped on disk and restored on reading.
     """
     spark = fetched.sparkSession
     landing = storage.qualified(spark, landing)
@@ -55,7 +57,8 @@ def land_files(
             .text(f"{parts}/records", compression="none", lineSep="\n")
         )
         publish = partial(_publish_files, landing, f"{parts}/records")
-        files = winners.select("fetch_id", *FILE).repartition(spark.sparkContext.defaultParallelism)
+        files = with_target(winners).select("fetch_id", "target")
+        files = files.repartition(spark.sparkContext.defaultParallelism)
         files.mapInArrow(publish, files.schema).write.format("noop").mode("append").save()
 
     landed_bytes = F.coalesce("length", F.lit(0)).alias("landed_bytes")
@@ -101,17 +104,22 @@ def landed_files(spark: SparkSession, landing: str) -> DataFrame:
 
 
 def require_plain_names(files: DataFrame) -> None:
-    """Fail if a `dataset` or `file_name` would lead out of its folder or hide the file."""
-    is_plain = F.col("dataset").rlike(_PLAIN_NAME) & F.col("file_name").rlike(_PLAIN_NAME)
+    """Fail if a `dataset` or `file_name` would lead out of its folder, or hide that."""
+    is_plain = F.col("dataset").rlike(_PLAIN_FOLDER) & F.col("file_name").rlike(_PLAIN_NAME)
     unfit = files.where(~is_plain).first()
     if unfit:
         raise ValueError(f"Cannot land {unfit.file_name!r} in {unfit.dataset!r}: not a plain name")
 
 
+def with_target(files: DataFrame) -> DataFrame:
+    """Add `target`, the path of each file below the landing folder."""
+    return files.withColumn("target", F.concat_ws("/", "dataset", name_on_disk(F.col("file_name"))))
+
+
 def publish_once(landing: str, file: Mapping[str, str], assemble: Callable[[], str]) -> None:
     """In a task: unless the file has content, `assemble` it and rename the result into place."""
     filesystem, root = storage.task_filesystem(landing)
-    target = f"{root}/{file['dataset']}/{file['file_name']}"
+    target = f"{root}/{file['target']}"
     if not filesystem.get_file_info(target).size:
         filesystem.create_dir(posixpath.dirname(target))
         filesystem.move(assemble(), target)

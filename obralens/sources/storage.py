@@ -84,11 +84,21 @@ def store_all(spark: SparkSession, builders: Builders, folder: str) -> dict[str,
 
 def read_stored(spark: SparkSession, path: str) -> DataFrame:
     """Read a table that `stored` wrote, refusing one that a stopped run left half written."""
-    if not exists(spark, f"{path}/_SUCCESS"):
-        raise MissingTableError(f"No complete table is stored at {path}")
+    require_complete(spark, path)
     return spark.read.parquet(path)
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether Spark has finished writing a table to the path."""
+    return exists(spark, f"{path}/_SUCCESS")
+
+
+def require_complete(spark: SparkSession, path: str) -> None:
+    """Fail unless the table `is_complete`."""
+    if not is_complete(spark, path):
+        raise MissingTableError(f"No complete table is stored at {path}")
+
+
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table without rows, known as such to the optimizer."""
     return spark.createDataFrame([], schema).limit(0)
@@ -108,6 +118,12 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in filesystem.listStatus(location))
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes of all files at or below the path."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.getContentSummary(location).getLength()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute path with its scheme, which means the same on every machine."""
     filesystem, location = _locate(spark, path)

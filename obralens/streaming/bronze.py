@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from obralens.functions.cleaning import cleaned
 from obralens.operators.shaping import union_labelled
 from obralens.plans.bronze import (
+    BATCH_PREFIX,
     SOURCE_FILE,
     SOURCE_RECORD,
     parse_files,
@@ -43,7 +44,8 @@ def load_landing_files(
         if not paths:
             return
         tables = parse_files(read_csv_files(spark, paths))
-        folders = {name: f"{table_path(bronze, name)}/batch-{batch_id:010d}" for name in tables}
+        batch = f"{BATCH_PREFIX}{batch_id:010d}"
+        folders = {name: f"{table_path(bronze, name)}/{batch}" for name in tables}
         for_each(spark, tables, lambda name: storage.stored(tables[name], folders[name]))
 
     reader = file_stream(spark, _FILE_SCHEMA, files_per_batch)

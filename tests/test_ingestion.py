@@ -1,8 +1,12 @@
 """Landing files, cutting them into records and building bronze, in batch and as a stream."""
 
+import csv
 import gzip
+import io
 import os
 import random
+import re
+import sys
 from datetime import datetime
 from pathlib import Path
 
@@ -10,10 +14,13 @@ import pytest
 from pyspark.errors import PythonException
 
 from obralens.plans import bronze
+from obralens.plans.medallion import Medallion
 from obralens.queries import layers, quality, updates
+from obralens.sources.csv_blocks import HEADER_GUESS_BYTES, header_of
 from obralens.sources.csv_files import read_csv_files
 from obralens.sources.download import DOWNLOAD_SCHEMA, download_files
 from obralens.sources.landing import land_files
+from obralens.sources.storage import MissingTableError
 from obralens.sources.tables import SCHEMAS, read_table
 from obralens.streaming.bronze import load_landing_files
 from tests import brute_force
@@ -63,13 +70,64 @@ def test_a_file_with_content_is_kept_and_an_empty_one_replaced(spark, tmp_path):
     assert kept.stat().st_mtime_ns == before
 
 
-@pytest.mark.parametrize("name", ["../outside.csv", "a/b.csv", "_hidden.csv"])
+@pytest.mark.parametrize("name", ["../outside.csv", "a/b.csv", "a\\b.csv", ""])
 def test_a_name_that_is_not_plain_is_refused(spark, tmp_path, name):
     with pytest.raises(ValueError, match="not a plain name"):
         land_files(fetches(spark, (name, ["a"])), str(tmp_path / "landing"))
     assert contents(tmp_path) == {}
 
 
+def test_names_that_spark_would_hide_or_misread_are_loaded(spark, tmp_path):
+    names = ["_2026.csv", "export 10:30.csv", "a.csv.gz", "a.csv._COPYING_", "..", ".a.csv.gz.crc"]
+    names += ["%5F2026.csv", "%255F2026.csv", "%:", "a=b"]
+    landing, fetched = f"{tmp_path}/landing", fetches(spark, *((name, ["x", "1"]) for name in names))
+    landed = tuples(land_files(fetched, landing), "file_name", "outcome", "landed_bytes")
+    assert landed == [(name, "LANDED", 4) for name in sorted(names)]
+    assert set(tuples(land_files(fetched, landing), "outcome")) == {("SKIPPED",)}
+
+    expected = [(name, 1, "1") for name in sorted(names)]
+    assert tuples(bronze.ingest(spark, landing, f"{tmp_path}/whole")["detalle"]) == expected
+    load_landing_files(spark, landing, f"{tmp_path}/streamed").awaitTermination()
+    assert tuples(bronze.read_bronze(spark, f"{tmp_path}/streamed/detalle.parquet")) == expected
+
+
+def test_every_character_of_unicode_is_read_as_the_standard_library_reads_it(spark, tmp_path):
+    characters = [chr(code) for code in range(sys.maxunicode + 1) if not 0xD800 <= code < 0xE000]
+    values = ["".join(characters[at : at + 64]) for at in range(0, len(characters), 64)]
+    values += [*characters[:256], "\ufeff", "\uffff", "\u2028", '\uffff",\n']
+    records = ["a,b,c", "1,a\uffffb,c", "2,d,e"]
+    for value in values:
+        for quoting in (csv.QUOTE_MINIMAL, csv.QUOTE_ALL):
+            csv.writer(line := io.StringIO(), quoting=quoting).writerow([value, f"x{value}y", value])
+            records.append(line.getvalue().removesuffix("\r\n"))
+    rows = brute_force.csv_rows("\n".join(records))[1:]
+    expected = [("all.csv", at, *row) for at, row in enumerate(rows, start=1)]
+
+    landing = f"{tmp_path}/landing"
+    land_files(fetches(spark, ("all.csv", records)), landing)
+    assert tuples(bronze.ingest(spark, landing, f"{tmp_path}/whole")["detalle"]) == expected
+    load_landing_files(spark, landing, f"{tmp_path}/streamed").awaitTermination()
+    assert tuples(bronze.read_bronze(spark, f"{tmp_path}/streamed/detalle.parquet")) == expected
+
+
+def test_a_header_is_read_without_the_rest_of_its_file():
+    header = b'a,"' + b"long\n" * HEADER_GUESS_BYTES + b'"'
+    file = io.BytesIO(b"\r\n" + header + b"\n1,2" * 10**6)
+    assert header_of(file) == header and file.tell() < 2 * len(header)
+
+
+@pytest.mark.parametrize("is_streamed", [False, True])
+def test_half_written_bronze_is_refused(spark, tmp_path, is_streamed):
+    folders = str(put(tmp_path, "landing/f12b/a.csv", "x\n1\n").parents[1]), f"{tmp_path}/bronze"
+    if is_streamed:
+        load_landing_files(spark, *folders).awaitTermination()
+    else:
+        bronze.ingest(spark, *folders)
+    next(tmp_path.glob("bronze/f12b.parquet/**/_SUCCESS")).unlink()
+    with pytest.raises(MissingTableError, match="f12b"):
+        Medallion(spark, str(tmp_path), datetime(2026, 6, 30)).run(first="silver")
+
+
 def test_a_download_tries_each_address_and_keeps_what_has_content(spark, tmp_path):
     landing = tmp_path / "landing"
     put(landing, "f12b/kept.csv", "old\n")
@@ -96,10 +154,11 @@ def test_two_downloads_of_one_name_are_refused(spark, tmp_path):
         download_files(wanted, str(tmp_path))
 
 
-def test_a_large_compressed_file_is_refused_instead_of_misread(spark, tmp_path):
+@pytest.mark.parametrize("block_bytes", [20, 10**6])
+def test_a_compressed_file_is_refused_at_any_size(spark, tmp_path, block_bytes):
     put(tmp_path, "f12b/data.csv.gz", "").write_bytes(gzip.compress(b"a\n1\n"))
     with pytest.raises(PythonException, match="unpack it first"):
-        read_csv_files(spark, [str(tmp_path)], block_bytes=20)
+        read_csv_files(spark, [str(tmp_path)], block_bytes).headers.collect()
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
@@ -137,6 +196,13 @@ def test_blocks_and_whole_files_agree_even_on_malformed_text(spark, tmp_path):
     assert tuples(in_blocks.headers) == tuples(whole.headers)
     assert tuples(in_blocks.records) == tuples(whole.records)
 
+    record = r'(?=[^\r\n]|\r[^\n])(?:"[^"]*+"?|,++|[^,\n]++)++'
+    assert tuples(whole.headers.unionByName(whole.records)) == in_order(
+        (*file, *numbered)
+        for file, text in contents(tmp_path).items()
+        for numbered in enumerate(re.findall(record, text.removeprefix("\ufeff")))
+    )
+
 
 def test_the_records_of_large_files_are_read_once_and_never_shuffled(at_scale, tmp_path):
     for dataset in ("detalle", "cierre"):
