@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from obralens.operators.joins import batch_filter, shuffled_join
+from obralens.operators.joins import batch_filter, lookup, shuffled_join
 from obralens.plans.projects import assess, first_forms, first_listings
 from obralens.plans.reports import REPORT_ORDER, invalid_reports, last_reports, valid_reports
 from obralens.plans.star import FACT_KEY, SURROGATE_KEYS, fact_rows
@@ -70,6 +70,13 @@ class MonitoringState:
         self.quarantine.upsert(self.quarantine.absent(unusable))
 
 
+def store_fact(fact: KeyedTable, rows: DataFrame) -> None:
+    """Store a whole fact, unless a key comes twice. Refreshes then check only their own keys."""
+    rows = checkpointed(rows)
+    require_unique_key(rows)
+    fact.replace(rows)
+
+
 def refresh_fact(
     fact: KeyedTable, listings: DataFrame, winners: DataFrame, as_of: datetime
 ) -> DataFrame:
@@ -79,19 +86,17 @@ def refresh_fact(
     afresh, as in a full rebuild, while the surrogate keys stay as they were stored. Returns the
     whole fact, with whether each row was `refreshed` and its `previous_band`.
     """
-    stored = fact.read()
-    require_unique_key(stored)
     winners = checkpointed(winners.select(CODE, *STATE_VALUES))
     concerned = batch_filter(winners, [CODE])
     code, band = F.col(FACT_KEY).alias(CODE), F.col("semaforo_brecha")
-    before = concerned(stored.select(code, *SURROGATE_KEYS, band.alias("previous_band")))
+    stored = fact.read_for(winners.select(F.col(CODE).alias(FACT_KEY)))
+    before = stored.select(code, *SURROGATE_KEYS, band.alias("previous_band"))
     paired = first_listings(concerned(listings)).join(winners, CODE)
     refreshed = checkpointed(fact_rows(assess(paired, as_of).join(before, CODE), "previous_band"))
     require_unique_key(refreshed)
     fact.upsert(refreshed.drop("previous_band"))
     return (
-        fact.read()
-        .join(refreshed.select(FACT_KEY, "previous_band"), FACT_KEY, "left")
+        lookup(fact.read(), refreshed.select(FACT_KEY, "previous_band"), [FACT_KEY], FACT_KEY)
         .withColumn("refreshed", F.isnotnull("previous_band"))
         .withColumn("previous_band", F.coalesce("previous_band", band))
     )

@@ -11,14 +11,18 @@ from obralens.sources import storage
 
 _FULL, _CHANGES = "full", "changes"
 
+# A version is rewritten only once the later ones have together reached this share of its bytes.
+FOLDING_SHARE = 0.25
+
 
 class KeyedTable:
     """A folder of numbered versions: full snapshots, each followed by sets of changed rows.
 
-    An update writes only the rows it changes, and every `max_changes` updates are folded into a new
-    snapshot. Nothing is overwritten and a version counts once its write has finished, so a job that
-    stops half way leaves the table as it was. There must be one writer at a time. Versions before
-    the last snapshot are no longer read and are left to the storage's retention rules.
+    An update writes only the rows it changes. Beyond `max_changes` sets, the newest are folded into
+    one, along with each older version that is not much larger. So small updates never rewrite a
+    large snapshot. Nothing is overwritten and a version counts once its write has finished, so a
+    job that stops half way leaves the table as it was. There must be one writer at a time. Folded
+    versions are no longer read and are left to the storage's retention rules.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], max_changes: int = 8):
@@ -52,10 +56,27 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame) -> None:
         """Put `rows` in place of all stored rows with the same keys. Null is a key too."""
-        n_versions = len(self._live_versions())
-        self._write(rows, _CHANGES if n_versions else _FULL)
-        if n_versions >= self.max_changes:
+        if not self.exists():
+            self.replace(rows)
+            return
+        rows = storage.checkpointed(rows)
+        if not rows.isEmpty():
+            self._write(rows, _CHANGES)
+            self._fold_newest()
+
+    def _fold_newest(self) -> None:
+        versions = self._live_versions()
+        if len(versions) <= self.max_changes:
+            return
+        sizes = [storage.size_of(self.spark, f"{self.path}/{name}") for name in versions]
+        oldest = len(versions) - 2
+        while oldest and sum(sizes[oldest:]) >= FOLDING_SHARE * sizes[oldest - 1]:
+            oldest -= 1
+        if not oldest:
             self.replace(self.read())
+            return
+        sets = {name: self.spark.read.parquet(f"{self.path}/{name}") for name in versions[oldest:]}
+        self._write(self._newest(sets), f"from-{_number(versions[oldest])}-{_CHANGES}")
 
     def _current(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
         versions = self._live_versions()
@@ -78,7 +99,7 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame, kind: str) -> None:
         names = self._version_names()
-        number = int(names[-1].partition("-")[0]) + 1 if names else 0
+        number = _number(names[-1]) + 1 if names else 0
         storage.stored(rows, f"{self.path}/{number:010d}-{kind}")
 
     def _version_names(self) -> list[str]:
@@ -86,11 +107,21 @@ class KeyedTable:
         return [name for name in names if name.endswith((_FULL, _CHANGES))]
 
     def _live_versions(self) -> list[str]:
-        """The last finished snapshot and the finished changes after it, oldest first."""
+        """The last finished snapshot and the finished, unfolded changes after it, oldest first."""
         live = []
         for name in reversed(self._version_names()):
-            if storage.exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
+            is_folded = live and _number(name) >= _first_covered(live[0])
+            if not is_folded and storage.is_complete(self.spark, f"{self.path}/{name}"):
                 live.insert(0, name)
                 if name.endswith(_FULL):
                     break
         return live
+
+
+def _number(version: str) -> int:
+    return int(version.partition("-")[0])
+
+
+def _first_covered(version: str) -> int:
+    """The number of the oldest version whose rows this one holds."""
+    return _number(version.rpartition("-from-")[2])

@@ -1,6 +1,7 @@
 """Merges into stored tables: independent of batch borders and order, and safe to repeat."""
 
 from datetime import datetime
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,7 +17,15 @@ from obralens.schema import CODE, DECLARED_AT
 from obralens.sources.keyed_table import KeyedTable
 from obralens.sources.tables import SCHEMAS
 from tests import brute_force
-from tests.support import assert_matches_sql, in_order, source, stated_rows, table, tuples
+from tests.support import (
+    assert_matches_sql,
+    in_order,
+    shuffled_records,
+    source,
+    stated_rows,
+    table,
+    tuples,
+)
 
 AS_OF = datetime(2026, 6, 30)
 
@@ -80,11 +89,23 @@ def test_a_refresh_keeps_the_keys_is_repeatable_and_checks_the_fact(spark, odd_d
     keys = (FACT_KEY, *SURROGATE_KEYS)
     assert tuples(fact.read(), *keys) == tuples(before, *keys)
 
-    fact.replace(before.union(before.where(F.isnull(FACT_KEY))))
+    with pytest.raises(RepeatedKeyError):
+        incremental.store_fact(fact, before.union(before.where(F.isnull(FACT_KEY))))
+    fact.replace(before.union(before))
     with pytest.raises(RepeatedKeyError):
         refresh()
 
 
+def test_a_small_refresh_shuffles_only_its_own_keys(at_scale, sample_dir, tmp_path):
+    portfolio = Portfolio(at_scale, sample_dir)
+    fact = KeyedTable(at_scale, str(tmp_path), [FACT_KEY])
+    incremental.store_fact(fact, fact_investments(at_scale, sample_dir))
+    start = incremental.starting_state(portfolio.forms())
+    winners = incremental.newer_reports(portfolio.reports(), start).limit(5).checkpoint()
+    refresh = partial(incremental.refresh_fact, fact, portfolio.listings(), winners, AS_OF)
+    assert 0 < shuffled_records(at_scale, refresh) < 100 < fact.read().count() / 10
+
+
 def test_an_export_merge_tells_what_changed(spark, data_dir, tmp_path):
     old = first_listings(data_dir)
     new = first_listings(brute_force.write_export_as_sources(data_dir, tmp_path))

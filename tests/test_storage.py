@@ -82,6 +82,21 @@ def test_updates_replace_all_rows_of_their_keys_through_compactions(spark, tmp_p
     assert tuples(stored.absent(table(spark, PAIRS, [(None, 0), ("z", 0)]))) == [("z", 0)]
 
 
+def test_empty_updates_write_nothing_and_small_ones_spare_a_large_snapshot(spark, tmp_path):
+    stored = KeyedTable(spark, str(tmp_path), ["k"])
+    stored.replace(spark.range(200_000).selectExpr("string(id) AS k", "hash(id) AS v"))
+    stored.upsert(table(spark, PAIRS, []))
+    assert len(list(tmp_path.iterdir())) == 1
+
+    for turn in range(20):
+        stored.upsert(table(spark, PAIRS, [("0", turn), (f"new {turn}", turn)]))
+    assert len(list(tmp_path.glob("*-full"))) == 1
+    folders_read = {Path(file).parent for file in stored.read().inputFiles()}
+    assert len(folders_read) <= stored.max_changes
+    assert stored.read().count() == 200_020
+    assert tuples(stored.read().where("k IN ('0', 'new 3')")) == [("0", 19), ("new 3", 3)]
+
+
 def test_a_small_batch_reads_only_its_own_rows_and_a_large_one_all(at_scale, tmp_path, monkeypatch):
     stored = KeyedTable(at_scale, str(tmp_path), ["k"])
     stored.replace(table(at_scale, PAIRS, [("a", 1), ("b", 1), (None, 1)]))
