@@ -32,8 +32,9 @@ class Encoder(Protocol):
 class WordModel:
     """A text's vector is the mean of its known words' vectors; null if it has no known word.
 
-    A model that is measured to be small is broadcast and applied to rows where they lie. A larger
-    one is joined to the words of the distinct texts. Both add `n_known` besides `embedding`.
+    A model that is measured to be small is broadcast and applied where the rows lie, once to each
+    distinct text of a batch. A larger one is joined to the words of the distinct texts. Both add
+    `n_known` besides `embedding`.
     """
 
     def __init__(self, word_vectors: DataFrame, max_elements: int = MAX_BROADCAST_ELEMENTS):
@@ -61,7 +62,9 @@ class WordModel:
 
         @F.arrow_udf("array<double>")
         def mean_vector(texts: pa.Array) -> pa.Array:
-            return _mean_vectors(texts, *model.value)
+            numbers = pc.binary_join(texts, " ").fill_null("").dictionary_encode().indices
+            _, firsts = np.unique(numbers.to_numpy(), return_index=True)
+            return _mean_vectors(texts.take(firsts), *model.value).take(numbers)
 
         return rows.withColumns(
             {"n_known": count_known(words(text)), EMBEDDING: mean_vector(words(text))}

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, FeatureHasher, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, HashingTF, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -20,7 +20,8 @@ from obralens.sources.storage import checkpointed
 TRAIN, TEST, UNLABELLED = "TRAIN", "TEST", "UNLABELLED"
 TEST_EVERY = 5
 
-MAX_VOCABULARY = 2**16
+# Words and traits are hashed into this many features, so that none is left out at any size.
+HASHED_WORDS = 2**16
 HASHED_FEATURES = 2**12
 
 # What is known of a project without any monitoring.
@@ -43,8 +44,7 @@ def classify_by_wording(texts: DataFrame) -> DataFrame:
             F.col(CATEGORY).alias("keyword_category"),
             _fold(F.length(PROBLEM), F.isnull(CATEGORY)),
             label.alias("label"),
-            # The empty word is in every text, so that the vocabulary is never empty.
-            F.array_append(F.array_distinct(words(PROBLEM)), "").alias("words"),
+            F.array_distinct(words(PROBLEM)).alias("words"),
         )
     )
     kept, train = [PROBLEM, "keyword_category", "fold"], _training(rows)
@@ -53,7 +53,7 @@ def classify_by_wording(texts: DataFrame) -> DataFrame:
         return rows.select(*kept, *no_choice)
 
     stages = [
-        CountVectorizer(inputCol="words", outputCol="features", vocabSize=MAX_VOCABULARY),
+        HashingTF(inputCol="words", outputCol="features", numFeatures=HASHED_WORDS),
         LogisticRegression(family="multinomial", regParam=1e-4, standardization=False, maxIter=30),
     ]
     category = F.get(F.lit(list(PROBLEM_KEYWORDS)), F.col("prediction").cast("int"))

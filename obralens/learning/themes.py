@@ -42,21 +42,17 @@ def refine_anchors(vectors: DataFrame, anchors: DataFrame, max_passes: int = 10)
 
 
 def discover_topics(
-    vectors: DataFrame,
-    max_topics: int = 12,
-    settled_share: float = 0.02,
-    max_passes: int = 50,
-    seed: int = 42,
+    vectors: DataFrame, max_topics: int = 12, settled_share: float = 0.02, seed: int = 42
 ) -> DataFrame:
     """Group texts by k-means on their directions: each with its `topic` and `distance` to its mean.
 
-    It stops once at most `settled_share` of the texts are nearer to another group's mean.
+    It stops only once at most `settled_share` of the texts are nearer to another group's mean.
     """
     points = _directed(vectors)
     if points.isEmpty():
         return empty_table(vectors.sparkSession, f"{PROBLEM} string, topic int, distance double")
     start = spread_centres(points, PROBLEM, max_topics, seed)
-    centres, means = move_centres(points, start, max_passes, settled_share)
+    centres, means = move_centres(points, start, None, settled_share)
     return points.withColumn("match", centres.nearest(measured_to=means)).select(
         PROBLEM, F.col("match.centre").alias("topic"), "match.distance"
     )

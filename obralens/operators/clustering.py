@@ -6,17 +6,16 @@ In each pass here the tasks add up their own vectors per centre, and only those
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from obralens.operators.ordering import seeded_sample
+from obralens.operators.shaping import where_computed
 from obralens.operators.vectors import EMBEDDING, TIE, best_columns, to_matrix, unit_rows
 
-SEEDING_SAMPLE = 1_000
-
 
 @dataclass(frozen=True)
 class Centres:
@@ -56,29 +55,36 @@ class Centres:
 
 
 def spread_centres(points: DataFrame, identity: str, k: int, seed: int) -> Centres:
-    """At most `k` distinct starting centres, by k-means++ on a repeatable sample of the points."""
-    sample = seeded_sample(points, [identity], SEEDING_SAMPLE, seed).select(EMBEDDING).collect()
-    units = unit_rows(np.array([row[EMBEDDING] for row in sample]))
-    random = np.random.default_rng(seed)
-    chosen, distances = [units[0]], np.inf
-    while len(chosen) < k:
-        distances = np.minimum(distances, ((units - chosen[-1]) ** 2).sum(axis=1))
-        if distances.max() < TIE:
+    """At most `k` distinct starting centres, by k-means++ with one pass over all points for each.
+
+    Every point draws a waiting time from the hash of its `identity`, shortened by its squared
+    distance from the centres so far. The first to finish wins, however the points are split.
+    """
+    centres, distance = None, F.lit(1.0)
+    for turn in range(k):
+        draw = F.shiftrightunsigned(F.xxhash64(F.lit([seed, turn]), identity), 12)
+        wait = -F.log((draw + 1) / 2**52)
+        apart = where_computed(points.withColumn("weight", distance**2), F.col("weight") >= TIE)
+        winner = apart.orderBy(wait / F.col("weight"), identity).select(EMBEDDING).first()
+        if winner is None:
             break
-        chosen.append(random.choice(units, p=distances / distances.sum()))
-    return Centres(np.array(chosen), by_cosine=False)
+        unit = unit_rows(np.array([winner[EMBEDDING]]))
+        centres = Centres(np.vstack([centres.matrix, unit]) if centres else unit, by_cosine=False)
+        distance = centres.nearest()["distance"]
+    return centres
 
 
 def move_centres(
-    points: DataFrame, start: Centres, max_moves: int, settled_share: float = 0.0
+    points: DataFrame, start: Centres, max_moves: int | None, settled_share: float = 0.0
 ) -> tuple[Centres, Centres]:
     """Move each centre to the mean of its points until at most `settled_share` would change over.
 
     Returns the centres before and after the last move; the latter are the means of the groups that
     the former make. `points` is read once per move, is not empty, and every vector has a direction.
+    Without `max_moves` it goes on until settled, which it must be, as every move tightens a group.
     """
     before, (after, _) = start, _tally(points, start, start)
-    for _ in range(max_moves - 1):
+    for _ in count() if max_moves is None else range(max_moves - 1):
         means, changed_share = _tally(points, after, before)
         if changed_share <= settled_share:
             break

@@ -1,10 +1,13 @@
 """Learned models, judged on held-out rows or against a plain single-machine version."""
 
+import itertools
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from obralens.learning import models, themes
+from obralens.operators.clustering import spread_centres
 from obralens.queries import oversight, problems
 from obralens.queries.portfolio import Portfolio
 from obralens.schema import CODE, PROBLEM
@@ -66,6 +69,32 @@ def test_topics_do_not_depend_on_how_the_texts_are_split(spark, sample_dir):
     assert_same_rows(tuples(whole), tuples(split))
 
 
+def test_seeding_finds_a_single_text_that_is_unlike_all_others(spark):
+    texts = spark.range(50_000).selectExpr(
+        f"string(id) AS {PROBLEM}", "if(id = 31337, array(0d, 2d), array(1d, 0d)) AS embedding"
+    )
+    assert spread_centres(texts, PROBLEM, 12, seed=1).matrix.tolist() == [[1, 0], [0, 1]]
+
+
+def test_topics_are_returned_only_once_settled(spark):
+    angles = np.linspace(0, 1, 80) ** 2
+    points = np.column_stack([np.cos(angles), np.sin(angles)])
+    texts = table(spark, TEXT_VECTORS, [(f"{at:02d}", list(p)) for at, p in enumerate(points)])
+    found = themes.discover_topics(texts.coalesce(1), max_topics=3, settled_share=0)
+    topics = np.array([topic for _, topic, _ in tuples(found)])
+    means = np.array([points[topics == topic].mean(axis=0) for topic in range(3)])
+    assert (np.linalg.norm(points[:, None] - means, axis=2).argmin(axis=1) == topics).all()
+
+
+def test_the_rarest_of_very_many_words_still_counts(spark):
+    filler = " ".join(map("".join, itertools.product("bcdfghjkmpqtvwxyz", repeat=4)))
+    texts = [f"huelga {filler}", f"huelga {filler}!", "lluvia rara", "pago", "rara", "nueva"]
+    result = models.classify_by_wording(table(spark, f"{PROBLEM} string", zip(texts)))
+    unseen, rare = result.where("fold = 'UNLABELLED'").orderBy(PROBLEM).collect()
+    assert len(set(filler.split())) > 2**16
+    assert rare.predicted_category == "TECNICO" and rare.confidence != unseen.confidence
+
+
 def test_fewer_directions_than_topics(spark):
     rows = [("a", [1.0, 0.0]), ("b", [5.0, 0.0]), ("c", [0.0, 1.0]), ("d", [0.0, 0.0]), ("e", None)]
     a, b, c = themes.discover_topics(table(spark, TEXT_VECTORS, rows)).orderBy(PROBLEM).collect()
