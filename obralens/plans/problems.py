@@ -2,21 +2,17 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from obralens.functions.text import (
-    ANCHOR_SENTENCES,
-    OTHER,
-    PROBLEM_KEYWORDS,
-    first_matching_rule,
-    words,
-)
+from obralens.functions.text import OTHER, PROBLEM_KEYWORDS, first_matching_rule, words
 from obralens.learning.encoders import Encoder, WordModel
+from obralens.operators.joins import lookup
 from obralens.operators.ordering import top_per_key, top_ranked
-from obralens.operators.shaping import as_rows, every_combination, where_computed
+from obralens.operators.shaping import every_combination, where_computed
 from obralens.operators.vectors import EMBEDDING, with_nearest_anchor
 from obralens.schema import CATEGORY, PROBLEM
+from obralens.sources.storage import checkpointed
 
 KEYWORD, ANCHOR, DEFAULT = "KEYWORD", "ANCHOR", "DEFAULT"
 
@@ -54,12 +50,19 @@ def suggest_keywords(
 ) -> DataFrame:
     """The words that would make the best new keywords of each category.
 
-    Of the `n_labelled` distinct texts that have the word and a keyword, the share `precision` is in
-    that category. Words are ranked by `n_gained`: the forms that keywords now miss but it catches.
+    A word is judged as the rules would apply it, so also where it is part of a longer one. Of the
+    `n_labelled` distinct texts that have it and a keyword, the share `precision` is in that
+    category. Words are ranked by `n_gained`: the forms that keywords now miss but it catches.
     """
     texts = with_keyword_category(text_counts(forms))
+    texts = checkpointed(texts.withColumn("text_id", F.monotonically_increasing_id()))
+    written = F.explode(F.array_distinct(words(PROBLEM))).alias("written")
+    occurrences = texts.select("text_id", CATEGORY, "n", written)
+    contained = checkpointed(_contained_words(occurrences.select("written").distinct()))
     uses = (
-        texts.select(F.explode(F.array_distinct(words(PROBLEM))).alias("word"), CATEGORY, "n")
+        lookup(occurrences, contained, ["written"], spread_by="text_id", how="inner")
+        .drop("written")
+        .distinct()
         .groupBy("word", CATEGORY)
         .agg(F.count(CATEGORY).alias("n_labelled"), F.sum("n").alias("n_forms"))
     )
@@ -74,19 +77,28 @@ def suggest_keywords(
     return top_per_key(useful, [CATEGORY], [F.desc("n_gained"), "word"], per_category)
 
 
+def _contained_words(vocabulary: DataFrame) -> DataFrame:
+    """Each `written` word with every `word` of the vocabulary that it contains, itself included."""
+    vocabulary = checkpointed(vocabulary)
+    written, length = F.col("written"), F.col("length")
+    # Only lengths that some word has are tried. Words of n letters in all have under 2√n of them.
+    lengths = vocabulary.agg(F.collect_set(F.length(written))).scalar()
+    starts = F.sequence(F.lit(1), F.length(written) - length + 1)
+    parts = F.array_distinct(F.transform(starts, lambda start: written.substr(start, length)))
+    pieces = (
+        vocabulary.withColumn("length", F.explode(lengths))
+        .where(length <= F.length(written))
+        .select(written, F.explode(parts).alias("word"))
+    )
+    return lookup(pieces, vocabulary.toDF("word"), ["word"], spread_by="written", how="inner")
+
+
 def text_vectors(texts: DataFrame, model: WordModel) -> DataFrame:
     """Each text with the number of its words, of those the model knows, and its vector."""
     n_words = F.size(words(PROBLEM)).alias("n_words")
     return model.encode(texts, PROBLEM, PROBLEM).select(PROBLEM, n_words, "n_known", EMBEDDING)
 
 
-def standard_anchors(spark: SparkSession) -> DataFrame:
-    """The library's own anchor sentences, for when no table of anchors is given."""
-    rows = ([label, at, text] for at, (label, text) in enumerate(ANCHOR_SENTENCES.items()))
-    names = ["categoria", "anchor_no", "anchor_text"]
-    return spark.range(1, numPartitions=1).select(as_rows(names, rows))
-
-
 class KeywordClassifier:
     """Keyword rules alone, for when there is no text model."""
 

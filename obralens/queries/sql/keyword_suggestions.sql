@@ -1,5 +1,11 @@
 -- uses: text_words, residual_texts
-WITH uses AS (SELECT DISTINCT text AS ult_problema, unnest(words) AS word FROM text_words),
+WITH texts AS (SELECT * FROM text_words WHERE text IN (SELECT ult_problema FROM f12b_cleaned)),
+vocabulary AS (SELECT DISTINCT unnest(words) AS word FROM texts),
+uses AS (
+    SELECT text AS ult_problema, word
+    FROM (SELECT DISTINCT text, lower(text) AS lowered FROM texts)
+    JOIN vocabulary ON contains(lowered, word)
+),
 labelled AS (
     SELECT DISTINCT ult_problema, categoria_problema
     FROM f12b_cleaned JOIN problem_keyword_category USING (row_no)
