@@ -44,10 +44,10 @@ def seeded_sample(rows: DataFrame, identity: Sequence[str], size: int, seed: int
     return rows.where(ticket <= ample_share).orderBy(ticket, *identity).limit(size)
 
 
-def with_shared_place(rows: DataFrame, keys: Sequence[str], score: str) -> DataFrame:
-    """Add `place`: 1 plus the rows of the same key with a higher score; null without a score.
+def shared_places(rows: DataFrame, keys: Sequence[str], score: str) -> DataFrame:
+    """Each key's distinct non-null scores with their `place`: 1 plus its rows with a higher one.
 
-    The window runs over a key's distinct scores, not its rows. `rows` is read twice.
+    The window runs over those scores, not over rows.
     """
     higher = Window.partitionBy(*keys).orderBy(F.desc(score))
     places = (
@@ -56,7 +56,7 @@ def with_shared_place(rows: DataFrame, keys: Sequence[str], score: str) -> DataF
         .count()
         .withColumn("place", (F.sum("count").over(higher) - F.col("count") + 1).cast("int"))
     )
-    return rows.join(places, [*keys, score], "left").select(*rows.columns, "place")
+    return checkpointed(places.drop("count"))
 
 
 def in_slices(rows: DataFrame, order: Order) -> DataFrame:

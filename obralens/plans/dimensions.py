@@ -44,18 +44,26 @@ class Dimension:
 
     def add_members(self, table: KeyedTable, listings: DataFrame) -> None:
         """Append the members that a stored dimension lacks; keys that facts use do not change."""
+        table.upsert(self.new_members(table, listings))
+
+    def new_members(self, table: KeyedTable, listings: DataFrame) -> DataFrame:
+        """The members that a stored dimension lacks, with the next free keys."""
         last_key = table.read().agg(F.max(self.surrogate_key)).first()[0] or 0
         new = table.absent(self.members(listings))
-        table.upsert(numbered(new, self.natural_key, self.surrogate_key, first=last_key + 1))
+        return numbered(new, self.natural_key, self.surrogate_key, first=last_key + 1)
 
     def conflicts(self, listings: DataFrame) -> DataFrame:
-        """Per attribute: the members whose listings disagree, and the listings it misdescribes."""
-        key = self.natural_key
-        chosen = self.members(listings).toDF(*key, *(f"chosen_{name}" for name in self.attributes))
-        rows = lookup(listings, checkpointed(chosen), key, spread_by="row_no", how="inner")
+        """Per attribute: the members whose listings disagree, and the listings it misdescribes.
+
+        A null key is a member here as it is in the dimension.
+        """
+        key = F.to_json(F.struct(*self.natural_key)).alias("member")
+        values = (F.col(name).alias(f"chosen_{name}") for name in self.attributes)
+        chosen = checkpointed(self.members(listings).select(key, *values))
+        rows = lookup(listings.select("*", key), chosen, ["member"], "row_no", how="inner")
         differs = {name: ~F.equal_null(name, f"chosen_{name}") for name in self.attributes}
         n_differing = (F.count_if(differs[name]).alias(name) for name in self.attributes)
-        members = rows.groupBy(*key).agg(*n_differing)
+        members = rows.groupBy("member").agg(*n_differing)
 
         def summary(name: str) -> list:
             n_misdescribed = F.coalesce(F.sum(name), F.lit(0))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from obralens.functions.dates import elapsed_days
 from obralens.functions.measures import ALERT_GAP, STALLED, cost_band, percent
 from obralens.operators.joins import lookup
-from obralens.operators.ordering import with_shared_place
+from obralens.operators.ordering import shared_places
 from obralens.operators.quantiles import exact_quantiles, value_counts
 from obralens.plans.gold import schedule_days
 from obralens.schema import ACTIVE, CODE
@@ -38,7 +38,8 @@ def entity_scorecard(projects: DataFrame) -> DataFrame:
     peer_rate = F.try_divide(
         F.col("all_alerts") - F.col("n_alerts"), F.col("all_with_gap") - F.col("n_with_gap")
     )
-    ranked = with_shared_place(bodies, ["sector"], "alert_rate")
+    places = shared_places(bodies, ["sector"], "alert_rate")
+    ranked = lookup(bodies, places, ["sector", "alert_rate"], spread_by="entidad")
     return lookup(ranked, sectors, ["sector"], spread_by="entidad").select(
         *bodies.columns, peer_rate.alias("peer_alert_rate"), "place"
     )

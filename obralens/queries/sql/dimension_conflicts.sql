@@ -14,7 +14,7 @@ WITH cells AS (
         departamento, provincia, distrito, latitud, longitud, nivel, tipo_inversion, marco))
 ),
 judged AS (
-    SELECT dimension, attribute, CASE WHEN member[1] IS NOT NULL THEN member END AS known,
+    SELECT dimension, attribute, CASE WHEN row_no IS NOT NULL THEN member END AS known,
            value IS DISTINCT FROM first_value(value) OVER (
                PARTITION BY attribute, member ORDER BY lifecycle, row_no) AS differs
     FROM cells

@@ -41,8 +41,8 @@ def test_a_hot_key_is_cut_into_even_slices(at_scale):
 def test_ties_share_a_place(spark):
     rows = [("a", 0.5), ("a", 0.5), ("a", 0.1), ("a", None), ("b", 0.0)]
     scores = table(spark, "k string, score double", rows)
-    ranked = ordering.with_shared_place(scores, ["k"], "score")
-    assert tuples(ranked, "k", "place") == [("a", None), ("a", 1), ("a", 1), ("a", 3), ("b", 1)]
+    places = ordering.shared_places(scores, ["k"], "score")
+    assert tuples(places) == [("a", 0.5, 1), ("a", 0.1, 3), ("b", 0.0, 1)]
 
 
 def test_a_sample_is_exact_in_size_even_and_independent_of_the_split(spark):
