@@ -5,10 +5,11 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from obralens.functions.dates import month_range, month_start
+from obralens.functions.dates import elapsed_days, month_range, month_start, time_literal
 from obralens.functions.measures import ALERT_GAP, percent
 from obralens.operators.quantiles import count_where, exact_quantiles, value_counts
-from obralens.operators.shaping import as_rows
+from obralens.operators.shaping import along_axes, as_rows, where_computed
+from obralens.plans.oversight import comparison_axes
 from obralens.plans.projects import first_pairs
 from obralens.plans.silver import typed
 from obralens.schema import CLOSED, CODE, MONTHLY_SPEND_COLUMNS
@@ -65,6 +66,34 @@ def open_project_backlog(projects: DataFrame, first_month: date, last_month: dat
     )
 
 
+def time_to_closure(projects: DataFrame, as_of: datetime) -> DataFrame:
+    """The Kaplan-Meier share of projects still open after each duration, by sector, region and year.
+
+    A project that has not closed by `as_of` counts for as long as it was seen open. A closed one
+    without a usable closing date is left out. The windows run over distinct durations only.
+    """
+    cut, opened, closed = time_literal(as_of), F.col("fecha_registro"), F.col("fec_cierre")
+    is_closed = F.col("lifecycle") == CLOSED
+    closes = is_closed & (closed <= cut)
+    observed = where_computed(projects, (opened <= cut) & (~is_closed | (closed >= opened)))
+    observed = observed.withColumns(
+        {"closes": closes, "days_open": elapsed_days(opened, F.when(closes, closed).otherwise(cut))}
+    )
+    axes = comparison_axes() | {"ANIO": F.lpad(F.year(opened).cast("string"), 4, "0")}
+    label = Window.partitionBy("axis", "label")
+    staying = 1 - F.col("n_closed") / F.col("n_at_risk")
+    return (
+        along_axes(observed, axes, ["days_open", "closes"])
+        .groupBy("axis", "label", "days_open")
+        .agg(
+            F.sum(F.count("*")).over(label.orderBy(F.desc("days_open"))).alias("n_at_risk"),
+            F.count_if("closes").alias("n_closed"),
+            F.count_if(~F.col("closes")).alias("n_still_open"),
+        )
+        .withColumn("share_open", F.product(staying).over(label.orderBy("days_open")))
+    )
+
+
 def monthly_spend_by_sector(listings: DataFrame, f12b: DataFrame, as_of: datetime) -> DataFrame:
     """Each sector's spending per month and to date, from the form's twelve monthly columns."""
     forms = typed(f12b, [CODE, *MONTHLY_SPEND_COLUMNS], as_of)

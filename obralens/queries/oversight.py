@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from obralens.learning import models
-from obralens.plans import geography, oversight, peers, reports, trends
+from obralens.plans import geography, oversight, peers, reports, standstills, trends
 from obralens.plans.gold import schedule_days
 from obralens.plans.projects import first_listings
 from obralens.queries.portfolio import Portfolio
@@ -148,6 +148,16 @@ def open_project_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.open_project_backlog(projects, STUDY_START, portfolio.as_of.date().replace(day=1))
 
 
+def time_to_closure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long projects stay open in each sector, region and year of registration.
+
+    A row per group and duration in days, with the Kaplan-Meier `share_open`. Projects that are
+    still open count too; a mean over the closed ones alone would make slow groups look fast.
+    """
+    portfolio = Portfolio(spark, data_dir)
+    return trends.time_to_closure(first_listings(portfolio.listings()), portfolio.as_of)
+
+
 def monthly_spend_by_sector(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sector's spending curve for the current year.
 
@@ -178,6 +188,17 @@ def gap_band_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.gap_band_transitions(history)
 
 
+def stalled_works(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active projects whose reports show no physical progress for over 90 days.
+
+    A row per standstill, with the money spent during it and when the works resumed, if they have.
+    Such projects report on time, so the band for reporting delay never shows them.
+    """
+    portfolio = Portfolio(spark, data_dir)
+    active = first_listings(portfolio.listings(closed=False))
+    return standstills.stalled_works(portfolio.reports(), active)
+
+
 def gap_month_end_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The traffic-light table as it looked at each month's end.
 
