@@ -1,6 +1,7 @@
 """The star schema for BI tools: one fact row per project and five dimensions around it."""
 
-from collections.abc import Mapping
+import re
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +18,6 @@ from obralens.plans.projects import BAND_COLUMNS
 from obralens.schema import CATEGORY, CODE, DECLARED_AT, PROBLEM
 from obralens.session import for_each
 from obralens.sources.csv_export import exported
-from obralens.sources.storage import checkpointed
 
 FACT, PROJECT_DIMENSION, CALENDAR = "fact_inversiones", "dim_proyecto", "dim_tiempo"
 FACT_KEY = "sk_proyecto"
@@ -63,7 +63,7 @@ def keyed_dimensions(listings: DataFrame) -> dict[str, DataFrame]:
     """The three dimensions with surrogate keys, from all listings, repeated codes included."""
     builds = {dimension.table: dimension.build for dimension in KEYED_DIMENSIONS}
     spark = listings.sparkSession
-    return for_each(spark, builds, lambda name: checkpointed(builds[name](listings)))
+    return for_each(spark, builds, lambda name: builds[name](listings))
 
 
 def build_fact(projects: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
@@ -82,10 +82,15 @@ def fact_rows(keyed_projects: DataFrame, *also: str) -> DataFrame:
     )
 
 
-def export_star(star: Star, folder: str) -> Star:
+def workbook_header(name: str) -> str:
+    """A column's name in the BI workbook: in upper case, but for keys like `SK_Proyecto`."""
+    return re.sub("(?<=^SK_)[A-Z]+", lambda entity: entity[0].title(), name.upper())
+
+
+def export_star(star: Star, folder: str, header: Callable[[str], str] = str) -> Star:
     """Write each table to `<folder>/<name>` as CSV and return the star as read from there."""
     spark = star[FACT].sparkSession
-    return for_each(spark, star, lambda name: exported(star[name], f"{folder}/{name}"))
+    return for_each(spark, star, lambda name: exported(star[name], f"{folder}/{name}", header))
 
 
 def resolve_fact(star: Star) -> DataFrame:

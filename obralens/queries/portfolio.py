@@ -1,6 +1,6 @@
 """The input tables in a folder, and the lazily composed views of them that queries start from."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import cached_property
@@ -10,14 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from obralens import schema
 from obralens.learning.encoders import WordModel
 from obralens.plans import bronze, silver
+from obralens.plans.exports import Export, read_exports
 from obralens.plans.gold import build_gold
 from obralens.plans.medallion import Medallion
-from obralens.plans.problems import ProblemClassifier, standard_anchors, text_counts
+from obralens.plans.problems import ProblemClassifier, text_counts
 from obralens.plans.projects import projects_from_sources
 from obralens.plans.reports import valid_reports
 from obralens.session import for_each, tuned
 from obralens.sources.landing import files_to_land
-from obralens.sources.storage import exists, new_work_folder
+from obralens.sources.storage import MissingTableError, exists, new_work_folder
 from obralens.sources.tables import read_source, read_table, table_path
 
 # The session setting that names the time the tables describe, and the time without it.
@@ -80,7 +81,11 @@ class Portfolio:
         return build_gold(silver.build_silver(self.listings(closed), self.forms()), self.as_of)
 
     def projects(self, closed: bool = True, classified: bool = False) -> DataFrame:
-        """One banded gold row per project."""
+        """One banded gold row per project; on a run's root, those it stored if they are current."""
+        run = Medallion(self.spark, self.folder, self.as_of)
+        if self.is_run_root and (stored := run.current_projects()) is not None:
+            stored = stored if closed else stored.where(stored.lifecycle == schema.ACTIVE)
+            return stored if classified else stored.drop(schema.CATEGORY)
         return projects_from_sources(self.listings(closed), self.forms(classified), self.as_of)
 
     def problem_texts(self) -> DataFrame:
@@ -92,10 +97,11 @@ class Portfolio:
         return WordModel(self.table("word_vectors"))
 
     def anchors(self) -> DataFrame:
-        """The folder's anchor sentences, or the library's own if it has none."""
-        if exists(self.spark, table_path(self.folder, "problem_anchors")):
-            return self.table("problem_anchors")
-        return standard_anchors(self.spark)
+        """The folder's anchor sentences, without which nothing can be matched by meaning."""
+        path = table_path(self.folder, "problem_anchors")
+        if not exists(self.spark, path):
+            raise MissingTableError(f"Put one sentence per problem category into {path}")
+        return self.table("problem_anchors")
 
     def classifier(self) -> ProblemClassifier:
         """The problem classifier on the word model and the anchor sentences."""
@@ -111,6 +117,10 @@ class Portfolio:
         detalle, cierre = map(bronze.with_source_order, tables.values())
         return silver.project_listings(detalle, cierre, self.as_of)
 
+    def exports(self, root: str) -> Iterator[Export]:
+        """The successive complete exports, landed and read below `root`."""
+        return read_exports(self.table("export_series"), root, self.as_of, self.classifier())
+
     def medallion(self) -> Medallion:
         """A run in a new folder, with the raw sources as its bronze layer."""
         root = new_work_folder(self.spark, "medallion")

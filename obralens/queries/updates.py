@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from obralens.functions.dates import time_literal
 from obralens.plans import incremental
+from obralens.plans.deliveries import StarDeliveries
 from obralens.plans.dimensions import INSTITUTION
+from obralens.plans.history import ProjectHistory
 from obralens.plans.star import DAY_KEYS, FACT_KEY
 from obralens.queries.portfolio import Portfolio
 from obralens.queries.star import fact_investments
@@ -46,7 +48,7 @@ def fact_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     portfolio = Portfolio(spark, data_dir)
     fact = KeyedTable(spark, new_work_folder(spark, "fact"), [FACT_KEY])
-    fact.replace(fact_investments(spark, data_dir))
+    incremental.store_fact(fact, fact_investments(spark, data_dir))
     state = incremental.starting_state(portfolio.forms())
     winners = incremental.newer_reports(portfolio.reports(), state)
     return incremental.refresh_fact(fact, portfolio.listings(), winners, portfolio.as_of).select(
@@ -86,6 +88,32 @@ def dim_institution_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimension.read().join(before, member, "left").select(*member, is_new, "previous_sk", key)
 
 
+def dim_project_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The project dimension with validity periods, after merging in each weekly export.
+
+    A row per code and version. A version ends when an export changes or lacks the project, so a
+    report can show any project as it was on a given day, and one that returns starts anew.
+    """
+    root = new_work_folder(spark, "history")
+    history = ProjectHistory(spark, root)
+    for export in Portfolio(spark, data_dir).exports(f"{root}/exports"):
+        history.merge(export)
+    return history.read()
+
+
+def star_incremental_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliver the star rows that each weekly export changes, and list them from the CSV files.
+
+    A row per export, table and member, as INSERT, UPDATE or DELETE, with a few of the new values.
+    Applied in order, the deliveries give each export's star without reloading the fact.
+    """
+    root = new_work_folder(spark, "deliveries")
+    deliveries = StarDeliveries(spark, root)
+    for export in Portfolio(spark, data_dir).exports(f"{root}/exports"):
+        deliveries.deliver(export)
+    return deliveries.change_log()
+
+
 def stream_bronze_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals per file of the bronze layer that a stream of the landed files builds.
 

@@ -1,6 +1,9 @@
 """CSV exports for BI tools: with headers and doubled quotes, so that every value reads back."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from obralens.sources.storage import table_writer
 
@@ -16,8 +19,16 @@ _DIALECT = {
 }
 
 
-def exported(table: DataFrame, path: str) -> DataFrame:
-    """Write a table as CSV in place of any earlier export and return it as read from there."""
-    table_writer(table, path).options(**_DIALECT, maxRecordsPerFile=MAX_RECORDS_PER_FILE).csv(path)
-    reader = table.sparkSession.read.options(**_DIALECT, multiLine=True, mode="FAILFAST")
-    return reader.schema(table.schema).csv(path)
+def exported(table: DataFrame, path: str, header: Callable[[str], str] = str) -> DataFrame:
+    """Write a table as CSV in place of any earlier export and return it as read from there.
+
+    `header` spells each column's name for the files.
+    """
+    writer = table_writer(table.toDF(*map(header, table.columns)), path)
+    writer.options(**_DIALECT, maxRecordsPerFile=MAX_RECORDS_PER_FILE).csv(path)
+    return read_exported(table.sparkSession, path, table.schema)
+
+
+def read_exported(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """An exported table. Columns are taken by position, however their headers are spelt."""
+    return spark.read.options(**_DIALECT, multiLine=True, mode="FAILFAST").csv(path, schema)

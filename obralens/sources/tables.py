@@ -18,6 +18,10 @@ SCHEMAS = {
         "fetch_id bigint, dataset string, file_name string, fetched_at timestamp_ntz, "
         "record_no bigint, record_text string"
     ),
+    "export_series": (
+        "file_id bigint, exported_at timestamp_ntz, dataset string, file_name string, "
+        "record_no bigint, record_text string"
+    ),
     "problem_anchors": "categoria string, anchor_no bigint, anchor_text string",
     "word_vectors": "word string, embedding array<float>",
 }

@@ -53,7 +53,7 @@ def write_odd_copy(sample: Path, folder: Path) -> str:
 
 def write_empty_copy(sample: Path, folder: Path) -> str:
     """Copy the text model and the anchors, and only the columns of the other tables."""
-    for name in (*GROWING, *FIXED):
+    for name in (*GROWING, *FIXED, "export_series"):
         table = pq.read_table(sample / f"{name}.parquet")
         pq.write_table(table if name in FIXED else table.slice(0, 0), folder / f"{name}.parquet")
     return str(folder)
