@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from obralens.learning.encoders import SentenceModel
 from obralens.plans.medallion import STEPS, Medallion
 from obralens.plans.problems import KeywordClassifier, ProblemClassifier
+from obralens.plans.run_record import read_run_records
 from obralens.queries.catalog import all_queries
 from obralens.queries.portfolio import AS_OF_SETTING, Portfolio
 from obralens.schema import DATASETS
@@ -69,6 +70,9 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--output", help="new folder to store the result in, as Parquet")
     query.set_defaults(command=_query)
 
+    runs = commands.add_parser("runs", parents=[rooted], help="show the record of a root's runs")
+    runs.set_defaults(command=_runs)
+
     commands.add_parser("list", help="list the queries").set_defaults(command=_list)
     describe = commands.add_parser("describe", parents=[named], help="tell what a query returns")
     describe.set_defaults(command=_describe)
@@ -98,6 +102,9 @@ def _add_run_arguments(run: argparse.ArgumentParser) -> None:
     model.add_argument("--keywords-only", action="store_true", help="classify without a model")
     run.add_argument("--min-similarity", type=float, help="least cosine for an anchor to count")
     run.add_argument("--unknown-day", action="store_true", help="add a calendar row for no date")
+    run.add_argument(
+        "--workbook-headers", action="store_true", help="export headers like SK_Proyecto, BRECHA"
+    )
 
 
 def _run(options: argparse.Namespace) -> None:
@@ -111,6 +118,7 @@ def _run(options: argparse.Namespace) -> None:
         downloads=_downloads(spark, options),
         bronze_folder=options.bronze,
         unknown_day=options.unknown_day,
+        workbook_headers=options.workbook_headers,
     )
     if "land" in steps and run.downloads is None:
         run.fetched = inputs.table("csv_records")
@@ -119,6 +127,11 @@ def _run(options: argparse.Namespace) -> None:
     run.run(options.first, options.last)
 
 
+def _runs(options: argparse.Namespace) -> None:
+    record = read_run_records(_session(options), options.root)
+    _show(record.orderBy(record.run_no.desc(), "ended_at", "table_name"))
+
+
 def _downloads(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
     files = [
         (dataset, unquote(posixpath.basename(urlsplit(urls[0]).path)), urls)

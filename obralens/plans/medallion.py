@@ -1,7 +1,6 @@
 """The whole run, from fetched CSV files to the exported star, under one root folder."""
 
-import logging
-import time
+import hashlib
 from dataclasses import dataclass, field
 from datetime import datetime
 from functools import partial
@@ -16,7 +15,8 @@ from obralens.plans.gold_report import write_gold_report
 from obralens.plans.problems import KeywordClassifier
 from obralens.plans.profile_report import write_profile
 from obralens.plans.projects import projects_from_gold
-from obralens.plans.validation import validate_star
+from obralens.plans.run_record import TOTAL, RunRecord, TableSize
+from obralens.plans.validation import table_sizes, validate_star
 from obralens.schema import DATASETS
 from obralens.session import for_each, run_together
 from obralens.sources import storage
@@ -24,15 +24,21 @@ from obralens.sources.download import download_files
 from obralens.sources.landing import land_files
 from obralens.sources.tables import table_path
 
-log = logging.getLogger(__name__)
+STEPS = ("download", "bronze", "eda_preliminary", "silver", "gold", "eda_gold", "star_schema")
 
-STEPS = ("land", "bronze", "bronze_profile", "silver", "gold", "gold_report", "star")
+# A file in each stored layer that tells from which bronze files and as of when it was built.
+ORIGIN_FILE = "_ORIGIN"
+MAX_ORIGIN_BYTES = 1_024
+
+Sizes = dict[str, TableSize]
 
 
 @dataclass
 class Medallion:
     """The seven steps. Each reads only what earlier ones stored, so a run can start at any.
 
+    Every run, failed or not, adds to the record that `read_run_records` shows.
+
     Attributes:
         root: The folder of all layers, reports and the export.
         as_of: The time at which delays are measured.
@@ -41,6 +47,7 @@ class Medallion:
         downloads: Files to download and land; see `download_files`.
         bronze_folder: A bronze layer outside the root, which is only read.
         unknown_day: Whether the exported calendar gets a row for missing dates.
+        workbook_headers: Whether the export spells its headers as `star.workbook_header` does.
         export: After the last step, the star as read back from its CSV files.
     """
 
@@ -52,6 +59,7 @@ class Medallion:
     downloads: DataFrame | None = None
     bronze_folder: str | None = None
     unknown_day: bool = False
+    workbook_headers: bool = False
     export: star.Star | None = field(default=None, init=False)
 
     @staticmethod
@@ -66,19 +74,23 @@ class Medallion:
 
     def run(self, first: str = STEPS[0], last: str = STEPS[-1]) -> dict[str, float]:
         """Run the steps from `first` to `last` and return their seconds. A failure ends the run."""
-        seconds = {}
-        for name in self.steps(first, last):
-            started = time.perf_counter()
-            getattr(self, f"_run_{name}")()
-            seconds[name] = time.perf_counter() - started
-            log.info("Step %s took %.1f s", name, seconds[name])
-        return seconds
+        steps, record = self.steps(first, last), RunRecord(self.spark, self.root)
+        with record.step(TOTAL):
+            for name in steps:
+                with record.step(name) as sizes:
+                    sizes |= getattr(self, f"_run_{name}")() or {}
+        return {name: record.seconds[name] for name in steps}
 
     def read(self, name: str) -> DataFrame:
         """A stored table by its path below the root, such as `gold` or `reports/star/segments`."""
         return storage.read_stored(self.spark, f"{self.root}/{name}")
 
-    def _run_land(self) -> None:
+    def current_projects(self) -> DataFrame | None:
+        """The stored projects, if they come from bronze as it is now and are as of this time."""
+        is_current = self._origin("projects") == f"{self._bronze_state()} {self.as_of} {self.as_of}"
+        return self.read("projects") if is_current else None
+
+    def _run_download(self) -> None:
         if self.fetched is None and self.downloads is None:
             raise ValueError("Nothing to land: give records or downloads, or start from bronze")
         landing, reports = f"{self.root}/landing", f"{self.root}/reports"
@@ -87,15 +99,16 @@ class Medallion:
         if self.downloads is not None:
             storage.stored(download_files(self.downloads, landing), f"{reports}/downloads")
 
-    def _run_bronze(self) -> None:
+    def _run_bronze(self) -> Sizes:
         if self.bronze_folder:
             raise ValueError("A bronze layer outside the root is only read; start at a later step")
-        bronze.ingest(self.spark, f"{self.root}/landing", f"{self.root}/bronze")
+        return self._sizes(bronze.ingest(self.spark, f"{self.root}/landing", f"{self.root}/bronze"))
 
-    def _run_bronze_profile(self) -> None:
+    def _run_eda_preliminary(self) -> None:
         write_profile(self._bronze_tables(), f"{self.root}/reports/bronze", self.as_of)
 
-    def _run_silver(self) -> None:
+    def _run_silver(self) -> Sizes:
+        origin = f"{self._bronze_state()} {self.as_of}"
         detalle, f12b, cierre = map(bronze.with_source_order, self._bronze_tables().values())
         listings, forms = run_together(
             self.spark,
@@ -104,35 +117,62 @@ class Medallion:
                 partial(silver.monitoring_forms, f12b, self.as_of, self.classifier),
             ],
         )
-        storage.stored(silver.build_silver(listings, forms), f"{self.root}/silver")
+        master = self._store(silver.build_silver(listings, forms), "silver", origin)
+        universe = listings.drop(silver.LISTED_PROGRESS)
+        return self._sizes({"project_universe": universe, "silver_master": master})
 
-    def _run_gold(self) -> None:
-        storage.stored(build_gold(self.read("silver"), self.as_of), f"{self.root}/gold")
+    def _run_gold(self) -> Sizes:
+        origin = f"{self._origin('silver')} {self.as_of}"
+        master = self._store(build_gold(self.read("silver"), self.as_of), "gold", origin)
+        return self._sizes({"gold_master": master})
 
-    def _run_gold_report(self) -> None:
+    def _run_eda_gold(self) -> None:
         write_gold_report(self.read("gold"), f"{self.root}/reports/gold")
 
-    def _run_star(self) -> None:
+    def _run_star_schema(self) -> Sizes:
         gold = self.read("gold")
-        projects = star.needed_columns(projects_from_gold(gold))
-        with storage.temporary_folder(self.spark, storage.shared_folder(self.spark)) as work:
-            # Four jobs read the projects, each a few of their columns.
-            store_projects = partial(storage.stored, projects, f"{work}/projects")
-            jobs = [store_projects, partial(star.keyed_dimensions, gold)]
-            self._check_and_export(*run_together(self.spark, jobs))
-
-    def _check_and_export(self, projects: DataFrame, dimensions: dict[str, DataFrame]) -> None:
-        tables = star.build_star(projects, dimensions)
-        reports = {
-            "validation": partial(validate_star, tables),
-            "segments": partial(segment_report, projects),
-        }
-        storage.store_all(self.spark, reports, f"{self.root}/reports/star")
-        if self.unknown_day:
-            tables = {**tables, star.CALENDAR: with_unknown_day(tables[star.CALENDAR])}
-        self.export = star.export_star(tables, f"{self.root}/export")
+        store = partial(self._store, projects_from_gold(gold), "projects", self._origin("gold"))
+        projects, dimensions = run_together(self.spark, [store, partial(star.keyed_dimensions, gold)])
+        reports = f"{self.root}/reports/star"
+
+        def check_and_export() -> Sizes:
+            tables = dict(star.build_star(projects, dimensions))
+            tables[star.FACT] = storage.stored(tables[star.FACT], f"{self.root}/fact")
+            n_rows = table_sizes(storage.stored(validate_star(tables), f"{reports}/validation"))
+            if self.unknown_day:
+                tables[star.CALENDAR] = with_unknown_day(tables[star.CALENDAR])
+                n_rows[star.CALENDAR] += 1
+            header = star.workbook_header if self.workbook_headers else str
+            self.export = star.export_star(tables, f"{self.root}/export", header)
+            return {name: TableSize.of(table, n_rows[name]) for name, table in tables.items()}
+
+        segments = partial(storage.stored, segment_report(projects), f"{reports}/segments")
+        return run_together(self.spark, [check_and_export, segments])[0]
+
+    def _store(self, rows: DataFrame, name: str, origin: str) -> DataFrame:
+        table = storage.stored(rows, f"{self.root}/{name}")
+        storage.write_file(self.spark, f"{self.root}/{name}/{ORIGIN_FILE}", [origin.encode()])
+        return table
+
+    def _origin(self, name: str) -> str:
+        path = f"{self.root}/{name}/{ORIGIN_FILE}"
+        if not storage.exists(self.spark, path):
+            return "unknown"
+        return storage.read_file(self.spark, path, MAX_ORIGIN_BYTES).decode()
+
+    def _sizes(self, tables: dict[str, DataFrame]) -> Sizes:
+        return for_each(self.spark, tables, lambda name: TableSize.of(tables[name]))
+
+    def _bronze_state(self) -> str:
+        """A digest of the names in the bronze tables, which every write or batch changes."""
+        names = [storage.names_in(self.spark, self._bronze_path(name)) for name in DATASETS]
+        return hashlib.sha256(repr(names).encode()).hexdigest()
 
     def _bronze_tables(self) -> dict[str, DataFrame]:
-        folder = self.bronze_folder or f"{self.root}/bronze"
-        paths = {name: table_path(folder, name) for name in DATASETS}
-        return for_each(self.spark, paths, lambda name: bronze.read_bronze(self.spark, paths[name]))
+        def read(name: str) -> DataFrame:
+            return bronze.read_bronze(self.spark, self._bronze_path(name), bool(self.bronze_folder))
+
+        return for_each(self.spark, DATASETS, read)
+
+    def _bronze_path(self, name: str) -> str:
+        return table_path(self.bronze_folder or f"{self.root}/bronze", name)

@@ -33,6 +33,11 @@ def validate_star(star: Star) -> DataFrame:
     return findings
 
 
+def table_sizes(findings: DataFrame) -> dict[str, int]:
+    """The rows of each of the six tables, from what `validate_star` found."""
+    return dict(findings.where(F.col("check_name") == SIZE).select("subject", "n").collect())
+
+
 def require_unique_key(fact: DataFrame) -> None:
     """Fail if a fact key, null included, comes twice."""
     repeated = fact.groupBy(FACT_KEY).count().where(F.col("count") > 1).first()

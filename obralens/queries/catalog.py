@@ -17,5 +17,6 @@ def all_queries() -> dict[str, Query]:
         for module in (layers, star, quality, problems, dashboard, oversight, updates)
         for name, function in vars(module).items()
         if inspect.isfunction(function)
+        and not name.startswith("_")
         and list(inspect.signature(function).parameters) == ["spark", "data_dir"]
     }

@@ -1,5 +1,6 @@
 """From fetched files through bronze, silver and gold to the exported star."""
 
+from contextlib import suppress
 from dataclasses import replace
 from datetime import datetime, timedelta
 
@@ -11,12 +12,13 @@ from obralens.plans.gold_report import write_gold_report
 from obralens.plans.medallion import Medallion
 from obralens.plans.profile_report import write_profile
 from obralens.plans.projects import BAND_COLUMNS
+from obralens.plans.run_record import read_run_records
 from obralens.plans.silver import LISTED_PROGRESS
 from obralens.plans.star import FACT, FACT_KEY, resolve_fact
 from obralens.queries.portfolio import Portfolio
 from obralens.schema import CODE, PROBLEM
 from obralens.sources.landing import land_files
-from obralens.sources.storage import new_work_folder
+from obralens.sources.storage import MissingTableError, new_work_folder
 
 
 def land_source_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +116,7 @@ def star_export(spark: SparkSession, data_dir: str) -> DataFrame:
     Nothing is exported if a project comes twice.
     """
     run = _run_until("gold", spark, data_dir)
-    run.run(first="star")
+    run.run(first="star_schema")
     return resolve_fact(run.export)
 
 
@@ -125,14 +127,24 @@ def medallion_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
     source tables, so it covers the projects of that export. The rows are shaped as in
     `star_export`.
     """
-    portfolio = Portfolio(spark, data_dir)
-    root = new_work_folder(spark, "medallion")
-    fetched = portfolio.table("csv_records")
-    run = Medallion(spark, root, portfolio.as_of, fetched, portfolio.classifier())
+    run = _run_from_files(spark, data_dir)
     run.run()
     return resolve_fact(run.export)
 
 
+def medallion_run_record(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The record of a root on which a run from gold fails for lack of silver and a whole one follows.
+
+    A row per run, step begun and table made, with its status, seconds, rows and columns. The step
+    `total` is a run as a whole. It tells an operator what failed and whether a layer has shrunk.
+    """
+    run = _run_from_files(spark, data_dir)
+    with suppress(MissingTableError):
+        run.run(first="gold")
+    run.run()
+    return read_run_records(spark, run.root).drop("ended_at", "error")
+
+
 def medallion_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop a run as of the previous quarter's end after gold, then resume it as of now.
 
@@ -147,6 +159,12 @@ def medallion_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     return fact.select(FACT_KEY, "lifecycle", "brecha", "dias_sin_reporte", *BAND_COLUMNS)
 
 
+def _run_from_files(spark: SparkSession, data_dir: str) -> Medallion:
+    portfolio = Portfolio(spark, data_dir)
+    root, fetched = new_work_folder(spark, "medallion"), portfolio.table("csv_records")
+    return Medallion(spark, root, portfolio.as_of, fetched, portfolio.classifier())
+
+
 def _run_until(last: str, spark: SparkSession, data_dir: str) -> Medallion:
     run = Portfolio(spark, data_dir).medallion()
     run.run(first="silver", last=last)

@@ -10,6 +10,7 @@ from obralens import cli
 from obralens.queries.catalog import all_queries
 from obralens.queries.portfolio import Portfolio
 from obralens.schema import CODE, DECLARED_AT
+from obralens.sources.storage import MissingTableError
 from obralens.sources.tables import SCHEMAS
 from tests.support import tuples, write_parquet
 
@@ -69,19 +70,21 @@ def test_queries_read_the_bronze_layer_of_a_run(spark, root):
     assert tuples(result("physical_progress_estimate"), "fold") == [("TRAIN",)] * 2
 
 
-def test_a_folder_without_anchors_gets_the_standard_ones(spark, root, tiny_dir):
-    def categories(folder: str) -> list[str]:
-        anchors = Portfolio(spark, folder).anchors().orderBy("anchor_no")
-        return [anchor.categoria for anchor in anchors.collect()]
+def test_a_folder_without_anchors_says_so(spark, root):
+    with pytest.raises(MissingTableError, match="problem_anchors"):
+        Portfolio(spark, str(root)).anchors()
 
-    assert categories(str(root)) == categories(tiny_dir)
+
+def test_the_record_of_a_run_is_shown(root, capsys):
+    cli.main(["runs", "--root", str(root)])
+    assert "dim_tiempo|OK|13150|6|" in capsys.readouterr().out.replace(" ", "")
 
 
 def test_the_command_line_runs_steps_and_queries(spark, tiny_dir, tmp_path, capsys):
     common = ["--data", tiny_dir, "--as-of", "2030-01-01"]
     steps = ["--from", "silver", "--to", "gold"]
     cli.main(["run", *common, "--root", f"{tmp_path}/run", "--bronze", tiny_dir, *steps])
-    assert {path.name for path in (tmp_path / "run").iterdir()} == {"silver", "gold"}
+    assert {path.name for path in (tmp_path / "run").iterdir()} == {"silver", "gold", "runs"}
 
     cli.main(["query", "project_bands", *common, "--output", f"{tmp_path}/bands"])
     bands = spark.read.parquet(f"{tmp_path}/bands").select("semaforo_reporte").distinct()

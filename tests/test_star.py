@@ -8,13 +8,15 @@ import pytest
 
 from obralens.plans import dimensions, medallion, star
 from obralens.plans.projects import projects_from_gold
+from obralens.plans.run_record import read_run_records
 from obralens.plans.validation import RepeatedKeyError
-from obralens.queries import layers
+from obralens.queries import dashboard, layers
 from obralens.queries import star as star_queries
-from obralens.queries.portfolio import Portfolio
+from obralens.queries.portfolio import AS_OF_SETTING, Portfolio
+from obralens.session import session_settings
 from obralens.sources.storage import MissingTableError
 from tests import brute_force
-from tests.support import assert_same_rows, stated_rows, tuples
+from tests.support import assert_same_rows, plan_of, stated_rows, tuples
 
 AS_OF = datetime(2026, 6, 30)
 
@@ -125,7 +127,7 @@ def test_a_run_stores_every_step_and_can_be_repeated_or_resumed(spark, tiny_dir,
 
     silver_files = file_times(tmp_path / "silver")
     resumed = medallion.Medallion(spark, str(tmp_path), AS_OF)
-    assert list(resumed.run(first="gold")) == ["gold", "gold_report", "star"]
+    assert list(resumed.run(first="gold")) == ["gold", "eda_gold", "star_schema"]
     assert tuples(resumed.export[star.FACT]) == fact
     assert file_times(tmp_path / "silver") == silver_files
 
@@ -134,10 +136,59 @@ def test_a_run_stores_every_step_and_can_be_repeated_or_resumed(spark, tiny_dir,
 def test_a_step_fails_without_the_layer_it_needs(spark, tmp_path, step):
     with pytest.raises(MissingTableError):
         medallion.Medallion(spark, str(tmp_path), AS_OF).run(first=step)
-    assert not any(tmp_path.iterdir())
-
-
-@pytest.mark.parametrize("steps", [("platinum", "star"), ("gold", "silver")])
+    assert [path.name for path in tmp_path.iterdir()] == ["runs"]
+    record = read_run_records(spark, str(tmp_path))
+    assert tuples(record, "step", "status") == [(step, "FAILED"), ("total", "FAILED")]
+
+
+def test_the_record_has_every_step_begun_and_the_size_of_every_table(spark, tiny_dir, tmp_path):
+    sources = brute_force.write_export_as_sources(tiny_dir, tmp_path)
+    expected = [(1, "gold", None, "FAILED", None, None), (1, "total", None, "FAILED", None, None)]
+    for step in ("download", "eda_preliminary", "eda_gold", "total"):
+        expected.append((2, step, None, "OK", None, None))
+    for dataset in ("detalle", "f12b", "cierre"):
+        landed = brute_force.landed_files(tiny_dir).items()
+        files = [brute_force.csv_rows(text) for (owner, _), text in landed if owner == dataset]
+        names = {brute_force.column_name(name) for header, *_ in files for name in header}
+        expected.append((2, "bronze", dataset, "OK", sum(map(len, files)) - len(files), len(names)))
+    made_by = {"project_universe": "silver", "silver_master": "silver", "gold_master": "gold"}
+    for (name, step), n_columns in zip(made_by.items(), (34, 45, 51)):
+        expected.append((2, step, name, "OK", len(stated_rows(sources, name)), n_columns))
+    n_projects = len(stated_rows(sources, "projects"))
+    sizes = {"fact_inversiones": (n_projects, 26), "dim_proyecto": (n_projects, 13)}
+    for dimension, n_columns in zip(dimensions.KEYED_DIMENSIONS, (7, 4, 4)):
+        sizes[dimension.table] = len(members(sources, dimension)), n_columns
+    for name, size in (sizes | {"dim_tiempo": (13_149, 6)}).items():
+        expected.append((2, "star_schema", name, "OK", *size))
+
+    record = layers.medallion_run_record(spark, tiny_dir)
+    assert_same_rows(tuples(record.drop("seconds")), expected)
+    seconds = dict(tuples(record.where("run_no = 2"), "step", "seconds"))
+    assert seconds.pop("total") >= sum(seconds.values()) > 0
+
+
+def test_views_use_the_stored_projects_only_while_they_are_current(spark, tiny_dir, tmp_path):
+    def is_built_from_sources() -> bool:
+        plan = plan_of(dashboard.gap_by_sector(spark, str(tmp_path)))
+        return "hashpartitioning(codigo_unico" in plan
+
+    fetched = Portfolio(spark, tiny_dir).table("csv_records")
+    run = medallion.Medallion(spark, str(tmp_path), AS_OF, fetched, workbook_headers=True)
+    run.run(last="bronze")
+    from_sources = tuples(dashboard.gap_by_sector(spark, str(tmp_path)))
+    run.run("silver", "gold")
+    run.run("star_schema")
+    assert next(tmp_path.glob("export/fact*/*.csv")).read_text().startswith("SK_Proyecto,")
+    assert not is_built_from_sources()
+    assert_same_rows(tuples(dashboard.gap_by_sector(spark, str(tmp_path))), from_sources)
+
+    with session_settings(spark, {AS_OF_SETTING: "2026-07-01"}):
+        assert is_built_from_sources()
+    run.run("bronze", "bronze")
+    assert is_built_from_sources()
+
+
+@pytest.mark.parametrize("steps", [("platinum", "gold"), ("gold", "silver")])
 def test_unknown_or_inverted_steps_are_refused(spark, tmp_path, steps):
     with pytest.raises(ValueError, match=steps[0]):
         medallion.Medallion(spark, str(tmp_path), AS_OF).run(*steps)
