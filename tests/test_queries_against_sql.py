@@ -9,9 +9,35 @@ from tests.support import assert_matches_sql, plan_of
 STATED = {name: query for name, query in all_queries().items() if sql.is_stated(name)}
 
 
+@pytest.fixture
+def plans(spark, monkeypatch) -> list[str]:
+    """The plans of all that is checkpointed, written or collected while a query is being built."""
+    seen, frame_type = [], type(spark.range(0))
+
+    def noting(action):
+        def act(rows, *arguments):
+            seen.append(plan_of(rows))
+            return action(rows, *arguments)
+
+        return act
+
+    for name in ("checkpoint", "collect", "toArrow"):
+        monkeypatch.setattr(frame_type, name, noting(getattr(frame_type, name)))
+    monkeypatch.setattr(frame_type, "write", property(noting(frame_type.write.fget)))
+    return seen
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_statement(spark, data_dir, name):
-    result = STATED[name](spark, data_dir)
+def test_query_matches_its_statement(spark, data_dir, name, plans):
+    assert_matches_sql(STATED[name](spark, data_dir), data_dir, name)
     for unscalable in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert unscalable not in plan_of(result)
-    assert_matches_sql(result, data_dir, name)
+        assert not any(unscalable in plan for plan in plans)
+
+
+def test_standstills_are_stitched_across_slices(at_scale, odd_dir):
+    assert_matches_sql(STATED["stalled_works"](at_scale, odd_dir), odd_dir, "stalled_works")
+
+
+def test_the_plans_before_a_write_are_seen(spark, tiny_dir, plans):
+    assert "Join" not in plan_of(STATED["silver_master"](spark, tiny_dir))
+    assert any("Join" in plan for plan in plans)
