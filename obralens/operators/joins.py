@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
-from obralens.operators.ordering import top_per_key
 from obralens.operators.shaping import union_labelled
 from obralens.session import shuffle_partitions
 
@@ -18,7 +17,6 @@ MAX_BROADCAST_BYTES = 64 * 2**20
 # Hot keys are looked for in a sample. It steers how rows are spread, never which are joined.
 SAMPLE_FRACTION = 0.01
 MIN_HOT_ROWS = 5_000
-MAX_HOT_KEYS = 100
 SPLITS_PER_PARTITION = 4
 
 
@@ -96,45 +94,46 @@ def salted_join(
     if not any(splits.values()):
         return shuffled_join(left, right, keys, how)
 
-    n_left = _split_count(splits.get("left"), keys)
-    n_right = _split_count(splits.get("right"), keys)
+    hashes = {key for own in splits.values() for key in own}
+    counts = [(key, splits["left"].get(key), splits.get("right", {}).get(key)) for key in hashes]
+    hot = left.sparkSession.createDataFrame(counts, "_hash bigint, _n_left int, _n_right int")
+    is_hot = F.xxhash64(*keys) == F.col("_hash")
+    left, right = (side.join(F.broadcast(hot), is_hot, "left") for side in (left, right))
+    n_left, n_right = (F.coalesce(name, F.lit(1)) for name in ("_n_left", "_n_right"))
     left = _salted(left, "_left_salt", _deal(left_spread, n_left), "_right_salt", n_right)
     right = _salted(right, "_right_salt", _deal(right_spread, n_right), "_left_salt", n_left)
-    right = right.withColumn("_matched", F.lit(True))
+    right = right.drop(*hot.columns).withColumn("_matched", F.lit(True))
     joined = shuffled_join(left, right, [*keys, "_left_salt", "_right_salt"], how)
     # A key that is hot on the right has partners, so a copy that met none in its split is spare.
     return joined.where(F.col("_matched").isNotNull() | (n_right == 1)).drop(
-        "_left_salt", "_right_salt", "_matched"
+        "_left_salt", "_right_salt", "_matched", *hot.columns
     )
 
 
 def _hot_splits(sides: Mapping[str, DataFrame], keys: Sequence[str]) -> dict[str, dict[int, int]]:
-    """For each side, the hashes of at most `MAX_HOT_KEYS` keys and the splits that each needs."""
-    hashes = {side: rows.select(F.xxhash64(*keys).alias("key")) for side, rows in sides.items()}
-    sample = union_labelled(hashes, "side").sample(SAMPLE_FRACTION, seed=0)
-    # A side's total comes along as its count under a null key, which no hash is.
-    counts = sample.groupingSets([["side"], ["side", "key"]], "side", "key").count()
-    common = top_per_key(counts, ["side"], [F.desc("count"), "key"], MAX_HOT_KEYS + 1).collect()
-
-    n_splits = shuffle_partitions(sample.sparkSession) * SPLITS_PER_PARTITION
+    """For each side, the hashes of its hot keys and the splits that each needs.
+
+    A key is hot if it alone overfills a split, so there are fewer such keys than splits.
+    """
+    n_splits = shuffle_partitions(sides["left"].sparkSession) * SPLITS_PER_PARTITION
     least = MIN_HOT_ROWS * SAMPLE_FRACTION
-    per_split = {side: max(n / n_splits, least) for side, key, n, _ in common if key is None}
+
+    def commonest(rows: DataFrame) -> DataFrame:
+        sample = rows.select(F.xxhash64(*keys).alias("key")).sample(SAMPLE_FRACTION, seed=0)
+        # The total comes along as the count under a null key, which no hash is.
+        counts = sample.rollup("key").count().where(F.col("count") > least)
+        return counts.orderBy(F.desc("count")).limit(n_splits + 1)
+
+    counts = {side: commonest(rows) for side, rows in sides.items()}
+    common = union_labelled(counts, "side").collect()
+    per_split = {side: max(n / n_splits, least) for side, key, n in common if key is None}
     splits = {side: {} for side in sides}
-    for side, key, n, _ in common:
+    for side, key, n in common:
         if key is not None and n > per_split[side]:
             splits[side][key] = math.ceil(n / per_split[side])
     return splits
 
 
-def _split_count(splits: Mapping[int, int] | None, keys: Sequence[str]) -> Column:
-    if not splits:
-        return F.lit(1)
-    counts = F.map_from_arrays(
-        F.lit(list(splits)).cast("array<bigint>"), F.lit(list(splits.values()))
-    )
-    return F.coalesce(F.try_element_at(counts, F.xxhash64(*keys)), F.lit(1))
-
-
 def _deal(spread_by: str | None, n_splits: Column) -> Column:
     return F.pmod(F.xxhash64(spread_by), n_splits).cast("int") if spread_by else F.lit(0)
 

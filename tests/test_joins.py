@@ -52,6 +52,14 @@ def test_a_hot_key_does_not_end_up_in_one_task(at_scale, monkeypatch):
     assert largest_task_share(joins.salted_join(left, right, ["k"], "id", "r")) < 1 / 4
 
 
+def test_every_hot_key_is_split_however_many_there_are(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MIN_HOT_ROWS", 5)
+    monkeypatch.setattr(joins, "SAMPLE_FRACTION", 1.0)
+    monkeypatch.setattr(joins, "SPLITS_PER_PARTITION", 75)
+    rows = spark.range(ROWS).withColumn("k", F.col("id") % 300)
+    assert list(joins._hot_splits({"left": rows}, ["k"])["left"].values()) == [2] * 300
+
+
 def test_even_keys_are_not_salted(at_scale):
     rows = at_scale.range(ROWS).withColumn("k", F.col("id"))
     assert "salt" not in plan_of(joins.salted_join(rows, rows.toDF("r", "k"), ["k"], "id", "r"))
@@ -63,5 +71,6 @@ def test_a_table_is_broadcast_only_while_it_is_small(at_scale, monkeypatch):
     small = joins.lookup(rows, names, ["k"], "l")
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 50_000)
     large = joins.lookup(rows, names, ["k"], "l")
-    assert "Broadcast" in plan_of(small) and "Broadcast" not in plan_of(large)
+    assert "BroadcastHashJoin [k#" in plan_of(small) and "SortMergeJoin" not in plan_of(small)
+    assert "BroadcastHashJoin [k#" not in plan_of(large) and "SortMergeJoin [k#" in plan_of(large)
     assert_same(large, small)
