@@ -1,7 +1,8 @@
 """The corpus tables, and what the operators share on the Spark side."""
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import Generic, TypeVar
 
 from pyspark import cloudpickle
@@ -9,14 +10,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obralens.session import not_yet_set, tuned
-from obralens.sources.storage import new_work_folder, stored
+from obralens.sources.storage import new_work_folder, shared_folder, stored, temporary_folder
 from obralens.sources.tables import read_table
 
 T = TypeVar("T")
 
+Save = Callable[[DataFrame, str], DataFrame]
+
 # Stands for a null id wherever ids must be numbers. It sorts after all others.
 NULL_ID = 2**63 - 1
 
+# The columns by which `identified` tells documents apart, even if they share an id.
+DOCUMENT = ["id", "text_hash"]
+
 # Tasks need some thirty times a batch of text as working memory, so batches are kept small.
 BATCH_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 
@@ -43,6 +49,13 @@ def saved(rows: DataFrame, purpose: str) -> DataFrame:
     return stored(rows, new_work_folder(rows.sparkSession, purpose))
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Save]:
+    """A function like `saved`, whose tables are removed after the block."""
+    with temporary_folder(spark, shared_folder(spark)) as folder:
+        yield lambda rows, name: stored(rows, f"{folder}/{name}")
+
+
 def id_number(name: str) -> Column:
     """An id column as a bigint that is never null."""
     return F.coalesce(F.col(name).cast("bigint"), F.lit(NULL_ID))

@@ -3,13 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from obralens.llm.corpus import identified
+from obralens.llm.corpus import DOCUMENT, identified
 from obralens.operators.joins import shuffled_join
 
 LINE_PADDING = " \t\v\f\r"
 
-DOCUMENT = ["id", "text_hash"]
-
 
 def remove_repeated_lines(documents: DataFrame, window_lines: int = 3) -> DataFrame:
     """Take from `text` every line that a later occurrence of a window of lines covers.

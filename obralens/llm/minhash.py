@@ -1,6 +1,7 @@
 """Shingle sets and their tensored MinHash sketches, as Spark columns."""
 
 from dataclasses import dataclass
+from fractions import Fraction
 from itertools import pairwise
 
 import numpy as np
@@ -12,6 +13,20 @@ from pyspark.sql import functions as F
 from obralens.llm.words import MIXERS, WHITE_SPACE, Words, list_array, mixed, offsets_of, runs_of
 
 
+@dataclass(frozen=True)
+class Similarity:
+    """Two texts are linked if the Jaccard similarity of their shingles reaches `threshold`."""
+
+    shingle_words: int = 5
+    threshold: Fraction = Fraction(3, 4)
+
+    def holds(self, overlap: Column, size: Column, other_size: Column) -> Column:
+        """Whether sets of these sizes are linked if they share so many shingles."""
+        above, below = self.threshold.as_integer_ratio()
+        overlap = overlap.cast("bigint")
+        return below * overlap >= above * (size - overlap + other_size)
+
+
 @dataclass(frozen=True)
 class Tensoring:
     """Hash tables from pairs of half keys (Andoni and Indyk, 2006; Christiani, SISAP 2019).

@@ -3,36 +3,30 @@
 1. Documents with the same set of shingles become one.
 2. Half keys that no other set has are dropped, and each pair of the rest names a bucket.
 3. Every member of a bucket is verified against its hub only, so work is linear in the bucket.
-4. Where that leaves members of a bucket in different groups, an exact prefix filter (Xiao, Wang,
-   Lin and Yu, WWW 2008) finds the links among them. No bucket is capped, and none is squared.
+4. Where that leaves members of a bucket in different groups, an exact prefix filter finds the links
+   among them. No bucket is capped, and none is joined with itself.
 """
 
-from dataclasses import dataclass
-from fractions import Fraction
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from obralens.llm.corpus import id_number, id_or_null, identified, prepared, saved
-from obralens.llm.minhash import Tensoring, shingle_set, sketch
+from obralens.llm.corpus import (
+    DOCUMENT,
+    Save,
+    id_number,
+    id_or_null,
+    identified,
+    prepared,
+    saved,
+    scratch_tables,
+)
+from obralens.llm.minhash import Similarity, Tensoring, shingle_set, sketch
+from obralens.llm.prefix_filter import prefix_candidates
 from obralens.operators.components import connected_components
 from obralens.operators.joins import batch_filter, salted_join, shuffled_join
 from obralens.operators.ordering import first_per_key
 
 
-@dataclass(frozen=True)
-class Similarity:
-    """Two texts are linked if the Jaccard similarity of their shingles reaches `threshold`."""
-
-    shingle_words: int = 5
-    threshold: Fraction = Fraction(3, 4)
-
-    def holds(self, overlap: Column, size: Column, other_size: Column) -> Column:
-        """Whether sets of these sizes are linked if they share so many shingles."""
-        above, below = self.threshold.as_integer_ratio()
-        return below * overlap.cast("bigint") >= above * (size + other_size - overlap)
-
-
 def near_duplicate_groups(
     documents: DataFrame, similarity: Similarity = Similarity(), tensoring: Tensoring = Tensoring()
 ) -> DataFrame:
@@ -43,76 +37,49 @@ def near_duplicate_groups(
     smallest id that links lead to, null counting as the largest, and `kept` tells that it is the
     row's own. Rows that share an id are each judged by their text. Other columns are ignored.
     """
-    prepared(documents.sparkSession)
-    texts = identified(documents).select("id", "text_hash", "row.text")
-    sketched = sketch("text", similarity.shingle_words, tensoring).alias("sketch")
-    sketches = saved(
-        texts.select("id", "text_hash", sketched).select("id", "text_hash", "sketch.*"), "sketches"
-    )
-    distinct = saved(
-        first_per_key(sketches.where("n_shingles > 0"), ["fingerprint"], ["id", "text_hash"])
-        .withColumn("node", F.xxhash64("fingerprint")),
-        "distinct-sets",
-    )
-    groups = _groups(texts, distinct, similarity)
-
-    members = saved(shuffled_join(groups, distinct.select("node", "id"), ["node"]), "members")
-    smallest = members.groupBy("component").agg(F.min("id").alias("smallest"))
-    named = salted_join(members.drop("id"), smallest, ["component"], "node")
-    first_ids = shuffled_join(distinct, named, ["node"]).select(
-        "fingerprint", F.coalesce("smallest", "id").alias("first_id")
-    )
-    return (
-        salted_join(sketches, first_ids, ["fingerprint"], "id")
-        .withColumn("component_id", F.coalesce("first_id", "id"))
-        .select(
-            id_or_null("id").alias("doc_id"),
-            "n_shingles",
-            id_or_null("component_id"),
-            (F.col("id") == F.col("component_id")).alias("kept"),
-            "text_hash",
-        )
-    )
+    texts = identified(documents).select(*DOCUMENT, "row.text")
+    sketched = texts.withColumn("sketch", sketch("text", similarity.shingle_words, tensoring))
+    with scratch_tables(prepared(documents.sparkSession)) as save:
+        sketches = save(sketched.select(*DOCUMENT, "sketch.*"), "sketches")
+        firsts = first_per_key(sketches.where("n_shingles > 0"), ["fingerprint"], DOCUMENT)
+        distinct = save(firsts.withColumn("node", F.monotonically_increasing_id()), "distinct")
+        spokes = save(_spokes(distinct, save), "spokes")
+        nodes = spokes.select("node").distinct()
+        linkable = save(shuffled_join(nodes, distinct.drop("halves"), ["node"]), "linkable")
+        sets = save(_full_sets(texts, linkable, similarity), "sets")
+
+        groups = _groups(spokes, sets, similarity, save)
+        members = save(shuffled_join(groups, linkable, ["node"]), "members")
+        return saved(_labelled(sketches, members), "near-duplicates")
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The rows that `near_duplicate_groups` keeps, whole. Rows equal in id and text fare alike."""
+    """The rows that `near_duplicate_groups` keeps, whole; of rows equal in id and text, any one."""
     dropped = near_duplicate_groups(documents, similarity).where("NOT kept")
-    keys = dropped.select(id_number("doc_id").alias("id"), "text_hash").distinct()
-    return shuffled_join(identified(documents), keys, keys.columns, "left_anti").select("row.*")
-
-
-def _groups(texts: DataFrame, distinct: DataFrame, similarity: Similarity) -> DataFrame:
-    """`node` and `component` of the distinct sets that have a link."""
-    spokes = saved(_spokes(distinct), "spokes")
-    sets = saved(_full_sets(texts, distinct, spokes, similarity), "shingle-sets")
-    to_hubs = spokes.where("node != hub").select("node", "hub").distinct()
-    links = saved(_verified(saved(to_hubs, "candidates"), sets, similarity), "links")
-    groups = saved(connected_components(links), "groups")
+    verdicts = dropped.select(id_number("doc_id").alias("id"), "text_hash", "kept").distinct()
+    once = identified(documents).dropDuplicates(DOCUMENT)
+    return shuffled_join(once, verdicts, DOCUMENT).where(F.isnull("kept")).select("row.*")
 
-    unsettled = saved(_unsettled(spokes, groups, sets), "unsettled-sets")
-    candidates = saved(_prefix_candidates(unsettled, similarity), "candidates")
-    return connected_components(links.union(_verified(candidates, sets, similarity)))
 
-
-def _spokes(distinct: DataFrame) -> DataFrame:
-    """`bucket`, `node` and `hub` for all buckets of several sets.
+def _spokes(distinct: DataFrame, save: Save) -> DataFrame:
+    """`bucket`, `node`, `hub` and `size` for all buckets of several sets.
 
     The hub is the member whose half keys are shared most, as it is likeliest to be near the rest.
     """
     halves = distinct.select("node", F.explode("halves").alias("half"))
-    shared = halves.groupBy("half").count().where("count > 1")
-    own = F.col("halves")
-    buckets = F.transform(
-        own, lambda first, at: F.transform(F.slice(own, 1, at), lambda other: first.bitwiseXOR(other))
-    )
-    entries = saved(
-        salted_join(halves, shared, ["half"], "node", how="inner")
+    sharing = halves.groupBy("half").count().where("count > 1")
+    shared = (
+        salted_join(halves, sharing, ["half"], "node", how="inner")
         .groupBy("node")
         .agg(F.collect_list("half").alias("halves"), F.sum("count").alias("centrality"))
-        .where(F.size(own) > 1),
-        "shared-halves",
-    ).select("node", "centrality", F.explode(F.flatten(buckets)).alias("bucket"))
+        .where(F.size("halves") > 1)
+    )
+
+    def with_earlier_halves(half: Column, place: Column) -> Column:
+        return F.transform(F.slice("halves", 1, place), lambda other: half.bitwiseXOR(other))
+
+    buckets = F.explode(F.flatten(F.transform("halves", with_earlier_halves))).alias("bucket")
+    entries = save(shared, "shared-halves").select("node", "centrality", buckets)
     hubs = (
         entries.groupBy("bucket")
         .agg(F.max(F.struct("centrality", "node"))["node"].alias("hub"), F.count("*").alias("size"))
@@ -121,92 +88,60 @@ def _spokes(distinct: DataFrame) -> DataFrame:
     return salted_join(entries, hubs, ["bucket"], "node", how="inner").drop("centrality")
 
 
-def _full_sets(
-    texts: DataFrame, distinct: DataFrame, spokes: DataFrame, similarity: Similarity
-) -> DataFrame:
-    """`node` and `shingles` of the sets in buckets, from a second reading of just their texts."""
-    keys = ["id", "text_hash"]
-    nodes = spokes.select("node").distinct()
-    wanted = saved(shuffled_join(nodes, distinct.select("node", *keys), ["node"]), "wanted-texts")
-    candidates = batch_filter(wanted, keys)(texts).dropDuplicates(keys)
-    return shuffled_join(candidates, wanted, keys, "inner").select(
+def _full_sets(texts: DataFrame, wanted: DataFrame, similarity: Similarity) -> DataFrame:
+    """`node` and `shingles` of some sets, from a second reading of just their texts."""
+    candidates = batch_filter(wanted, DOCUMENT)(texts).dropDuplicates(DOCUMENT)
+    return shuffled_join(candidates, wanted, DOCUMENT, "inner").select(
         "node", shingle_set("text", similarity.shingle_words).alias("shingles")
     )
 
 
+def _groups(spokes: DataFrame, sets: DataFrame, similarity: Similarity, save: Save) -> DataFrame:
+    """`node` and `component` of the sets that have a link."""
+    to_hubs = save(spokes.where("node != hub").select("node", "hub").distinct(), "to-hubs")
+    links = save(_verified(to_hubs, sets, similarity), "links")
+    unsettled = save(_unsettled(spokes, connected_components(links), sets, save), "unsettled")
+    across = save(prefix_candidates(unsettled, similarity, save), "across-groups")
+    return connected_components(links.union(_verified(across, sets, similarity)))
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs of nodes, as `a` and `b`, whose full sets are similar enough."""
-    pairs = pairs.toDF("a", "b")
-    pairs = shuffled_join(pairs, sets.toDF("a", "set_a"), ["a"], "inner")
+    """The pairs of nodes, as `a` and `b`, whose full sets are similar enough; `b` may be hot."""
+    pairs = shuffled_join(pairs.toDF("a", "b"), sets.toDF("a", "set_a"), ["a"], "inner")
     pairs = salted_join(pairs, sets.toDF("b", "set_b"), ["b"], "a", how="inner")
     overlap = F.size(F.array_intersect("set_a", "set_b"))
     return pairs.where(similarity.holds(overlap, F.size("set_a"), F.size("set_b"))).select("a", "b")
 
 
-def _unsettled(spokes: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
+def _unsettled(spokes: DataFrame, groups: DataFrame, sets: DataFrame, save: Save) -> DataFrame:
     """The sets, with their `component`, of the buckets whose spokes lie in several groups."""
-    placed = saved(
-        shuffled_join(spokes.where("size > 2 AND node != hub"), groups, ["node"]).select(
-            "bucket", "node", F.coalesce("component", "node").alias("component")
-        ),
-        "placed-spokes",
-    )
+    component = F.coalesce("component", "node").alias("component")
+    placed = shuffled_join(spokes.where("size > 2 AND node != hub"), groups, ["node"])
+    placed = save(placed.select("bucket", "node", component), "placed-spokes")
     is_divided = F.min("component") != F.max("component")
     divided = placed.groupBy("bucket").agg(is_divided.alias("is_divided")).where("is_divided")
     nodes = salted_join(placed, divided, ["bucket"], "node", how="inner")
     return shuffled_join(nodes.select("node", "component").distinct(), sets, ["node"], "inner")
 
 
-def _prefix_candidates(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Pairs of nodes of different components, among them all that are similar enough.
-
-    With each set's shingles ordered from rare to common, two sets share at most what is `left` of
-    either from the first shingle they share. A passage that many texts quote comes last, and so
-    pairs only texts that are little else. The sets of the largest component at a shingle are never
-    paired with each other, so a large group of near copies costs only as much as it has members.
-    """
-    postings = sets.select(
-        "node", "component", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")
-    )
-    spread = postings.groupBy("shingle").agg(
-        F.count("*").alias("frequency"), (F.min("component") != F.max("component")).alias("bridges")
-    )
-    # A shingle within one component can bring no new link; it counts as rarest and is left out.
-    ordered = (
-        salted_join(postings, spread.where("bridges"), ["shingle"], "node", how="inner")
-        .groupBy("node", "component", "size")
-        .agg(F.sort_array(F.collect_list(F.struct("frequency", "shingle")))["shingle"].alias("rest"))
-        .select("*", F.posexplode("rest").alias("place", "shingle"))
-        .select("shingle", "node", "component", "size", (F.size("rest") - F.col("place")).alias("left"))
+def _labelled(sketches: DataFrame, members: DataFrame) -> DataFrame:
+    """Give each document the smallest id of its set's group, or else of its exact copies."""
+    of_groups = members.groupBy("component").agg(F.min("id").alias("id"))
+    linked = salted_join(members.drop("id"), of_groups, ["component"], "node")
+    smallest = (
+        sketches.where("n_shingles > 0")["fingerprint", "id"]
+        .union(linked["fingerprint", "id"])
+        .groupBy("fingerprint")
+        .agg(F.min("id").alias("smallest"))
     )
-    left, size = F.col("left"), F.col("size")
-    prefixes = saved(ordered.where(similarity.holds(left, size, left)), "prefixes")
-
-    summary = (
-        prefixes.groupBy("shingle", "component")
-        .agg(F.count("*").alias("n"), F.min(size).alias("smallest"))
-        .groupBy("shingle")
-        .agg(
-            F.max(F.struct("n", "component"))["component"].alias("major"),
-            F.min("smallest").alias("smallest"),
-            F.count("*").alias("n_components"),
-        )
-        .where("n_components > 1")
-    )
-    hopeful = saved(
-        salted_join(prefixes, summary, ["shingle"], "node", how="inner")
-        .where(similarity.holds(left, size, F.col("smallest"))),
-        "hopeful-prefixes",
-    )
-    minor = hopeful.where("component != major").select(
-        "shingle", F.struct("node", "component", "size", "left").alias("other")
-    )
-    other = F.col("other")
     return (
-        salted_join(hopeful, minor, ["shingle"], "node", "other", how="inner")
-        .where(F.col("component") != other["component"])
-        .where((F.col("component") == F.col("major")) | (F.col("node") < other["node"]))
-        .where(similarity.holds(F.least(left, other["left"]), size, other["size"]))
-        .select("node", other["node"].alias("partner"))
-        .distinct()
+        salted_join(sketches, smallest, ["fingerprint"], "id")
+        .withColumn("component_id", F.coalesce("smallest", "id"))
+        .select(
+            id_or_null("id").alias("doc_id"),
+            "n_shingles",
+            id_or_null("component_id"),
+            (F.col("id") == F.col("component_id")).alias("kept"),
+            "text_hash",
+        )
     )

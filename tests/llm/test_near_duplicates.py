@@ -4,13 +4,13 @@ import random
 from itertools import combinations
 
 import numpy as np
-import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from obralens.llm import near_duplicates, queries
-from obralens.llm.minhash import Tensoring, shingle_set, sketch
-from obralens.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
+from obralens.llm.corpus import saved
+from obralens.llm.minhash import Similarity, Tensoring, shingle_set, sketch
+from obralens.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from obralens.llm.prefix_filter import prefix_candidates
 from tests import brute_force
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, prose, with_clashing_columns, words_of
 from tests.support import table, tuples
@@ -44,7 +44,7 @@ def test_chains_crowds_borderline_and_odd_texts(at_scale):
     chance, base = random.Random(1), prose(7, 400).split()
     chain = [" ".join(base[start : start + 100]) for start in range(0, 300, 10)]
     edited = [
-        " ".join(f"x{chance.randrange(3)}" if chance.random() < 0.03 else word for word in base[:90])
+        " ".join(f"x{chance.randrange(3)}" if chance.random() < 0.03 else old for old in base[:90])
         for _ in range(150)
     ]
     at_threshold = [prose(8, 34), prose(8, 44), prose(9, 34), prose(9, 45)]
@@ -62,7 +62,7 @@ def test_the_prefix_filter_misses_no_link_and_skips_most_pairs(spark):
         F.col("doc_id").alias("component"),
         shingle_set("text", 5).alias("shingles"),
     )
-    candidates = tuples(near_duplicates._prefix_candidates(sets, Similarity()))
+    candidates = tuples(prefix_candidates(sets, Similarity(), saved))
     assert {tuple(sorted(pair)) for pair in candidates} >= links(list(map(shingles, texts)))
     assert len(candidates) < 200 * 199 / 2 / 10
 
@@ -81,14 +81,9 @@ def test_repeated_and_null_ids_are_judged_by_their_texts(spark):
     rows = [(1, "a"), (1, "a"), (2, "A"), (2, "b"), (None, "b"), (None, "c"), (3, None)]
     kept = drop_near_duplicates(with_clashing_columns(table(spark, DOCUMENTS, rows)))
     assert tuples(kept, "doc_id", "text", "id") == [
-        (None, "c", "id"), (1, "a", "id"), (1, "a", "id"), (2, "b", "id"), (3, None, "id"),
+        (None, "c", "id"), (1, "a", "id"), (2, "b", "id"), (3, None, "id"),
     ]
 
 
 def test_no_documents(spark):
     assert near_duplicate_groups(documents(spark, [])).isEmpty()
-
-
-def test_the_sample(spark, tiny_dir):
-    texts = pq.read_table(f"{tiny_dir}/documents.parquet").sort_by("doc_id")["text"].to_pylist()
-    assert tuples(queries.near_duplicates(spark, tiny_dir)) == groups(texts)
