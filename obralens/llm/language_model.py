@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from obralens.llm.corpus import PerWorker, id_number, id_or_null, prepared, saved
-from obralens.llm.parcels import PARCELS, Batches, Parcel, deliver
+from obralens.llm.parcels import PARCELS, Batches, Parcel, deliver, shard_of
 from obralens.llm.suffix_tree import ROOT, Counts, SuffixTree, Tokens
 from obralens.llm.words import mixed
 from obralens.session import shuffle_partitions
@@ -33,7 +33,8 @@ SUMMED = Parcel(2, ("i8", "i8", "i8", "f8", "f8"))
 
 SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 
-TOKENS_PER_SHARD = 3_000_000
+# A task holds the distinct pairs of one shard, so there are more shards for a larger corpus.
+TOKENS_PER_SHARD = 4_000_000
 
 
 @dataclass(frozen=True)
@@ -89,11 +90,11 @@ class LanguageModel:
         probability of the text, and `base_score` the same by the root alone. Rows that share an id,
         null included, add up. Other columns are ignored.
         """
-        task, n_shards = _binder(documents, self.shared), self.shared.n_shards
+        task = _binder(documents, self.shared)
         texts = documents.select(id_number("doc_id").alias("doc_id"), "text")
         questions = texts.mapInArrow(task(_ask), PARCELS)
-        answers = deliver(self.counts.unionByName(questions), n_shards, task(_answer))
-        return deliver(answers, n_shards, _add_up, SCORES).withColumn("doc_id", id_or_null("doc_id"))
+        answers = deliver(self.counts.unionByName(questions), task(_answer))
+        return deliver(answers, _add_up, SCORES).withColumn("doc_id", id_or_null("doc_id"))
 
 
 def fit_language_model(documents: DataFrame, growth: Growth = Growth()) -> LanguageModel:
@@ -108,7 +109,7 @@ def fit_language_model(documents: DataFrame, growth: Growth = Growth()) -> Langu
     shared = _Shared(tree, n_shards, tree.keys[is_hot])
 
     partial_counts = texts.mapInArrow(_binder(texts, shared)(_count), PARCELS)
-    counts = saved(deliver(partial_counts, n_shards, _merge), "suffix-tree")
+    counts = saved(deliver(partial_counts, _merge), "suffix-tree")
 
     common = counts.mapInArrow(partial(_common_pairs, least), PARCELS).toArrow().to_batches()
     totals, types = _sums_by_node(counts, shared, lambda _, pairs: [pairs.counts, pairs.counts > 0])
@@ -179,10 +180,11 @@ def _count(shared: _Shared, batches: Batches) -> Batches:
 
 
 def _merge(batches: Batches) -> Batches:
-    if batches := list(batches):
-        pairs = Counts.summed(*COUNTED.unpack(batches))
-        shards = np.full(len(pairs.counts), batches[0]["shard"][0].as_py())
-        yield COUNTED.pack(shards, *pairs.fields)
+    """Sums are taken batch by batch, so memory follows the distinct pairs and not their reports."""
+    pairs = Counts(*COUNTED.unpack([]))
+    for batch in batches:
+        pairs = Counts.summed(*map(np.append, pairs.fields, COUNTED.unpack([batch])))
+    yield COUNTED.pack(np.full(len(pairs.counts), shard_of(batch)), *pairs.fields)
 
 
 def _stored_shards(batches: Batches) -> Iterator[Counts]:
@@ -237,8 +239,7 @@ def _ask(shared: _Shared, batches: Batches) -> Batches:
 
 def _answer(shared: _Shared, batches: Batches) -> Batches:
     """A shard's counts are one parcel, so they are all in its first batch."""
-    if (first := next(batches, None)) is None:
-        return
+    first = next(batches)
     counts = Counts(*COUNTED.unpack([first])).including(shared.common)
     for batch in chain([first], batches):
         yield _scored(shared, counts, *ASKED.unpack([batch]))

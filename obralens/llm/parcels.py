@@ -2,12 +2,15 @@
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from obralens.session import shuffle_partitions
 
 PARCELS = "shard int, kind int, payload binary"
 
@@ -26,7 +29,7 @@ class Parcel:
         order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
         fields = [field.astype(dtype)[order] for field, dtype in zip(fields, self.dtypes)]
         shards = shards[order].astype(np.int32)
-        borders = np.flatnonzero(np.diff(shards, prepend=-1, append=-1))
+        borders = _borders(shards)
         compress = zstandard.ZstdCompressor(level=1).compress
         payloads = [
             compress(b"".join(field[start:end].tobytes() for field in fields))
@@ -53,8 +56,28 @@ class Parcel:
 
 
 def deliver(
-    parcels: DataFrame, n_shards: int, receive: Callable[[Batches], Batches], schema: str = PARCELS
+    parcels: DataFrame, receive: Callable[[Batches], Batches], schema: str = PARCELS
 ) -> DataFrame:
-    """Give each shard's parcels to one call of `receive`, in a task of its own."""
-    arrived = parcels.repartitionById(n_shards, "shard").sortWithinPartitions("kind")
-    return arrived.mapInArrow(receive, schema)
+    """Stream each shard's parcels through one call of `receive`. A task takes them in turn."""
+
+    def receive_all(batches: Batches) -> Batches:
+        pieces = (
+            batch[start:end]
+            for batch in batches
+            for start, end in pairwise(_borders(batch["shard"].to_numpy()))
+        )
+        for _, own in groupby(pieces, shard_of):
+            yield from receive(own)
+
+    n_tasks = shuffle_partitions(parcels.sparkSession)
+    arrived = parcels.repartitionById(n_tasks, F.col("shard") % n_tasks)
+    return arrived.sortWithinPartitions("shard", "kind").mapInArrow(receive_all, schema)
+
+
+def shard_of(parcels: pa.RecordBatch) -> int:
+    """The shard to which some parcels were delivered."""
+    return parcels["shard"][0].as_py()
+
+
+def _borders(shards: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.diff(shards, prepend=-1, append=-1))
