@@ -30,9 +30,9 @@ from obralens.operators.ordering import first_per_key, top_per_key
 
 MATCHES = "query_id bigint, vec_id bigint, score bigint"
 
-# Below this squared length no score or bound can overflow, and `NO_CUTOFF` is below them all.
-MAX_SQUARED_LENGTH = 2.0**56
-NO_CUTOFF = -(2**62)
+# Up to this squared length every score fits 64 bits, and `NO_CUTOFF` is below them all.
+MAX_SQUARED_LENGTH = 9.2e18
+NO_CUTOFF = 1 - 2**63
 
 SCORES_AT_ONCE = 1_000_000
 
@@ -62,8 +62,8 @@ def exact_top_k(queries: DataFrame, candidates: DataFrame, search: Search = Sear
 
     A query never finds its own id, gets fewer than k rows only if there are no more candidates,
     and ties go to the smaller id. A row takes no part if its id, its vector or a component is null,
-    or if the vector is longer than 2**28. A shorter vector counts as padded with zeros. Of several
-    vectors under one id the smallest counts. Other columns are ignored.
+    or if its score with itself would overflow. A shorter vector counts as padded with zeros. Of
+    several vectors under one id the smallest counts. Other columns are ignored.
     """
     queries = saved(_usable(queries), "queries")
     # Of equal vectors only the first k + 1 can be in any result, however many there are.
@@ -150,7 +150,7 @@ def _sufficient_entries(lists: _Lists, search: Search) -> np.ndarray:
     cutoffs = lists.queries["cutoff"].fill_null(NO_CUTOFF).to_numpy()[:, None]
     holders = lists.queries["cutoff_id"].fill_null(0).to_numpy()[:, None]
     needed = cutoffs + (lists.candidate_ids > holders)
-    return lists.scores.max(axis=0) * search.n_slices >= needed
+    return (lists.scores >= -(-needed // search.n_slices)).any(axis=0)
 
 
 def _sliced(columns: list[pa.ChunkedArray], n_slices: int) -> list[np.ndarray]:

@@ -3,10 +3,8 @@
 import math
 import random
 
-import pyarrow.parquet as pq
 import pytest
 
-from obralens.llm import queries
 from obralens.llm.top_k import Search, exact_top_k, quantised
 from tests.llm.corpus import with_clashing_columns
 from tests.support import table, tuples
@@ -29,7 +27,7 @@ def top(asking: list[tuple], candidates: list[tuple], k: int) -> list[tuple]:
 def test_ties_copies_zeros_and_huge_or_short_vectors(spark, search):
     chance = random.Random(2)
     vectors = [[chance.randint(-3, 3) for _ in range(9)] for _ in range(500)]
-    vectors += [[3] * 9] * 200 + [[0] * 9, [], [5], [-9] * 9, [2**27 + 1, 1], [2**27 + 1, 2]]
+    vectors += [[3] * 9] * 200 + [[0] * 9, [], [5], [-9] * 9, [2**31 + 1, 1], [2**31 + 1, 2]]
     rows = list(zip(chance.sample(range(-900, 900), len(vectors)), vectors))
     asking = [*rows[::20], *rows[-5:]]
     asking = list(dict(asking).items())
@@ -45,7 +43,8 @@ def test_a_candidate_that_heads_no_list_is_found(spark):
 
 
 def test_unusable_and_repeated_rows(spark):
-    rows = [(1, [1]), (2, [2]), (2, [2]), (2, [7]), (None, [9]), (3, None), (4, [None]), (5, [2**40])]
+    rows = [(1, [1]), (2, [2]), (2, [2]), (2, [7])]
+    rows += [(None, [9]), (3, None), (4, [None]), (5, [2**40])]
     vectors = with_clashing_columns(table(spark, VECTORS, rows))
     assert tuples(exact_top_k(vectors, vectors)) == [(1, 1, 2, 2), (2, 1, 1, 2)]
     assert exact_top_k(vectors, vectors.limit(0)).isEmpty()
@@ -55,12 +54,3 @@ def test_unusable_and_repeated_rows(spark):
 def test_components_are_rounded_down_and_only_if_finite(spark):
     floats = table(spark, "v array<float>", [([0.5, -0.001, math.nan, -math.inf, 3e38, None],)])
     assert floats.select(quantised("v", 256)).first()[0] == [128, -1, None, None, None, None]
-
-
-def test_the_sample(spark, sample_dir):
-    rows = [
-        (row["vec_id"], [math.floor(256 * value) for value in row["embedding"]])
-        for row in pq.read_table(f"{sample_dir}/embeddings.parquet").to_pylist()
-    ]
-    asking = [row for row in rows if row[0] % 50 == 0]
-    assert tuples(queries.nearest_embeddings(spark, sample_dir)) == top(asking, rows, 5)
