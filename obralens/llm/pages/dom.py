@@ -124,6 +124,7 @@ class _TreeBuilder(HTMLParser):
         self._end_block()
 
     def updatepos(self, _: int, position: int) -> int:
+        """Spare the parser its counting of lines, which nothing here reads."""
         return position
 
     def _open(self, tag: str, attributes: dict[str, str | None], outer: _Open) -> None:
@@ -185,7 +186,6 @@ class _TreeBuilder(HTMLParser):
             names = {element.inline_names for _, element in runs}
             names, first = names.pop() if len(names) == 1 else "", runs[0][1]
             link_chars = sum(len(data.strip()) for data, element in runs if element.is_link)
-            self.nodes.append(
-                Node(TEXT, first.block, names, first.is_marked, text, link_chars, self._n_inline_tags)
-            )
+            counts = link_chars, self._n_inline_tags
+            self.nodes.append(Node(TEXT, first.block, names, first.is_marked, text, *counts))
         self._runs, self._n_inline_tags, self._after_break = [], 0, False

@@ -35,10 +35,10 @@ NAME_GROUPS = {
     ),
     "header": "hdr head header top",
     "insert": (
-        "ad ads adsbygoogle adv advert advertisement advertising alert banner byline consent cookie "
-        "cookies cta disclaimer gdpr login meta modal more newsletter notice outbrain overlay "
-        "paywall popular popup promo recommended related search share sharing signup social sponsor "
-        "sponsored subscribe teaser trending"
+        "ad ads adsbygoogle adv advert advertisement advertising alert banner byline consent "
+        "cookie cookies cta disclaimer gdpr login meta modal more newsletter notice outbrain "
+        "overlay paywall popular popup promo recommended related search share sharing signup "
+        "social sponsor sponsored subscribe teaser trending"
     ),
     "comments": (
         "cmt comment commentlist comments discussion disqus feedback replies reply respond "
@@ -152,8 +152,9 @@ def _sibling_statistics(
     families = 2 * forest.parents + (forest.depths > 0)
     order = np.argsort(families, kind="stable")
     sizes = np.bincount(families)
-    places, before, after = (np.empty_like(order) for _ in range(3))
-    places[order], before[order], after[order] = runs_of(sizes)[1], np.roll(order, 1), np.roll(order, -1)
+    ranks = np.argsort(order)
+    places = runs_of(sizes)[1][ranks]
+    before, after = np.roll(order, 1)[ranks], np.roll(order, -1)[ranks]
     n_later = sizes[families] - places - 1
     _, alike, n_alike = np.unique(families << 20 | kinds, return_inverse=True, return_counts=True)
     neighbours = [

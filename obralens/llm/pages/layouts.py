@@ -14,7 +14,9 @@ from obralens.llm.pages.features import NAME_GROUPS
 FILLER = "a of the and with river stone garden evening question mountains understand".split()
 
 # Class names that say nothing about what they hold.
-NEUTRAL_NAMES = "box col container grid inner item page panel row unit wrap wrapper x1 css-9f".split()
+NEUTRAL_NAMES = (
+    "box col container grid inner item page panel row unit wrap wrapper x1 css-9f".split()
+)
 
 
 def labelled_page(seed: int) -> str:
@@ -47,8 +49,8 @@ class _Site(Random):
     def article(self) -> str:
         n_blocks = self.choice([1, 1, 2, 3, 4, 6, 9, 14, 24])
         usual = self.choices([self.paragraph, self.div_paragraph, self.bare_text], [12, 1, 1])[0]
-        kinds = usual, self.heading, self.bullets, self.quotation, self.table, self.interruption
-        weights = self.choice([[1, 0, 0, 0, 0, 0], [20, 3, 2, 2, 1, 0], [12, 2, 1, 1, 1, 3]])
+        kinds = usual, self.heading, self.bullets, self.exhibit, self.interruption
+        weights = self.choice([[1, 0, 0, 0, 0], [20, 3, 2, 4, 0], [12, 2, 1, 2, 3]])
         blocks = [usual(), *(kind() for kind in self.choices(kinds, weights, k=n_blocks - 1))]
         if self.chance(0.2):
             step, tag = self.randint(1, 4), self.choice(["section", "div"])
@@ -86,6 +88,15 @@ class _Site(Random):
     def bullets(self) -> str:
         return "<ul>" + self.several(1, 5, lambda: f"<li>{self.any_text()}") + "</ul>"
 
+    def exhibit(self) -> str:
+        return self.choice([self.quotation, self.quotation, self.table, self.figure, self.source])()
+
+    def figure(self) -> str:
+        return f"<figure><img><figcaption>{self.any_text()}</figcaption></figure>"
+
+    def source(self) -> str:
+        return f"<p>{self.words(0, 4)} {self.link(9)}.</p>"
+
     def quotation(self) -> str:
         content = self.choice([self.prose, self.paragraph])()
         return "<{0}>{1}</{0}>".format(self.choice(["blockquote", "pre"]), content)
@@ -171,7 +182,8 @@ class _Site(Random):
     def name(self, group: str) -> str:
         """A word of the group; now and then with a misleading one, as in `post-comments`."""
         misleading = self.choice(["furniture", "header"]) if group == "content" else "content"
-        groups = [misleading, group] if self.chance(0.04 if group == "content" else 0.2) else [group]
+        misleads = self.chance(0.04 if group == "content" else 0.2)
+        groups = [misleading, group] if misleads else [group]
         return "-".join(self.choice(NAME_GROUPS[each].split()) for each in groups)
 
     def wrapped(self, content: str) -> str:
