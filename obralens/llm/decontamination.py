@@ -5,6 +5,7 @@ letters and digits to one space. The automaton holds each window of consecutive
 """
 
 import math
+import string
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -20,7 +21,6 @@ from obralens.llm.corpus import PerWorker, saved, with_fields
 from obralens.llm.words import NOT_ALPHANUMERIC, SPACE, Words, offsets_of
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 # An automaton takes about fifty times the bytes of its windows in every Python worker.
 MAX_WINDOW_BYTES = 8 * 2**20
@@ -63,13 +63,14 @@ def find_contamination(
         share = windows.where(F.pmod(F.xxhash64("window", "item_id"), n_passes) == number)
         found = _scanned(saved(found, "contamination") if number else found, share.toArrow())
 
-    n_hit = F.aggregate("spans", F.lit(0).cast("bigint"), lambda n, s: n + s.end_word - s.first_word)
+    n_hit = F.expr("aggregate(spans, 0L, (total, span) -> total + span.end_word - span.first_word)")
     return found.withColumns({"n_hit": n_hit, "contaminated": F.size("spans") > 0})
 
 
 def benchmark_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     """The distinct pairs of a normalised `window` and its `item_id` as a string."""
-    words = F.regexp_extract_all(F.translate("text", UPPER_CASE, UPPER_CASE.lower()), F.lit(WORD), 0)
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    words = F.regexp_extract_all(lowered, F.lit(WORD), 0)
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - window_words + 1, F.lit(1)))
     windows = F.transform(starts, lambda at: F.array_join(F.slice("words", at, window_words), " "))
     return (

@@ -50,7 +50,7 @@ class Training:
 
 
 class Terms(NamedTuple):
-    """The hashes of the terms that count, and the log of how much commoner each is in toxic texts."""
+    """The terms that count, and the log of how much commoner each is in toxic texts."""
 
     hashes: np.ndarray
     log_ratios: np.ndarray

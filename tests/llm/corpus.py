@@ -15,8 +15,9 @@ ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 # Texts that are hard on a tokenizer.
 ODD_TEXTS = [
-    None, "", " ", "\n\n\n", "a", "It's  HERE,\tisn't it?\r\n\n  1,234.5", "Ñandú\xa0ÉTÉ\u2003 \u3000x",
-    "🙂 日本語 \x00\x1c\x85 \uffff", " '''ll 's", "z" * 3_000, "ends in space ", "\nstarts anew",
+    None, "", " ", "\n\n\n", "a", "It's  HERE,\tisn't it?\r\n\n  1,234.5",
+    "Ñandú\xa0ÉTÉ\u2003 \u3000x", "🙂 日本語 \x00\x1c\x85 \uffff", " '''ll 's", "z" * 3_000,
+    "ends in space ", "\nstarts anew",
 ]
 
 # Names that operators use for their own columns.

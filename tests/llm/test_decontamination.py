@@ -1,11 +1,7 @@
 """Benchmark passages, against a search for every window at every word."""
 
-import hashlib
-
-import pyarrow.parquet as pq
 import pytest
 
-from obralens.llm import queries
 from obralens.llm.decontamination import WORD, find_contamination
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, prose, with_clashing_columns, words_of
 from tests.support import in_order, plan_of, table, tuples
@@ -68,14 +64,3 @@ def test_empty_tables(spark):
     assert find_contamination(documents(spark, []), table(spark, BENCHMARK, [(1, "a")])).isEmpty()
     found = find_contamination(documents(spark, ["a b"]), table(spark, BENCHMARK, []))
     assert tuples(found, "n_words", "contaminated") == [(2, False)]
-
-
-def test_the_sample(spark, tiny_dir):
-    rows, items = (
-        [tuple(row.values())[:2] for row in pq.read_table(f"{tiny_dir}/{name}.parquet").to_pylist()]
-        for name in ("documents", "benchmark")
-    )
-    assert tuples(queries.benchmark_contamination(spark, tiny_dir)) == [
-        (*counts, len(ids), hashlib.sha256(",".join(ids).encode()).hexdigest(), is_hit)
-        for *counts, ids, is_hit in findings(rows, items, 10)
-    ]

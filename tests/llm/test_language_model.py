@@ -66,7 +66,7 @@ class PlainTree:
 
 
 def patterned(seed: int) -> str:
-    """Made-up text in which `the` is a third of all words, and what ends a phrase lies three back."""
+    """Made-up text in which `the` is a third of all words and the first word decides a phrase."""
     chance, phrases = random.Random(seed), ("red the big the apple", "blue the big the sea")
     return " ".join(f"{chance.choice(phrases)} w{chance.randrange(300)}" for _ in range(20))
 

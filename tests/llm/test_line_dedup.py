@@ -26,7 +26,8 @@ def deduplicated(texts: list[str | None]) -> list[tuple]:
 
 
 def test_only_later_runs_of_three_or_more_lines_go(spark):
-    texts = ["a\nb\nc\nd", "x\n a\n\nb\r\nc\nd\ny", "a\nb\nz\nc\nd", "a\nb\nc", "p\nq\nr\n-\np\nq\nr"]
+    texts = ["a\nb\nc\nd", "x\n a\n\nb\r\nc\nd\ny", "a\nb\nz\nc\nd", "a\nb\nc"]
+    texts.append("p\nq\nr\n-\np\nq\nr")
     result = remove_repeated_lines(documents(spark, texts))
     assert column(result, "text", by="doc_id") == [texts[0], "x\ny", texts[2], "", "p\nq\nr\n-"]
 

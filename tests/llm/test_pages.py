@@ -19,7 +19,7 @@ from tests.llm.corpus import with_clashing_columns
 from tests.support import plan_of, table, tuples
 
 TITLE = "The river rose in the night"
-FIRST = "By morning the lower town stood in water, and the ferry had stopped. " * 3 + "Nobody was hurt."
+FIRST = "By morning the town stood in water, and the ferry had stopped. " * 3 + "Nobody was hurt."
 SECOND = "The council meets on Friday to decide about the dyke, which is ninety years old."
 OTHER = "I have lived here for forty years and nobody has ever listened to what we say. " * 4
 MENU = "<a href=/>Home</a> <a href=/news>News</a> <a href=/about>About us</a>"
@@ -65,6 +65,7 @@ LAYOUTS = {
     ),
     "bare": HEAD + BODY,
 }
+SOUP = [*"<>/!-[&#;= a\0", *re.findall("<.*?>", "".join(LAYOUTS.values()))]
 
 
 @pytest.fixture(scope="module")
@@ -91,7 +92,7 @@ def test_blocks_are_what_a_browser_shows(page, expected):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.sampled_from([*"<>/!-[&#;= a\0", *re.findall("<.*?>", "".join(LAYOUTS.values()))])))
+@given(st.lists(st.sampled_from(SOUP)))
 def test_any_tag_soup_makes_a_tree(parts):
     nodes = parse_page("".join(parts))
     assert all(node.parent < place for place, node in enumerate(nodes) if place)

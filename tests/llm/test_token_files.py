@@ -68,7 +68,8 @@ def test_any_sequence_is_read_without_a_copy(spark, tmp_path):
 
 
 def test_the_file_of_a_lost_attempt_is_ignored_and_no_folder_is_reused(spark, tmp_path):
-    arguments = documents(spark, ["a"]), str(tmp_path), tokenizer_file(queries.TOKENIZER_FILE), SHORT
+    tokenizer = tokenizer_file(queries.TOKENIZER_FILE)
+    arguments = documents(spark, ["a"]), str(tmp_path), tokenizer, SHORT
     written = write_token_files(*arguments).first().file
     shutil.copy(tmp_path / written, tmp_path / "tokens-000000-lost.arrow")
     assert read_in_order(spark, tmp_path) == laid_out([(0, "a")])
