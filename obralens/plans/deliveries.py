@@ -1,6 +1,6 @@
 """The star delivered as changes, so that a BI extract is refreshed without reloading the fact."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -111,7 +111,7 @@ class StarDeliveries:
         return union_all([no_changes, changes])
 
     def _stage(self, export: Export, folder: str) -> Mapping[str, DataFrame]:
-        def staged(name: str, find_changes) -> DataFrame:
+        def staged(name: str, find_changes: Callable[[str], DataFrame]) -> DataFrame:
             if storage.is_complete(self._spark, f"{folder}/{name}"):
                 return storage.read_stored(self._spark, f"{folder}/{name}")
             return storage.stored(find_changes(name), f"{folder}/{name}")
@@ -135,7 +135,9 @@ class StarDeliveries:
 
     def _new_members(self, dimension: Dimension, listings: DataFrame) -> DataFrame:
         table = self._tables[dimension.table]
-        return dimension.new_members(table, listings) if table.exists() else dimension.build(listings)
+        if table.exists():
+            return dimension.new_members(table, listings)
+        return dimension.build(listings)
 
     def _with_stored(self, name: str, new_members: DataFrame) -> DataFrame:
         table = self._tables[name]

@@ -36,7 +36,7 @@ class ProjectHistory:
         return empty_table(self._spark, VERSIONS)
 
     def merge(self, export: Export) -> None:
-        """End and begin the versions that an export changes, in one write that is safe to repeat."""
+        """End and begin the versions that an export changes, in one repeatable write."""
         if not self._merged.is_due(export.exported_at):
             return
         time, before, now = time_literal(export.exported_at), F.col("before"), F.col("now")

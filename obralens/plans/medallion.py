@@ -132,7 +132,8 @@ class Medallion:
     def _run_star_schema(self) -> Sizes:
         gold = self.read("gold")
         store = partial(self._store, projects_from_gold(gold), "projects", self._origin("gold"))
-        projects, dimensions = run_together(self.spark, [store, partial(star.keyed_dimensions, gold)])
+        number_members = partial(star.keyed_dimensions, gold)
+        projects, dimensions = run_together(self.spark, [store, number_members])
         reports = f"{self.root}/reports/star"
 
         def check_and_export() -> Sizes:

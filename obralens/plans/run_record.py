@@ -38,7 +38,7 @@ class TableSize(NamedTuple):
 
 
 class RunRecord:
-    """One run's entries. Each is a small JSON file that needs no job, so it can tell of any failure."""
+    """One run's entries. Each is a small JSON file, written even when no job can run."""
 
     def __init__(self, spark: SparkSession, root: str):
         self._spark, self._folder = spark, _folder(root)

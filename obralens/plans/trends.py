@@ -67,7 +67,7 @@ def open_project_backlog(projects: DataFrame, first_month: date, last_month: dat
 
 
 def time_to_closure(projects: DataFrame, as_of: datetime) -> DataFrame:
-    """The Kaplan-Meier share of projects still open after each duration, by sector, region and year.
+    """The Kaplan-Meier share still open after each duration, by sector, region and year.
 
     A project that has not closed by `as_of` counts for as long as it was seen open. A closed one
     without a usable closing date is left out. The windows run over distinct durations only.

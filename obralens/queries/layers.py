@@ -133,7 +133,7 @@ def medallion_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def medallion_run_record(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The record of a root on which a run from gold fails for lack of silver and a whole one follows.
+    """The record of two runs: one from gold, which fails for lack of silver, and a whole one.
 
     A row per run, step begun and table made, with its status, seconds, rows and columns. The step
     `total` is a run as a whole. It tells an operator what failed and whether a layer has shrunk.

@@ -37,7 +37,7 @@ def land_files(
     Returns a row per attempt with its `outcome`, its own size `n_bytes` and the final size of its
     file, `landed_bytes`. An attempt that brought nothing leaves no file behind: a file stream
     remembers every path it has seen, so a placeholder would hide the real file from it. A name that
-    Spark cannot handle, such as `_a.csv` or `10:30.csv`, is escaped on disk and restored on reading.
+    Spark cannot handle, such as `_a.csv` or `10:30.csv`, is escaped on disk and read back whole.
     """
     spark = fetched.sparkSession
     landing = storage.qualified(spark, landing)

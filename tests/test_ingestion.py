@@ -80,7 +80,8 @@ def test_a_name_that_is_not_plain_is_refused(spark, tmp_path, name):
 def test_names_that_spark_would_hide_or_misread_are_loaded(spark, tmp_path):
     names = ["_2026.csv", "export 10:30.csv", "a.csv.gz", "a.csv._COPYING_", "..", ".a.csv.gz.crc"]
     names += ["%5F2026.csv", "%255F2026.csv", "%:", "a=b"]
-    landing, fetched = f"{tmp_path}/landing", fetches(spark, *((name, ["x", "1"]) for name in names))
+    landing = f"{tmp_path}/landing"
+    fetched = fetches(spark, *((name, ["x", "1"]) for name in names))
     landed = tuples(land_files(fetched, landing), "file_name", "outcome", "landed_bytes")
     assert landed == [(name, "LANDED", 4) for name in sorted(names)]
     assert set(tuples(land_files(fetched, landing), "outcome")) == {("SKIPPED",)}
@@ -98,7 +99,8 @@ def test_every_character_of_unicode_is_read_as_the_standard_library_reads_it(spa
     records = ["a,b,c", "1,a\uffffb,c", "2,d,e"]
     for value in values:
         for quoting in (csv.QUOTE_MINIMAL, csv.QUOTE_ALL):
-            csv.writer(line := io.StringIO(), quoting=quoting).writerow([value, f"x{value}y", value])
+            line = io.StringIO()
+            csv.writer(line, quoting=quoting).writerow([value, f"x{value}y", value])
             records.append(line.getvalue().removesuffix("\r\n"))
     rows = brute_force.csv_rows("\n".join(records))[1:]
     expected = [("all.csv", at, *row) for at, row in enumerate(rows, start=1)]

@@ -89,7 +89,10 @@ ANSWERS = {
         (JUNE, "SIN DATO", 1, 1, None),
     ],
     "stalled_works": [
-        ("A", datetime(2026, 1, 1), *[datetime(2026, 4, 15)] * 2, 104, 3, 45.0, 70.0, "AGUA", "NORTE"),
+        (
+            "A", datetime(2026, 1, 1), datetime(2026, 4, 15), datetime(2026, 4, 15), 104, 3, 45.0,
+            70.0, "AGUA", "NORTE",
+        ),
     ],
     "cost_growth_by_sector": [
         ("AGUA", "GROWN", 1, 100 / 3, 25.0, 1, 1, 40.0),
