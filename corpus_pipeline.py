@@ -5,6 +5,8 @@ corpus tables. All but the last return the columns they were given. What becomes
 texts and repeated rows is as each operator states; a text that came null or empty passes them all.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from obralens.llm.line_dedup import remove_repeated_lines
 from obralens.llm.near_duplicates import drop_near_duplicates
 from obralens.llm.queries import RANKS_FILE
 from obralens.llm.toxicity import fit_to_flags
+from obralens.session import build_session
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,9 +73,22 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("tables", help="folder of the tables documents, labels and benchmark")
+    parser.add_argument("output", help="new folder to store the token ids in, as Parquet")
+    options = parser.parse_args()
+    run(build_session(), options.tables).write.parquet(options.output)
+
+
 def _wrapped(docs: DataFrame, without_text: bool = False) -> DataFrame:
     """Id and text beside the whole `document`, in which no operator's columns can clash."""
     document = F.struct("*")
     if without_text:
         document = document.withField("text", F.lit(None).cast("string"))
     return docs.select("doc_id", "text", document.alias("document"))
+
+
+if __name__ == "__main__":
+    main()
