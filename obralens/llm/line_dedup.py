@@ -42,8 +42,9 @@ def remove_repeated_lines(documents: DataFrame, window_lines: int = 3) -> DataFr
     return (
         _split(shuffled_join(keyed, firsts, DOCUMENT), window_lines)
         .select("row", "lines", kept.alias("kept"))
-        .select(_rewritten(F.col("row"), lines, F.col("kept")).alias("row"))
-        .select("row.*")
+        # A later filter stops at this generator. Pushed further down, it would paste the splitting
+        # of the text into the loops over its lines.
+        .select(F.inline(F.array(_rewritten(F.col("row"), lines, F.col("kept")))))
     )
 
 

@@ -41,6 +41,12 @@ def test_random_odd_and_very_long_texts(at_scale):
     assert tuples(result) == deduplicated(texts)
 
 
+def test_a_filter_on_the_result_does_not_split_the_texts_again(spark):
+    result = remove_repeated_lines(documents(spark, ["a"]))
+    filtered = result.where("n_removed_lines = 0 OR text != ''")
+    assert plan_of(filtered).count("split(") == plan_of(result).count("split(") <= 2
+
+
 def test_repeated_rows_null_ids_and_clashing_columns(spark):
     rows = table(spark, DOCUMENTS, [(None, "a\nb\nc"), (5, "a\nb\nc"), (5, "a\nb\nc")])
     result = remove_repeated_lines(with_clashing_columns(rows))
