@@ -4,6 +4,7 @@ Spark counts in which labelled documents each term occurs and picks the terms th
 ones. Only their values, for a bounded sample, come together for the fit. Scoring needs no shuffle.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -25,6 +26,9 @@ STEM_BYTES = (5, 6, 7)
 # Added to a text's length, so that one word does not decide a very short text.
 PRIOR_WORDS = 100
 
+# Every task gets the model. A fit that finds more telling terms fails rather than drop some.
+MAX_TERMS = 1_000_000
+
 SEVERITY = (
     "expected_severity double, grade int, grade_probabilities array<double>, "
     "toxic_probability double, toxic boolean"
@@ -37,15 +41,13 @@ class Training:
 
     n_grades      grades run from 0, harmless, to `n_grades` - 1
     max_examples  the labelled documents that are drawn, by the hash of their id
-    max_terms     the terms that get a weight
-    min_evidence  the G statistic that a term needs; 10.83 is significance at 0.001
+    strictness    a term counts if its G statistic reaches this times the log of the examples
     ridge         the penalty on squared weights
     """
 
     n_grades: int = 3
     max_examples: int = 40_000
-    max_terms: int = 1_024
-    min_evidence: float = 10.83
+    strictness: float = 1.8
     ridge: float = 0.02
 
 
@@ -107,8 +109,8 @@ def fit_to_grades(
     """Fit to `grades` (`doc_id`, `grade`) of some of the `documents` (`doc_id`, `text`).
 
     Labels with a null, with a grade out of range or without a document are ignored. Of several
-    grades for an id the highest counts, and of several texts the greatest. Without examples of
-    both kinds no term is picked, and the model calls nothing toxic.
+    grades for an id or a text the highest counts, once, and of several texts for an id the
+    greatest. Without examples of both kinds no term is picked, and the model calls nothing toxic.
     """
     terms, features, labels = _training_set(documents, grades, training)
     return SeverityModel(terms, fit_ordinal(features, labels, training.n_grades, training.ridge))
@@ -145,7 +147,9 @@ def _training_set(
         documents.select("doc_id", "text")
         .join(F.broadcast(drawn), "doc_id")
         .groupBy("doc_id", "grade")
-        .agg(F.max("text").alias("text")),
+        .agg(F.max("text").alias("text"))
+        .groupBy("text")
+        .agg(F.min("doc_id").alias("doc_id"), F.max("grade").alias("grade")),
         "toxicity-examples",
     )
     terms = _telling_terms(examples, training)
@@ -166,7 +170,7 @@ def _training_set(
 
 
 def _telling_terms(examples: DataFrame, training: Training) -> Terms:
-    """The terms that are most clearly commoner in toxic examples than in the others."""
+    """All terms that are clearly commoner in toxic examples than in the others."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -191,11 +195,13 @@ def _telling_terms(examples: DataFrame, training: Training) -> Terms:
         examples.mapInArrow(count, "term bigint, toxic bigint, clean bigint")
         .groupBy("term")
         .agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
-        .where((toxic / share > 2 * clean / (1 - share)) & (evidence >= training.min_evidence))
-        .orderBy(evidence.desc(), "term")
-        .limit(training.max_terms)
+        .where(toxic / share > 2 * clean / (1 - share))
+        .where(evidence >= training.strictness * math.log(n_all))
     )
-    hashes, in_toxic, in_clean = map(np.asarray, picked.toArrow().columns)
+    table = picked.limit(MAX_TERMS + 1).toArrow().sort_by("term")
+    if len(table) > MAX_TERMS:
+        raise ValueError(f"Over {MAX_TERMS:,} terms point to toxic texts; raise the strictness")
+    hashes, in_toxic, in_clean = map(np.asarray, table.columns)
     ratios = (in_toxic + 0.5) / share / ((in_clean + 0.5) / (1 - share))
     return Terms(hashes.view(np.uint64), np.log(ratios))
 

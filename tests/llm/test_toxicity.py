@@ -61,6 +61,18 @@ def test_odd_rows_stay_and_the_end_of_a_long_text_counts(spark, graded_model):
     assert graded_model.score(documents(spark, [])).isEmpty()
 
 
+def test_the_weakest_of_very_many_telling_terms_still_counts(spark):
+    rant = prose(1, 20_000)
+    texts = [f"{rant} n{at}" for at in range(20)] + [f"zzzt n{at}" for at in range(8)]
+    examples = documents(spark, texts + [f"fine n{at}" for at in range(60)])
+    model = fit_to_flags(examples, examples.selectExpr("doc_id", "doc_id < 28 AS toxic"))
+    assert len(model.terms.hashes) > 4_000
+    assert tuples(model.score(documents(spark, ["fine", "zzzt"])), "doc_id", "toxic") == [
+        (0, False),
+        (1, True),
+    ]
+
+
 @pytest.mark.parametrize("flags", [[], [(0, 0)], [(0, 1)]])
 def test_without_examples_of_both_kinds_nothing_is_toxic(spark, flags):
     texts = documents(spark, ["zzzt"])
