@@ -7,7 +7,7 @@ the candidates in a list of its own. Queries meet candidates block by block.
    is a safe cutoff: its true k-th best is no lower.
 2. The cutoff goes to every block. A candidate that reaches it has at least cutoff / slices in some
    list, so the entries above that uniform threshold are sufficient.
-3. Their missing partial scores are resolved, in integers, and the best k remain.
+3. Only for those are the remaining scores resolved, exactly, and the best k stay.
 
 A task holds all slices of its block, so only k rows for each query and block are ever shuffled.
 """
@@ -15,7 +15,8 @@ A task holds all slices of its block, so only k rows for each query and block ar
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
-from typing import NamedTuple
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -34,12 +35,12 @@ MATCHES = "query_id bigint, vec_id bigint, score bigint"
 MAX_SQUARED_LENGTH = 9.2e18
 NO_CUTOFF = 1 - 2**63
 
-SCORES_AT_ONCE = 1_000_000
+NUMBERS_AT_ONCE = 1_000_000
 
 
 @dataclass(frozen=True)
 class Search:
-    """The `k` results of a query; the rest only shapes the work. `n_slices` is at most 32."""
+    """The `k` results of a query; the rest only shapes the work."""
 
     k: int = 5
     n_slices: int = 2
@@ -109,48 +110,55 @@ def _tiled(rows: DataFrame, n_query_blocks: int, n_blocks: int, are_queries: boo
     return tiled.repartitionById(n_query_blocks * n_blocks, "tile").groupBy("tile")
 
 
-class _Lists(NamedTuple):
-    """The partial scores of some queries with a block, as slice by query by candidate."""
-
-    scores: np.ndarray
-    queries: pa.Table
-    candidate_ids: np.ndarray
-
-
 def _search_tile(queries: pa.Table, block: pa.Table, phase: Callable, search: Search) -> pa.Table:
-    """Let a phase pick entries from the lists, resolve them, and keep the best k of each query."""
+    """Let a phase take entries from each list, resolve them, and keep the best k of each query."""
     found = [np.empty((3, 0), np.int64)]
     if len(queries) and len(block):
         block = block.sort_by("vec_id")
         query_ids, ids = queries["vec_id"].to_numpy(), block["vec_id"].to_numpy()
         asking, offered = _sliced([queries["vector"], block["vector"]], search.n_slices)
-        step = max(SCORES_AT_ONCE // len(block), 1)
+        step = max(NUMBERS_AT_ONCE // len(block), 1)
         for start in range(0, len(queries), step):
-            scores = asking[:, start : start + step] @ offered.transpose(0, 2, 1)
-            lists = _Lists(scores.astype(np.int64), queries.slice(start, step), ids)
-            rows, columns = np.nonzero(phase(lists, search))
-            totals = lists.scores[:, rows, columns].sum(axis=0)
-            found.append(_best(np.stack([query_ids[start + rows], ids[columns], totals]), search.k))
+            some = slice(start, start + step)
+            lists = (own[some] @ theirs.T for own, theirs in zip(asking, offered))
+            is_taken = reduce(or_, (phase(scores, queries[some], ids, search) for scores in lists))
+            rows, columns = np.nonzero(is_taken)
+            scores = _resolved(asking, offered, start + rows, columns)
+            found.append(_best(np.stack([query_ids[start + rows], ids[columns], scores]), search.k))
     return pa.table(list(np.concatenate(found, axis=1)), ["query_id", "vec_id", "score"])
 
 
-def _list_heads(lists: _Lists, search: Search) -> np.ndarray:
-    """The candidates among the first `list_depth` of some list, smaller ids first in a tie."""
-    depth = min(max(search.list_depth, search.k + 1), len(lists.candidate_ids))
-    last = np.partition(lists.scores, -depth)[:, :, [-depth]]
-    is_tied = lists.scores == last
-    return ((lists.scores > last) | is_tied & (is_tied.cumsum(2, np.int32) <= depth)).any(axis=0)
+def _list_heads(scores: np.ndarray, _: pa.Table, ids: np.ndarray, search: Search) -> np.ndarray:
+    """The first `list_depth` entries of each query's list, smaller ids first in a tie."""
+    depth = min(max(search.list_depth, search.k + 1), len(ids))
+    last = np.partition(scores, -depth)[:, [-depth]]
+    is_tied = scores == last
+    return (scores > last) | is_tied & (is_tied.cumsum(1, np.int32) <= depth)
 
 
-def _sufficient_entries(lists: _Lists, search: Search) -> np.ndarray:
-    """The candidates that reach the uniform threshold in some list.
+def _sufficient_entries(
+    scores: np.ndarray, queries: pa.Table, ids: np.ndarray, search: Search
+) -> np.ndarray:
+    """The entries of each query's list that reach its uniform threshold.
 
-    One with a larger id than the holder of the cutoff must beat it, so ties bring no flood.
+    A larger id than that of the cutoff's holder must beat the cutoff, so ties bring no flood.
     """
-    cutoffs = lists.queries["cutoff"].fill_null(NO_CUTOFF).to_numpy()[:, None]
-    holders = lists.queries["cutoff_id"].fill_null(0).to_numpy()[:, None]
-    needed = cutoffs + (lists.candidate_ids > holders)
-    return (lists.scores >= -(-needed // search.n_slices)).any(axis=0)
+    cutoffs = queries["cutoff"].fill_null(NO_CUTOFF).to_numpy()[:, None]
+    holders = queries["cutoff_id"].fill_null(0).to_numpy()[:, None]
+    to_tie, to_beat = (-(-needed // search.n_slices) for needed in (cutoffs, cutoffs + 1))
+    return (scores >= to_beat) | (scores >= to_tie) & (ids <= holders)
+
+
+def _resolved(
+    asking: np.ndarray, offered: np.ndarray, rows: np.ndarray, columns: np.ndarray
+) -> np.ndarray:
+    """The full scores of pairs of a query and a candidate, from their vectors."""
+    n_parts = len(rows) * asking[:, 0].size // NUMBERS_AT_ONCE + 1
+    by_slice = [
+        np.einsum("spd,spd->sp", asking[:, some_rows], offered[:, some_columns])
+        for some_rows, some_columns in np.array_split(np.array([rows, columns]), n_parts, axis=1)
+    ]
+    return np.hstack(by_slice).astype(np.int64).sum(axis=0)
 
 
 def _sliced(columns: list[pa.ChunkedArray], n_slices: int) -> list[np.ndarray]:
