@@ -1,8 +1,11 @@
 """From raw documents to token ids: detoxify, deduplicate, decontaminate and encode.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of the
-corpus tables. All but the last return the columns they were given. What becomes of nulls, empty
-texts and repeated rows is as each operator states; a text that came null or empty passes them all.
+corpus tables. All but the last return the columns they were given, whatever those are named.
+
+A text that comes null or empty passes every stage and ends with no tokens. Texts of any length are
+taken whole. Ties go to the smaller id, and a null id counts as the largest. Rows equal in id and
+text fare alike, until the stage for near copies keeps one of them. An empty table stays empty.
 """
 
 import argparse
