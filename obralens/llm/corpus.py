@@ -24,7 +24,7 @@ NULL_ID = 2**63 - 1
 DOCUMENT = ["id", "text_hash"]
 
 # Tasks need some thirty times a batch of text as working memory, so batches are kept small.
-BATCH_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+BATCH_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
 
 
 def read_corpus(spark: SparkSession, folder: str, name: str) -> DataFrame:

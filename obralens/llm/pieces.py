@@ -18,8 +18,8 @@ WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 # What a byte says about its character. From `SOLID` on, it is certainly not white space.
 UNSURE, BLANK, SOLID, ALPHANUMERIC, PUNCTUATION = range(5)
 
-MAX_CACHED_PIECES = 900_000
-MAX_CACHED_PIECE_BYTES = 32
+MAX_REMEMBERED_BYTES = 24 * 2**20
+ENCODED = pa.schema({"piece": pa.binary(), "ids": pa.binary()})
 
 TOKEN_ID = np.dtype("<u4")
 
@@ -56,15 +56,14 @@ class PieceEncoder:
         self._encode_pieces = encode_pieces
         self._never_cut = never_cut
         self._kinds = bytes(map(_kind, range(256)))
-        self._known: dict[bytes, bytes] = {}
+        self._remembered: list[pa.RecordBatch] = []
 
     def encode(self, texts: pa.Array) -> TokenIds:
         """The ids of each text. Null is empty."""
         data, offsets = flat_bytes(texts)
         cuts = self._cuts(texts, data, offsets)
         pieces = binary_array(data, cuts).dictionary_encode()
-        distinct = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
-        packed, borders = flat_bytes(self._packed_ids(distinct).take(pieces.indices))
+        packed, borders = flat_bytes(self._packed_ids(pieces.dictionary).take(pieces.indices))
         text_borders = borders[np.searchsorted(cuts, offsets)]
         return TokenIds(packed.view(TOKEN_ID), text_borders // TOKEN_ID.itemsize)
 
@@ -83,19 +82,23 @@ class PieceEncoder:
         is_cut[offsets] = True
         return np.flatnonzero(is_cut)
 
-    def _packed_ids(self, pieces: list[bytes]) -> pa.Array:
-        packed = list(map(self._known.get, pieces))
-        new = [place for place, ids in enumerate(packed) if ids is None]
-        encoded = self._encode_pieces([pieces[place].decode(errors="replace") for place in new])
-        for place, ids in zip(new, encoded.to_arrow(packed=True).to_numpy(zero_copy_only=False)):
-            packed[place] = ids
-            if len(pieces[place]) <= MAX_CACHED_PIECE_BYTES:
-                self._known[pieces[place]] = ids
-        # Common pieces were met early, so the latest are the ones to forget.
-        if len(self._known) > MAX_CACHED_PIECES:
-            while len(self._known) > MAX_CACHED_PIECES * 3 // 4:
-                self._known.popitem()
-        return pa.array(packed, pa.binary())
+    def _packed_ids(self, pieces: pa.Array) -> pa.Array:
+        known = pa.Table.from_batches(self._remembered, ENCODED)
+        places = pc.index_in(known["piece"], pieces)
+        old = places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(pieces)), old)
+        texts = [piece.decode(errors="replace") for piece in np.asarray(pieces.take(new))]
+        new_ids = self._encode_pieces(texts).to_arrow(packed=True)
+        self._remember(pa.record_batch([pieces.take(new), new_ids], ENCODED))
+        ids = pa.concat_arrays([*known["ids"].filter(places.is_valid()).chunks, new_ids])
+        return ids.take(np.argsort(np.append(old, new)))
+
+    def _remember(self, encoded: pa.RecordBatch) -> None:
+        """Common pieces were met early and topical ones lately, so those between are forgotten."""
+        if len(encoded):
+            self._remembered.append(encoded)
+        while sum(batch.nbytes for batch in self._remembered) > MAX_REMEMBERED_BYTES:
+            del self._remembered[len(self._remembered) // 2]
 
 
 def _kind(byte: int) -> int:

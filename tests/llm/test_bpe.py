@@ -55,7 +55,7 @@ def test_any_text_decodes_to_its_bytes(vocabulary, text):
 
 
 def test_forgetting_pieces_changes_no_id(ranks, expected_ids, monkeypatch):
-    monkeypatch.setattr(pieces, "MAX_CACHED_PIECES", 20)
+    monkeypatch.setattr(pieces, "MAX_REMEMBERED_BYTES", 1_000)
     forgetful = Vocabulary(ranks)
     for text in (prose(seed, 100, n_distinct=60) for seed in range(4)):
         assert forgetful.encode(pa.array([text])).ids.tolist() == expected_ids(text)
