@@ -34,14 +34,16 @@ class _Site(Random):
         main = self.some(0.25, self.links, self.advert) + self.article()
         main += self.some(0.3, self.teasers, self.advert, self.form) + self.some(0.4, self.comments)
         columns = [self.some(0.25, self.sidebar), main, self.some(0.45, self.sidebar)]
+        top = self.some(0.25, self.notice) + self.some(0.65, self.masthead, self.menu)
+        top += self.some(0.3, self.advert)
+        bottom = self.some(0.1, self.comments) + self.some(0.85, self.footer)
+        bottom += self.some(0.2, self.notice)
         if self.chance(0.1):
-            body = "<table><tr>" + "".join(f"<td>{column}</td>" for column in columns) + "</table>"
+            rows = [top or self.link_list()], columns, [self.choice([bottom, self.line()])]
+            whole = "<table>" + "".join("<tr><td>" + "<td>".join(row) for row in rows) + "</table>"
         else:
             columns[1] = self.region("main", "content", main) if self.chance(0.5) else main
-            body = self.wrapped("".join(columns))
-        top = self.some(0.25, self.notice) + self.some(0.65, self.masthead, self.menu)
-        bottom = self.some(0.1, self.comments) + self.some(0.85, self.footer)
-        whole = top + self.some(0.3, self.advert) + body + bottom + self.some(0.2, self.notice)
+            whole = top + self.wrapped("".join(columns)) + bottom
         if self.chance(0.06):
             return self.article() if self.chance(0.5) else self.main_text(self.paragraphs(1, 4))
         return f"<form>{whole}</form>" if self.chance(0.03) else self.wrapped(whole)
