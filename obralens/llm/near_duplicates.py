@@ -3,8 +3,8 @@
 1. Documents with the same set of shingles become one.
 2. Half keys that no other set has are dropped, and each pair of the rest names a bucket.
 3. Every member of a bucket is verified against its hub only, so work is linear in the bucket.
-4. Where that leaves members of a bucket in different groups, an exact prefix filter finds the links
-   among them. No bucket is capped, and none is joined with itself.
+4. Where that leaves the members around a hub in different groups, an exact prefix filter finds the
+   links among them. No bucket is capped, and none is joined with itself.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -44,13 +44,13 @@ def near_duplicate_groups(
         firsts = first_per_key(sketches.where("n_shingles > 0"), ["fingerprint"], DOCUMENT)
         distinct = save(firsts.withColumn("node", F.monotonically_increasing_id()), "distinct")
         spokes = save(_spokes(distinct, save), "spokes")
-        nodes = spokes.select("node").distinct()
+        nodes = spokes.select(F.explode(F.array("node", "hub")).alias("node")).distinct()
         linkable = save(shuffled_join(nodes, distinct.drop("halves"), ["node"]), "linkable")
         sets = save(_full_sets(texts, linkable, similarity), "sets")
 
         groups = _groups(spokes, sets, similarity, save)
         members = save(shuffled_join(groups, linkable, ["node"]), "members")
-        return saved(_labelled(sketches, members), "near-duplicates")
+        return saved(_labelled(sketches, members, save), "near-duplicates")
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -62,7 +62,7 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
 
 
 def _spokes(distinct: DataFrame, save: Save) -> DataFrame:
-    """`bucket`, `node`, `hub` and `size` for all buckets of several sets.
+    """Each `node` with the `hub` of every bucket that it is in, once.
 
     The hub is the member whose half keys are shared most, as it is likeliest to be near the rest.
     """
@@ -85,7 +85,8 @@ def _spokes(distinct: DataFrame, save: Save) -> DataFrame:
         .agg(F.max(F.struct("centrality", "node"))["node"].alias("hub"), F.count("*").alias("size"))
         .where("size > 1")
     )
-    return salted_join(entries, hubs, ["bucket"], "node", how="inner").drop("centrality")
+    spokes = salted_join(entries, hubs, ["bucket"], "node", how="inner")
+    return spokes.where("node != hub").select("node", "hub").distinct()
 
 
 def _full_sets(texts: DataFrame, wanted: DataFrame, similarity: Similarity) -> DataFrame:
@@ -98,8 +99,7 @@ def _full_sets(texts: DataFrame, wanted: DataFrame, similarity: Similarity) -> D
 
 def _groups(spokes: DataFrame, sets: DataFrame, similarity: Similarity, save: Save) -> DataFrame:
     """`node` and `component` of the sets that have a link."""
-    to_hubs = save(spokes.where("node != hub").select("node", "hub").distinct(), "to-hubs")
-    links = save(_verified(to_hubs, sets, similarity), "links")
+    links = save(_verified(spokes, sets, similarity), "links")
     unsettled = save(_unsettled(spokes, connected_components(links), sets, save), "unsettled")
     across = save(prefix_candidates(unsettled, similarity, save), "across-groups")
     return connected_components(links.union(_verified(across, sets, similarity)))
@@ -114,17 +114,17 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> Data
 
 
 def _unsettled(spokes: DataFrame, groups: DataFrame, sets: DataFrame, save: Save) -> DataFrame:
-    """The sets, with their `component`, of the buckets whose spokes lie in several groups."""
+    """The sets, with their `component`, around the hubs whose spokes lie in several groups."""
     component = F.coalesce("component", "node").alias("component")
-    placed = shuffled_join(spokes.where("size > 2 AND node != hub"), groups, ["node"])
-    placed = save(placed.select("bucket", "node", component), "placed-spokes")
+    placed = shuffled_join(spokes, groups, ["node"]).select("hub", "node", component)
+    placed = save(placed, "placed")
     is_divided = F.min("component") != F.max("component")
-    divided = placed.groupBy("bucket").agg(is_divided.alias("is_divided")).where("is_divided")
-    nodes = salted_join(placed, divided, ["bucket"], "node", how="inner")
+    divided = placed.groupBy("hub").agg(is_divided.alias("is_divided")).where("is_divided")
+    nodes = salted_join(placed, save(divided, "divided"), ["hub"], "node", how="inner")
     return shuffled_join(nodes.select("node", "component").distinct(), sets, ["node"], "inner")
 
 
-def _labelled(sketches: DataFrame, members: DataFrame) -> DataFrame:
+def _labelled(sketches: DataFrame, members: DataFrame, save: Save) -> DataFrame:
     """Give each document the smallest id of its set's group, or else of its exact copies."""
     of_groups = members.groupBy("component").agg(F.min("id").alias("id"))
     linked = salted_join(members.drop("id"), of_groups, ["component"], "node")
@@ -132,10 +132,11 @@ def _labelled(sketches: DataFrame, members: DataFrame) -> DataFrame:
         sketches.where("n_shingles > 0")["fingerprint", "id"]
         .union(linked["fingerprint", "id"])
         .groupBy("fingerprint")
-        .agg(F.min("id").alias("smallest"))
+        .agg(F.min("id").alias("smallest"), F.max("id").alias("largest"))
+        .where("smallest < largest")
     )
     return (
-        salted_join(sketches, smallest, ["fingerprint"], "id")
+        salted_join(sketches, save(smallest, "smallest-ids"), ["fingerprint"], "id")
         .withColumn("component_id", F.coalesce("smallest", "id"))
         .select(
             id_or_null("id").alias("doc_id"),
