@@ -17,7 +17,8 @@ from obralens.schema import DATASETS
 from obralens.sources.csv_blocks import read_headers, read_records, record_ranges
 
 FILE = ["dataset", "file_name"]
-BLOCK_BYTES = 32 * 2**20
+BLOCK_BYTES = 8 * 2**20
+BLOCKS_PER_TASK = 4
 # Opening a file costs about as much as reading this many bytes.
 OPENING_BYTES = 2**18
 
@@ -57,7 +58,7 @@ def read_csv_files(
     files = files.where(dataset.isin(*DATASETS))
 
     def tasks(n_bytes: Column) -> Column:
-        return F.ceil(F.coalesce(F.sum(n_bytes), F.lit(0)) / block_bytes)
+        return F.ceil(F.coalesce(F.sum(n_bytes), F.lit(0)) / (block_bytes * BLOCKS_PER_TASK))
 
     length = F.col("length")
     for_headers, for_probes, *for_datasets = files.agg(
