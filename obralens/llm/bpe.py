@@ -5,6 +5,7 @@ stand. The rest are merged pair by pair, lowest rank first, with a heap over the
 """
 
 import base64
+import re
 from collections.abc import Mapping
 from heapq import heapify, heappop, heappush
 from pathlib import Path
@@ -23,6 +24,22 @@ from obralens.llm.words import binary_array, flat_bytes, offsets_of
 
 MAX_VOCABULARY_BYTES = 64 * 2**20
 
+PRE_TOKEN = regex.compile(SPLIT_PATTERN)
+
+# The letters and numbers that Unicode added after version 16, the one by which tiktoken splits.
+NEWER_CHARACTERS = re.compile(
+    r"[\u0558\u058B\u058C\u088F\u0C5C\u0CDC\u208F\u209D-\u209F\uA7CE\uA7CF\uA7D2\uA7D4\uA7DD\uA7E2"
+    r"\uA7F1\uAB6C\uAB6D\U000107BB-\U000107BF\U00010940-\U00010959\U00010EC5-\U00010EC7"
+    r"\U00010ED9-\U00010EEE\U00011B0A\U00011DB0-\U00011DDB\U00011DE0-\U00011DE9\U00011DF1\U0001246F"
+    r"\U00012475-\U0001247F\U00012550-\U00012686\U00016EA0-\U00016EB8\U00016EBB-\U00016ED3"
+    r"\U00016FF2-\U00016FF6\U000187F8-\U000187FF\U00018CD6-\U00018CDA\U00018D09-\U00018D20"
+    r"\U00018D80-\U00018DF2\U00018E00-\U00019191\U000191A0-\U000191D2\U0001B123-\U0001B128"
+    r"\U0001B168\U0001D6A6\U0001DF1F-\U0001DF24\U0001DF2B-\U0001DF81\U0001DF90-\U0001DF96"
+    r"\U0001DFCD-\U0001DFFF\U0001E6C0-\U0001E6DE\U0001E6E0-\U0001E6E2\U0001E6E4\U0001E6E5"
+    r"\U0001E6E7-\U0001E6ED\U0001E6F0-\U0001E6F4\U0001E6FE\U0001E6FF\U0002B73A-\U0002B73F\U0002B81E"
+    r"\U0002CEA2-\U0002CEAD\U000323B0-\U00033479\U0003D000-\U0003FC3F]"
+)
+
 
 class BytePairCodec:
     """Encodes and decodes columns by the ranks in a `.tiktoken` file, without special tokens.
@@ -81,7 +98,6 @@ class Vocabulary:
         self._ids = np.array([*ranks.values(), -1])
         by_id = {rank: token for token, rank in ranks.items()}
         self._bytes_by_id = pa.array([by_id.get(rank, b"") for rank in range(max(by_id) + 2)])
-        self._split = regex.compile(SPLIT_PATTERN).findall
         self._pieces = PieceEncoder(self._encode_pieces)
 
     def encode(self, texts: pa.Array) -> TokenIds:
@@ -95,7 +111,7 @@ class Vocabulary:
         return binary_array(data, borders[tokens.offsets])
 
     def _encode_pieces(self, pieces: list[str]) -> TokenIds:
-        splits = [self._split(piece) for piece in pieces]
+        splits = [split_pre_tokens(piece) for piece in pieces]
         pre_tokens = [match.encode() for matches in splits for match in matches]
         whole_ids = self._ids[self._whole_tokens.find(pa.array(pre_tokens, pa.binary()))]
         ids, borders = [], [0]
@@ -106,6 +122,14 @@ class Vocabulary:
         return TokenIds(np.array(ids, TOKEN_ID), np.array(borders)[piece_borders])
 
 
+def split_pre_tokens(text: str) -> list[str]:
+    """The matches of the split pattern, in which `NEWER_CHARACTERS` count as symbols."""
+    if text.isascii() or not NEWER_CHARACTERS.search(text):
+        return PRE_TOKEN.findall(text)
+    matches = PRE_TOKEN.finditer(NEWER_CHARACTERS.sub("?", text))
+    return [text[match.start() : match.end()] for match in matches]
+
+
 def merge_bytes(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
     """The ids of a pre-token, in O(n log n). Of two pairs of equal rank the left merges first.
 

@@ -1,11 +1,13 @@
 """Byte-level BPE against the tiktoken library."""
 
 import hashlib
+import sys
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -54,6 +56,14 @@ def test_any_text_decodes_to_its_bytes(vocabulary, text):
     assert vocabulary.decode(vocabulary.encode(pa.array([text]))).to_pylist() == [text.encode()]
 
 
+def test_every_letter_number_and_space_of_unicode_splits_alike(vocabulary, expected_ids):
+    characters = regex.findall(r"[\p{L}\p{N}\s]", "".join(map(chr, range(sys.maxunicode + 1))))
+    # A symbol takes the apostrophe along, while a letter or number leaves it to the "s".
+    texts = [f"{character}'s" for character in characters]
+    found = vocabulary.encode(pa.array(texts)).to_arrow().to_pylist()
+    assert [text for text, ids in zip(texts, found) if ids != expected_ids(text)] == []
+
+
 def test_forgetting_pieces_changes_no_id(ranks, expected_ids, monkeypatch):
     monkeypatch.setattr(pieces, "MAX_REMEMBERED_BYTES", 1_000)
     forgetful = Vocabulary(ranks)
