@@ -24,6 +24,7 @@ from obralens.llm.corpus import PerWorker, id_number, id_or_null, prepared, save
 from obralens.llm.parcels import PARCELS, Batches, Parcel, deliver, shard_of
 from obralens.llm.suffix_tree import ROOT, Counts, SuffixTree, Tokens
 from obralens.llm.words import mixed
+from obralens.operators.joins import salted_join
 from obralens.session import shuffle_partitions
 
 # Symbol, node and count; symbol, state and document; document and the sums of `SCORES`.
@@ -83,18 +84,33 @@ class LanguageModel:
         return int(self.shared.tree.totals[ROOT])
 
     def score(self, documents: DataFrame) -> DataFrame:
-        """One row of `SCORES` for each `doc_id`, over its whole `text`.
+        """One row of `SCORES` for each row of `doc_id` and `text`, over the whole text.
 
         Tokens are the words between white space, A-Z in lower case, and one end, which is all that
         a null or empty text has. `n_known` counts those seen in training. `score` is the log10
         probability of the text, and `base_score` the same by the root alone. Rows that share an id,
-        null included, add up. Other columns are ignored.
+        null included, are each scored by their own text, which costs a shuffle of the texts. Other
+        columns are ignored.
         """
-        task = _binder(documents, self.shared)
         texts = documents.select(id_number("doc_id").alias("doc_id"), "text")
+        are_ids_unique = texts.groupBy("doc_id").count().where("count > 1").isEmpty()
+        scores = self._by_id(texts) if are_ids_unique else self._by_text(texts)
+        return scores.withColumn("doc_id", id_or_null("doc_id"))
+
+    def _by_id(self, texts: DataFrame) -> DataFrame:
+        """A token travels with nothing but its document's id, so no two rows may share one."""
+        task = _binder(texts, self.shared)
         questions = texts.mapInArrow(task(_ask), PARCELS)
         answers = deliver(self.counts.unionByName(questions), task(_answer))
-        return deliver(answers, _add_up, SCORES).withColumn("doc_id", id_or_null("doc_id"))
+        return deliver(answers, _add_up, SCORES)
+
+    def _by_text(self, texts: DataFrame) -> DataFrame:
+        """Score each distinct text once, with its hash for an id, and give that to its rows."""
+        rows = texts.withColumn("text_hash", F.xxhash64("text"))
+        distinct = rows["text_hash", "text"].dropDuplicates(["text_hash"])
+        scores = self._by_id(distinct.toDF(*texts.columns))
+        by_hash = scores.withColumnRenamed("doc_id", "text_hash")
+        return salted_join(rows, by_hash, ["text_hash"], "doc_id").select(*scores.columns)
 
 
 def fit_language_model(documents: DataFrame, growth: Growth = Growth()) -> LanguageModel:

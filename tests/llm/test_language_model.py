@@ -90,10 +90,18 @@ def test_only_contexts_that_tell_something_are_retained_and_each_is_a_distributi
         assert sum(tree.chance(context, token) for token in tokens) == pytest.approx(1)
 
 
-def test_empty_tables_and_shared_ids(spark):
+def test_rows_that_share_an_id_are_each_scored_by_their_own_text(spark):
+    training = list(map(patterned, range(10)))
+    model, plain = fit_language_model(documents(spark, training)), PlainTree(training, Growth())
+    rows = [(None, "red"), (None, None), *[(-1, "the big")] * 2, (-1, training[0]), (2, "red")]
+    scores = model.score(with_clashing_columns(table(spark, DOCUMENTS, rows)))
+    assert_same_rows(tuples(scores), [(doc_id, *plain.score(text)) for doc_id, text in rows])
+
+
+def test_empty_tables(spark):
     model = fit_language_model(documents(spark, []))
-    rows = table(spark, DOCUMENTS, [(None, "a"), (None, None), (-1, "a b"), (-1, "a b")])
-    assert tuples(model.score(rows)) == [(None, 3, 0, 0.0, 0.0), (-1, 6, 0, 0.0, 0.0)]
+    rows = table(spark, DOCUMENTS, [(None, None), (-1, "a b")])
+    assert tuples(model.score(rows)) == [(None, 1, 0, 0.0, 0.0), (-1, 3, 0, 0.0, 0.0)]
     assert model.score(documents(spark, [])).isEmpty()
 
 
