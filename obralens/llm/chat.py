@@ -3,7 +3,7 @@
 import hashlib
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import chain, groupby, pairwise
 from operator import itemgetter
 
 import pyarrow as pa
@@ -16,11 +16,11 @@ from obralens.llm.chat_grammar import INSTRUCT, Template, Turn
 from obralens.llm.corpus import prepared
 
 FORMATTED = (
-    "conv_id bigint, section bigint, part bigint, text string, "
+    "conv_id bigint, section bigint, part bigint, is_whole boolean, text string, "
     "loss_spans array<struct<start: bigint, end: bigint>>"
 )
 DIGESTS = (
-    "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, "
+    "n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, "
     "formatted_chars bigint"
 )
 
@@ -44,8 +44,9 @@ class Formatting:
 def format_conversations(turns: DataFrame, formatting: Formatting = Formatting()) -> DataFrame:
     """Rows of `FORMATTED` for rows of `conv_id`, `turn`, `role` and `text`.
 
-    A conversation's text is that of its rows by section, null last, and part. `loss_spans` are the
-    code points of each text of the loss role in its row, from 0 and with the end excluded.
+    A conversation's text is that of its rows by section, null last, and part. A row `is_whole` if
+    it is of section 0 and its conversation's only one. `loss_spans` are the code points of each
+    text of the loss role in its row, from 0 and with the end excluded.
 
     Turns go by number, null last, and then by role and text; repeated rows are repeated turns. A
     null role or text is empty. Null ids make one conversation. Other columns are ignored.
@@ -53,50 +54,81 @@ def format_conversations(turns: DataFrame, formatting: Formatting = Formatting()
 
     def render(rows: Iterator[dict]) -> Iterator[tuple]:
         for (conv_id, section), own in groupby(rows, itemgetter("conv_id", "section")):
+            first = next(own)
+            is_only_section = section == 0 and not first["is_notice"]
+            own = own if first["is_notice"] else chain([first], own)
             spoken = (Turn(row["role"], row["text"]) for row in own)
-            for part, some in enumerate(_bundled(spoken, formatting.chars_per_part)):
+            parts = chain(_bundled(spoken, formatting.chars_per_part), [None])
+            for part, (some, following) in enumerate(pairwise(parts)):
                 text, parsed = formatting.template.render(some)
                 spans = [(a, b) for turn, a, b in parsed if turn.role == formatting.loss_role]
-                yield conv_id, section, part, text, spans
-
+                is_whole = is_only_section and part == 0 and following is None
+                yield conv_id, section, part, is_whole, text, spans
+
+    sections = turns.select(
+        F.col("conv_id").cast("bigint"),
+        F.floor(F.col("turn") / formatting.turns_per_section).alias("section"),
+        "turn",
+        *(F.coalesce(name, F.lit("")).alias(name) for name in Turn._fields),
+    )
+    # A notice ahead of its turns tells section 0 that the conversation has other sections.
+    divided = sections.where(~F.col("section").eqNullSafe(0)).select("conv_id").distinct()
+    notices = divided.withColumns({"section": F.lit(0), "is_notice": F.lit(True)})
     ordered = (
-        turns.select(
-            F.col("conv_id").cast("bigint"),
-            F.floor(F.col("turn") / formatting.turns_per_section).alias("section"),
-            "turn",
-            *(F.coalesce(name, F.lit("")).alias(name) for name in Turn._fields),
-        )
+        sections.unionByName(notices, allowMissingColumns=True)
         .repartition("conv_id", "section")
-        .sortWithinPartitions("conv_id", "section", "turn", *Turn._fields)
+        .sortWithinPartitions("conv_id", "section", F.desc("is_notice"), "turn", *Turn._fields)
     )
     return _streamed(ordered, render, FORMATTED)
 
 
 def read_back(formatted: DataFrame, template: Template = INSTRUCT) -> DataFrame:
-    """One row of `DIGESTS` for each conversation, from nothing but its formatted rows.
+    """`conv_id` and the `DIGESTS` of each conversation, from nothing but its formatted rows.
 
     `turns_sha256` covers role, line feed, text and line feed of each parsed turn. `loss_chars` and
-    `loss_sha256` cover the unescaped text under the mask. A digest cannot be split, so the parts of
-    a conversation pass through one task, but only one of them is in memory at a time.
+    `loss_sha256` cover the unescaped text under the mask. A whole conversation is digested where it
+    lies. A digest cannot be split, so the parts of any other pass through one task, but only one
+    of them is in memory at a time.
     """
 
-    def digest(rows: Iterator[dict]) -> Iterator[tuple]:
+    def digest_whole(rows: Iterator[dict]) -> Iterator[tuple]:
+        for row in rows:
+            place = row["conv_id"], row["section"], row["part"], row["is_whole"]
+            if row["is_whole"]:
+                yield *place, None, None, *_digests([row], template)
+            else:
+                yield *place, row["text"], row["loss_spans"], *[None] * len(names)
+
+    def digest_divided(rows: Iterator[dict]) -> Iterator[tuple]:
         for conv_id, parts in groupby(rows, itemgetter("conv_id")):
-            turns, loss = hashlib.sha256(), hashlib.sha256()
-            n_turns = loss_chars = n_chars = 0
-            for text, spans in map(itemgetter("text", "loss_spans"), parts):
-                n_chars += len(text)
-                for turn, _, _ in template.parse(text):
-                    turns.update(f"{turn.role}\n{turn.text}\n".encode())
-                    n_turns += 1
-                for span in spans:
-                    learnt = template.unescape(text[span["start"] : span["end"]])
-                    loss.update(learnt.encode())
-                    loss_chars += len(learnt)
-            yield conv_id, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), n_chars
-
-    order = "conv_id", F.asc_nulls_last("section"), "part"
-    return _streamed(formatted.repartition("conv_id").sortWithinPartitions(*order), digest, DIGESTS)
+            first = next(parts)
+            if first["is_whole"]:
+                yield conv_id, *map(first.get, names)
+            else:
+                yield conv_id, *_digests(chain([first], parts), template)
+
+    names = StructType.fromDDL(DIGESTS).names
+    ordered = (
+        _streamed(formatted, digest_whole, f"{FORMATTED}, {DIGESTS}")
+        .repartition("conv_id")
+        .sortWithinPartitions("conv_id", F.asc_nulls_last("section"), "part")
+    )
+    return _streamed(ordered, digest_divided, f"conv_id bigint, {DIGESTS}")
+
+
+def _digests(parts: Iterable[dict], template: Template) -> tuple:
+    turns, loss = hashlib.sha256(), hashlib.sha256()
+    n_turns = loss_chars = n_chars = 0
+    for text, spans in map(itemgetter("text", "loss_spans"), parts):
+        n_chars += len(text)
+        for turn, _, _ in template.parse(text):
+            turns.update(f"{turn.role}\n{turn.text}\n".encode())
+            n_turns += 1
+        for span in spans:
+            learnt = template.unescape(text[span["start"] : span["end"]])
+            loss.update(learnt.encode())
+            loss_chars += len(learnt)
+    return n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), n_chars
 
 
 def _streamed(

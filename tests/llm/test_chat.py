@@ -69,5 +69,15 @@ def test_odd_rows_read_back_however_conversations_are_divided(at_scale, formatti
     assert tuples(digests.drop("formatted_chars")) == in_order(expected)
 
 
+def test_a_row_is_whole_only_if_its_conversation_has_no_other(spark):
+    numbers = {1: [0, 1], 2: [0, 9], 3: [0, None], 4: [0, 1, 2, 3], None: [-1, 0], 5: [9]}
+    rows = [(conv_id, at, "user", "a") for conv_id, own in numbers.items() for at in own]
+    formatting = Formatting(turns_per_section=5, chars_per_part=20)
+    formatted = format_conversations(table(spark, TURNS, rows), formatting)
+    assert tuples(formatted.where("is_whole"), "conv_id") == [(1,)]
+    n_turns = dict(tuples(read_back(formatted), "conv_id", "n_turns"))
+    assert n_turns == {conv_id: len(own) for conv_id, own in numbers.items()}
+
+
 def test_no_turns_make_no_conversations(spark):
     assert read_back(format_conversations(table(spark, TURNS, []))).isEmpty()
