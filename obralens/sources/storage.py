@@ -14,6 +14,13 @@ from obralens.session import for_each
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+WRITE_OPTIONS = {
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+    # By default Parquet weighs what it holds every 100 to 10,000 rows: too late for very long ones.
+    "parquet.page.size.row.check.min": "1",
+    "parquet.page.size.row.check.max": "100",
+}
+
 # Tables by name, each as a function that builds it.
 Builders = Mapping[str, Callable[[], DataFrame]]
 
@@ -67,8 +74,7 @@ def table_writer(rows: DataFrame, path: str) -> DataFrameWriter:
     was_written = is_taken and any(exists(spark, trace) for trace in traces)
     if is_taken and not was_written and names_in(spark, path):
         raise FileExistsError(f"{path} holds something other than a table written by Spark")
-    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    return writer.mode("overwrite" if was_written else "append")
+    return rows.write.options(**WRITE_OPTIONS).mode("overwrite" if was_written else "append")
 
 
 def stored(rows: DataFrame, path: str) -> DataFrame:

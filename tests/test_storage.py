@@ -5,6 +5,7 @@ from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from obralens.operators import joins
@@ -39,6 +40,14 @@ def test_a_write_replaces_nothing_but_an_earlier_write(spark, tmp_path, write):
     assert (tmp_path / "notes.txt").read_text() == "keep"
 
 
+def test_very_long_rows_do_not_overfill_a_row_group(spark, tmp_path):
+    half_megabyte = "array_join(transform(sequence(1, 8192), n -> sha2(id || '/' || n, 256)), '')"
+    rows = spark.range(12, numPartitions=1).selectExpr(f"{half_megabyte} AS text")
+    with session_settings(spark, {"parquet.block.size": str(2 * 2**20)}):
+        storage.stored(rows, str(tmp_path))
+    assert pq.read_metadata(next(tmp_path.glob("*.parquet"))).num_row_groups >= 3
+
+
 def test_a_file_is_read_only_up_to_a_size(spark, tmp_path):
     path = f"file://{tmp_path}/a folder/model"
     storage.write_file(spark, path, [b"\x00", b"\xff"])
