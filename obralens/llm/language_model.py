@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from obralens.llm.corpus import PerWorker, id_number, id_or_null, prepared, saved
-from obralens.llm.parcels import PARCELS, Batches, Parcel, deliver, shard_of
+from obralens.llm.parcels import PARCELS, Batches, Parcel, Route, deliver, shard_of
 from obralens.llm.suffix_tree import ROOT, Counts, SuffixTree, Tokens
 from obralens.llm.words import mixed
 from obralens.operators.joins import salted_join
@@ -60,15 +60,15 @@ class _Shared:
     """What every task knows: the tree, the counts of common pairs, and where the others lie."""
 
     tree: SuffixTree
-    n_shards: int
+    route: Route
     hot_symbols: np.ndarray
     common: Counts | None = None
 
-    def shards(self, symbols: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+    def addresses(self, symbols: np.ndarray, nodes: np.ndarray) -> np.ndarray:
         """A symbol's pairs lie together, but a hot one's are spread by the last token before it."""
         is_hot = pd.Index(self.hot_symbols).get_indexer(mixed(symbols)) >= 0
         salts = np.where(is_hot, self.tree.ancestors[1][nodes], 0).astype(np.uint64)
-        return mixed(symbols + salts) % np.uint64(self.n_shards)
+        return mixed(symbols + salts)
 
 
 @dataclass(frozen=True)
@@ -99,10 +99,10 @@ class LanguageModel:
 
     def _by_id(self, texts: DataFrame) -> DataFrame:
         """A token travels with nothing but its document's id, so no two rows may share one."""
-        task = _binder(texts, self.shared)
-        questions = texts.mapInArrow(task(_ask), PARCELS)
+        task, route = _binder(texts, self.shared), self.shared.route
+        questions = route.forward(texts.mapInArrow(task(_ask), PARCELS), ASKED, SUMMED)
         answers = deliver(self.counts.unionByName(questions), task(_answer))
-        return deliver(answers, _add_up, SCORES)
+        return deliver(route.forward(answers, SUMMED), _add_up, SCORES)
 
     def _by_text(self, texts: DataFrame) -> DataFrame:
         """Score each distinct text once, with its hash for an id, and give that to its rows."""
@@ -122,10 +122,10 @@ def fit_language_model(documents: DataFrame, growth: Growth = Growth()) -> Langu
     n_shards = max(shuffle_partitions(spark), math.ceil(n_tokens / TOKENS_PER_SHARD))
     # A token is as common as the context that it makes alone, whose key is its mixed hash.
     is_hot = (tree.depths == 1) & (tree.totals >= max(least, n_tokens / n_shards / 8))
-    shared = _Shared(tree, n_shards, tree.keys[is_hot])
+    shared = _Shared(tree, Route.to(n_shards), tree.keys[is_hot])
 
     partial_counts = texts.mapInArrow(_binder(texts, shared)(_count), PARCELS)
-    counts = saved(deliver(partial_counts, _merge), "suffix-tree")
+    counts = saved(deliver(shared.route.forward(partial_counts, COUNTED), _merge), "suffix-tree")
 
     common = counts.mapInArrow(partial(_common_pairs, least), PARCELS).toArrow().to_batches()
     totals, types = _sums_by_node(counts, shared, lambda _, pairs: [pairs.counts, pairs.counts > 0])
@@ -192,7 +192,8 @@ def _count(shared: _Shared, batches: Batches) -> Batches:
         symbols = np.concatenate([tokens.symbols[mask] for mask in reached])
         nodes = np.concatenate([up[states[mask]] for up, mask in zip(tree.ancestors, reached)])
         pairs = Counts.summed(symbols, nodes, None)
-        yield COUNTED.pack(shared.shards(pairs.symbols, pairs.nodes), *pairs.fields)
+        addresses = shared.addresses(pairs.symbols, pairs.nodes)
+        yield shared.route.pack(COUNTED, addresses, *pairs.fields)
 
 
 def _merge(batches: Batches) -> Batches:
@@ -250,7 +251,7 @@ def _ask(shared: _Shared, batches: Batches) -> Batches:
         fields = tokens.symbols, states, doc_ids
         yield _scored(shared, shared.common, *(field[is_common] for field in fields))
         symbols, states, doc_ids = (field[rare] for field in fields)
-        yield ASKED.pack(shared.shards(symbols, states), symbols, states, doc_ids)
+        yield shared.route.pack(ASKED, shared.addresses(symbols, states), symbols, states, doc_ids)
 
 
 def _answer(shared: _Shared, batches: Batches) -> Batches:
@@ -259,7 +260,7 @@ def _answer(shared: _Shared, batches: Batches) -> Batches:
     counts = Counts(*COUNTED.unpack([first])).including(shared.common)
     for batch in chain([first], batches):
         yield _scored(shared, counts, *ASKED.unpack([batch]))
-        yield batch.filter(batch["kind"].to_numpy() == SUMMED.kind)
+        yield _subtotals(shared, *SUMMED.unpack([batch]))
 
 
 def _scored(
@@ -267,8 +268,11 @@ def _scored(
 ) -> pa.RecordBatch:
     tree, seen = shared.tree, counts.of(symbols, np.zeros_like(states))
     chances = tree.root_probability(seen), tree.probability(counts, symbols, states)
-    doc_ids, *sums = _sums(doc_ids, [np.ones(len(seen)), seen > 0, *np.log10(chances)])
-    return SUMMED.pack(mixed(doc_ids.view(np.uint64)) % np.uint64(shared.n_shards), doc_ids, *sums)
+    return _subtotals(shared, *_sums(doc_ids, [np.ones(len(seen)), seen > 0, *np.log10(chances)]))
+
+
+def _subtotals(shared: _Shared, doc_ids: np.ndarray, *sums: np.ndarray) -> pa.RecordBatch:
+    return shared.route.pack(SUMMED, mixed(doc_ids.view(np.uint64)), doc_ids, *sums)
 
 
 def _add_up(batches: Batches) -> Batches:

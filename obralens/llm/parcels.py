@@ -1,5 +1,6 @@
 """A shuffle of many short records of numbers, packed so that Spark moves few rows and few bytes."""
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import groupby, pairwise
@@ -16,6 +17,9 @@ PARCELS = "shard int, kind int, payload binary"
 
 Batches = Iterator[pa.RecordBatch]
 
+# A batch that is split more ways than this leaves too few records in a parcel to be worth packing.
+MAX_DIRECT_SHARDS = 2_048
+
 
 @dataclass(frozen=True)
 class Parcel:
@@ -24,6 +28,11 @@ class Parcel:
     kind: int
     dtypes: tuple[str, ...]
 
+    @property
+    def addressed(self) -> "Parcel":
+        """The same records, each with its shard as a first field."""
+        return Parcel(self.kind, ("i4", *self.dtypes))
+
     def pack(self, shards: np.ndarray, *fields: np.ndarray) -> pa.RecordBatch:
         """One row of `PARCELS` for each shard that has records, which keep their order."""
         order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
@@ -55,6 +64,46 @@ class Parcel:
         return [np.concatenate(parts) for parts in fields]
 
 
+@dataclass(frozen=True)
+class Route:
+    """How records reach `n_shards` shards in full parcels, however many shards there are.
+
+    Beyond `MAX_DIRECT_SHARDS`, parcels go to depots, which repack them for a range of shards each.
+    Both legs then split a batch only as many ways as the root of the number of shards.
+    """
+
+    n_shards: int
+    shards_per_depot: int
+
+    @classmethod
+    def to(cls, n_shards: int) -> "Route":
+        """The cheaper route: the direct one, or that by depots."""
+        return cls(n_shards, math.isqrt(n_shards) if n_shards > MAX_DIRECT_SHARDS else 1)
+
+    def pack(self, parcel: Parcel, hashes: np.ndarray, *fields: np.ndarray) -> pa.RecordBatch:
+        """Parcels for the first leg. A record's hash decides its shard."""
+        shards = hashes % np.uint64(self.n_shards)
+        if self.shards_per_depot == 1:
+            return parcel.pack(shards, *fields)
+        return parcel.addressed.pack(shards // self.shards_per_depot, shards, *fields)
+
+    def forward(self, packed: DataFrame, *kinds: Parcel) -> DataFrame:
+        """Take what `pack` made through any depots, so that it is ready to `deliver`."""
+        if self.shards_per_depot == 1:
+            return packed
+
+        def repack(batches: Batches) -> Batches:
+            for batch in batches:
+                for parcel in kinds:
+                    yield parcel.pack(*parcel.addressed.unpack([batch]))
+
+        n_tasks = shuffle_partitions(packed.sparkSession)
+        n_lanes = math.ceil(n_tasks * self.shards_per_depot / self.n_shards)
+        # Tasks share a depot by sender. One that runs again may pack otherwise, but keeps its lane.
+        lane = F.col("shard") * n_lanes + F.spark_partition_id() % n_lanes
+        return deliver(packed.withColumn("shard", lane), repack)
+
+
 def deliver(
     parcels: DataFrame, receive: Callable[[Batches], Batches], schema: str = PARCELS
 ) -> DataFrame:

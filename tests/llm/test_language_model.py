@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import pyarrow.parquet as pq
 import pytest
 
-from obralens.llm import queries
+from obralens.llm import language_model, parcels, queries
 from obralens.llm.language_model import Growth, fit_language_model
 from obralens.llm.suffix_tree import DISCOUNT, NOVELTY
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, prose, with_clashing_columns, words_of
@@ -82,6 +82,17 @@ def test_scores_equal_those_of_the_plain_tree(at_scale, growth):
     assert_same_rows(tuples(scores), [(at, *plain.score(text)) for at, text in enumerate(texts)])
 
 
+def test_scores_stay_the_same_with_so_many_shards_that_they_need_depots(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "TOKENS_PER_SHARD", 100)
+    monkeypatch.setattr(parcels, "MAX_DIRECT_SHARDS", 8)
+    training = [*map(patterned, range(20)), *ODD_TEXTS]
+    texts = [*training[15:], patterned(99), prose(1, 5_000)]
+    model, plain = fit_language_model(documents(spark, training)), PlainTree(training, Growth())
+    assert model.shared.route.shards_per_depot > 1
+    scores = model.score(documents(spark, texts))
+    assert_same_rows(tuples(scores), [(at, *plain.score(text)) for at, text in enumerate(texts)])
+
+
 def test_only_contexts_that_tell_something_are_retained_and_each_is_a_distribution():
     tree = PlainTree(list(map(patterned, range(200))), Growth(min_share=0.01))
     assert ("red", "the", "big", "the") in tree.retained and ("the", "apple") not in tree.retained
