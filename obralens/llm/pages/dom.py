@@ -4,7 +4,7 @@ Inline markup melts into the text around it. What a browser would not show is le
 """
 
 import re
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -62,7 +62,7 @@ def parse_page(html: str) -> list[Node]:
 
 @dataclass(slots=True)
 class _Open:
-    """An element that has not ended, with what it passes on to its content."""
+    """An element on the stack, with what it passes on to its content."""
 
     tag: str
     block: int
@@ -70,6 +70,7 @@ class _Open:
     is_link: bool = False
     is_marked: bool = False
     inline_names: str = ""
+    has_ended: bool = False
 
 
 class _TreeBuilder(HTMLParser):
@@ -79,7 +80,8 @@ class _TreeBuilder(HTMLParser):
         super().__init__()
         self.nodes = [Node("body", parent=0)]
         self._stack = [_Open("body", block=0)]
-        self._n_open = Counter()
+        # Where each tag is open on the stack, so that no tag takes a search through a deep page.
+        self._places: dict[str, list[int]] = defaultdict(list)
         self._runs: list[tuple[str, _Open]] = []
         self._n_inline_tags = 0
         self._after_break = False
@@ -99,18 +101,18 @@ class _TreeBuilder(HTMLParser):
         block_tag = self.nodes[self._stack[-1].block].tag
         if tag in HEADINGS and block_tag in HEADINGS:
             tag = block_tag
-        if not self._n_open[tag]:
+        if not self._places[tag]:
             return
         if tag in BLOCKS or tag in UNSEEN or self._stack[-1].tag == tag:
             self._close(tag)
             return
         # An inline element does not take along the blocks that were opened inside it.
-        place = next(at for at in reversed(range(len(self._stack))) if self._stack[at].tag == tag)
-        if self._stack[place].block == self._stack[-1].block or self._stack[place].is_link:
+        element = self._stack[self._places[tag][-1]]
+        if element.block == self._stack[-1].block or element.is_link:
             self._close(tag)
         else:
-            self._n_open[tag] -= 1
-            del self._stack[place]
+            self._places[tag].pop()
+            element.has_ended = True
 
     def handle_data(self, data: str) -> None:
         if not self._stack[-1].is_hidden and (self._runs or not data.isspace()):
@@ -145,8 +147,8 @@ class _TreeBuilder(HTMLParser):
         else:
             own.inline_names = outer.inline_names or names
             self._n_inline_tags += 1
+        self._places[tag].append(len(self._stack))
         self._stack.append(own)
-        self._n_open[tag] += 1
 
     def _break(self, tag: str) -> None:
         """One line break is white space; two in a row, or a rule, end the block."""
@@ -160,22 +162,22 @@ class _TreeBuilder(HTMLParser):
 
     def _close_implied(self, tag: str) -> None:
         block_tag = self.nodes[self._stack[-1].block].tag
-        if self._n_open["p"]:
+        if self._places["p"]:
             self._close("p")
         elif block_tag in HEADINGS and (tag == "p" or tag in HEADINGS):
             self._close(block_tag)
         siblings, shields = SIBLINGS.get(tag, ((), ()))
-        if any(self._n_open[sibling] for sibling in siblings):
-            tags = (element.tag for element in reversed(self._stack))
-            nearest = next(name for name in tags if name in siblings or name in shields)
+        if any(self._places[sibling] for sibling in siblings):
+            nearest = max(siblings | shields, key=lambda name: self._places[name][-1:])
             if nearest in siblings:
                 self._close(nearest)
 
     def _close(self, tag: str) -> None:
-        block, closed = self._stack[-1].block, None
-        while closed != tag:
-            closed = self._stack.pop().tag
-            self._n_open[closed] -= 1
+        block, place = self._stack[-1].block, self._places[tag][-1]
+        while len(self._stack) > place or self._stack[-1].has_ended:
+            closed = self._stack.pop()
+            if not closed.has_ended:
+                self._places[closed.tag].pop()
         if self._stack[-1].block != block:
             self._end_block()
 

@@ -3,6 +3,7 @@
 import html
 import itertools
 import re
+import time
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -98,6 +99,16 @@ def test_any_tag_soup_makes_a_tree(parts):
     assert all(node.parent < place for place, node in enumerate(nodes) if place)
 
 
+@pytest.mark.parametrize(("opening", "closing"), [("<b>", "</b>"), ("<li><ul>", "<li></li>")])
+def test_tags_that_reach_far_back_cost_no_more_than_others(opening, closing):
+    def seconds(*parts: str) -> float:
+        started = time.process_time()
+        assert blocks("".join(part * 20_000 for part in parts) + "end") == ["end"]
+        return time.process_time() - started
+
+    assert seconds(opening, "<div>", closing) < 10 * seconds("<div>", opening + closing)
+
+
 @pytest.mark.parametrize("name", LAYOUTS)
 def test_hand_written_layouts(model, name):
     assert extraction.main_texts([LAYOUTS[name]], model) == [f"{TITLE}\n\n{FIRST}\n\n{SECOND}"]
