@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
+from obralens.operators.bloom import bloom_sieve
 from obralens.operators.shaping import union_labelled
 from obralens.session import shuffle_partitions
 
@@ -48,12 +49,28 @@ def batch_filter(batch: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame],
     """A filter to put before joining large tables to a batch, so that they are not shuffled whole.
 
     If the batch's keys are few enough to broadcast, it keeps only the rows that have one of them;
-    if not, it keeps all. The batch is measured, so it should be stored already.
+    if not, all that a Bloom filter cannot rule out. The batch is measured, so it should be stored.
     """
     wanted = batch.select(*keys)
-    if measured_bytes(wanted) > MAX_BROADCAST_BYTES:
-        return lambda rows: rows
-    return lambda rows: match_keys(rows, F.broadcast(wanted), keys, "left_semi")
+    if measured_bytes(wanted) <= MAX_BROADCAST_BYTES:
+        return lambda rows: match_keys(rows, F.broadcast(wanted), keys, "left_semi")
+    sift = bloom_sieve(wanted, MAX_BROADCAST_BYTES)
+    return lambda rows: sift(rows).suspect
+
+
+def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key, null included, is not among those of `others`; both should be stored.
+
+    Where those keys outgrow a broadcast, only rows that a Bloom filter suspects are shuffled.
+    """
+    unwanted = others.select(*keys)
+    if measured_bytes(unwanted) <= MAX_BROADCAST_BYTES:
+        return match_keys(rows, F.broadcast(unwanted), keys, "left_anti")
+    suspect, clear = bloom_sieve(unwanted, MAX_BROADCAST_BYTES)(rows)
+    # An outer join, since Catalyst would move an anti join below the filter.
+    marks = unwanted.select(F.struct(*keys).alias("_key")).distinct().hint("merge")
+    marked = suspect.join(marks, F.struct(*keys) == F.col("_key"), "left")
+    return clear.union(marked.where(F.isnull("_key")).drop("_key"))
 
 
 def match_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

@@ -5,8 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from obralens.operators.joins import batch_filter, match_keys
-from obralens.operators.shaping import union_labelled
+from obralens.operators.joins import batch_filter, match_keys, without_keys
+from obralens.operators.shaping import union_all, union_labelled
 from obralens.sources import storage
 
 _FULL, _CHANGES = "full", "changes"
@@ -87,8 +87,8 @@ class KeyedTable:
             return snapshot
         reader = self.spark.read.schema(snapshot.schema)
         updates = {name: narrow(reader.parquet(f"{self.path}/{name}")) for name in versions[1:]}
-        changes = self._newest(updates)
-        return match_keys(snapshot, changes, self.keys, "left_anti").unionByName(changes)
+        unchanged = without_keys(snapshot, union_all(updates.values()), self.keys)
+        return unchanged.unionByName(self._newest(updates))
 
     def _newest(self, changes: dict[str, DataFrame]) -> DataFrame:
         rows = union_labelled(changes, "_version")

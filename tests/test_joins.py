@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from obralens.operators import joins
+from obralens.operators.bloom import bloom_sieve
 from tests.support import plan_of
 
 ROWS = 60_000
@@ -74,3 +75,22 @@ def test_a_table_is_broadcast_only_while_it_is_small(at_scale, monkeypatch):
     assert "BroadcastHashJoin [k#" in plan_of(small) and "SortMergeJoin" not in plan_of(small)
     assert "BroadcastHashJoin [k#" not in plan_of(large) and "SortMergeJoin [k#" in plan_of(large)
     assert_same(large, small)
+
+
+@pytest.mark.parametrize("max_bytes", [2**20, 5_000, 0])
+def test_rows_without_some_keys_are_the_same_whatever_can_be_broadcast(
+    at_scale, monkeypatch, max_bytes
+):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", max_bytes)
+    rows = keyed(at_scale, "l", None)
+    remaining = joins.without_keys(rows, rows.where("l < 4000"), ["k"])
+    assert_same(remaining, rows.where("l >= 4000 AND k IS NOT NULL"))
+
+
+def test_a_bloom_filter_suspects_all_its_keys_and_few_others_whatever_their_type(spark):
+    keys = spark.range(3_200).selectExpr("int(id) AS a", "nullif(id % 2, 0) AS b")
+    rows = spark.range(ROWS).selectExpr("id AS a", "nullif(id % 2, 0) AS b")
+    suspect, clear = bloom_sieve(keys, 2**20)(rows)
+    assert clear.where("a < 3200").isEmpty() and suspect.count() < 3_400
+    assert_same(suspect.union(clear), rows)
+    assert bloom_sieve(keys.limit(0), 2**20)(rows).suspect.isEmpty()

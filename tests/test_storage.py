@@ -13,7 +13,7 @@ from obralens.session import RUNTIME_SETTINGS, run_together, session_settings, t
 from obralens.sources import storage
 from obralens.sources.csv_export import exported
 from obralens.sources.keyed_table import KeyedTable
-from tests.support import in_order, plan_of, table, tuples
+from tests.support import in_order, plan_of, shuffled_records, table, tuples
 
 PAIRS = "k string, v int"
 
@@ -121,6 +121,18 @@ def test_a_small_batch_reads_only_its_own_rows_and_a_large_one_all(at_scale, tmp
     assert tuples(stored.absent(batch)) == [("z", 0)]
 
 
+@pytest.mark.parametrize(("max_bytes", "most_shuffled"), [(2**20, 100), (10_000, 5_000)])
+def test_a_full_read_does_not_shuffle_the_snapshot(
+    at_scale, tmp_path, monkeypatch, max_bytes, most_shuffled
+):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", max_bytes)
+    stored = KeyedTable(at_scale, str(tmp_path), ["k"])
+    stored.replace(at_scale.range(100_000).selectExpr("string(id) AS k", "1 AS v"))
+    stored.upsert(at_scale.range(99_000, 101_000).selectExpr("string(id) AS k", "2 AS v"))
+    assert shuffled_records(at_scale, lambda: stored.read().count()) < most_shuffled
+    assert tuples(stored.read().groupBy("v").count()) == [(1, 99_000), (2, 2_000)]
+
+
 def test_a_failed_update_leaves_the_table_as_it_was(spark, tmp_path):
     stored = KeyedTable(spark, str(tmp_path), ["k"])
     with pytest.raises(storage.MissingTableError):
