@@ -9,18 +9,22 @@ text fare alike, until the stage for near copies keeps one of them. An empty tab
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obralens.llm.bpe import BytePairCodec
-from obralens.llm.corpus import read_corpus, saved, tokenizer_file
+from obralens.llm.corpus import read_corpus, saved_once, tables_digest, tokenizer_file
 from obralens.llm.decontamination import find_contamination
 from obralens.llm.line_dedup import remove_repeated_lines
 from obralens.llm.near_duplicates import drop_near_duplicates
 from obralens.llm.queries import RANKS_FILE
 from obralens.llm.toxicity import fit_to_flags
 from obralens.session import build_session
+from obralens.sources.storage import exists, new_work_folder
+
+TABLES = ("documents", "labels", "benchmark")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,19 +74,41 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`, storing each one's result in the shared folder."""
-    docs = read_corpus(spark, sf_dir, "documents")
+    *_, encoded = run_stages(spark, sf_dir).values()
+    return encoded
+
+
+def run_stages(spark: SparkSession, sf_dir: str, work: str | None = None) -> dict[str, DataFrame]:
+    """What each stage kept, as stored below `work`, by default a new part of the shared folder.
+
+    Given the same `work` again, a run goes on after the last stage that was finished there, unless
+    a file of the `TABLES` has changed since. After a change to the stages, name a new folder.
+    """
+    if work:
+        folder = f"{work}/{tables_digest(spark, sf_dir, TABLES)}"
+    else:
+        folder = new_work_folder(spark, "corpus")
+    docs, kept = read_corpus(spark, sf_dir, "documents"), {}
     for name, stage in STAGES:
-        docs = saved(stage(spark, docs, sf_dir), f"corpus-{name}")
-    return docs
+        docs = saved_once(spark, f"{folder}/{name}", partial(stage, spark, docs, sf_dir))
+        kept[name] = docs
+    return kept
 
 
 def main() -> None:
-    """Run the pipeline from the command line."""
+    """Run the pipeline from the command line, and tell how many documents each stage kept."""
     parser = argparse.ArgumentParser(description=__doc__)
     parser.add_argument("tables", help="folder of the tables documents, labels and benchmark")
     parser.add_argument("output", help="new folder to store the token ids in, as Parquet")
-    options = parser.parse_args()
-    run(build_session(), options.tables).write.parquet(options.output)
+    parser.add_argument("--work", help="shared folder for the stages, from which a rerun resumes")
+    options, spark = parser.parse_args(), build_session()
+    if exists(spark, options.output):
+        parser.error(f"{options.output} exists already")
+    kept = run_stages(spark, options.tables, options.work)
+    *_, encoded = kept.values()
+    encoded.write.parquet(options.output)
+    for name, docs in kept.items():
+        print(f"{name} kept {docs.count():,} documents")
 
 
 def _wrapped(docs: DataFrame, without_text: bool = False) -> DataFrame:

@@ -1,7 +1,8 @@
 """The corpus tables, and what the operators share on the Spark side."""
 
 import os
-from collections.abc import Callable, Iterator
+import uuid
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from typing import Generic, TypeVar
 
@@ -10,8 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obralens.session import not_yet_set, tuned
-from obralens.sources.storage import new_work_folder, shared_folder, stored, temporary_folder
-from obralens.sources.tables import read_table
+from obralens.sources import storage
+from obralens.sources.tables import read_table, table_path
 
 T = TypeVar("T")
 
@@ -46,14 +47,32 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 def saved(rows: DataFrame, purpose: str) -> DataFrame:
     """The rows as read from a new Parquet table in the shared folder, which outlives executors."""
-    return stored(rows, new_work_folder(rows.sparkSession, purpose))
+    return storage.stored(rows, storage.new_work_folder(rows.sparkSession, purpose))
+
+
+def saved_once(spark: SparkSession, folder: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The table that an earlier attempt finished below `folder`, or else that of a new attempt.
+
+    Each attempt writes under a name of its own, so one that stopped half way is just passed over.
+    """
+    for attempt in storage.names_in(spark, folder):
+        if storage.is_complete(spark, f"{folder}/{attempt}"):
+            return spark.read.parquet(f"{folder}/{attempt}")
+    return storage.stored(build(), f"{folder}/{uuid.uuid4().hex}")
+
+
+def tables_digest(spark: SparkSession, folder: str, names: Iterable[str]) -> str:
+    """A digest of the paths, sizes and times of some tables' files, none of which is read."""
+    paths = [table_path(folder, name) for name in names]
+    files = spark.read.load(paths, format="binaryFile", recursiveFileLookup=True)
+    return files.agg(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()[0]
 
 
 @contextmanager
 def scratch_tables(spark: SparkSession) -> Iterator[Save]:
     """A function like `saved`, whose tables are removed after the block."""
-    with temporary_folder(spark, shared_folder(spark)) as folder:
-        yield lambda rows, name: stored(rows, f"{folder}/{name}")
+    with storage.temporary_folder(spark, storage.shared_folder(spark)) as folder:
+        yield lambda rows, name: storage.stored(rows, f"{folder}/{name}")
 
 
 def id_number(name: str) -> Column:

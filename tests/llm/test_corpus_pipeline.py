@@ -60,6 +60,29 @@ def test_every_stage_takes_an_empty_table(spark, corpus_dir):
     assert all(stage(spark, docs, corpus_dir).isEmpty() for _, stage in corpus_pipeline.STAGES)
 
 
+def test_a_rerun_resumes_after_the_last_finished_stage_of_the_same_tables(
+    spark, tmp_path, monkeypatch
+):
+    def run(first: str, second: str) -> list[tuple]:
+        stages = [
+            ("first", lambda spark, docs, folder: docs.where(first)),
+            ("second", lambda spark, docs, folder: docs.where(second)),
+        ]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        kept = corpus_pipeline.run_stages(spark, str(tmp_path), str(tmp_path / "work"))
+        return tuples(kept["second"])
+
+    for name in corpus_pipeline.TABLES:
+        write_parquet(tmp_path / f"{name}.parquet", "doc_id bigint", zip(range(3)))
+    failing = "assert_true(doc_id < 0, 'stopped') IS NULL"
+    with pytest.raises(Exception, match="stopped"):
+        run("doc_id > 0", failing)
+    assert run(failing, "doc_id != 1") == [(2,)]
+
+    write_parquet(tmp_path / "documents.parquet", "doc_id bigint", zip(range(4)))
+    assert run("doc_id > 0", "doc_id != 1") == [(2,), (3,)]
+
+
 def test_a_run_keeps_most_of_the_sample(spark, tiny_dir):
     result = corpus_pipeline.run(spark, tiny_dir).toPandas()
     assert 120 < len(result) < 190 and result.doc_id.is_unique and result.lossless.all()
