@@ -22,7 +22,8 @@ def remove_repeated_lines(documents: DataFrame, window_lines: int = 3) -> DataFr
     result; different texts of one id are ordered by their hash.
 
     Each window is reduced to its first occurrence before and after the shuffle, and a document
-    learns only which of its windows are firsts. No join meets a window, however common.
+    learns only which of its windows are firsts. No join meets a window, however common, and
+    adaptive execution shares out the rows of a document that is repeated under one id.
     """
     keyed = identified(documents)
     firsts = (
@@ -31,8 +32,10 @@ def remove_repeated_lines(documents: DataFrame, window_lines: int = 3) -> DataFr
         .groupBy("hash", "check")
         .agg(F.min(F.struct(*DOCUMENT, "start")).alias("first"))
         .select("first.*")
-        .groupBy(*DOCUMENT)
+        # Grouped by a struct, these get a shuffle of their own, without which no join is split.
+        .groupBy(F.struct(*DOCUMENT).alias("document"))
         .agg(F.collect_list("start").alias("firsts"))
+        .select("document.*", "firsts")
     )
 
     filled, lines = F.col("filled"), F.col("lines")

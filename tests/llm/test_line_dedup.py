@@ -3,9 +3,11 @@
 import random
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from obralens.llm import queries
 from obralens.llm.line_dedup import LINE_PADDING, remove_repeated_lines
+from obralens.session import session_settings
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, with_clashing_columns
 from tests.support import column, plan_of, table, tuples
 
@@ -57,6 +59,22 @@ def test_repeated_rows_null_ids_and_clashing_columns(spark):
     assert remove_repeated_lines(documents(spark, [])).isEmpty()
 
 
+def test_a_row_that_makes_a_third_of_the_table_is_shared_among_tasks(at_scale):
+    rows = at_scale.range(30_000, numPartitions=8).selectExpr(
+        "if(id % 3 = 0, 0, id) AS doc_id", "sha2(string(id), 256) AS url"
+    )
+    rows = rows.withColumn("text", F.concat_ws("\n", F.lit("a"), "doc_id", F.lit("c")))
+    small_tasks = {
+        "spark.sql.shuffle.partitions": "24",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
+    }
+    with session_settings(at_scale, small_tasks):
+        result = remove_repeated_lines(rows).withColumn("task", F.spark_partition_id()).toPandas()
+    assert len(result) == 30_000 and not result.n_removed_lines.any()
+    assert result.task.value_counts().max() < 3_000
+
+
 def test_the_sample(spark, sample_dir):
     texts = pq.read_table(f"{sample_dir}/documents.parquet").sort_by("doc_id")["text"].to_pylist()
     assert tuples(queries.deduplicated_lines(spark, sample_dir)) == deduplicated(texts)
