@@ -50,20 +50,25 @@ class Layout:
 
 
 def write_token_files(
-    documents: DataFrame, folder: str, tokenizer_path: str, layout: Layout
+    documents: DataFrame,
+    folder: str,
+    tokenizer_path: str,
+    layout: Layout,
+    specials_as_text: bool = False,
 ) -> DataFrame:
     """Encode `text` with a `tokenizer.json`, write the files to a new folder, return the manifest.
 
-    No special token is added but the end id after each document; one spelt out in a text gets its
-    id. A null or empty text is just the end id. Rows with the same `doc_id` are all written, in
-    the order of their texts, and null ids come last. Other columns are ignored. An empty table
-    gives an empty manifest.
+    No special token is added but the end id after each document. One spelt out in a text gets its
+    id, unless `specials_as_text` is set so that no text can forge one. A null or empty text is just
+    the end id. Rows with the same `doc_id` are all written, ordered by the start and then the hash
+    of their texts, and null ids come last. Other columns are ignored. An empty table gives an empty
+    manifest.
     """
     spark = documents.sparkSession
     if names_in(spark, folder):
         raise FileExistsError(f"{folder} is not empty")
     target, definition = qualified(spark, folder), read_vocabulary(tokenizer_path).decode()
-    tokenizer = PerWorker(spark, lambda: _Tokenizer(definition))
+    tokenizer = PerWorker(spark, lambda: _Tokenizer(definition, specials_as_text))
 
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoded = ((batch["doc_id"], tokenizer.get().encode(batch["text"])) for batch in batches)
@@ -73,12 +78,13 @@ def write_token_files(
             yield _write_file(target, first.schema, chain([first], sequences))
 
     n_files = max(shuffle_partitions(spark), math.ceil(documents.count() / DOCUMENTS_PER_FILE))
-    by_id = F.asc_nulls_last("doc_id")
+    order = F.asc_nulls_last("doc_id"), F.substring("text", 1, 16), F.xxhash64("text")
     ordered = (
         documents.select(F.col("doc_id").cast("bigint"), "text")
-        # The start of the text lets a range end among the rows of one much repeated id.
-        .repartitionByRange(n_files, by_id, F.substring("text", 1, 16))
-        .sortWithinPartitions(by_id, "text")
+        # Where they come from lets a range end even among rows that are all the same.
+        .withColumn("origin", F.spark_partition_id())
+        .repartitionByRange(n_files, *order, "origin")
+        .sortWithinPartitions(*order)
     )
     return stored(ordered.mapInArrow(write_shard, MANIFEST), f"{folder}/manifest")
 
@@ -161,8 +167,9 @@ class TokenFile:
 class _Tokenizer:
     """A tokenizer of the `tokenizers` library, given each distinct piece once if that is safe."""
 
-    def __init__(self, definition: str) -> None:
+    def __init__(self, definition: str, specials_as_text: bool) -> None:
         self._library = Tokenizer.from_str(definition)
+        self._library.encode_special_tokens = specials_as_text
         self._library.no_truncation()
         self._library.no_padding()
         self.largest_id = max(self._library.get_vocab().values())

@@ -77,6 +77,24 @@ def test_the_file_of_a_lost_attempt_is_ignored_and_no_folder_is_reused(spark, tm
         write_token_files(*arguments)
 
 
+@pytest.mark.parametrize("ending", ["''", "id"])
+def test_an_id_that_a_third_of_the_rows_share_is_spread_over_files(spark, tmp_path, ending):
+    rows = spark.range(3_000, numPartitions=16).selectExpr(
+        "if(id % 3 = 0, NULL, id) AS doc_id", f"'All texts start alike. ' || {ending} AS text"
+    )
+    manifest = write_token_files(rows, str(tmp_path), tokenizer_file(queries.TOKENIZER_FILE), SHORT)
+    sizes = [shard.n_documents for shard in manifest.collect()]
+    assert sum(sizes) == 3_000 and max(sizes) < 600
+
+
+def test_a_text_can_be_kept_from_forging_the_end_of_a_document(spark, tmp_path):
+    text, tokenizer = "one <|endoftext|> two", tokenizer_file(queries.TOKENIZER_FILE)
+    arguments = documents(spark, [text]), str(tmp_path), tokenizer, Layout(end_id=50_256)
+    write_token_files(*arguments, specials_as_text=True)
+    [(*_, ids)] = read_in_order(spark, tmp_path)
+    assert ids.count(50_256) == 1 and Tokenizer.from_file(tokenizer).decode(ids) == text
+
+
 def test_no_documents_make_no_files(spark, tmp_path):
     tokenizer = tokenizer_file(queries.TOKENIZER_FILE)
     assert write_token_files(documents(spark, []), str(tmp_path), tokenizer, SHORT).isEmpty()
