@@ -11,6 +11,7 @@ from obralens.llm.corpus import saved
 from obralens.llm.minhash import Similarity, Tensoring, shingle_set, sketch
 from obralens.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from obralens.llm.prefix_filter import prefix_candidates
+from obralens.operators import joins
 from tests import brute_force
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, prose, with_clashing_columns, words_of
 from tests.support import table, tuples
@@ -55,6 +56,12 @@ def test_chains_crowds_borderline_and_odd_texts(at_scale):
     assert tuples(result.drop("text_hash")) == groups(texts)
 
 
+def test_groups_stay_the_same_when_the_candidates_outgrow_a_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 200)
+    texts = [prose(seed, n_words) for seed in range(90) for n_words in (40, 40 + seed)]
+    assert tuples(near_duplicate_groups(documents(spark, texts)).drop("text_hash")) == groups(texts)
+
+
 def test_the_prefix_filter_misses_no_link_and_skips_most_pairs(spark):
     texts = quoting_texts(200)
     sets = documents(spark, texts).select(
