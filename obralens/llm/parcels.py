@@ -17,8 +17,8 @@ PARCELS = "shard int, kind int, payload binary"
 
 Batches = Iterator[pa.RecordBatch]
 
-# A batch that is split more ways than this leaves too few records in a parcel to be worth packing.
-MAX_DIRECT_SHARDS = 2_048
+# A batch that is split more ways makes parcels so small that they cost more than a second shuffle.
+MAX_DIRECT_SHARDS = 32_768
 
 
 @dataclass(frozen=True)

@@ -11,7 +11,7 @@ from tests.support import tuples
 NUMBER, NEGATED = Parcel(0, ("u8",)), Parcel(1, ("i8",))
 
 
-@pytest.mark.parametrize("route", [Route.to(11), Route(11, 3), Route.to(5_000)])
+@pytest.mark.parametrize("route", [Route.to(11), Route(11, 3), Route.to(50_000)])
 def test_every_record_reaches_its_shard_once(spark, route):
     def send(batches):
         for batch in batches:
