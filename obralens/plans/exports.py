star_incremental_export: land all exports in one pass

Symptom: Every export scanned the whole export_series table twice to land its own files, so rows read grew with the square of the number of exports. dim_project_history lands them the same way.
Evidence: With five exports and 716,322 records the table was scanned 11 times, which was 7.9 of the 13.4 million rows read.
Fix: land_files takes further folder levels, and one call lands every export in its own folder. Parts are dealt to tasks by file size, so the task count follows the data and no task sorts more than before.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1918 -> 1619 s, shuffle 3.58 -> 3.57 GB, spill 0.00 -> 0.00 GB, read 5.95 -> 2.67 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 105 -> 352 MB; at 6 GB of input CPU 5781 -> 5918 s, shuffle 22.20 -> 21.99 GB, spill 0.00 -> 0.00 GB, read 35.48 -> 16.02 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 302 -> 705 MB; with hot keys, at 1 GB of input CPU 1765 -> 1942 s, shuffle 3.58 -> 3.57 GB, spill 0.00 -> 0.00 GB, read 5.95 -> 2.67 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 105 -> 352 MB.

@@ -7,10 +7,9 @@ from functools import partial
 from itertools import islice
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from obralens.functions.dates import time_literal
 from obralens.plans import bronze, silver, star
 from obralens.plans.problems import KeywordClassifier
 from obralens.plans.projects import projects_from_sources
@@ -38,19 +37,23 @@ def read_exports(
     """The exports in a table of CSV records, oldest first; a few at a time are read side by side.
 
     `series` has `file_id`, `exported_at`, `dataset`, `file_name`, `record_no` and `record_text`.
+    All its files are landed first, so it is scanned twice however many exports it holds.
     """
     spark = series.sparkSession
     fetched = series.withColumnsRenamed({"file_id": "fetch_id", "exported_at": "fetched_at"})
+    folders = {"export": _folder_names(F.col("fetched_at")), "layer": F.lit("landing")}
+    landed = land_files(fetched.withColumns(folders), root, folders=list(folders))
 
-    def land_and_read(exported_at: datetime) -> Export:
+    def read(exported_at: datetime) -> Export:
         folder = f"{root}/{folder_name(exported_at)}"
-        own = fetched.where(F.col("fetched_at") == time_literal(exported_at))
-        land_files(own, f"{folder}/landing")
+        # An export whose files all came empty has landed nothing, yet it counts.
+        storage.make_folder(spark, f"{folder}/landing")
         return read_export(spark, folder, exported_at, as_of, classifier)
 
-    times = series.select("exported_at").distinct().orderBy("exported_at").toLocalIterator()
+    names = landed.select("export").distinct().orderBy("export").toLocalIterator()
+    times = (datetime.fromisoformat(name) for (name,) in names)
     while some := list(islice(times, MAX_CONCURRENT_JOBS)):
-        yield from run_together(spark, (partial(land_and_read, time) for (time,) in some))
+        yield from run_together(spark, (partial(read, time) for time in some))
 
 
 def read_export(
@@ -98,3 +101,10 @@ def side_by_side(before: DataFrame, now: DataFrame, key: str) -> DataFrame:
         rows.select(F.struct("*").alias(name)) for name, rows in (("before", before), ("now", now))
     )
     return before.join(now, F.col("before")[key].eqNullSafe(F.col("now")[key]), "full")
+
+
+def _folder_names(exported_at: Column) -> Column:
+    """`folder_name` for a column; `date_format` would shift a time that the local clock skips."""
+    name = F.translate(exported_at.cast("string"), " -:", "T")
+    with_microseconds = F.rpad(name, len(folder_name(datetime.max)), "0")
+    return F.when(name.contains("."), with_microseconds).otherwise(name)

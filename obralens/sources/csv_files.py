@@ -86,14 +86,16 @@ def name_on_disk(file_name: Column) -> Column:
     return name
 
 
-def file_identity(file_uri: Column) -> list[Column]:
-    """`dataset` and `file_name` from the last two segments of a URI, undoing `name_on_disk`."""
+def file_identity(file_uri: Column, folders: Sequence[str] = ()) -> list[Column]:
+    """`folders`, `dataset` and `file_name` from a URI's last segments, undoing `name_on_disk`."""
     segments = F.split(F.url_decode(F.replace(file_uri, F.lit("+"), F.lit("%2B"))), "/")
     name = F.element_at(segments, -1)
     for _, character, escape in _UNSAFE_IN_NAMES:
         name = F.replace(name, F.lit(escape), F.lit(character))
     name = F.regexp_replace(name, f"%25{_LIKE_AN_ESCAPE}", "%")
-    return [F.element_at(segments, -2).alias("dataset"), name.alias("file_name")]
+    levels = enumerate([*folders, "dataset"], start=-len(folders) - 2)
+    parents = (F.element_at(segments, at).alias(level) for at, level in levels)
+    return [*parents, name.alias("file_name")]
 
 
 def header_spellings(header: Column) -> Column:

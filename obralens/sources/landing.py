@@ -7,12 +7,12 @@ Fetches arrive as a table with a row per CSV record: `fetch_id` (one download at
 import posixpath
 import shutil
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import partial
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from obralens.operators.joins import lookup
@@ -22,6 +22,8 @@ from obralens.sources.csv_files import FILE, CsvFiles, file_identity, name_on_di
 LANDED, SKIPPED, EMPTY = "LANDED", "SKIPPED", "EMPTY"
 
 RECORDS_PER_PART = 250_000
+# Small files share a task up to about this size.
+TASK_BYTES = 8 * 2**20
 COPY_BUFFER_BYTES = 8 * 2**20
 
 # A file stays inside its folder, and Spark's readers do not take that folder for a hidden one.
@@ -30,7 +32,10 @@ _PLAIN_FOLDER = r"^(?![._])[^/\\:\x00]+\z"
 
 
 def land_files(
-    fetched: DataFrame, landing: str, records_per_part: int = RECORDS_PER_PART
+    fetched: DataFrame,
+    landing: str,
+    records_per_part: int = RECORDS_PER_PART,
+    folders: Sequence[str] = (),
 ) -> DataFrame:
     """Write each file's first non-empty attempt to `<landing>/<dataset>/<file_name>`.
 
@@ -38,53 +43,61 @@ def land_files(
     file, `landed_bytes`. An attempt that brought nothing leaves no file behind: a file stream
     remembers every path it has seen, so a placeholder would hide the real file from it. A name that
     Spark cannot handle, such as `_a.csv` or `10:30.csv`, is escaped on disk and read back whole.
+
+    `folders` names columns whose values are further folders between `landing` and the dataset. So
+    any number of sets of files land apart from each other, in the same two scans of `fetched`.
     """
     spark = fetched.sparkSession
     landing = storage.qualified(spark, landing)
-    attempts = storage.checkpointed(judge_attempts(fetched, landed_files(spark, landing)))
-    winners = attempts.where(F.col("outcome") == LANDED)
-    require_plain_names(winners)
+    already_landed = landed_files(spark, landing, folders)
+    attempts = storage.checkpointed(judge_attempts(fetched, already_landed, folders))
+    winners = _end_to_end(attempts.where(F.col("outcome") == LANDED))
+    require_plain_names(winners, folders)
+    n_tasks = (winners.agg(F.sum("n_bytes")).first()[0] or 0) // TASK_BYTES + 1
 
     # Sorting and encoding are shared among tasks part by part; only the byte copy is per file.
     with storage.temporary_folder(spark, landing) as parts:
         (
-            _records_of(fetched, winners.select("fetch_id"))
+            _records_of(fetched, winners.select(*folders, "fetch_id", "start"), folders)
             .withColumn("part", F.expr(f"record_no div {records_per_part}"))
-            .repartition("fetch_id", "part")
-            .sortWithinPartitions("fetch_id", "part", "record_no")
-            .select("fetch_id", "part", "record_text")
-            .write.partitionBy("fetch_id", "part")
+            .repartitionById(n_tasks, F.expr(f"int((start div {TASK_BYTES} + part) % {n_tasks})"))
+            .sortWithinPartitions("start", "part", "record_no")
+            .select("start", "part", "record_text")
+            .write.partitionBy("start", "part")
             .text(f"{parts}/records", compression="none", lineSep="\n")
         )
         publish = partial(_publish_files, landing, f"{parts}/records")
-        files = with_target(winners).select("fetch_id", "target")
+        files = with_target(winners, folders).select("start", "target")
         files = files.repartition(spark.sparkContext.defaultParallelism)
         files.mapInArrow(publish, files.schema).write.format("noop").mode("append").save()
 
     landed_bytes = F.coalesce("length", F.lit(0)).alias("landed_bytes")
-    return attempts.join(landed_files(spark, landing), FILE, "left").select(
-        "fetch_id", *FILE, "outcome", "n_bytes", landed_bytes
+    return attempts.join(landed_files(spark, landing, folders), [*folders, *FILE], "left").select(
+        "fetch_id", *folders, *FILE, "outcome", "n_bytes", landed_bytes
     )
 
 
-def judge_attempts(fetched: DataFrame, already_landed: DataFrame | None = None) -> DataFrame:
+def judge_attempts(
+    fetched: DataFrame, already_landed: DataFrame | None = None, folders: Sequence[str] = ()
+) -> DataFrame:
     """One row per attempt, with its size and whether it lands, is skipped or brought nothing."""
     has_text = F.col("record_text") != ""
-    attempts = fetched.groupBy("fetch_id", *FILE, "fetched_at").agg(
+    file = [*folders, *FILE]
+    attempts = fetched.groupBy("fetch_id", *file, "fetched_at").agg(
         F.sum(F.when(has_text, F.octet_length("record_text") + 1).otherwise(0)).alias("n_bytes"),
         F.min(F.when(has_text, F.col("record_no"))).alias("header_no"),
     )
     attempts = storage.checkpointed(attempts)
     turn = F.struct("fetched_at", "fetch_id")
-    winners = attempts.where(F.col("n_bytes") > 0).groupBy(*FILE).agg(F.min(turn).alias("winner"))
-    attempts = attempts.join(winners, FILE, "left")
+    winners = attempts.where(F.col("n_bytes") > 0).groupBy(*file).agg(F.min(turn).alias("winner"))
+    attempts = attempts.join(winners, file, "left")
 
     too_late = turn > F.col("winner")
     if already_landed is not None:
-        attempts = attempts.join(already_landed, FILE, "left")
+        attempts = attempts.join(already_landed, file, "left")
         too_late |= F.col("length") > 0
     outcome = F.when(too_late, SKIPPED).when(F.col("n_bytes") == 0, EMPTY).otherwise(LANDED)
-    return attempts.select("fetch_id", *FILE, outcome.alias("outcome"), "n_bytes", "header_no")
+    return attempts.select("fetch_id", *file, outcome.alias("outcome"), "n_bytes", "header_no")
 
 
 def files_to_land(fetched: DataFrame) -> CsvFiles:
@@ -95,25 +108,31 @@ def files_to_land(fetched: DataFrame) -> CsvFiles:
     return CsvFiles.of(records.select(*FILE, record_no.alias("record_no"), "record_text"))
 
 
-def landed_files(spark: SparkSession, landing: str) -> DataFrame:
-    """`dataset`, `file_name` and `length` of the non-empty files now in the landing folder."""
+def landed_files(spark: SparkSession, landing: str, folders: Sequence[str] = ()) -> DataFrame:
+    """`folders`, `dataset`, `file_name` and `length` of the non-empty files now below `landing`."""
     if not storage.exists(spark, landing):
-        return storage.empty_table(spark, "dataset string, file_name string, length bigint")
+        identity = ", ".join(f"{name} string" for name in (*folders, *FILE))
+        return storage.empty_table(spark, f"{identity}, length bigint")
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(landing)
-    return files.select(*file_identity(F.col("_metadata.file_path")), "length")
+    return files.select(*file_identity(F.col("_metadata.file_path"), folders), "length")
 
 
-def require_plain_names(files: DataFrame) -> None:
-    """Fail if a `dataset` or `file_name` would lead out of its folder, or hide that."""
-    is_plain = F.col("dataset").rlike(_PLAIN_FOLDER) & F.col("file_name").rlike(_PLAIN_NAME)
+def require_plain_names(files: DataFrame, folders: Sequence[str] = ()) -> None:
+    """Fail if a name in a file's path would lead out of its folder, or hide that."""
+    levels = [*folders, "dataset"]
+    is_plain = F.col("file_name").rlike(_PLAIN_NAME)
+    for level in levels:
+        is_plain &= F.col(level).rlike(_PLAIN_FOLDER)
     unfit = files.where(~is_plain).first()
     if unfit:
-        raise ValueError(f"Cannot land {unfit.file_name!r} in {unfit.dataset!r}: not a plain name")
+        folder = "/".join(str(unfit[level]) for level in levels)
+        raise ValueError(f"Cannot land {unfit.file_name!r} in {folder!r}: not a plain name")
 
 
-def with_target(files: DataFrame) -> DataFrame:
+def with_target(files: DataFrame, folders: Sequence[str] = ()) -> DataFrame:
     """Add `target`, the path of each file below the landing folder."""
-    return files.withColumn("target", F.concat_ws("/", "dataset", name_on_disk(F.col("file_name"))))
+    name = name_on_disk(F.col("file_name"))
+    return files.withColumn("target", F.concat_ws("/", *folders, "dataset", name))
 
 
 def publish_once(landing: str, file: Mapping[str, str], assemble: Callable[[], str]) -> None:
@@ -125,9 +144,19 @@ def publish_once(landing: str, file: Mapping[str, str], assemble: Callable[[], s
         filesystem.move(assemble(), target)
 
 
-def _records_of(fetched: DataFrame, attempts: DataFrame) -> DataFrame:
+def _end_to_end(files: DataFrame) -> DataFrame:
+    """Add `start`, the byte at which each file would begin if all lay in a row, largest first.
+
+    It tells non-empty files apart, and spreads them over tasks by size, which a hash would not.
+    """
+    so_far = Window.orderBy(F.desc("n_bytes")).rowsBetween(Window.unboundedPreceding, 0)
+    start = F.sum("n_bytes").over(so_far) - F.col("n_bytes")
+    return storage.checkpointed(files.withColumn("start", start))
+
+
+def _records_of(fetched: DataFrame, attempts: DataFrame, folders: Sequence[str] = ()) -> DataFrame:
     records = fetched.where(F.col("record_text") != "")
-    return lookup(records, attempts, ["fetch_id"], spread_by="record_no", how="inner")
+    return lookup(records, attempts, [*folders, "fetch_id"], spread_by="record_no", how="inner")
 
 
 def _publish_files(
@@ -136,7 +165,7 @@ def _publish_files(
     filesystem, folder = storage.task_filesystem(parts)
     for batch in batches:
         for file in batch.to_pylist():
-            own_parts = f"{folder}/fetch_id={file['fetch_id']}"
+            own_parts = f"{folder}/start={file['start']}"
             publish_once(landing, file, partial(_join_parts, filesystem, own_parts))
         yield batch
 

@@ -46,6 +46,12 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder and its parents, unless they are there."""
+    filesystem, location = _locate(spark, path)
+    filesystem.mkdirs(location)
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """Make a new hidden folder in `parent` and remove it, and nothing else, after the block."""

@@ -104,15 +104,24 @@ def plan_of(frame: DataFrame) -> str:
 
 def shuffled_records(spark: SparkSession, job: Callable[[], object]) -> int:
     """The records that all stages of a job write to shuffles."""
+    return sum(stage.shuffleWriteRecords() for stage in _stages_of(spark, job))
+
+
+def scanned_records(spark: SparkSession, job: Callable[[], object]) -> int:
+    """The records that all stages of a job read from tables and files."""
+    return sum(stage.inputRecords() for stage in _stages_of(spark, job))
+
+
+def _stages_of(spark: SparkSession, job: Callable[[], object]) -> list:
     context = spark.sparkContext
-    context.setJobGroup(group := uuid.uuid4().hex, "counting shuffled records")
+    context.setJobGroup(group := uuid.uuid4().hex, "counting records")
     job()
     context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     stages = {stage for info in jobs for stage in info.stageIds}
-    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+    return [store.lastStageAttempt(stage) for stage in stages]
 
 
 def _plain(kind: pa.DataType) -> str:

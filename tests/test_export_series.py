@@ -12,14 +12,15 @@ import pytest
 from obralens.plans import star
 from obralens.plans.deliveries import StarDeliveries
 from obralens.plans.dimensions import KEYED_DIMENSIONS, PROJECT_ATTRIBUTES
-from obralens.plans.exports import Ledger, read_export
+from obralens.plans.exports import Ledger, folder_name, read_export, read_exports
 from obralens.plans.history import ProjectHistory
 from obralens.plans.problems import KeywordClassifier
 from obralens.plans.validation import RepeatedKeyError
 from obralens.queries import updates
 from obralens.schema import CODE, PROBLEM
+from obralens.sources.tables import SCHEMAS, read_table
 from tests import brute_force
-from tests.support import assert_same_rows, stated_rows, tuples
+from tests.support import assert_same_rows, scanned_records, stated_rows, tuples, write_parquet
 
 AS_OF = datetime(2026, 6, 30)
 
@@ -58,6 +59,12 @@ def projects_by_export(tiny_dir, tmp_path_factory) -> dict[datetime, dict]:
     return projects
 
 
+def exports_of(spark, folder: Path, records: list[tuple]):
+    write_parquet(folder / "export_series.parquet", SCHEMAS["export_series"], records)
+    series = read_table(spark, str(folder), "export_series")
+    return read_exports(series, f"{folder}/exports", AS_OF, KeywordClassifier())
+
+
 def stop_once_before_the_ledger(monkeypatch, job, export) -> None:
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(Ledger, "enter", lambda *_: 1 / 0)
@@ -114,6 +121,40 @@ def test_no_exports_give_no_rows(spark, empty_dir, query):
     assert query(spark, empty_dir).isEmpty()
 
 
+def test_the_series_is_not_scanned_anew_for_each_export(spark, tmp_path):
+    records = [
+        (file_id, time, "detalle", "a.csv", at, text)
+        for file_id, time in enumerate(WEEKS)
+        for at, text in enumerate([CODE, *map(str, range(500))])
+    ]
+    exports = exports_of(spark, tmp_path, records)
+    # Two scans of the series and one of the bronze tables.
+    assert 3 * len(records) <= scanned_records(spark, lambda: list(exports)) < 4 * len(records)
+
+
+def test_odd_exports_land_apart_and_an_empty_one_counts(spark, tmp_path):
+    fraction, skipped_hour = FIRST.replace(microsecond=500_000), datetime(2026, 9, 6, 0, 30)
+    # Made-up records of files that share their id and name, some repeated, null or empty.
+    files = {
+        FIRST: [(1, "1"), (0, CODE), (1, "1"), (2, None)],
+        fraction: [(0, CODE), (2**62, "3"), (5, "2")],
+        SECOND: [(0, ""), (1, None)],
+        skipped_hour: [(0, f"{CODE},estado"), (1, ",ACTIVO")],
+    }
+    records = [(7, time, "detalle", "a.csv", *row) for time, rows in files.items() for row in rows]
+    exports = list(exports_of(spark, tmp_path, records))
+
+    assert [export.exported_at for export in exports] == list(files)
+    codes = [tuples(export.projects, CODE) for export in exports]
+    assert codes == [[("1",)], [("2",), ("3",)], [], [(None,)]]
+    landed = tmp_path.glob("exports/*/landing/detalle/a.csv")
+    assert {path.parts[-4]: path.read_text() for path in landed} == {
+        folder_name(FIRST): f"{CODE}\n1\n1\n",
+        folder_name(fraction): f"{CODE}\n2\n3\n",
+        folder_name(skipped_hour): f"{CODE},estado\n,ACTIVO\n",
+    }
+
+
 def test_a_history_survives_stops_and_repeats(spark, weeks, tmp_path, monkeypatch):
     history = ProjectHistory(spark, str(tmp_path))
     history.merge(weeks[0])
