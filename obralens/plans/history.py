dim_project_history: read the stored versions once per merge

Symptom: Each merge first removed replaced rows from the stored history and then picked every code's latest row, which does that work again.
Evidence: Removing them scanned every earlier set of changes three times, broadcast its keys and shuffled its rows, in every merge.
Fix: KeyedTable.read can leave replaced rows in, which makes it one scan. The merge uses that and lets a version's ended row win over its open one.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1369 -> 1285 s, shuffle 3.05 -> 2.97 GB, spill 0.00 -> 0.00 GB, read 4.69 -> 1.40 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 170 -> 352 MB; at 6 GB of input CPU 4797 -> 4482 s, shuffle 18.91 -> 18.07 GB, spill 0.00 -> 0.00 GB, read 28.11 -> 8.44 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 419 -> 705 MB; with hot keys, at 1 GB of input CPU 1224 -> 1314 s, shuffle 3.05 -> 2.97 GB, spill 0.00 -> 0.00 GB, read 4.69 -> 1.40 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 170 -> 352 MB.

@@ -29,10 +29,10 @@ class ProjectHistory:
         self._versions = KeyedTable(spark, f"{folder}/versions", [CODE, "version_no"])
         self._merged = Ledger(spark, f"{folder}/merged")
 
-    def read(self) -> DataFrame:
-        """All versions so far."""
+    def read(self, with_replaced: bool = False) -> DataFrame:
+        """All versions so far. `with_replaced` may also show an ended one as it was while open."""
         if self._versions.exists():
-            return self._versions.read()
+            return self._versions.read(with_replaced)
         return empty_table(self._spark, VERSIONS)
 
     def merge(self, export: Export) -> None:
@@ -47,7 +47,9 @@ class ProjectHistory:
             F.lit(None).cast("timestamp_ntz").alias("valid_to"),
             *VALUES,
         )
-        latest = first_per_key(self.read(), [CODE], [F.desc("version_no")])
+        # A version is stored again only to end it, so of its two rows the ended one is current.
+        newest_first = [F.desc("version_no"), F.desc_nulls_last("valid_to")]
+        latest = first_per_key(self.read(with_replaced=True), [CODE], newest_first)
 
         is_open = before.isNotNull() & before["valid_to"].isNull()
         old_values, new_values = (F.array(*(row[name] for name in VALUES)) for row in (before, now))

@@ -35,13 +35,17 @@ class KeyedTable:
         """Whether anything has been stored yet."""
         return bool(self._live_versions())
 
-    def read(self) -> DataFrame:
-        """The current rows. The frame goes on showing them after later updates."""
-        return self._current(lambda rows: rows)
+    def read(self, with_replaced: bool = False) -> DataFrame:
+        """The current rows. The frame goes on showing them after later updates.
 
-    def read_for(self, batch: DataFrame) -> DataFrame:
+        `with_replaced` is for jobs that do not mind also getting rows which updates have replaced.
+        The table is then one scan, whereas leaving those out reads each set of changes three times.
+        """
+        return self._current(lambda rows: rows, with_replaced)
+
+    def read_for(self, batch: DataFrame, with_replaced: bool = False) -> DataFrame:
         """The current rows to join to a stored batch: only those of its keys, if it is small."""
-        return self._current(batch_filter(batch, self.keys))
+        return self._current(batch_filter(batch, self.keys), with_replaced)
 
     def absent(self, rows: DataFrame) -> DataFrame:
         """Those of `rows` whose key is not in the table."""
@@ -78,10 +82,12 @@ class KeyedTable:
         sets = {name: self.spark.read.parquet(f"{self.path}/{name}") for name in versions[oldest:]}
         self._write(self._newest(sets), f"from-{_number(versions[oldest])}-{_CHANGES}")
 
-    def _current(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def _current(self, narrow: Callable[[DataFrame], DataFrame], with_replaced: bool) -> DataFrame:
         versions = self._live_versions()
         if not versions:
             raise storage.MissingTableError(f"No complete table is stored at {self.path}")
+        if with_replaced:
+            return narrow(self.spark.read.parquet(*(f"{self.path}/{name}" for name in versions)))
         snapshot = narrow(self.spark.read.parquet(f"{self.path}/{versions[0]}"))
         if len(versions) == 1:
             return snapshot

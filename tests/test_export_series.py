@@ -172,6 +172,25 @@ def test_a_history_survives_stops_and_repeats(spark, weeks, tmp_path, monkeypatc
         history.merge(weeks[0]._replace(exported_at=datetime(2026, 6, 2)))
 
 
+def test_a_merge_reads_each_stored_row_once(spark, weeks, tmp_path):
+    history = ProjectHistory(spark, str(tmp_path))
+    history.merge(weeks[0])
+    history.merge(weeks[1])
+    n_stored = spark.read.parquet(f"{tmp_path}/versions/*").count()
+    n_read = scanned_records(spark, lambda: history.merge(weeks[2]))
+    assert n_read == n_stored + weeks[2].projects.count()
+
+
+def test_an_ended_version_stays_ended_also_without_a_code(spark, weeks, tmp_path):
+    history, later = ProjectHistory(spark, str(tmp_path)), datetime(2026, 6, 22)
+    everything, nothing = weeks[0], weeks[0]._replace(projects=weeks[0].projects.limit(0))
+    for time, export in zip((*WEEKS, later), (everything, nothing, nothing, everything)):
+        history.merge(export._replace(exported_at=time))
+    periods = [(1, FIRST, SECOND), (2, later, None)]
+    expected = [(code, *period) for code in (None, "1", "2") for period in periods]
+    assert tuples(history.read(), CODE, "version_no", "valid_from", "valid_to") == expected
+
+
 def test_a_delivery_survives_stops_and_repeats(spark, weeks, tmp_path, monkeypatch):
     def delivered(pattern: str, *headers: str) -> list[tuple]:
         parts = map(Path.read_text, tmp_path.glob(f"deliveries/{pattern}/*.csv"))
