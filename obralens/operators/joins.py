stalled_works: shuffle an ordinary code's reports once

Symptom: The query wrote 87 MB and read 112 MB of shuffle for 0.05 GB of input.
Evidence: All reports were shuffled three times at 25 MB each (copies, ranges, slices) and every code's outer runs again at 7 MB, though only a code too large for one task needs slices.
Fix: The five needed columns are checkpointed and hot codes found in them. Only those are cut into slices; the rest take one shuffle by code, in which copies are dropped too. Nothing is broadcast.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 320 -> 325 s, shuffle 0.89 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 436 -> 138 MB; at 6 GB of input CPU 966 -> 810 s, shuffle 5.42 -> 2.04 GB, spill 0.00 -> 0.00 GB, read 1.64 -> 1.64 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 1309 -> 239 MB; with hot keys, at 1 GB of input CPU 364 -> 376 s, shuffle 0.87 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 436 -> 146 MB.

@@ -127,6 +127,14 @@ def salted_join(
     )
 
 
+def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Whether a row's key has too many of the `rows` for one task; they should be stored already.
+
+    This is never null, and the same for all rows of a key.
+    """
+    return F.xxhash64(*keys).isin(list(_hot_splits({"left": rows}, keys)["left"]))
+
+
 def _hot_splits(sides: Mapping[str, DataFrame], keys: Sequence[str]) -> dict[str, dict[int, int]]:
     """For each side, the hashes of its hot keys and the splits that each needs.
 

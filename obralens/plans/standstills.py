@@ -1,7 +1,8 @@
 """Projects that keep reporting while their works stand still.
 
-One code may hold a large part of all reports, so no window runs over a whole code. The reports are
-cut into even slices of their order, and only a code's first and last run in a slice are stitched.
+An ordinary code's reports are shuffled once, to the task that finds all its runs. But one code may
+hold a large part of all reports, and no window runs over such a code whole. Its reports are cut
+into even slices of their order, and only its first and last run in a slice are stitched.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from obralens.functions.dates import elapsed_days
 from obralens.functions.measures import COMPLETE, capped
-from obralens.operators.joins import shuffled_join
+from obralens.operators.joins import has_hot_key, shuffled_join
 from obralens.operators.ordering import SLICE, in_slices
 from obralens.operators.shaping import where_computed
 from obralens.plans.reports import REPORT_ORDER
@@ -19,6 +20,8 @@ from obralens.schema import CODE, DECLARED_AT
 from obralens.session import shuffle_partitions
 from obralens.sources.storage import checkpointed
 
+FIGURES = ("avance_fisico", "devengado_acumulado")
+
 # What a run keeps of its first and of its last report that has the value.
 OF_FIRST_REPORT = ("stalled_from", "first_progress", "first_spent")
 OF_LAST_REPORT = ("stalled_to", "last_progress", "last_spent")
@@ -46,24 +49,29 @@ def stalled_works(reports: DataFrame, projects: DataFrame, min_days: int = 90) -
 
 
 def _standstills(reports: DataFrame) -> DataFrame:
-    spent = F.col("devengado_acumulado")
-    values = F.col(DECLARED_AT), capped(F.col("avance_fisico")), spent
     measured = where_computed(reports, F.isnotnull("avance_fisico"))
-    once = measured.select(CODE, *REPORT_ORDER, "avance_fisico", spent).distinct()
-    singles = (
-        in_slices(once, [CODE, *REPORT_ORDER])
-        .repartitionById(shuffle_partitions(reports.sparkSession), SLICE)
-        .withColumns(
-            {
-                **dict(zip(OF_FIRST_REPORT, values)),
-                **dict(zip(OF_LAST_REPORT, values)),
-                "resumed_at": F.lit(None).cast("timestamp_ntz"),
-                "n_reports": F.lit(1),
-                "n_spent": spent.isNotNull().cast("int"),
-            }
-        )
-    )
-    runs = _joined_up(singles, [CODE, SLICE], REPORT_ORDER)
+    # Adding zero turns a reported "-0" into 0.
+    figures = ((F.col(name) + 0.0).alias(name) for name in FIGURES)
+    measured = checkpointed(measured.select(CODE, *REPORT_ORDER, *figures))
+    is_hot = has_hot_key(measured, [CODE])
+    return _runs_by_code(measured.where(~is_hot)).union(_runs_by_slice(measured.where(is_hot)))
+
+
+def _runs_by_code(reports: DataFrame) -> DataFrame:
+    """Sorted copies of a report are neighbours, so dropping them takes no shuffle of its own."""
+    content = [*REPORT_ORDER, *FIGURES]
+    in_order = Window.partitionBy(CODE).orderBy(content)
+    previous = F.struct([F.lag(name).over(in_order).alias(name) for name in content])
+    # Runs take far more memory than shuffled reports suggest, so the tasks are not coalesced.
+    by_code = reports.repartition(shuffle_partitions(reports.sparkSession), CODE)
+    marked = by_code.withColumn("is_copy", F.struct(content).eqNullSafe(previous))
+    return _joined_up(_as_runs(marked.where("NOT is_copy")), [CODE], REPORT_ORDER)
+
+
+def _runs_by_slice(reports: DataFrame) -> DataFrame:
+    sliced = in_slices(reports.distinct(), [CODE, *REPORT_ORDER])
+    sliced = sliced.repartitionById(shuffle_partitions(reports.sparkSession), SLICE)
+    runs = _joined_up(_as_runs(sliced), [CODE, SLICE], REPORT_ORDER)
     is_first = F.col("run_no") == 1
     runs = checkpointed(runs.withColumn("at_border", is_first | F.isnull("resumed_at")))
     # Only a first run can go on from the one before it, so only that keeps its first progress.
@@ -74,6 +82,21 @@ def _standstills(reports: DataFrame) -> DataFrame:
     return stitched.union(runs.where("NOT at_border").select(stitched.columns))
 
 
+def _as_runs(reports: DataFrame) -> DataFrame:
+    """Each report as a run of its own."""
+    spent = F.col("devengado_acumulado")
+    values = F.col(DECLARED_AT), capped(F.col("avance_fisico")), spent
+    return reports.withColumns(
+        {
+            **dict(zip(OF_FIRST_REPORT, values)),
+            **dict(zip(OF_LAST_REPORT, values)),
+            "resumed_at": F.lit(None).cast("timestamp_ntz"),
+            "n_reports": F.lit(1),
+            "n_spent": spent.isNotNull().cast("int"),
+        }
+    )
+
+
 def _joined_up(runs: DataFrame, keys: list[str], order: Sequence[str]) -> DataFrame:
     """Merge each run into the one before it, unless progress rises between them."""
     in_order = Window.partitionBy(*keys).orderBy(*order)
