star_incremental_export: read stored dimensions as plain scans

Symptom: Most stages of a delivery went into reading the three keyed dimensions again and again.
Evidence: Replaced rows were removed from each dimension four times per export: for the last key, the new members, the size and the lookup. Members never change, so that altered nothing.
Fix: Those reads, and the one that only wants a schema, leave replaced rows in. The keys for the fact are made distinct and kept once per export.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1918 -> 1619 s, shuffle 3.58 -> 3.57 GB, spill 0.00 -> 0.00 GB, read 5.95 -> 2.67 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 105 -> 352 MB; at 6 GB of input CPU 5781 -> 5918 s, shuffle 22.20 -> 21.99 GB, spill 0.00 -> 0.00 GB, read 35.48 -> 16.02 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 302 -> 705 MB; with hot keys, at 1 GB of input CPU 1765 -> 1942 s, shuffle 3.58 -> 3.57 GB, spill 0.00 -> 0.00 GB, read 5.95 -> 2.67 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 105 -> 352 MB.

@@ -78,7 +78,7 @@ class StarDeliveries:
 
     def delivered(self, name: str) -> DataFrame:
         """All rows that a table's CSV files have brought, each with its `exported_at`."""
-        schema = self._tables[name].read().schema
+        schema = self._tables[name].read(with_replaced=True).schema
         return union_all(
             read_exported(self._spark, self._path(time, name), schema).withColumn(
                 "exported_at", time_literal(time)
@@ -140,8 +140,13 @@ class StarDeliveries:
         return dimension.build(listings)
 
     def _with_stored(self, name: str, new_members: DataFrame) -> DataFrame:
-        table = self._tables[name]
-        return table.read().unionByName(new_members) if table.exists() else new_members
+        table, dimension = self._tables[name], DIMENSIONS[name]
+        if not table.exists():
+            return new_members
+        # A member never changes, but a repeated delivery stores it a second time.
+        members = table.read(with_replaced=True).unionByName(new_members)
+        keys = members.select(dimension.surrogate_key, *dimension.natural_key).distinct()
+        return storage.checkpointed(keys)
 
     def _differences(self, name: str, rows: DataFrame) -> DataFrame:
         if not self._tables[name].exists():

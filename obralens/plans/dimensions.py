@@ -48,7 +48,7 @@ class Dimension:
 
     def new_members(self, table: KeyedTable, listings: DataFrame) -> DataFrame:
         """The members that a stored dimension lacks, with the next free keys."""
-        last_key = table.read().agg(F.max(self.surrogate_key)).first()[0] or 0
+        last_key = table.read(with_replaced=True).agg(F.max(self.surrogate_key)).first()[0] or 0
         new = table.absent(self.members(listings))
         return numbered(new, self.natural_key, self.surrogate_key, first=last_key + 1)
 

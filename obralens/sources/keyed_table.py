@@ -52,7 +52,7 @@ class KeyedTable:
         if not self.exists():
             return rows
         batch = storage.checkpointed(rows)
-        return match_keys(batch, self.read_for(batch), self.keys, "left_anti")
+        return match_keys(batch, self.read_for(batch, with_replaced=True), self.keys, "left_anti")
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table."""

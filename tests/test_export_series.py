@@ -8,16 +8,18 @@ from pathlib import Path
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from obralens.plans import star
 from obralens.plans.deliveries import StarDeliveries
-from obralens.plans.dimensions import KEYED_DIMENSIONS, PROJECT_ATTRIBUTES
+from obralens.plans.dimensions import KEYED_DIMENSIONS, LOCATION, PROJECT_ATTRIBUTES
 from obralens.plans.exports import Ledger, folder_name, read_export, read_exports
 from obralens.plans.history import ProjectHistory
 from obralens.plans.problems import KeywordClassifier
 from obralens.plans.validation import RepeatedKeyError
 from obralens.queries import updates
 from obralens.schema import CODE, PROBLEM
+from obralens.sources.keyed_table import KeyedTable
 from obralens.sources.tables import SCHEMAS, read_table
 from tests import brute_force
 from tests.support import assert_same_rows, scanned_records, stated_rows, tuples, write_parquet
@@ -217,3 +219,26 @@ def test_a_delivery_survives_stops_and_repeats(spark, weeks, tmp_path, monkeypat
     assert len(delivered("*/dim_tiempo", "SK_Tiempo")) == 13_149
     assert tuples(deliveries.current(star.FACT), star.FACT_KEY) == [(None,), ("1",)]
     assert star.workbook_header("sk_tiempo_fecha_registro") == "SK_Tiempo_FECHA_REGISTRO"
+
+
+def test_members_stored_twice_do_not_double_later_facts(spark, weeks, tmp_path, monkeypatch):
+    deliveries = StarDeliveries(spark, str(tmp_path))
+    stop_once_before_the_ledger(monkeypatch, deliveries.deliver, weeks[0])
+    deliveries.deliver(weeks[0])
+    costed = weeks[0].projects.withColumn("costo_actualizado", F.lit(5.0))
+    deliveries.deliver(weeks[0]._replace(exported_at=SECOND, projects=costed))
+    changes = deliveries.delivered(star.FACT).where("operation != 'INSERT'")
+    assert tuples(changes, star.FACT_KEY, "sk_institucion") == [(None, 1), ("1", 1), ("2", 2)]
+
+
+def test_new_members_take_two_scans_of_the_stored_ones(spark, weeks, tmp_path):
+    def listed_in(*districts: str | None):
+        return weeks[0].listings.withColumn("ubigeo", F.explode(F.lit(list(districts))))
+
+    stored = KeyedTable(spark, str(tmp_path), LOCATION.natural_key)
+    stored.replace(LOCATION.build(listed_in("0", None)))
+    LOCATION.add_members(stored, listed_in(*map(str, range(99))))
+    new, listings = [], listed_in("new", "0", "98", None)
+    n_read = scanned_records(spark, lambda: new.append(LOCATION.new_members(stored, listings)))
+    assert n_read < 3 * 100
+    assert tuples(new[0], "sk_ubicacion", "ubigeo") == [(101, "new")]
