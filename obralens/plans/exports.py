star_incremental_export: name landing folders once per file

Symptom: Landing all exports in one pass read far fewer rows but saved no CPU time.
Evidence: Both scans formatted the export's time into a folder name for every record; their jobs took 20.7 CPU seconds, against 19.7 for the eleven scans they replaced.
Fix: land_files takes the folders as expressions of fetched_at and works them out after grouping the records by file.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1918 -> 1619 s, shuffle 3.58 -> 3.57 GB, spill 0.00 -> 0.00 GB, read 5.95 -> 2.67 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 105 -> 352 MB; at 6 GB of input CPU 5781 -> 5918 s, shuffle 22.20 -> 21.99 GB, spill 0.00 -> 0.00 GB, read 35.48 -> 16.02 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 302 -> 705 MB; with hot keys, at 1 GB of input CPU 1765 -> 1942 s, shuffle 3.58 -> 3.57 GB, spill 0.00 -> 0.00 GB, read 5.95 -> 2.67 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 105 -> 352 MB.

@@ -42,7 +42,7 @@ def read_exports(
     spark = series.sparkSession
     fetched = series.withColumnsRenamed({"file_id": "fetch_id", "exported_at": "fetched_at"})
     folders = {"export": _folder_names(F.col("fetched_at")), "layer": F.lit("landing")}
-    landed = land_files(fetched.withColumns(folders), root, folders=list(folders))
+    landed = land_files(fetched, root, folders=folders)
 
     def read(exported_at: datetime) -> Export:
         folder = f"{root}/{folder_name(exported_at)}"

@@ -12,7 +12,7 @@ from functools import partial
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from obralens.operators.joins import lookup
@@ -35,7 +35,7 @@ def land_files(
     fetched: DataFrame,
     landing: str,
     records_per_part: int = RECORDS_PER_PART,
-    folders: Sequence[str] = (),
+    folders: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Write each file's first non-empty attempt to `<landing>/<dataset>/<file_name>`.
 
@@ -44,21 +44,23 @@ def land_files(
     remembers every path it has seen, so a placeholder would hide the real file from it. A name that
     Spark cannot handle, such as `_a.csv` or `10:30.csv`, is escaped on disk and read back whole.
 
-    `folders` names columns whose values are further folders between `landing` and the dataset. So
-    any number of sets of files land apart from each other, in the same two scans of `fetched`.
+    `folders` are further levels between `landing` and the dataset, as expressions of `fetched_at`.
+    So the files of any number of times land apart from each other, in the same two scans.
     """
-    spark = fetched.sparkSession
+    spark, folders = fetched.sparkSession, folders or {}
+    levels = list(folders)
+    key = ["fetch_id", "fetched_at"] if folders else ["fetch_id"]
     landing = storage.qualified(spark, landing)
-    already_landed = landed_files(spark, landing, folders)
+    already_landed = landed_files(spark, landing, levels)
     attempts = storage.checkpointed(judge_attempts(fetched, already_landed, folders))
     winners = _end_to_end(attempts.where(F.col("outcome") == LANDED))
-    require_plain_names(winners, folders)
+    require_plain_names(winners, levels)
     n_tasks = (winners.agg(F.sum("n_bytes")).first()[0] or 0) // TASK_BYTES + 1
 
     # Sorting and encoding are shared among tasks part by part; only the byte copy is per file.
     with storage.temporary_folder(spark, landing) as parts:
         (
-            _records_of(fetched, winners.select(*folders, "fetch_id", "start"), folders)
+            _records_of(fetched, winners.select(*key, "start"), key)
             .withColumn("part", F.expr(f"record_no div {records_per_part}"))
             .repartitionById(n_tasks, F.expr(f"int((start div {TASK_BYTES} + part) % {n_tasks})"))
             .sortWithinPartitions("start", "part", "record_no")
@@ -67,27 +69,29 @@ def land_files(
             .text(f"{parts}/records", compression="none", lineSep="\n")
         )
         publish = partial(_publish_files, landing, f"{parts}/records")
-        files = with_target(winners, folders).select("start", "target")
+        files = with_target(winners, levels).select("start", "target")
         files = files.repartition(spark.sparkContext.defaultParallelism)
         files.mapInArrow(publish, files.schema).write.format("noop").mode("append").save()
 
     landed_bytes = F.coalesce("length", F.lit(0)).alias("landed_bytes")
-    return attempts.join(landed_files(spark, landing, folders), [*folders, *FILE], "left").select(
-        "fetch_id", *folders, *FILE, "outcome", "n_bytes", landed_bytes
+    return attempts.join(landed_files(spark, landing, levels), [*levels, *FILE], "left").select(
+        "fetch_id", *levels, *FILE, "outcome", "n_bytes", landed_bytes
     )
 
 
 def judge_attempts(
-    fetched: DataFrame, already_landed: DataFrame | None = None, folders: Sequence[str] = ()
+    fetched: DataFrame,
+    already_landed: DataFrame | None = None,
+    folders: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """One row per attempt, with its size and whether it lands, is skipped or brought nothing."""
     has_text = F.col("record_text") != ""
-    file = [*folders, *FILE]
-    attempts = fetched.groupBy("fetch_id", *file, "fetched_at").agg(
+    attempts = fetched.groupBy("fetch_id", *FILE, "fetched_at").agg(
         F.sum(F.when(has_text, F.octet_length("record_text") + 1).otherwise(0)).alias("n_bytes"),
         F.min(F.when(has_text, F.col("record_no"))).alias("header_no"),
     )
-    attempts = storage.checkpointed(attempts)
+    folders = dict(folders or {})
+    attempts, file = storage.checkpointed(attempts.withColumns(folders)), [*folders, *FILE]
     turn = F.struct("fetched_at", "fetch_id")
     winners = attempts.where(F.col("n_bytes") > 0).groupBy(*file).agg(F.min(turn).alias("winner"))
     attempts = attempts.join(winners, file, "left")
@@ -97,7 +101,9 @@ def judge_attempts(
         attempts = attempts.join(already_landed, file, "left")
         too_late |= F.col("length") > 0
     outcome = F.when(too_late, SKIPPED).when(F.col("n_bytes") == 0, EMPTY).otherwise(LANDED)
-    return attempts.select("fetch_id", *file, outcome.alias("outcome"), "n_bytes", "header_no")
+    return attempts.select(
+        "fetch_id", *file, "fetched_at", outcome.alias("outcome"), "n_bytes", "header_no"
+    )
 
 
 def files_to_land(fetched: DataFrame) -> CsvFiles:
@@ -154,9 +160,11 @@ def _end_to_end(files: DataFrame) -> DataFrame:
     return storage.checkpointed(files.withColumn("start", start))
 
 
-def _records_of(fetched: DataFrame, attempts: DataFrame, folders: Sequence[str] = ()) -> DataFrame:
+def _records_of(
+    fetched: DataFrame, attempts: DataFrame, key: Sequence[str] = ("fetch_id",)
+) -> DataFrame:
     records = fetched.where(F.col("record_text") != "")
-    return lookup(records, attempts, [*folders, "fetch_id"], spread_by="record_no", how="inner")
+    return lookup(records, attempts, key, spread_by="record_no", how="inner")
 
 
 def _publish_files(

@@ -12,6 +12,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
 from obralens.plans import bronze
 from obralens.plans.medallion import Medallion
@@ -70,6 +71,22 @@ def test_a_file_with_content_is_kept_and_an_empty_one_replaced(spark, tmp_path):
     assert kept.stat().st_mtime_ns == before
 
 
+def test_a_folder_is_named_once_per_file_and_its_files_land_once(spark, tmp_path):
+    calls = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def year_of(time: datetime) -> str:
+        calls.add(1)
+        return str(time.year)
+
+    fetched = fetches(spark, ("a.csv", ["x", "1", "2"]))
+    folders = {"year": year_of("fetched_at")}
+    assert tuples(land_files(fetched, str(tmp_path), folders=folders), "outcome") == [("LANDED",)]
+    assert calls.value == 1
+    assert tuples(land_files(fetched, str(tmp_path), folders=folders), "outcome") == [("SKIPPED",)]
+    assert (tmp_path / "2026/detalle/a.csv").read_text() == "x\n1\n2\n"
+
+
 @pytest.mark.parametrize("name", ["../outside.csv", "a/b.csv", "a\\b.csv", ""])
 def test_a_name_that_is_not_plain_is_refused(spark, tmp_path, name):
     with pytest.raises(ValueError, match="not a plain name"):
