@@ -121,7 +121,8 @@ def _stages_of(spark: SparkSession, job: Callable[[], object]) -> list:
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     stages = {stage for info in jobs for stage in info.stageIds}
-    return [store.lastStageAttempt(stage) for stage in stages]
+    # A long session forgets skipped stages first; they have handled no records.
+    return [store.lastStageAttempt(stage) for stage in stages if tracker.getStageInfo(stage)]
 
 
 def _plain(kind: pa.DataType) -> str:
